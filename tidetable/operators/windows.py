@@ -67,23 +67,24 @@ class Windows:
     def assign(self, rows: DataFrame) -> DataFrame:
         """One row for each row and window that holds it, with the start in ``WINDOW_MS``."""
         time_ms, size, slide = F.col(EVENT_MS), self.size_ms, self.slide_ms
-        overlap = -(-size // slide)
+        reach_back = (size - 1) // slide * slide
         if self.offset_ms is None:
-            start = floor_to(time_ms, slide)
+            last = floor_to(time_ms, slide)
         elif EVENT_TIME in rows.columns:
             raise ValueError("Spark cannot close shifted windows; use closed_windows instead")
         else:
-            start = floor_to(time_ms - self.offset_ms, slide) + self.offset_ms
+            last = floor_to(time_ms - self.offset_ms, slide) + self.offset_ms
+        first = last - reach_back
 
         if EVENT_TIME in rows.columns:
-            closing = F.window(EVENT_TIME, f"{overlap * slide} milliseconds", f"{slide} milliseconds")
-            rows = rows.withColumn(CLOSING_WINDOW, closing)
-            if overlap > 1:
-                latest = floor_to(F.unix_millis(EVENT_TIME), slide)
-                start -= latest - F.unix_millis(f"{CLOSING_WINDOW}.start")
-        elif overlap > 1:
-            start = F.explode(F.sequence(start - (overlap - 1) * slide, start, F.lit(slide)))
-        assigned = rows.withColumn(WINDOW_MS, start).drop(EVENT_TIME)
+            closing = F.window(EVENT_TIME, f"{reach_back + slide} milliseconds", f"{slide} milliseconds")
+            rows = rows.withColumn(CLOSING_WINDOW, closing).drop(EVENT_TIME)
+            if reach_back:
+                # Each copy keeps its own window. Those that end by the epoch close with the first after it.
+                own = F.unix_millis(f"{CLOSING_WINDOW}.start")
+                first, last = F.when(own == -reach_back, first).otherwise(own), F.least(own, last)
+        starts = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(slide)))) if reach_back else last
+        assigned = rows.withColumn(WINDOW_MS, starts)
         return assigned.where(time_ms < self.end_ms()) if size % slide else assigned
 
     def aggregate(self, rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
