@@ -3,7 +3,7 @@
 import os
 from pathlib import Path
 
-from tidetable.plans.pieces import HOT_ROWS_SETTING
+from tidetable.plans.sampling import HOT_ROWS_SETTING
 
 SMALL_HOT_GROUPS = {HOT_ROWS_SETTING: "12"}
 """Treats a dozen rows as a hot group, so that small inputs take the paths of large ones."""

@@ -57,15 +57,13 @@ def stored_fields(schema: StructType) -> StructType:
 
 def to_stored(rows: DataFrame, schema: StructType) -> DataFrame:
     """Fill defaults, compute on-write columns and cast everything to its declared type."""
-    given = set(rows.columns)
+    for field in schema:
+        if "if_null" in field.metadata:
+            given = [field.name] if field.name in rows.columns else []
+            rows = rows.withColumn(field.name, F.coalesce(*given, F.expr(field.metadata["if_null"])))
 
     def stored(field: StructField) -> str:
-        value = f"`{field.name}`"
-        if "on_write" in field.metadata:
-            value = field.metadata["on_write"]
-        elif "if_null" in field.metadata:
-            default = field.metadata["if_null"]
-            value = f"coalesce({value}, {default})" if field.name in given else default
+        value = field.metadata.get("on_write", f"`{field.name}`")
         return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
     return rows.selectExpr(*map(stored, stored_fields(schema)))

@@ -7,7 +7,7 @@ ignore whatever follows a JSON object. A record decoded here is either exact or
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_, or_
@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidetable.functions.columns import is_allowed
-from tidetable.functions.values import holds
 
 # A JSON string (group 1 is its body), or a JSON number that is not used as a key (group 2).
 JSON_TOKEN = (
     r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
     r"|(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?!\s*:)"
 )
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 class RecordFormat(Protocol):
@@ -88,22 +91,24 @@ class JsonObject:
     keys: Mapping[str, str] = field(default_factory=dict)
 
     def split(self, line: Column, schema: T.StructType) -> Column:
-        names = [self._tagged_key(name) for name in schema.names] + ["end"]
-        objects = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in names]))
-        # The closing object is the second element only if the line held exactly one value.
+        fields = ", ".join(f"`{self._tagged_key(name)}`: string" for name in schema.names)
+        envelope = f"values array<struct<{fields}>>, end string, damage string"
+        # The line's own keys are all tagged, so it cannot close the envelope early and unnoticed.
         tagged = F.regexp_replace(line, JSON_TOKEN, '"$2|$1"')
-        return F.from_json(F.concat(F.lit("["), tagged, F.lit(',{"end":""}]')), objects, STRICT_JSON)
+        enveloped = F.concat(F.lit('{"values":['), tagged, F.lit('],"end":""}'))
+        return F.from_json(enveloped, envelope, STRICT_JSON)
 
     def is_record(self, line: Column, raw: Column, schema: T.StructType) -> Column:
-        record = F.get(raw, 0)
-        conditions = [record.isNotNull(), F.get(raw, 1)["end"].isNotNull()]
+        record = F.get(raw["values"], 0)
+        is_whole = raw["damage"].isNull() & raw["end"].isNotNull()
+        conditions = [is_whole, F.size(raw["values"]) == 1, record.isNotNull()]
         for name, text in zip(schema.names, self.texts(raw, schema)):
             conditions.append(record[self._tagged_key(name)].isNull() | text.isNotNull())
         return reduce(and_, conditions)
 
     def texts(self, raw: Column, schema: T.StructType) -> list[Column]:
         def untagged(declared: T.StructField) -> Column:
-            value = F.get(raw, 0)[self._tagged_key(declared.name)]
+            value = F.get(raw["values"], 0)[self._tagged_key(declared.name)]
             if isinstance(declared.dataType, T.BooleanType):
                 return F.when(value.isin("true", "false"), value)
             if isinstance(declared.dataType, T.NumericType):
@@ -134,16 +139,29 @@ def decode(
 
     The values of an invalid line mean nothing.
     """
-    # Exploding a one-element array keeps the optimizer from repeating the split for every field.
-    split = rows.withColumn("_raw", F.explode(F.array(record_format.split(F.col(line), schema))))
-    texts = record_format.texts(F.col("_raw"), schema)
-    typed = split.withColumns(
-        {declared.name: _parse(text, declared) for declared, text in zip(schema, texts)}
-    )
-    conditions = [record_format.is_record(F.col(line), F.col("_raw"), schema)]
-    for declared, text in zip(schema, texts):
-        conditions += [text.isNull() | F.col(declared.name).isNotNull(), is_allowed(declared)]
-    return typed.withColumn("is_valid", holds(reduce(and_, conditions))).drop("_raw")
+
+    def typed(texts: Column) -> Column:
+        values = [_parse(texts[index], each).alias(each.name) for index, each in enumerate(schema)]
+        return _let(F.struct(*values), lambda row: if_exact(row, texts))
+
+    def if_exact(row: Column, texts: Column) -> Column:
+        kept = [texts[index].isNull() | row[name].isNotNull() for index, name in enumerate(schema.names)]
+        return F.when(reduce(and_, kept), row)
+
+    def record(raw: Column) -> Column:
+        texts = F.array(*record_format.texts(raw, schema))
+        return F.when(record_format.is_record(F.col(line), raw, schema), _let(texts, typed))
+
+    # Exploding one element keeps the optimizer from decoding again for every column and filter.
+    decoded = F.explode(F.transform(F.array(record_format.split(F.col(line), schema)), record))
+    is_valid = reduce(and_, map(is_allowed, schema), F.col("_record").isNotNull())
+    expanded = rows.withColumn("_record", decoded).select("*", "_record.*")
+    return expanded.withColumn("is_valid", is_valid).drop("_record")
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _parse(text: Column, declared: T.StructField) -> Column:

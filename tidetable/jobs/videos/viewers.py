@@ -40,7 +40,8 @@ def viewer_merged_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each play back to the play that began the visit, however long the chain."""
-    trees = resolve_trees(VIDEO_PLAYS.read(spark, data_dir), "play_id", "from_play_id")
+    plays = VIDEO_PLAYS.read(spark, data_dir)
+    trees = resolve_trees(plays, "play_id", "from_play_id", near=["user_id", "arrival_ts"])
     return trees.withColumnRenamed("root", "root_play_id")
 
 

@@ -140,7 +140,7 @@ def label_joint_sessions(tagged: DataFrame, keys: Sequence[str], gap: str) -> Da
     left_ms, right_ms = F.when(F.col(IS_LEFT), time_ms), F.when(~F.col(IS_LEFT), time_ms)
     pieces = Pieces.find(tagged, keys, EVENT_MS)
     neighbours = pieces.scan(
-        tagged,
+        pieces.label(tagged),
         _previous=Running(F.max, time_ms, Frame.BEFORE),
         _last_left=Running(F.max, left_ms),
         _last_right=Running(F.max, right_ms),

@@ -45,6 +45,8 @@ def with_percentile(
 ) -> DataFrame:
     """Give each row its group's lowest ``value`` with ``percent`` of the rows at or below it."""
     pieces, one = Pieces.find(rows, group, value), F.lit(1)
-    ranked = pieces.scan(rows, _rank=Running(F.sum, one), _size=Running(F.sum, one, Frame.WHOLE))
+    ranked = pieces.scan(
+        pieces.label(rows), _rank=Running(F.sum, one), _size=Running(F.sum, one, Frame.WHOLE)
+    )
     reached = F.when(F.col("_rank") * 100 >= F.col("_size") * percent, F.col(value))
-    return pieces.scan(ranked, **{name: Running(F.min, reached, Frame.WHOLE)}).drop("_rank", "_size")
+    return pieces.scan(ranked, **{name: Running(F.min, reached, Frame.WHOLE)}).select(*rows.columns, name)

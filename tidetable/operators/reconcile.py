@@ -56,7 +56,7 @@ def collapse(rows: DataFrame, keys: Sequence[str], order: str, sign: str = "sign
     """
     pieces = Pieces.find(rows, keys, order)
     scanned = pieces.scan(
-        pieces.scan(rows, _balance=Running(F.sum, sign)),
+        pieces.scan(pieces.label(rows), _balance=Running(F.sum, sign)),
         _low_before=Running(F.min, "_balance", Frame.BEFORE),
         _low_onward=Running(F.min, "_balance", Frame.ONWARD),
     )

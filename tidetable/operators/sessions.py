@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.measures import Measures
 from tidetable.functions.time import duration_ms, floor_to
-from tidetable.plans.pieces import Frame, Pieces, Running
+from tidetable.plans.pieces import PIECE, Frame, Pieces, Running
 
 # Bounds are epoch microseconds, so that timestamps pass through unrounded.
 START_US = "start_us"
@@ -77,10 +77,10 @@ def merged_intervals(
 
 def with_merged_start(intervals: DataFrame, pieces: Pieces) -> DataFrame:
     """Add ``MERGED_START_US``, the start of the merged window that each interval falls into."""
-    reached = pieces.scan(intervals, _reached=Running(F.max, END_US, Frame.BEFORE))
+    reached = pieces.scan(pieces.label(intervals), _reached=Running(F.max, END_US, Frame.BEFORE))
     opens = F.col("_reached").isNull() | (F.col("_reached") < F.col(START_US))
     latest_opening = Running(F.max, F.when(opens, F.col(START_US)))
-    return pieces.scan(reached, **{MERGED_START_US: latest_opening}).drop("_reached")
+    return pieces.scan(reached, **{MERGED_START_US: latest_opening}).drop("_reached", PIECE)
 
 
 def timestamp_bounds(prefix: str) -> list[Column]:

@@ -1,66 +1,78 @@
-"""Finding the root of every node in a forest of parent links."""
+"""Finding the root of every node in a forest of parent links.
+
+Each node tracks the highest ancestor found so far as ``top``, its ``depth`` below that, and that
+ancestor's parent as ``next``. In a round it adopts the progress of its ``next``. Reach thus doubles,
+and a chain of a million links takes at most twenty rounds.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import count
 
+import pyarrow as pa
+import pyarrow.compute as arrow
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tidetable.operators.joins import membership
-from tidetable.plans.materialize import materialize
 from tidetable.plans.pieces import Frame, Pieces, Running
-from tidetable.plans.salting import HotKeys
+from tidetable.session import new_work_folder
+from tidetable.tables.table import Table
 
 
-def resolve_trees(links: DataFrame, node: str, parent: str) -> DataFrame:
+def resolve_trees(links: DataFrame, node: str, parent: str, near: Sequence[str] = ()) -> DataFrame:
     """For each distinct node: its ``root``, its ``depth`` below it, and the ``tree_size``.
 
     A node whose parent is null or unknown is a root. All three values are null for a node that
     lies on a cycle or leads into one.
 
-    Every round, each node still climbing adopts the pointer of the node it points at. Reach thus
-    doubles, and a chain of a million links takes twenty rounds.
+    Args:
+        near: columns by which most nodes sort close to their parents. This only saves rounds.
     """
-    nodes = links.select(F.col(node).alias("node"), F.col(parent).alias("pointer")).distinct()
-    hot = HotKeys.find(links.select(F.col(parent).alias("pointer")), "pointer")
-    pointers = membership(nodes, links.select(F.col(node).alias("pointer")), hot).flagged.selectExpr(
-        "node",
-        "IF(in_set, pointer, node) AS pointer",
-        "IF(in_set, 1L, 0L) AS depth",
-        "NOT in_set AS at_root",
+    start = (
+        links.select(*near, F.col(node).alias("node"), F.col(parent).alias("next"))
+        .distinct()
+        .sort(*near, "node")
+        .selectExpr("node", "node AS top", "0L AS depth", "next")
     )
-    rounds = [materialize(pointers)]
-    reach = 1
-    while True:
-        reach *= 2
+    rounds = Table(links.sparkSession, new_work_folder(links.sparkSession))
+    rounds.append(start.mapInArrow(_climb_within_batches, start.schema).withColumn("round", F.lit(0)))
+    for number in count(1):
         progress = Observation()
-        deepest = F.max(F.when(F.col("at_root"), F.col("depth"))).alias("deepest")
-        rounds.append(materialize(_climb(rounds).observe(progress, deepest)))
-        # Depths have no gaps: unless this round's full reach was needed, only cycles are left.
-        if progress.get.get("deepest") != reach - 1:
+        climbed = _climb(rounds, number)
+        rounds.append(climbed.observe(progress, F.expr("count_if(next IS NULL) AS n_finished")))
+        # Every chain that has a root has a node that finishes in one round.
+        if not progress.get.get("n_finished"):
             break
 
-    rooted = _at_root(rounds).selectExpr("node", "pointer AS root", "depth")
+    nodes = rounds.read()
+    rooted = nodes.where("next IS NULL").selectExpr("node", "top AS root", "depth")
     size = Running(F.sum, F.lit(1), Frame.WHOLE)
     sized = Pieces.find(rooted, ["root"], "node").scan(rooted, tree_size=size)
-    circling = rounds[-1].where("NOT at_root").select("node")
+    circling = nodes.where(F.col("round") == number).select("node")
     return sized.unionByName(circling, allowMissingColumns=True).withColumnRenamed("node", node)
 
 
-def _climb(rounds: list[DataFrame]) -> DataFrame:
-    climbing = rounds[-1].where("NOT at_root")
-    targets = (
-        _at_root(rounds)
-        .unionByName(climbing)
-        .selectExpr("node AS pointer", "pointer AS further", "depth AS further_depth", "at_root")
-    )
-    return (
-        climbing.drop("at_root")
-        .join(targets, "pointer")
-        .selectExpr("node", "further AS pointer", "depth + further_depth AS depth", "at_root")
+def _climb(rounds: Table, number: int) -> DataFrame:
+    """The next progress of the nodes that the last round left unfinished."""
+    climbing = rounds.read_parts(rounds.parts()[-1:]).where("next IS NOT NULL").drop("round")
+    current = rounds.read().where(f"next IS NULL OR round = {number - 1}").drop("round")
+    return climbing.join(current.toDF("next", "its_top", "its_depth", "its_next"), "next", "left").selectExpr(
+        "node",
+        "coalesce(its_top, top) AS top",
+        "depth + coalesce(its_depth + 1, 0) AS depth",
+        "its_next AS next",
+        f"{number} AS round",
     )
 
 
-def _at_root(rounds: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, rounds).where("at_root")
+def _climb_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A head start without shuffles: climb as far as the parents in the same Arrow batch go."""
+    for batch in batches:
+        node, top, depth, next_node = batch.columns
+        for _ in range(batch.num_rows.bit_length()):
+            above = arrow.index_in(next_node, value_set=node)
+            top = arrow.coalesce(top.take(above), top)
+            depth = arrow.add(depth, arrow.add(depth.take(above), 1).fill_null(0))
+            next_node = arrow.if_else(above.is_valid(), next_node.take(above), next_node)
+        yield pa.record_batch([node, top, depth, next_node], schema=batch.schema)

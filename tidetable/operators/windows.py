@@ -83,8 +83,8 @@ class Windows:
                 # Each copy keeps its own window. Those that end by the epoch close with the first after it.
                 own = F.unix_millis(f"{CLOSING_WINDOW}.start")
                 first, last = F.when(own == -reach_back, first).otherwise(own), F.least(own, last)
-        starts = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(slide)))) if reach_back else last
-        assigned = rows.withColumn(WINDOW_MS, starts)
+        starts = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(slide))))
+        assigned = rows.withColumn(WINDOW_MS, starts if reach_back else last)
         return assigned.where(time_ms < self.end_ms()) if size % slide else assigned
 
     def aggregate(self, rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:

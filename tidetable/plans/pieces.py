@@ -8,21 +8,23 @@ cuts fall; results are exact wherever they do.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from itertools import accumulate, chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidetable.functions.measures import Aggregate
+from tidetable.plans.sampling import bounded_sample, hot_rows
 from tidetable.session import shuffle_partitions
 
 PIECE = "_piece"
 
-# A group is cut once it outgrows both this setting and the average shuffle partition.
-HOT_ROWS_SETTING = "spark.tidetable.hotGroupRows"
-DEFAULT_HOT_ROWS = 100_000
+# A group is cut once it outgrows both ``hot_rows`` and the average shuffle partition.
 PIECES_PER_PARTITION = 4
 SAMPLES_PER_PIECE = 10
 
@@ -88,35 +90,30 @@ class Pieces:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Pieces:
-        """Sample the key and order columns of ``rows`` once, and cut the groups that are hot.
+        """Sample the key and order columns of ``rows``, and cut the groups that are hot.
 
-        There are at most about ``PIECES_PER_PARTITION`` cuts per shuffle partition, whatever the
-        size of the input. That bounds everything this class collects or broadcasts.
+        There are at most ``PIECES_PER_PARTITION`` cuts per shuffle partition, whatever the size of
+        the input. That bounds everything this class broadcasts.
         """
         spark = rows.sparkSession
-        hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        hot_samples = min(hot_rows, PIECES_PER_PARTITION * SAMPLES_PER_PIECE)
-        sample = rows.select(*keys, order).sample(hot_samples / hot_rows, seed=0).persist()
-        try:
-            n_sampled = sample.count()
-            if n_sampled < hot_samples:
-                return cls(keys, order)
-            share = min(1.0, hot_samples * shuffle_partitions(spark) / n_sampled)
-            stride = max(1, hot_samples // PIECES_PER_PARTITION)
-            cuts = (
-                sample.sample(share, seed=1)
-                .groupBy(*keys)
-                .agg(F.sort_array(F.collect_list(order)).alias("_cuts"))
-                .where(F.size("_cuts") >= hot_samples)
-                .withColumn("_cuts", F.filter("_cuts", lambda _, rank: (rank + 1) % stride == 0))
-            )
-            fetched = cuts.toArrow()
-        finally:
-            sample.unpersist()
-        if not fetched.num_rows:
+        hot_samples = min(hot_rows(spark), PIECES_PER_PARTITION * SAMPLES_PER_PIECE)
+        stride = max(1, hot_samples // PIECES_PER_PARTITION)
+        ordered = rows.select(*keys, order).where(F.col(order).isNotNull())
+        budget = hot_samples * shuffle_partitions(spark)
+        sample = bounded_sample(ordered, hot_samples / hot_rows(spark), budget).sort_by(order)
+
+        groups = defaultdict(list)
+        for position, values in enumerate(sample.select(keys).to_pylist()):
+            groups[repr(values)].append(position)
+        hot = [group[stride - 1 :: stride] for group in groups.values() if len(group) >= hot_samples]
+        if not hot:
             return cls(keys, order)
-        most_cuts = max(len(group_cuts) for group_cuts in fetched["_cuts"])
-        return cls(keys, order, spark.createDataFrame(fetched, cuts.schema), most_cuts)
+        lists = pa.ListArray.from_arrays(
+            list(accumulate(map(len, hot), initial=0)),
+            sample[order].take(list(chain(*hot))).combine_chunks(),
+        )
+        cuts = sample.take([group[0] for group in hot]).append_column("_cuts", lists).drop(order)
+        return cls(keys, order, spark.createDataFrame(cuts), max(map(len, hot)))
 
     @property
     def is_split(self) -> bool:
@@ -129,8 +126,11 @@ class Pieces:
         return [*self.keys, PIECE] if self.is_split else list(self.keys)
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Number the pieces of hot groups from 0 in ``PIECE``, which is null in other groups."""
-        if not self.is_split:
+        """Number the pieces of hot groups from 0 in ``PIECE``, which is null in other groups.
+
+        Label rows before scanning them more than once: the scans then share one shuffle.
+        """
+        if not self.is_split or PIECE in rows.columns:
             return rows
         if self.keys:
             rows = _attach(rows, self.cuts, self.keys)
@@ -142,7 +142,8 @@ class Pieces:
             further = F.col(PIECE) + (1 << bit)
             passed = F.get("_cuts", further - 1) <= F.col(self.order)
             rows = rows.withColumn(PIECE, F.when(passed, further).otherwise(F.col(PIECE)))
-        return rows.drop("_cuts")
+        # Exploding one element keeps the optimizer from expanding all these steps into a filter.
+        return rows.drop("_cuts").withColumn(PIECE, F.explode(F.array(PIECE)))
 
     def attach(self, labelled: DataFrame, per_piece: DataFrame) -> DataFrame:
         """Give labelled rows the columns of a table that has one row per piece of a hot group."""
@@ -166,7 +167,7 @@ class Pieces:
         return (
             self.attach(scanned, self._totals_of_other_pieces(labelled, running))
             .withColumns(completed)
-            .drop(PIECE, *[f"_others_{name}" for name in running])
+            .select(*rows.columns, *running)
         )
 
     def _totals_of_other_pieces(

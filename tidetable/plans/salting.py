@@ -6,13 +6,14 @@ the listed keys pay for it, and both steps work on streams.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidetable.plans.pieces import DEFAULT_HOT_ROWS, HOT_ROWS_SETTING
+from tidetable.plans.sampling import MAX_FETCHED_ROWS, bounded_sample, hot_rows
 from tidetable.session import shuffle_partitions
 
 SAMPLES_PER_HOT_KEY = 20
@@ -34,20 +35,11 @@ class HotKeys:
         larger than the average partition.
         """
         spark = rows.sparkSession
-        min_rows = min_rows or int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        min_rows, partitions = min_rows or hot_rows(spark), shuffle_partitions(spark)
         min_samples = min(min_rows, SAMPLES_PER_HOT_KEY)
-        partitions = shuffle_partitions(spark)
-        heaviest = (
-            rows.select(key)
-            .dropna()
-            .sample(min_samples / min_rows, seed=0)
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("_samples"))
-            .where(F.col("_samples") >= min_samples)
-            .orderBy(F.desc("_samples"), key)
-            .take(partitions)
-        )
-        return cls(key, [row[key] for row in heaviest], partitions)
+        sample = bounded_sample(rows.select(key).dropna(), min_samples / min_rows, MAX_FETCHED_ROWS)
+        heaviest = Counter(sample[key].to_pylist()).most_common(partitions)
+        return cls(key, [value for value, n_samples in heaviest if n_samples >= min_samples], partitions)
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one salt. It depends on the row alone, so a retried task agrees."""

@@ -16,6 +16,12 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# Each partition gets files of its own anyway, so even small ones are better written in parallel.
+PARTITIONED_WRITE_SETTINGS = WRITE_SETTINGS | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

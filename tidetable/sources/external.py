@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tidetable.functions.columns import conform
 from tidetable.functions.records import RecordFormat, decode
+from tidetable.session import PARTITIONED_WRITE_SETTINGS, overridden
 from tidetable.tables.folders import Folder
 
 FILE_NAME = "file_name"
@@ -69,7 +70,8 @@ class ExternalTable:
 
     def _publish(self, lines: DataFrame) -> None:
         folder, name = Folder(self.spark, self.path), uuid.uuid4().hex
-        lines.write.partitionBy(FILE_NAME).text(folder.child(f"_{name}"), lineSep=self.line_end)
+        with overridden(lines.sparkSession, PARTITIONED_WRITE_SETTINGS):
+            lines.write.partitionBy(FILE_NAME).text(folder.child(f"_{name}"), lineSep=self.line_end)
         folder.publish(f"_{name}", name)
 
     def _decoded(self) -> DataFrame:

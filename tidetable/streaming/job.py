@@ -17,11 +17,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidetable.functions.time import END_OF_TIME_MS, duration_ms, is_event_time
 from tidetable.operators.windows import EVENT_MS, EVENT_TIME, event_time
-from tidetable.session import is_local, new_work_folder, overridden, shuffle_partitions, unless_set
+from tidetable.session import (
+    WRITE_SETTINGS,
+    is_local,
+    new_work_folder,
+    overridden,
+    shuffle_partitions,
+    unless_set,
+)
 from tidetable.sources.datasets import Dataset
 from tidetable.streaming.state import StateFolder, StoredState
 from tidetable.tables.folders import Folder
-from tidetable.tables.table import WRITE_SETTINGS, Layout, Load, Table
+from tidetable.tables.table import Layout, Load, Table
 
 SIGNAL = "_signal"
 END, TICK = "end", "tick"

@@ -87,7 +87,8 @@ def spike_signals(
     start, n_rows = F.col(WINDOW_MS), F.col("n_rows").cast("decimal(15,0)")
     in_order = Window.partitionBy(*keys).orderBy(WINDOW_MS)
     baseline = in_order.rangeBetween(-rule.n_baseline * size, -size)
-    summed, squares = (F.coalesce(F.sum(value).over(baseline), F.lit(0)) for value in (n_rows, n_rows * n_rows))
+    summed = F.coalesce(F.sum(n_rows).over(baseline), F.lit(0))
+    squares = F.coalesce(F.sum(n_rows * n_rows).over(baseline), F.lit(0))
     judged = counts.withColumn("_spikes", rule.spikes(n_rows, summed, squares)).withColumns(
         {
             "_spiked": holds(F.max("_spikes").over(in_order.rangeBetween(-size, -size))),
@@ -97,7 +98,9 @@ def spike_signals(
 
     spikes = F.col("_spikes")
     change = F.struct(start, F.when(spikes, "start").otherwise("stop").alias("signal"), "n_rows")
-    silence = F.struct((start + size).alias(WINDOW_MS), F.lit("stop").alias("signal"), F.lit(0).alias("n_rows"))
-    signals = F.array(F.when(spikes != F.col("_spiked"), change), F.when(spikes & ~F.col("_is_followed"), silence))
+    silence = F.expr(f"struct({WINDOW_MS} + {size} AS {WINDOW_MS}, 'stop' AS signal, 0L AS n_rows)")
+    signals = F.array(
+        F.when(spikes != F.col("_spiked"), change), F.when(spikes & ~F.col("_is_followed"), silence)
+    )
     just_closed = (windows.end_ms() > watermark.before) & (windows.end_ms() <= watermark.now)
     return judged.select(*keys, F.inline(signals)).where(just_closed)

@@ -8,8 +8,9 @@ short lists from piece to piece gives all starting points, exactly.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import attrgetter
@@ -57,7 +58,7 @@ def threshold_panes(
     if earlier is not None:
         last_rows = earlier.select(*keys, "row.*", CARRY, RESUME)
         rows = rows.unionByName(last_rows, allowMissingColumns=True)
-    numbered = _number_panes(rule.annotate(rows, pieces), pieces, rule.comparison())
+    numbered = _number_panes(rule.annotate(pieces.label(rows), pieces), pieces, rule.comparison())
     if earlier is not None:
         numbered = numbered.where(F.col(RESUME).isNull())
 
@@ -69,7 +70,8 @@ def threshold_panes(
         CARRY,
         F.when(fires, F.col(MARK)).otherwise(F.col(SINCE)).alias(SINCE),
     )
-    panes = numbered.groupBy(*keys, "pane_no").agg(F.max_by(last, order).alias("_last"), *measures.started())
+    ending = F.when(fires | F.col("_is_last"), F.col(order))
+    panes = numbered.groupBy(*keys, "pane_no").agg(F.max_by(last, ending).alias("_last"), *measures.started())
     if earlier is not None:
         open_panes = earlier.select(*keys, f"{RESUME}.pane_no", *measures.columns)
         panes = (
@@ -98,17 +100,19 @@ def _number_panes(annotated: DataFrame, pieces: Pieces, exceeds: Comparison) ->
         start = F.coalesce(RESUME, start)
     rows = annotated.withColumn(START, start).drop(ORIGIN)
     if pieces.is_split:
-        rows = pieces.attach(pieces.label(rows), _piece_starts(rows, pieces, exceeds))
+        rows = pieces.attach(rows, _piece_starts(rows, pieces, exceeds))
         rows = rows.withColumn(START, F.coalesce("_piece_start", START)).drop("_piece_start")
-    is_first = F.row_number().over(Window.partitionBy(*pieces.columns).orderBy(pieces.order)) == 1
-    rows = rows.withColumn(START, F.when(is_first, F.col(START)))
+    in_order = Window.partitionBy(*pieces.columns).orderBy(pieces.order)
+    is_first, is_last = (neighbour(pieces.order).over(in_order).isNull() for neighbour in (F.lag, F.lead))
+    rows = rows.withColumns({START: F.when(is_first, F.col(START)), "_is_last": is_last})
+    passed_on = [field for field in rows.schema if field.name not in (START, REACH)]
     added = [
         StructField(SINCE, rows.schema[MARK].dataType),
         StructField("pane_no", LongType()),
         StructField("_fires", BooleanType()),
     ]
     ordered = rows.sortWithinPartitions(*pieces.columns, pieces.order)
-    return ordered.mapInArrow(partial(_walk, exceeds=exceeds), StructType([*rows.schema, *added]))
+    return ordered.mapInArrow(partial(_walk, exceeds=exceeds), StructType([*passed_on, *added]))
 
 
 def _walk(batches: Iterable[pa.RecordBatch], exceeds: Comparison) -> Iterator[pa.RecordBatch]:
@@ -125,7 +129,8 @@ def _walk(batches: Iterable[pa.RecordBatch], exceeds: Comparison) -> Iterator[pa
             if fires:
                 since, pane_no = mark, pane_no + 1
         yield (
-            batch.append_column(SINCE, pa.array(met, batch[MARK].type))
+            batch.drop_columns([START, REACH])
+            .append_column(SINCE, pa.array(met, batch[MARK].type))
             .append_column("pane_no", pa.array(numbers, pa.int64()))
             .append_column("_fires", pa.array(firings, pa.bool_()))
         )
@@ -133,19 +138,19 @@ def _walk(batches: Iterable[pa.RecordBatch], exceeds: Comparison) -> Iterator[pa
 
 def _piece_starts(rows: DataFrame, pieces: Pieces, exceeds: Comparison) -> DataFrame:
     """The true ``START`` of every piece of the hot keys, as ``_piece_start``."""
-    hot = pieces.label(rows).where(F.col(PIECE).isNotNull()).drop(PIECE)
     scanned = pieces.scan(
-        hot,
+        rows.where(F.col(PIECE).isNotNull()),
         _best_reach=Running(F.max, REACH, Frame.BEFORE),
         _best_mark=Running(F.max, F.greatest(MARK, f"{START}.{SINCE}")),
     )
     rank = F.row_number().over(Window.partitionBy(*pieces.columns).orderBy(pieces.order))
+    is_head = F.col("_rank") == 1
+    of_head = [F.when(is_head, F.col(name)) for name in ("_best_mark", START)]
     # A row can fire only if it reaches further than every row before it.
     contenders = (
-        pieces.label(scanned)
-        .withColumn("_rank", rank)
-        .where((F.col("_rank") == 1) | (F.col(REACH) > F.col("_best_reach")))
-        .select(*pieces.columns, "_rank", REACH, MARK, "_best_mark", START)
+        scanned.withColumn("_rank", rank)
+        .where(is_head | (F.col(REACH) > F.col("_best_reach")))
+        .select(*pieces.columns, "_rank", REACH, MARK, *of_head)
         .toDF(*pieces.keys, "piece", "rank", "reach", "mark", "best_mark", "start")
     )
     mark, start = (rows.schema[name].dataType.simpleString() for name in (MARK, START))
@@ -157,24 +162,43 @@ def _piece_starts(rows: DataFrame, pieces: Pieces, exceeds: Comparison) -> DataF
         f"rank int, start {start}, reach {mark}, last_mark {mark}, n_firings long",
     )
     follow = partial(_follow_pieces, exceeds=exceeds)
-    return map_groups(outcomes, pieces.keys, ["piece", "rank"], follow, f"{PIECE} int, _piece_start {start}")
+    starts = f"{PIECE} int, _piece_start {start}"
+    return map_groups(outcomes, pieces.keys, ["piece", "rank"], follow, starts)
+
+
+@dataclass
+class _Course:
+    """Firings since some possible first ones, each listed with the count at which it joined."""
+
+    since: Any
+    n_firings: int
+    firsts: list[tuple[Any, int]]
 
 
 def _outcomes_of_piece(_: tuple, contenders: Iterator[Any], exceeds: Comparison) -> Iterator[tuple]:
-    """For each row that could be the piece's first to fire: its last firing, and their number."""
-    rows = list(contenders)
-
-    def next_firing(since: Any, after: int) -> int:
-        return bisect_left(rows, True, after + 1, key=lambda row: exceeds(row.reach, since))
-
-    outcomes: dict[int, tuple[Any, int]] = {}
-    for index in reversed(range(len(rows))):
-        mark = rows[index].mark
-        last_mark, n_later = outcomes.get(next_firing(mark, index), (mark, 0))
-        outcomes[index] = last_mark, n_later + 1
-    # No earlier firing has a higher mark than this, so one of the rows up to here fires first.
-    for index, row in enumerate(rows[: next_firing(rows[0].best_mark, 0) + 1]):
-        yield (row.rank, row.start, row.reach, *outcomes[index])
+    """For each row that could be the piece's first to fire: the last firing then, and their number.
+
+    All courses are followed in one pass, lowest mark first. Those that fire on the same row are
+    one from there on.
+    """
+    head = next(contenders)
+    courses, may_be_first = deque([_Course(head.mark, 1, [(head, 0)])]), True
+    for row in contenders:
+        firing = [_Course(None, 0, [(row, 0)])] if may_be_first else []
+        # No earlier piece has a higher mark than this, so by such a row something has fired.
+        may_be_first = may_be_first and not exceeds(row.reach, head.best_mark)
+        while courses and exceeds(row.reach, courses[0].since):
+            firing.append(courses.popleft())
+        if firing:
+            *others, course = sorted(firing, key=lambda each: len(each.firsts))
+            for other in others:
+                shift = course.n_firings - other.n_firings
+                course.firsts += [(first, joined_at + shift) for first, joined_at in other.firsts]
+            course.since, course.n_firings = row.mark, course.n_firings + 1
+            courses.append(course)
+    for course in courses:
+        for first, joined_at in course.firsts:
+            yield first.rank, first.start, first.reach, course.since, course.n_firings - joined_at
 
 
 def _follow_pieces(_: tuple, outcomes: Iterator[Any], exceeds: Comparison) -> Iterator[tuple]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
 from tidetable.functions.columns import from_stored, stored_fields, to_stored
-from tidetable.session import overridden
+from tidetable.session import PARTITIONED_WRITE_SETTINGS, WRITE_SETTINGS, overridden
 from tidetable.tables.folders import DATA, CommitFolder, ConcurrentWriteError
 
 MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -21,11 +21,9 @@ MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 PARTITION_FOLDER = "table_partition"
 NULL_PARTITION = "null"
+MAX_NAME_BYTES = 100
 PARTS_PER_LEVEL = 10
 
-# Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
-WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
 
 class ReadOnlyError(PermissionError):
     """The table's stored rows may not be changed."""
@@ -269,7 +267,7 @@ class Table:
         options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in indexed}
         options["parquet.bloom.filter.adaptive.enabled"] = "true"
         name = self.folder.new_data_folder()
-        with overridden(rows.sparkSession, WRITE_SETTINGS):
+        with overridden(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if folders else WRITE_SETTINGS):
             rows.write.options(**options).partitionBy(*folders).parquet(self.folder.child(name))
         if not folders:
             return [Part(name, None)]
@@ -296,13 +294,15 @@ class Table:
 def partition_name(value: object) -> str:
     """The folder name of a partition value.
 
-    Text is hashed, because folder names cannot tell empty from null, nor always upper from lower
-    case. The value itself is kept inside the files.
+    Text is written in hexadecimal, or hashed if it is long, because folder names cannot tell empty
+    from null, nor always upper from lower case. The value itself is kept inside the files.
     """
     if value is None:
         return NULL_PARTITION
     if isinstance(value, str):
-        return hashlib.sha256(value.encode()).hexdigest()[:32]
+        encoded = value.encode()
+        is_short = len(encoded) <= MAX_NAME_BYTES
+        return f"x{encoded.hex().upper()}" if is_short else hashlib.sha256(encoded).hexdigest()
     return str(value)
 
 
@@ -310,7 +310,8 @@ def _partition_names(layout: Layout) -> Column:
     """:func:`partition_name` as an expression."""
     value, data_type = F.col(layout.partition_by), layout.schema[layout.partition_by].dataType
     if isinstance(data_type, StringType):
-        value = F.sha2(value, 256).substr(1, 32)
+        is_short = F.octet_length(value) <= MAX_NAME_BYTES
+        value = F.when(is_short, F.concat(F.lit("x"), F.hex(value))).otherwise(F.sha2(value, 256))
     elif not isinstance(data_type, (IntegralType, DateType)):
         raise ValueError(f"Cannot partition by a column of type {data_type.simpleString()}")
     return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
