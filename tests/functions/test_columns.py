@@ -19,13 +19,15 @@ def test_conform_casts_what_fits_and_names_the_fault_of_the_rest(spark):
     good = [("25", "20000"), ("255", None)]
     bad_ages = [(None, "1"), ("256", "1"), ("-1", "1"), ("old", "x")]
     bad_salaries = [("1", "-1"), ("1", "10000000")]
-    accepted, rejected = conform(frame(spark, "age string, salary string", good + bad_ages + bad_salaries), schema)
+    rows = frame(spark, "age string, salary string", good + bad_ages + bad_salaries)
+    accepted, rejected = conform(rows, schema)
     assert_rows(accepted, [(25, Decimal("20000.00")), (255, None)])
     assert_rows(rejected, [(*row, "age") for row in bad_ages] + [(*row, "salary") for row in bad_salaries])
 
 
 def test_measures_give_the_same_in_parts_as_at_once(spark):
-    rows = frame(spark, "key int, part int, x bigint", [(1, 1, 4), (1, 2, 4), (1, 2, 1), (1, 3, None), (2, 1, None)])
+    values = [(1, 1, 4), (1, 2, 4), (1, 2, 1), (1, 3, None), (2, 1, None)]
+    rows = frame(spark, "key int, part int, x bigint", values)
     measures = m.Measures(
         n=m.count(),
         n_big=m.count(F.col("x") > 1),

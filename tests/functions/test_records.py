@@ -68,7 +68,8 @@ def test_encoded_records_decode_to_the_same(spark, name):
         (2**62, " 技术部 ", Decimal("9999999.99"), None, False, None),
         (3, None, None, 2.0, None, None),
     ]
-    original = frame(spark, "id bigint, text string, money decimal(9,2), x double, flag boolean, day date", rows)
+    schema = "id bigint, text string, money decimal(9,2), x double, flag boolean, day date"
+    original = frame(spark, schema, rows)
     lines = original.select(FORMATS[name].encode(original.schema).alias("line"))
     decoded = decode(lines, "line", FORMATS[name], original.schema)
     assert_rows(decoded.where("is_valid").select(*original.columns), rows)

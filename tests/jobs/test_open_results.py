@@ -31,7 +31,8 @@ def data_dir(request, odd_dir):
 
 def test_lag_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
     sql = """
-        SELECT date_trunc('hour', arrival_ts AT TIME ZONE 'UTC'), list_sort(list(epoch_ms(arrival_ts) - event_ms))
+        SELECT date_trunc('hour', arrival_ts AT TIME ZONE 'UTC'),
+            list_sort(list(epoch_ms(arrival_ts) - event_ms))
         FROM user_events WHERE event_ms IS NOT NULL GROUP BY 1
     """
     exact, estimated = dict(rows_of(run_sql(data_dir, sql))), rows_of(approx_lag_quantiles(spark, data_dir))
@@ -44,7 +45,8 @@ def test_lag_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
 
 
 def test_viewers_are_within_five_percent_also_when_loaded_twice(spark, data_dir, tmp_path):
-    sql = f"SELECT video_id, [count(DISTINCT start_ts::DATE), count(DISTINCT user_id)] FROM ({PLAYS}) GROUP BY 1"
+    counts = "[count(DISTINCT start_ts::DATE), count(DISTINCT user_id)]"
+    sql = f"SELECT video_id, {counts} FROM ({PLAYS}) GROUP BY 1"
     exact = dict(rows_of(run_sql(data_dir, sql)))
     for _ in range(2):
         estimated = rows_of(approx_video_viewers(spark, data_dir, RunOptions(str(tmp_path))))

@@ -20,12 +20,16 @@ NEED_TIMELY_ROWS = [
     "order_session_join",
     "order_sliding_join",
     "order_window_cogroup",
+    "order_window_full_join",
     "order_window_join_job",
     "order_window_left_join_job",
     "order_window_right_join_job",
     "search_spike_signals",
     "sensor_average_job",
+    "sensor_coldest_reading",
+    "sensor_drift_alerts",
     "sensor_keyed_state",
+    "sensor_live_median_mode",
     "sensor_processing_time_windows",
     "sensor_sliding_average",
     "sensor_tagged_outputs",
@@ -54,6 +58,7 @@ TAKE_LATE_ROWS = [
     "topic_directory_upsert",
     "topic_ingest_job",
     "unpopular_ads",
+    "user_activity_levels",
     "user_count_continuous_job",
     "user_count_purging_job",
     "user_count_trigger_panes",

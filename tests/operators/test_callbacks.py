@@ -50,6 +50,6 @@ def test_a_cogroup_function_may_read_the_sides_in_any_order(spark):
 
     left = frame(spark, "key int, event_ms bigint, a int", [(1, 2, 20), (1, 1, 10), (2, 1, 30)])
     right = frame(spark, "key int, event_ms bigint, b int", [(1, 3, 1), (1, 4, 2), (1, 5, 3), (3, 1, 4)])
-    schema = "bs array<int>, as_ array<int>"
-    groups = apply_to_cogroups(left, right, ["key"], Windows("1 second"), ["event_ms"], right_then_left, schema)
+    schema, windows = "rights array<int>, lefts array<int>", Windows("1 second")
+    groups = apply_to_cogroups(left, right, ["key"], windows, ["event_ms"], right_then_left, schema)
     assert_rows(groups, [(1, 0, [1, 2, 3], [10, 20]), (2, 0, [], [30]), (3, 0, [4], [])])

@@ -50,7 +50,8 @@ def test_interval_join_crosses_window_bounds(logs, how, unmatched):
 
 @pytest.mark.parametrize(("lower", "upper"), [(-2, 1), (0, 0), (3, 5), (-9, -7)])
 def test_interval_buckets_lose_and_repeat_no_pair(spark, lower, upper):
-    left, right = (spark.range(-40, 40).selectExpr("1 AS key", "id AS event_ms", f"id AS {side}") for side in "lr")
+    left = spark.range(-40, 40).selectExpr("1 AS key", "id AS event_ms", "id AS l")
+    right = left.withColumnRenamed("l", "r")
     pairs = interval_join(left, right, ["key"], f"{lower} ms", f"{upper} ms")
     times = range(-40, 40)
     assert_rows(pairs.select("l", "r"), [(a, b) for a in times for b in times if lower <= b - a <= upper])
@@ -63,7 +64,8 @@ def test_session_join_keeps_unmatched_rows(logs):
 
 
 def test_every_pair_of_a_hot_key_meets_once_on_the_grid(spark):
-    left, right = (spark.range(40).selectExpr("nullif(id % 4 % 3, 2) AS key", f"id AS {side}") for side in "lr")
+    left = spark.range(40).selectExpr("nullif(id % 4 % 3, 2) AS key", "id AS l")
+    right = left.withColumnRenamed("l", "r")
     assert_rows(unwindowed_join(left, right, HotKeys("key", [0], ways=3)), left.join(right, "key"))
 
 

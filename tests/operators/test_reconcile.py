@@ -24,7 +24,8 @@ CANCEL_FIRST = [(2, 4, 20000, -1, 1), (2, 5, 20000, 1, 1)]
     [("int", 1, 2), ("date", date(2020, 1, 1), date(2020, 1, 2)), ("timestamp", at("12:00"), at("12:01"))],
 )
 def test_the_last_row_of_the_highest_version_wins(spark, kind, old, new):
-    rows = frame(spark, f"key int, seq int, ver {kind}", [(1, 1, new), (1, 2, new), (1, 3, old), (1, 4, None)])
+    inserted = [(1, 1, new), (1, 2, new), (1, 3, old), (1, 4, None)]
+    rows = frame(spark, f"key int, seq int, ver {kind}", inserted)
     assert_rows(keep_latest(rows, ["key"], "seq", "ver"), [(1, 2, new)])
     assert_rows(keep_latest(rows, ["key"], "seq"), [(1, 4, None)])
 
@@ -63,7 +64,9 @@ def test_collapse_equals_a_stack_on_every_short_log_also_in_two_steps(spark):
 
 
 def test_a_derived_change_log_collapses_to_the_latest_rows(spark, hot_groups):
-    upserts = spark.range(200).selectExpr("IF(id % 3 = 0, 0, id % 50) AS key", "id AS seq", "nullif(id % 7, 0) AS x")
+    upserts = spark.range(200).selectExpr(
+        "IF(id % 3 = 0, 0, id % 50) AS key", "id AS seq", "nullif(id % 7, 0) AS x"
+    )
     log = to_change_log(upserts, ["key"], "seq", "ver").selectExpr("*", "seq * 2 + int(sign > 0) AS position")
     survivors = collapse_versions(log, ["key"], "position", "ver")
     assert_rows(survivors.select(*upserts.columns), keep_latest(upserts, ["key"], "seq"))

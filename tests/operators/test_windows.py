@@ -13,7 +13,8 @@ def test_tumbling_windows_are_half_open(spark):
     counts = [("12:00", 1), ("12:04", 2), ("12:03", 3), ("12:08", 4), ("12:10", 5)]
     events = frame(spark, "event_ms bigint, n int", [(ms(clock), n) for clock, n in counts])
     totals = Windows("5 minutes").aggregate(events, [], Measures(total=total("n")))
-    assert_rows(totals.select(window_start(), "total"), [(at("12:00"), 6), (at("12:05"), 4), (at("12:10"), 5)])
+    expected = [(at("12:00"), 6), (at("12:05"), 4), (at("12:10"), 5)]
+    assert_rows(totals.select(window_start(), "total"), expected)
 
 
 @pytest.mark.parametrize(("size", "slide"), [(4, 4), (6, 2), (7, 3), (2, 5)])

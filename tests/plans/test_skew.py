@@ -27,8 +27,8 @@ def skewed(spark, n_rows):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_split_scans_equal_brute_force(spark, hot_groups, keys):
-    rng = random.Random(0)
-    rows = [(rng.choice([None, None, 1, 1, n]), n - 40, rng.choice([None, *range(-5, 9)])) for n in range(150)]
+    rng, values = random.Random(0), [None, *range(-5, 9)]
+    rows = [(rng.choice([None, None, 1, 1, n]), n - 40, rng.choice(values)) for n in range(150)]
     data = frame(spark, "key int, position int, x int", rows)
     pieces = Pieces.find(data, keys, "position")
     assert pieces.is_split

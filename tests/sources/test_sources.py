@@ -11,7 +11,6 @@ from tidetable.jobs.employees.external import DELIMITED_FILES, FILE_RECORD, JSON
 from tidetable.sources.external import ExternalTable
 from tidetable.sources.jdbc import RemoteTable, embedded_database
 from tidetable.sources.topics import from_kafka_rows
-from tidetable.tables.maintenance import delete_where, update_where
 from tidetable.tables.table import ReadOnlyError
 
 EMPLOYEES = [
@@ -35,7 +34,8 @@ def remote(spark):
 
 
 def remote_rows(spark, rows):
-    return frame(spark, "id bigint, name string, amount float, seq int", [(*row, n) for n, row in enumerate(rows)])
+    numbered = [(*row, seq) for seq, row in enumerate(rows)]
+    return frame(spark, "id bigint, name string, amount float, seq int", numbered)
 
 
 @pytest.mark.parametrize("name", ["new.csv", "new.tsv", "new.json"])
@@ -62,6 +62,14 @@ def test_a_new_read_sees_files_added_from_outside(files, tmp_path):
     assert_rows(rejected, [("first.csv", "emp_id,name")])
 
 
+def test_dropping_an_external_table_keeps_its_files(spark, files, tmp_path):
+    (tmp_path / "first.csv").write_text("3,,,,,\n")
+    files.register("staff")
+    assert_rows(spark.sql("SELECT emp_id FROM staff"), [(3,)])
+    files.drop("staff")
+    assert not spark.catalog.tableExists("staff") and (tmp_path / "first.csv").exists()
+
+
 def test_appending_to_a_remote_table_twice_adds_once(spark, remote):
     for _ in range(2):
         remote.append(remote_rows(spark, [(1, "other", 1.0), (3, "", 0.5)]))
@@ -94,9 +102,9 @@ def test_rows_staged_twice_by_a_retried_task_are_applied_once(spark, remote, mon
 
 def test_a_remote_table_refuses_updates_and_deletes(remote):
     with pytest.raises(ReadOnlyError):
-        delete_where(remote, F.col("id") == 1)
+        remote.delete_where(F.col("id") == 1)
     with pytest.raises(ReadOnlyError):
-        update_where(remote, F.col("id") == 1, {"name": F.lit("b")})
+        remote.update_where(F.col("id") == 1, {"name": F.lit("b")})
 
 
 def test_broker_rows_become_messages(spark):

@@ -1,7 +1,9 @@
 """Stateful operators against worked examples and row-by-row versions, whole and in micro-batches."""
 
 import random
+from functools import partial
 from itertools import pairwise
+from operator import add, ge, gt
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,7 +51,9 @@ def test_ticks_repeat_the_whole_total_unless_they_purge(spark, purge, repeats):
     counts = [("12:00", 1), ("12:04", 2), ("12:03", 3), ("12:08", 4), ("12:10", 5)]
     events = frame(spark, f"event_ms bigint, n int, {BATCH_MS} bigint", [(ms(t), n, 0) for t, n in counts])
     measures, windows = Measures(total=total("n")), Windows("5 minutes")
-    panes = event_time_panes(State(), events, [], "n", windows, measures, "2 minutes", "2 minutes", purge=purge)
+    panes = event_time_panes(
+        State(), events, [], "n", windows, measures, delay="2 minutes", every="2 minutes", purge=purge
+    )
     totals = [(at("12:00"), 6), (at("12:05"), 4), (at("12:10"), 5)]
     expected = [row for row, n_times in zip(totals, repeats) for _ in range(n_times)]
     assert_rows(panes.select(window_start(), "total"), expected)
@@ -70,14 +74,15 @@ def test_late_rows_withdraw_the_sessions_that_they_merge(in_steps):
         log = session_changes(state, rows, ["key"], "1 minute", {"total": F.col("value")})
         return log.selectExpr(BATCH_MS, "sign * total")
 
-    batches = [[(1, value, ms(clock), number) for value, clock in rows] for number, rows in enumerate(arrivals)]
+    batches = [[(1, value, ms(clock), n) for value, clock in rows] for n, rows in enumerate(arrivals)]
     result = in_steps(operator, f"key int, value int, event_ms bigint, {BATCH_MS} bigint", batches)
     assert_rows(result, [(number, change) for number, own in enumerate(changes) for change in own])
 
 
 def test_a_row_delivered_after_its_batch_joins_the_open_one(in_steps):
     batches = [[(1, at("12:00:10")), (2, at("12:01:10"))], [(3, at("12:00:50"))], [(4, at("12:02:00"))]]
-    result = in_steps(lambda state, rows: arrival_batches(state, rows, "ts", "1 minute"), "n int, ts timestamp", batches)
+    operator = partial(arrival_batches, arrival="ts", period="1 minute")
+    result = in_steps(operator, "n int, ts timestamp", batches)
     assert_rows(result, [(1, ms("12:00")), (2, ms("12:01")), (3, ms("12:01")), (4, ms("12:02"))])
 
 
@@ -104,11 +109,11 @@ def test_row_windows_of_any_size_and_slide(in_steps, hot_groups, size, slide):
 
 def test_counted_panes_survive_many_small_batches(in_steps):
     rows = keyed_rows(30, lambda rng, _: rng.randrange(100))
-    expected = [
-        (key, end // 4, own[end - 1][1], [sum(row[2] for row in own[end - 4 : end])], [sum(row[2] for row in own[:end])])
-        for key, own in grouped(rows).items()
-        for end in range(4, len(own) + 1, 4)
-    ]
+    expected = []
+    for key, own in grouped(rows).items():
+        _, seqs, xs = zip(*own)
+        for end in range(4, len(own) + 1, 4):
+            expected.append((key, end // 4, seqs[end - 1], [sum(xs[end - 4 : end])], [sum(xs[:end])]))
 
     def operator(state, batch):
         return counted_panes(state, batch, ["key"], "seq", Measures(total=total("x")), every=4)
@@ -147,7 +152,8 @@ ODOMETERS = {
 @pytest.mark.parametrize("odometer", ODOMETERS)
 def test_rises_of_a_split_key_equal_one_pass(spark, hot_groups, odometer):
     rows, inclusive = keyed_rows(600, ODOMETERS[odometer]), odometer == "steady"
-    expected = stretches(rows, lambda pane, base: pane[-1] - base >= 10 if inclusive else pane[-1] - base > 10)
+    beyond = ge if inclusive else gt
+    expected = stretches(rows, lambda pane, baseline: beyond(pane[-1] - baseline, 10))
     operator = panes_by(Rise("x", 10.0, inclusive))
     assert_rows(operator(State(), frame(spark, "key int, seq bigint, x double", rows)), expected)
 
@@ -159,10 +165,17 @@ def test_conditions_combine_with_all_and_any(in_steps, hot_groups):
     x = F.col("x")
     rule = (Marker("zero", x == 0) & Volume("some", "x", 12)) | Pattern("step", x == 1, x == 2)
     rows = keyed_rows(500, lambda rng, _: rng.choice([0, 1, 2, 3, 3, 5, 5]))
-    result = in_steps(panes_by(rule | Volume("full", "x", 40)), "key int, seq bigint, x int", cut(rows, 201, 202))
+    operator = panes_by(rule | Volume("full", "x", 40))
+    result = in_steps(operator, "key int, seq bigint, x int", cut(rows, 201, 202))
     assert_rows(result, stretches(rows, fires))
 
 
+def test_a_later_micro_batch_follows_an_earlier_one_whatever_its_order(in_steps):
+    batches = [[(1, 10, 4), (1, 11, 4), (1, 12, 4)], [(1, 1, 4), (1, 2, 4)], [(1, 5, 4)]]
+    result = in_steps(panes_by(Volume("full", "x", 8)), "key int, seq bigint, x int", batches)
+    assert_rows(result, [(1, 1, 11, 2), (1, 2, 1, 2), (1, 3, 5, 2)])
+
+
 def test_a_trigger_keeps_state_and_timers_until_its_window_closes(in_steps):
     class Patient(Trigger):
         """Fires 10 ms of the clock after a window's first row, and half way through in event time."""
@@ -182,13 +195,18 @@ def test_a_trigger_keeps_state_and_timers_until_its_window_closes(in_steps):
             context.cause = f"event {time_ms}"
             return Action.FIRE
 
-    listing = Aggregator(list, lambda held, row: [*held, row.n], list.__add__, lambda held: [held], "ns array<int>")
+    listing = Aggregator(list, lambda held, row: [*held, row.n], add, lambda held: [held], "ns array<int>")
     clocks = iter([1_000, 1_005, 1_010, 1_020, 1_030])
 
     def operator(state, rows):
         watermark, windows = state.watermark(rows, "0 ms"), Windows("100 ms")
-        return triggered_panes(state, rows, [], "n", windows, Purging(Patient()), listing, watermark, next(clocks))
+        trigger = Purging(Patient())
+        return triggered_panes(state, rows, [], "n", windows, trigger, listing, watermark, next(clocks))
 
     batches = [[(1, 5)], [(2, 6)], [], [(3, 7), (4, 100)], [(5, 8)]]
-    expected = [(0, 1, "clock 1010 since 1", [1, 2]), (0, 2, "event 50", [3]), (100, 1, "clock 1030 since 4", [4])]
+    expected = [
+        (0, 1, "clock 1010 since 1", [1, 2]),
+        (0, 2, "event 50", [3]),
+        (100, 1, "clock 1030 since 4", [4]),
+    ]
     assert_rows(in_steps(operator, "n int, event_ms bigint", batches), expected)

@@ -65,7 +65,7 @@ def wait_for(condition):
     raise TimeoutError
 
 
-def test_windows_close_by_watermark_drop_later_rows_and_end_with_the_input(spark, tmp_path, pausing, finishing):
+def test_windows_close_by_watermark_and_at_the_end_of_the_input(spark, tmp_path, pausing, finishing):
     job = JOBS["user_count_window_job"]
     first = events(("12:00", 1), ("12:04", 2), ("12:03", 3), ("12:08", 4), ("12:10", 5), (None, 6))
     data_dir = write_rows(tmp_path, USER_EVENTS, first)
@@ -153,5 +153,6 @@ def test_totals_are_refreshed_by_the_clock_while_no_rows_come(spark, tmp_path, f
 def test_the_machines_clock_closes_windows_while_no_rows_come(spark, tmp_path, finishing):
     data_dir = write_rows(tmp_path, SENSOR_READINGS, readings("12:00", "15:00"))
     with live(spark, JOBS["sensor_processing_time_windows"], data_dir, finishing, clock=None):
-        [(kind, _, start, n_readings, _)] = wait_for(lambda: rows_of(spark.read.parquet(f"{finishing.output}/windows")))
+        closed = wait_for(lambda: rows_of(spark.read.parquet(f"{finishing.output}/windows")))
+    [(kind, _, start, n_readings, _)] = closed
     assert (kind, n_readings) == ("tumbling", 2) and start.year > 2020

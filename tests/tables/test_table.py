@@ -50,9 +50,14 @@ def test_rows_merge_within_partitions_only_and_only_when_asked(table):
     assert_rows(table.read_merged(), FIRST_LOAD[:1] + SECOND_LOAD)
 
 
+def test_a_table_opened_without_its_merge_rule_does_not_pretend_to_merge(spark, table):
+    with pytest.raises(ValueError, match="merge rule"):
+        Table(spark, table.folder.path).compact()
+
+
 def test_a_load_adds_sorted_files_and_leaves_the_others(spark, table, tmp_path):
     before = files(tmp_path)
-    table.append(spark.range(99).selectExpr("string(id % 2) AS place", "id * 37 % 50 AS id", "id AS seq", "1 AS salary"))
+    table.append(frame(spark, SCHEMA, [(str(seq % 2), seq * 37 % 50, seq, 1) for seq in range(99)]))
     after = files(tmp_path)
     assert before.items() < after.items()
     for rows in after.values():
@@ -61,7 +66,7 @@ def test_a_load_adds_sorted_files_and_leaves_the_others(spark, table, tmp_path):
 
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
-    rows = spark.range(200_000).selectExpr("'hot' AS place", "xxhash64(id) AS id", "id AS seq", "1L AS salary")
+    rows = spark.range(200_000).selectExpr("'hot' AS place", "xxhash64(id) AS id", "id AS seq")
     with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "500k"}):
         Table(spark, str(tmp_path), LATEST).append(rows.repartition(8))
     assert len(files(tmp_path)) > 2
@@ -152,7 +157,8 @@ def test_files_of_another_run_are_listed_but_never_deleted(spark, table, tmp_pat
 
 
 def test_an_update_sees_old_values_and_may_move_a_row_to_another_partition(table):
-    update_where(table, F.col("seq") == 1, {"place": F.lit("north"), "id": F.col("salary"), "salary": F.col("id")})
+    values = {"place": F.lit("north"), "id": F.col("salary"), "salary": F.col("id")}
+    update_where(table, F.col("seq") == 1, values)
     assert_rows(table.read(["north"]), [("north", 100, 1, 2)])
     assert table.read().count() == 5
 

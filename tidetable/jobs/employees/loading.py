@@ -16,7 +16,15 @@ from pyspark.sql.types import StructField, StructType
 from tidetable.functions.columns import column, conform
 from tidetable.functions.measures import Measures, count, highest, lowest, mean, total_or_null
 from tidetable.jobs.datasets import EMPLOYEE_CHANGES, EMPLOYEE_INSERTS
-from tidetable.jobs.employees.schema import EMPLOYEE, MONEY_SUM, N_LOADS, SIGN, VER, employee_schema
+from tidetable.jobs.employees.schema import (
+    CHECKED_EMPLOYEE,
+    EMPLOYEE,
+    MONEY_SUM,
+    N_LOADS,
+    SIGN,
+    VER,
+    employee_schema,
+)
 from tidetable.operators.reconcile import collapse, collapse_versions, keep_latest, sum_by_key
 from tidetable.streaming.job import RunOptions
 from tidetable.tables.loading import load_in_order
@@ -58,6 +66,24 @@ def emp_sorted_table_job(
     return load_inserts(spark, data_dir, options.output_folder(spark), layout).read()
 
 
+def emp_checked_load(
+    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
+) -> DataFrame:
+    """Load only rows that meet the table's column rules, and count the rest by the column at fault.
+
+    Those go to the table ``rejected``. The ``outcome`` of the others is 'loaded'.
+    """
+    output = options.output_folder(spark)
+    accepted, rejected = conform(EMPLOYEE_INSERTS.read(spark, data_dir), CHECKED_EMPLOYEE)
+    employees = Table(spark, f"{output}/employees", Layout(CHECKED_EMPLOYEE, sort_by=["emp_id"]))
+    rejects = Table(spark, f"{output}/rejected")
+    load_in_order(employees, accepted, "seq")
+    load_in_order(rejects, rejected, "seq")
+    both = employees.read().unionByName(rejects.read(), allowMissingColumns=True)
+    outcome = F.coalesce("rejected_column", F.lit("loaded")).alias("outcome")
+    return Measures(n_rows=count()).aggregate(both, [outcome])
+
+
 def emp_replacing_table_job(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
 ) -> DataFrame:

@@ -27,6 +27,19 @@ INSERT_MONTH = column(
     "insert_month", T.IntegerType(), "UTC month of insertion", on_write=utc_month_sql("inserted_ts")
 )
 
+CHECKED_EMPLOYEE = T.StructType(
+    [
+        SEQ,
+        column("emp_id", T.LongType(), required=True, unsigned_bits=63),
+        column("emp_name", T.StringType(), required=True, check="trim(emp_name) != ''"),
+        WORK_PLACE,
+        column("age", T.ByteType(), unsigned_bits=7),
+        DEPART,
+        column("salary", T.DecimalType(8, 2), check="salary >= 0"),
+    ]
+)
+"""Narrower types and stricter rules than those of the inserted rows."""
+
 EMPLOYEE = ("emp_id", "emp_name")
 """The sorting key of the tables that tell employees apart by number and name."""
 

@@ -1,6 +1,7 @@
 -- The rows that no other cancels. A state and its cancel cross the same level of the balance in turn.
 WITH changes AS (
-    SELECT *, sum(sign) OVER (PARTITION BY work_place, emp_id, emp_name ORDER BY seq) + (sign = -1)::INTEGER AS level
+    SELECT *, sum(sign) OVER (PARTITION BY work_place, emp_id, emp_name ORDER BY seq) + (sign = -1)::INTEGER
+        AS level
     FROM emp_changes
     WHERE sign IN (1, -1)
 )

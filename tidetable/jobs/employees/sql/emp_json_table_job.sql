@@ -1,6 +1,7 @@
 -- The lines of the JSON files that are exactly one valid record. Numbers are read as written.
 WITH objects AS MATERIALIZED (
-    SELECT file_name, line_text AS line FROM emp_file_lines WHERE file_name LIKE '%.json' AND json_valid(line_text)
+    SELECT file_name,
+        line_text AS line FROM emp_file_lines WHERE file_name LIKE '%.json' AND json_valid(line_text)
 ),
 records AS (
     SELECT file_name, [

@@ -63,6 +63,13 @@ def order_window_right_join_job(
     return _join_in_windows(StreamJob(spark, options), data_dir, "right", delay)
 
 
+def order_window_full_join(
+    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(), *, delay: str = DELAY
+) -> DataFrame:
+    """Join within 5-minute windows and keep the unmatched rows of both logs, to audit them."""
+    return _join_in_windows(StreamJob(spark, options), data_dir, "full", delay)
+
+
 def _join_in_windows(job: StreamJob, data_dir: str, how: str, delay: str) -> DataFrame:
     amounts, items = watermarked_logs(job, data_dir, delay)
     pairs = window_join(amounts, items, ORDER, FIVE_MINUTES, how, UNMATCHED)
@@ -175,6 +182,7 @@ def order_join_backfill_job(
     # One value per partition to replace comes back.
     days = [row[0] for row in stragglers.select(day).distinct().collect()]
     pairs.replace_partitions(days, _daily_pairs([log.where(day.isin(days)) for log in logs], "backfill"))
+    pairs.purge()
     return pairs.read()
 
 

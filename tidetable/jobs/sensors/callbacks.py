@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain
+from operator import attrgetter
 from statistics import fmean, median_low
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidetable.jobs.datasets import SENSOR_READINGS
-from tidetable.jobs.sensors.readings import ONE_MINUTE, SENSOR, usable
+from tidetable.jobs.sensors.readings import DELAY, ONE_MINUTE, SENSOR, usable
 from tidetable.operators.callbacks import (
     Aggregator,
     Bounds,
@@ -19,7 +20,11 @@ from tidetable.operators.callbacks import (
     evicting_panes,
 )
 from tidetable.operators.windows import WINDOW_MS, Windows, window_start
+from tidetable.streaming.closing import closed_aggregates
+from tidetable.streaming.job import MicroBatch, RunOptions, StreamJob
+from tidetable.streaming.triggers import OnDelta, Purging, triggered_panes
 
+ONE_HOUR = Windows("1 hour")
 N_PEAKS = 3
 MIN_RUN = 3
 OUTLIER_DEGREES = 5.25
@@ -45,11 +50,58 @@ PEAK_MEAN = Aggregator(
 
 def sensor_custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of each sensor's three highest temperatures per hour, as a mergeable aggregate."""
-    readings = Windows("1 hour").assign(usable(SENSOR_READINGS.read(spark, data_dir))).drop("event_ms")
+    readings = ONE_HOUR.assign(usable(SENSOR_READINGS.read(spark, data_dir))).drop("event_ms")
     peaks = aggregate_with(readings, [*SENSOR, WINDOW_MS], PEAK_MEAN)
     return peaks.select(*SENSOR, window_start(), "n_readings", "peak_mean")
 
 
+def sensor_coldest_reading(
+    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(), *, delay: str = DELAY
+) -> DataFrame:
+    """Stream each sensor's coldest reading per hour and when it was taken, with a reduce of two rows."""
+    colder = Aggregator.from_reduce(min, "temperature double, event_ms bigint, seq bigint")
+
+    def step(batch: MicroBatch) -> DataFrame:
+        watermark = batch.state.watermark(batch.rows, delay)
+        coldest = closed_aggregates(batch.state, batch.rows, SENSOR, ONE_HOUR, colder, watermark)
+        return coldest.select(*SENSOR, ONE_HOUR.end_ms().alias("end_ms"), "temperature", "event_ms", "seq")
+
+    job = StreamJob(spark, options)
+    readings = ONE_HOUR.assign(usable(job.stream(SENSOR_READINGS, data_dir), "seq"))
+    return job.stepwise_result("windows", readings, step)
+
+
+def sensor_drift_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = RunOptions(),
+    *,
+    degrees: float = 2.0,
+    delay: str = DELAY,
+) -> DataFrame:
+    """Alert when a temperature has moved more than ``degrees`` either way within a minute.
+
+    The move counts from the minute's first reading to arrive, and then from each alert.
+    """
+    drifted = Purging(OnDelta(attrgetter("temperature"), lambda old, new: abs(new - old), degrees))
+    newest = Aggregator(
+        create=tuple,
+        add=lambda _, reading: (reading.seq, reading.temperature),
+        merge=max,
+        result=tuple,
+        schema="seq bigint, temperature double",
+    )
+
+    def step(batch: MicroBatch) -> DataFrame:
+        state, rows = batch.state, batch.rows
+        watermark = state.watermark(rows, delay)
+        alerts = triggered_panes(state, rows, SENSOR, "seq", ONE_MINUTE, drifted, newest, watermark)
+        return alerts.select(*SENSOR, window_start(), "pane_no", "seq", "temperature")
+
+    job = StreamJob(spark, options)
+    return job.stepwise_result("alerts", usable(job.stream(SENSOR_READINGS, data_dir), "seq"), step)
+
+
 def rising_runs(key: tuple, window: Bounds, readings: Iterator[Any]) -> Iterator[tuple]:
     """The first reading's ``seq``, the length and the end values of each long, strictly rising run."""
     first = last = next(readings)

@@ -9,6 +9,7 @@ highs AS (
 )
 SELECT sensor_id, window_start, row_number() OVER series AS window_no, high AS max_temperature,
     lag(high) OVER series AS previous_max, max(high) OVER series AS record_max,
-    coalesce(high > max(high) OVER (series ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS is_record
+    coalesce(high > max(high) OVER (series ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
+        AS is_record
 FROM highs
 WINDOW series AS (PARTITION BY sensor_id ORDER BY window_start)

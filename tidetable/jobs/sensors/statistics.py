@@ -1,4 +1,4 @@
-"""Statistics of stored readings: order statistics, averages after eviction, and rollups."""
+"""Statistics of readings: order statistics, averages after eviction, and rollups."""
 
 from __future__ import annotations
 
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.measures import Measures, count, highest, lowest, mean
 from tidetable.jobs.datasets import SENSOR_READINGS
-from tidetable.jobs.sensors.readings import ONE_MINUTE, SENSOR, usable
+from tidetable.jobs.sensors.readings import DELAY, ONE_MINUTE, SENSOR, usable
 from tidetable.operators.evictors import KEPT, keep_near_newest, keep_newest, keep_trailing
 from tidetable.operators.quantiles import FREQUENCY, median, mode, value_counts
 from tidetable.operators.rollup import BUCKET_MS, WIDTH_MS, AgeRollup
 from tidetable.operators.windows import WINDOW_MS, window_start
-from tidetable.streaming.job import RunOptions
+from tidetable.streaming.closing import closed_rows
+from tidetable.streaming.job import MicroBatch, RunOptions, StreamJob
 from tidetable.tables.loading import load_in_order
 from tidetable.tables.maintenance import rewrite_matches
 from tidetable.tables.table import Layout, Table
@@ -24,16 +25,21 @@ SENSOR_WINDOW = (*SENSOR, WINDOW_MS)
 
 def sensor_median_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and the most frequent temperature per sensor and minute."""
-    return (
-        value_counts(_minutes(spark, data_dir), SENSOR_WINDOW, "temperature")
-        .groupBy(*SENSOR_WINDOW)
-        .agg(
-            F.sum(FREQUENCY).alias("n_readings"),
-            median("temperature").alias("median_temperature"),
-            mode("temperature").alias("mode_temperature"),
-        )
-        .select(*SENSOR, window_start(), "n_readings", "median_temperature", "mode_temperature")
-    )
+    return _median_and_mode(_minutes(spark, data_dir))
+
+
+def sensor_live_median_mode(
+    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(), *, delay: str = DELAY
+) -> DataFrame:
+    """Stream the exact median and mode per sensor and minute, holding readings until it closes."""
+
+    def step(batch: MicroBatch) -> DataFrame:
+        watermark = batch.state.watermark(batch.rows, delay)
+        return _median_and_mode(closed_rows(batch.state, batch.rows, ONE_MINUTE, watermark))
+
+    job = StreamJob(spark, options)
+    readings = ONE_MINUTE.assign(usable(job.stream(SENSOR_READINGS, data_dir)))
+    return job.stepwise_result("windows", readings, step)
 
 
 def sensor_evict_count(spark: SparkSession, data_dir: str, *, n_rows: int = 10) -> DataFrame:
@@ -76,7 +82,7 @@ def sensor_age_rollup(
     series = Table(spark, f"{options.output_folder(spark)}/series", layout)
     rewrite_matches(series, rollup.has_aged(), rollup.thin)
     readings = usable(SENSOR_READINGS.read(spark, data_dir), "seq")
-    load_in_order(series, readings, "seq", prepare=rollup.summarize)
+    load_in_order(series, readings, "seq", prepare=rollup.summarize, is_merged=True)
     return measures.finish(series.read_merged()).select(
         *SENSOR,
         F.timestamp_millis(BUCKET_MS).alias("bucket_start"),
@@ -89,6 +95,19 @@ def _minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ONE_MINUTE.assign(usable(SENSOR_READINGS.read(spark, data_dir), "seq"))
 
 
+def _median_and_mode(readings: DataFrame) -> DataFrame:
+    return (
+        value_counts(readings, SENSOR_WINDOW, "temperature")
+        .groupBy(*SENSOR_WINDOW)
+        .agg(
+            F.sum(FREQUENCY).alias("n_readings"),
+            median("temperature").alias("median_temperature"),
+            mode("temperature").alias("mode_temperature"),
+        )
+        .select(*SENSOR, window_start(), "n_readings", "median_temperature", "mode_temperature")
+    )
+
+
 def _average_kept(readings: DataFrame) -> DataFrame:
     kept = F.col(KEPT)
     measures = Measures(

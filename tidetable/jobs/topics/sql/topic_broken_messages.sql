@@ -17,7 +17,8 @@ pieces AS (
     FROM split
 ),
 judged AS (
-    SELECT partition_no, (row_number() OVER (PARTITION BY partition_no ORDER BY offset_no) + 99) // 100 AS block_no,
+    SELECT partition_no,
+        (row_number() OVER (PARTITION BY partition_no ORDER BY offset_no) + 99) // 100 AS block_no,
         bool_or(NOT is_good AND trim(piece, ' ') <> '') AS is_broken, count(*) FILTER (is_good) AS n_good
     FROM pieces
     GROUP BY partition_no, offset_no

@@ -21,8 +21,9 @@ from tidetable.operators.reconcile import keep_latest
 from tidetable.operators.windows import WINDOW_MS, Windows, window_start
 from tidetable.plans.materialize import materialize
 from tidetable.streaming.arrivals import WATERMARK_MS, Timeline
+from tidetable.streaming.closing import closed_windows
 from tidetable.streaming.job import MicroBatch, RunOptions, StreamJob
-from tidetable.streaming.lateness import closed_windows, is_late, revised_windows
+from tidetable.streaming.lateness import is_late, revised_windows
 from tidetable.streaming.state import State
 from tidetable.tables.table import Layout, Load, Table
 

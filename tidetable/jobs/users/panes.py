@@ -39,6 +39,7 @@ from tidetable.streaming.panes import (
 from tidetable.streaming.sessions import session_changes
 from tidetable.streaming.thresholds import threshold_panes
 from tidetable.streaming.triggers import Action, Trigger, TriggerContext, triggered_panes
+from tidetable.streaming.views import AggregateView
 
 USER_WINDOW = (*USER, WINDOW_MS)
 
@@ -142,6 +143,26 @@ def user_window_retractions(
     return job.stepwise_result("changes", events, step)
 
 
+def user_activity_levels(
+    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
+) -> DataFrame:
+    """Keep count of how many users had 1, 2 to 3, 4 to 7 and so on events in each 5-minute window.
+
+    A late event can lift a user to another level. The withdrawal of their earlier result takes
+    them off the old one, so every user counts once. ``min_events`` is a level's lower bound.
+    """
+    job = StreamJob(spark, options)
+    levels = AggregateView(job, "levels", [WINDOW_MS, "min_events"], Measures(n_users=total("sign")))
+
+    def step(batch: MicroBatch) -> None:
+        events = FIVE_MINUTES.assign(batch.rows).withColumn(BATCH_MS, batch.revision)
+        changes = with_retractions(batch_panes(batch.state, events, USER_WINDOW, Measures(n_rows=count())))
+        levels.add(batch, changes.withColumn("min_events", F.expr("shiftleft(1L, length(bin(n_rows)) - 1)")))
+
+    job.for_each_batch(usable(job.stream(USER_EVENTS, data_dir)), step).run()
+    return levels.read().where("n_users > 0").select(window_start(), "min_events", "n_users")
+
+
 def user_session_retractions(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(), *, gap: str = "1 minute"
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 -- The parameters of viewed addresses.
 WITH views AS (
-    SELECT seq, list_filter(string_split(substr(detail, strpos(detail, '?') + 1), '&'), lambda p: p <> '') AS pieces
+    SELECT seq, list_filter(string_split(substr(detail, strpos(detail, '?') + 1), '&'), lambda p: p <> '')
+        AS pieces
     FROM user_events
     WHERE event_kind = 'view' AND contains(detail, '?')
 ),

@@ -5,6 +5,7 @@ WITH searches AS (
 expanded AS (
     SELECT *, unnest(generate_series(1, length(term))) AS n_characters FROM searches
 )
-SELECT left(term, n_characters) AS prefix, count(*) AS n_searches, sum(coalesce(event_count, 0))::BIGINT AS total
+SELECT left(term, n_characters) AS prefix, count(*) AS n_searches,
+    sum(coalesce(event_count, 0))::BIGINT AS total
 FROM expanded
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- The windows in which a search term starts and stops spiking.
 WITH counts AS (
-    SELECT trim(lower(detail), ' ') AS term, time_bucket(INTERVAL 5 MINUTE, epoch_ms(event_ms)) AS window_start,
+    SELECT trim(lower(detail), ' ') AS term,
+        time_bucket(INTERVAL 5 MINUTE, epoch_ms(event_ms)) AS window_start,
         count(*) AS n
     FROM user_events
     WHERE event_kind = 'search' AND event_ms IS NOT NULL AND term <> ''

@@ -11,6 +11,7 @@ WITH outcomes AS (
 )
 SELECT stage, count(stopped_at) AS n_in, count(*) FILTER (stopped_at > position) AS n_passed,
     count(*) FILTER (stopped_at = position) AS n_failed
-FROM (VALUES (1, 'check_user'), (2, 'check_time'), (3, 'check_count'), (4, 'check_clock')) stages(position, stage)
+FROM (VALUES (1, 'check_user'), (2, 'check_time'), (3, 'check_count'), (4, 'check_clock'))
+    stages(position, stage)
 LEFT JOIN outcomes ON stopped_at >= position
 GROUP BY stage

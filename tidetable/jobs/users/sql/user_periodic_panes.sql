@@ -1,6 +1,7 @@
 -- Each user's increment and running total per minute of arrival.
 WITH panes AS (
-    SELECT user_id, time_bucket(INTERVAL 1 MINUTE, arrival_ts AT TIME ZONE 'UTC') + INTERVAL 1 MINUTE AS fire_ts,
+    SELECT user_id, time_bucket(INTERVAL 1 MINUTE, arrival_ts AT TIME ZONE 'UTC') + INTERVAL 1 MINUTE
+        AS fire_ts,
         sum(coalesce(event_count, 0))::BIGINT AS pane_total
     FROM user_events
     WHERE user_id IS NOT NULL

@@ -8,7 +8,8 @@ WITH events AS (
 ),
 -- Rows of different final sessions never share an earlier one.
 grouped AS (
-    SELECT *, count(*) FILTER (final_pause_ms > 60000) OVER (PARTITION BY user_id ORDER BY event_ms) AS final_no
+    SELECT *, count(*) FILTER (final_pause_ms > 60000) OVER (PARTITION BY user_id ORDER BY event_ms)
+        AS final_no
     FROM events
 ),
 views AS (
@@ -16,7 +17,8 @@ views AS (
 ),
 visible AS (
     SELECT user_id, final_no, batch_ts, sign, event_ms, amount,
-        event_ms - lag(event_ms) OVER (PARTITION BY user_id, final_no, batch_ts, sign ORDER BY event_ms) AS pause_ms
+        event_ms - lag(event_ms) OVER (PARTITION BY user_id, final_no, batch_ts, sign ORDER BY event_ms)
+            AS pause_ms
     FROM views JOIN grouped USING (user_id, final_no)
     WHERE arrived_in < batch_ts OR (arrived_in = batch_ts AND sign = 1)
 ),

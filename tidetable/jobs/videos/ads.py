@@ -20,7 +20,7 @@ from tidetable.streaming.views import AggregateView
 
 REJECTION = """
     CASE
-        WHEN NOT is_priced THEN 'unknown ad'
+        WHEN advertiser_id IS NULL THEN 'unknown ad'
         WHEN start_ts IS NULL THEN 'no start time'
         WHEN ad_watch_ms IS NULL OR ad_watch_ms < 0 THEN 'no valid viewing time'
     END
@@ -43,7 +43,7 @@ def ad_billing_daily_job(
 
     def step(batch: MicroBatch) -> None:
         plays = first_deliveries(batch.state, batch.rows, ["play_id"], "arrival_ts")
-        priced = lookup(plays, AD_RATES.read(spark, data_dir), HotKeys.find(plays, "ad_id"), "is_priced")
+        priced = plays.join(AD_RATES.read(spark, data_dir), "ad_id", "left")
         judged = priced.withColumn("reason", F.expr(REJECTION))
         batch.emit(quarantine, judged.where("reason IS NOT NULL").select(*plays.columns, "reason"))
         bill_date = utc_date(F.unix_millis("start_ts"))

@@ -8,7 +8,8 @@ WITH plays AS (
     WHERE user_id IS NOT NULL AND start_ts IS NOT NULL AND watch_ms > 0
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (follows_gap) OVER (PARTITION BY user_id ORDER BY start_us) AS window_no FROM plays
+    SELECT *, count(*) FILTER (follows_gap) OVER (PARTITION BY user_id ORDER BY start_us) AS window_no
+        FROM plays
 )
 SELECT user_id, make_timestamp(min(start_us)) AS window_start, make_timestamp(max(end_us)) AS window_end,
     count(*) AS n_plays, sum(watch_ms)::BIGINT AS watched_ms

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +45,18 @@ def window_join(
     closes.
     """
     left, right = (windows.assign(side).drop(EVENT_MS) for side in (left, right))
-    return _join(left, right, [*keys, *window_columns(left)], how, defaults)
+    if how == "full":
+        # A join of streams takes null keys for equal, so they are made to differ by side.
+        left = left.withColumn("_keyless", F.when(_has_keys(keys), 0).otherwise(1))
+        right = right.withColumn("_keyless", F.when(_has_keys(keys), 0).otherwise(2))
+        keys = [*keys, "_keyless"]
+    elif how == "right":
+        left = left.where(_has_keys(keys))
+    elif how in ("inner", "left"):
+        right = right.where(_has_keys(keys))
+    else:
+        raise ValueError("A window join is inner, left, right or full")
+    return _join(left, right, [*keys, *window_columns(left)], how, defaults).drop("_keyless")
 
 
 def interval_join(
@@ -70,7 +83,8 @@ def interval_join(
     reachable = F.sequence(floor_div(time_ms - upper_ms, width), floor_div(time_ms - lower_ms, width))
     left = left.withColumn("_bucket", floor_div(time_ms, width))
     theirs = {name: f"_right_{name}" for name in [*keys, "_bucket", EVENT_MS, EVENT_TIME]}
-    right = right.withColumn("_bucket", F.explode(reachable)).withColumnsRenamed(theirs)
+    right = right.where(_has_keys(keys)).withColumn("_bucket", F.explode(reachable))
+    right = right.withColumnsRenamed(theirs)
 
     conditions = [F.col(name) == F.col(theirs[name]) for name in [*keys, "_bucket"]]
     conditions.append((F.col(theirs[EVENT_MS]) - time_ms).between(lower_ms, upper_ms))
@@ -81,7 +95,7 @@ def interval_join(
             for bound in (min(lower_ms, 0), max(upper_ms, 0))
         )
         conditions.append(F.col(theirs[EVENT_TIME]).between(earliest, latest))
-    return _join(left, right, conditions, how, defaults).drop(*theirs.values())
+    return _join(left, right, conditions, how, defaults).drop("_bucket", *theirs.values())
 
 
 def unwindowed_join(left: DataFrame, right: DataFrame, hot: HotKeys) -> DataFrame:
@@ -90,6 +104,7 @@ def unwindowed_join(left: DataFrame, right: DataFrame, hot: HotKeys) -> DataFram
     The pairs of a hot key are divided over a grid of tasks. On streams every row is held for
     good, and ``hot`` must stay the same from one restart to the next.
     """
+    left, right = (side.where(_has_keys([hot.key])) for side in (left, right))
     if not hot.values:
         return left.join(right, hot.key)
     left = hot.replicate(hot.scatter(left, "_grid_row"), "_grid_column")
@@ -210,6 +225,10 @@ def membership(rows: DataFrame, members: DataFrame, hot: HotKeys) -> Membership:
     return Membership(lookup(rows, members.select(hot.key).distinct(), hot, "in_set"))
 
 
+def _has_keys(keys: Sequence[str]) -> Column:
+    return reduce(and_, [F.col(key).isNotNull() for key in keys])
+
+
 def _values(side: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in side.columns if name not in (*keys, EVENT_MS, EVENT_TIME)]
 

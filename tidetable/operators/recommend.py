@@ -28,7 +28,7 @@ class TasteGroups:
     """The model's settings. The same input always gives the same recommendations."""
 
     n_groups: int = 24
-    n_rounds: int = 2
+    n_iterations: int = 2
 
     def recommend(self, interactions: DataFrame, user: str, item: str, n_items: int) -> DataFrame:
         """Each user's ``n_items`` best unseen items by ``rank_no``; fewer only if fewer exist."""
@@ -36,7 +36,7 @@ class TasteGroups:
         seen = materialize(pairs.distinct())
         hot = HotKeys.find(seen, "item")
         members = self._seed(seen)
-        for _ in range(self.n_rounds):
+        for _ in range(self.n_iterations):
             members = self._regroup(seen, materialize(members), hot)
         members = materialize(members)
         best = _best_unseen(members, self._rank_items(seen, members), seen, n_items)

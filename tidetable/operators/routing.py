@@ -14,36 +14,46 @@ PASSED = "passed"
 
 @dataclass(frozen=True)
 class Check:
-    """A stage that fails the rows for which ``fails`` is true."""
+    """A stage that fails the rows for which ``fails`` is true.
+
+    Attributes:
+        title: what to call the stage in reports, if not ``subject``. It can be changed freely.
+    """
 
     subject: str
     fails: Column
+    title: str | None = None
 
     @property
-    def name(self) -> str:
-        """The stable name under which the stage's rows and metrics appear."""
+    def id(self) -> str:
+        """The stable id under which the stage's rows are stored and its metrics appear."""
         return f"check_{self.subject}"
 
+    @property
+    def name(self) -> str:
+        """The stage's name in reports."""
+        return f"check_{self.title or self.subject}"
+
 
 def apply_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Add ``OUTCOME``: the name of the first stage that a row fails, or ``PASSED``.
+    """Add ``OUTCOME``: the id of the first stage that a row fails, or ``PASSED``.
 
     On a stream, each stage also reports ``n_failed`` in the progress of every batch.
     """
-    if len({check.name for check in checks}) < len(checks):
-        raise ValueError("Check stages need distinct names")
-    outcome = F.coalesce(*[F.when(check.fails, check.name) for check in checks], F.lit(PASSED))
+    if len({check.id for check in checks}) < len(checks):
+        raise ValueError("Check stages need distinct ids")
+    outcome = F.coalesce(*[F.when(check.fails, check.id) for check in checks], F.lit(PASSED))
     checked = rows.withColumn(OUTCOME, outcome)
     if rows.isStreaming:
         for check in checks:
-            n_failed = F.count_if(F.col(OUTCOME) == check.name).alias("n_failed")
-            checked = checked.observe(check.name, n_failed)
+            n_failed = F.count_if(F.col(OUTCOME) == check.id).alias("n_failed")
+            checked = checked.observe(check.id, n_failed)
     return checked
 
 
 def check_report(checked: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """``n_in``, ``n_passed`` and ``n_failed`` for every ``stage``, also one that saw nothing."""
-    outcomes = [*[check.name for check in checks], PASSED]
+    outcomes = [*[check.id for check in checks], PASSED]
 
     def n_among(names: Sequence[str]) -> Column:
         return F.count_if(F.col(OUTCOME).isin(*names))
@@ -53,7 +63,7 @@ def check_report(checked: DataFrame, checks: Sequence[Check]) -> DataFrame:
             F.lit(check.name).alias("stage"),
             n_among(outcomes[position:]).alias("n_in"),
             n_among(outcomes[position + 1 :]).alias("n_passed"),
-            n_among([check.name]).alias("n_failed"),
+            n_among([check.id]).alias("n_failed"),
         )
         for position, check in enumerate(checks)
     ]

@@ -1,8 +1,8 @@
 """Finding the root of every node in a forest of parent links.
 
 Each node tracks the highest ancestor found so far as ``top``, its ``depth`` below that, and that
-ancestor's parent as ``next``. In a round it adopts the progress of its ``next``. Reach thus doubles,
-and a chain of a million links takes at most twenty rounds.
+ancestor's parent as ``next``. In a step it adopts the progress of its ``next``. Reach thus doubles,
+and a chain of a million links takes at most twenty steps.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def resolve_trees(links: DataFrame, node: str, parent: str, near: Sequence[str]
     lies on a cycle or leads into one.
 
     Args:
-        near: columns by which most nodes sort close to their parents. This only saves rounds.
+        near: columns by which most nodes sort close to their parents. This only saves steps.
     """
     start = (
         links.select(*near, F.col(node).alias("node"), F.col(parent).alias("next"))
@@ -35,34 +35,34 @@ def resolve_trees(links: DataFrame, node: str, parent: str, near: Sequence[str]
         .sort(*near, "node")
         .selectExpr("node", "node AS top", "0L AS depth", "next")
     )
-    rounds = Table(links.sparkSession, new_work_folder(links.sparkSession))
-    rounds.append(start.mapInArrow(_climb_within_batches, start.schema).withColumn("round", F.lit(0)))
+    steps = Table(links.sparkSession, new_work_folder(links.sparkSession))
+    steps.append(start.mapInArrow(_climb_within_batches, start.schema).withColumn("step", F.lit(0)))
     for number in count(1):
         progress = Observation()
-        climbed = _climb(rounds, number)
-        rounds.append(climbed.observe(progress, F.expr("count_if(next IS NULL) AS n_finished")))
-        # Every chain that has a root has a node that finishes in one round.
+        climbed = _climb(steps, number)
+        steps.append(climbed.observe(progress, F.expr("count_if(next IS NULL) AS n_finished")))
+        # Every chain that has a root has a node that finishes in one step.
         if not progress.get.get("n_finished"):
             break
 
-    nodes = rounds.read()
+    nodes = steps.read()
     rooted = nodes.where("next IS NULL").selectExpr("node", "top AS root", "depth")
     size = Running(F.sum, F.lit(1), Frame.WHOLE)
     sized = Pieces.find(rooted, ["root"], "node").scan(rooted, tree_size=size)
-    circling = nodes.where(F.col("round") == number).select("node")
+    circling = nodes.where(F.col("step") == number).select("node")
     return sized.unionByName(circling, allowMissingColumns=True).withColumnRenamed("node", node)
 
 
-def _climb(rounds: Table, number: int) -> DataFrame:
-    """The next progress of the nodes that the last round left unfinished."""
-    climbing = rounds.read_parts(rounds.parts()[-1:]).where("next IS NOT NULL").drop("round")
-    current = rounds.read().where(f"next IS NULL OR round = {number - 1}").drop("round")
+def _climb(steps: Table, number: int) -> DataFrame:
+    """The next progress of the nodes that the last step left unfinished."""
+    climbing = steps.read_parts(steps.parts()[-1:]).where("next IS NOT NULL").drop("step")
+    current = steps.read().where(f"next IS NULL OR step = {number - 1}").drop("step")
     return climbing.join(current.toDF("next", "its_top", "its_depth", "its_next"), "next", "left").selectExpr(
         "node",
         "coalesce(its_top, top) AS top",
         "depth + coalesce(its_depth + 1, 0) AS depth",
         "its_next AS next",
-        f"{number} AS round",
+        f"{number} AS step",
     )
 
 

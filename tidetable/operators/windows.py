@@ -65,7 +65,12 @@ class Windows:
         return F.col(WINDOW_MS) + self.size_ms
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """One row for each row and window that holds it, with the start in ``WINDOW_MS``."""
+        """One row for each row and window that holds it, with the start in ``WINDOW_MS``.
+
+        Rows that have a window already keep it.
+        """
+        if WINDOW_MS in rows.columns:
+            return rows
         time_ms, size, slide = F.col(EVENT_MS), self.size_ms, self.slide_ms
         reach_back = (size - 1) // slide * slide
         if self.offset_ms is None:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tidetable.functions.columns import conform
 from tidetable.functions.records import RecordFormat, decode
-from tidetable.session import PARTITIONED_WRITE_SETTINGS, overridden
+from tidetable.session import PARTITIONED_WRITE_SETTINGS, listing_per_core, overridden
 from tidetable.tables.folders import Folder
 
 FILE_NAME = "file_name"
@@ -53,6 +53,14 @@ class ExternalTable:
             decoded.where("NOT is_valid").select(FILE_NAME, LINE_TEXT),
         )
 
+    def register(self, name: str) -> None:
+        """Make the records available to SQL by name. Call it again to take in new files."""
+        self.read().createOrReplaceTempView(name)
+
+    def drop(self, name: str) -> None:
+        """Remove the name. The files stay."""
+        self.spark.catalog.dropTempView(name)
+
     def insert(self, rows: DataFrame, file_name: str) -> None:
         """Write rows to a new file, in the format of its extension, so that they read back equal."""
         record_format = self.formats[file_name.rpartition(".")[2]]
@@ -75,7 +83,8 @@ class ExternalTable:
         folder.publish(f"_{name}", name)
 
     def _decoded(self) -> DataFrame:
-        lines = self.spark.read.text(self.path, lineSep=self.line_end, recursiveFileLookup=True)
+        with listing_per_core(self.spark):
+            lines = self.spark.read.text(self.path, lineSep=self.line_end, recursiveFileLookup=True)
         path = F.col("_metadata.file_path")
 
         def decoded(extension: str, record_format: RecordFormat) -> DataFrame:

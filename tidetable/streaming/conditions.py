@@ -25,9 +25,9 @@ ORIGIN = "_origin"
 """The value of ``SINCE`` for a key that begins with this row."""
 
 CARRY = "_carry"
-"""A number that a rule hands on from a key's last row to the next micro-batch."""
+"""On a key's last row of an earlier micro-batch, which comes back ahead of the new: its old mark."""
 
-LOWEST, HIGHEST = -(2**63), 2**63 - 1
+ANY_NUMBER_OF_ROWS = 2**63 - 1
 
 
 class PaneRule(ABC):
@@ -78,7 +78,7 @@ class Rise(PaneRule):
 class Condition(PaneRule):
     """A condition on a pane's rows. Combine them with ``|`` to require any, or ``&`` for all.
 
-    A mark is the key's running volume and the row's order. The reach of a condition is the mark of
+    A mark is the key's running volume and number of rows. The reach of a condition is the mark of
     the latest row with which the pane could have begun for the condition to hold.
     """
 
@@ -104,18 +104,21 @@ class Condition(PaneRule):
         if len(self.volumes()) > 1:
             raise ValueError("All volume conditions of a rule must measure the same column")
         order = F.col(pieces.order)
-        own_volume = F.coalesce(CARRY, *self.volumes(), F.lit(0))
+        own = _mark(F.coalesce(*self.volumes(), F.lit(0)), 1)
+        if CARRY in rows.columns:
+            own = F.coalesce(CARRY, own)
         lookbacks = {
             name: Running(F.max, F.when(predicate, order), Frame.BEFORE)
             for name, predicate in self.lookbacks().items()
         }
         scanned = pieces.scan(
-            rows.withColumn("_own_volume", own_volume),
+            rows.withColumn("_own_volume", own["volume"]),
             _volume=Running(F.sum, "_own_volume"),
+            _n_rows=Running(F.sum, own["n_rows"]),
             _previous=Running(F.max, order, Frame.BEFORE),
             **lookbacks,
         )
-        marks = {MARK: _mark(F.col("_volume"), order), ORIGIN: _mark(0, LOWEST), CARRY: F.col("_volume")}
+        marks = {MARK: _mark(F.col("_volume"), F.col("_n_rows")), ORIGIN: _mark(0, 0)}
         return scanned.withColumns(marks).withColumn(REACH, self.reach())
 
     def comparison(self) -> Callable[[Any, Any], bool]:
@@ -137,7 +140,7 @@ class Marker(_Named):
     predicate: Column
 
     def reach(self) -> Column:
-        return F.when(self.predicate, F.col(MARK)).otherwise(_mark(LOWEST, LOWEST))
+        return F.when(self.predicate, F.col(MARK)).otherwise(_mark(0, 0))
 
 
 @dataclass(frozen=True)
@@ -152,8 +155,8 @@ class Pattern(_Named):
 
     def reach(self) -> Column:
         matches = self.then & (F.col(f"_last_{self.name}") == F.col("_previous"))
-        previous = _mark(F.col("_volume") - F.col("_own_volume"), F.col("_previous"))
-        return F.when(matches, previous).otherwise(_mark(LOWEST, LOWEST))
+        previous = _mark(F.col("_volume") - F.col("_own_volume"), F.col("_n_rows") - 1)
+        return F.when(matches, previous).otherwise(_mark(0, 0))
 
 
 @dataclass(frozen=True)
@@ -171,7 +174,7 @@ class Volume(_Named):
         return {self.column}
 
     def reach(self) -> Column:
-        return _mark(F.col("_volume") - self.limit, HIGHEST)
+        return _mark(F.col("_volume") - self.limit, ANY_NUMBER_OF_ROWS)
 
 
 @dataclass(frozen=True)
@@ -195,5 +198,5 @@ class _Combined(Condition):
         return F.coalesce(self.first.reason(), self.second.reason())
 
 
-def _mark(volume: Column | int, order: Column | int) -> Column:
-    return F.struct(F.lit(volume).cast("long").alias("volume"), F.lit(order).cast("long").alias("order"))
+def _mark(volume: Column | int, n_rows: Column | int) -> Column:
+    return F.struct(F.lit(volume).cast("long").alias("volume"), F.lit(n_rows).cast("long").alias("n_rows"))

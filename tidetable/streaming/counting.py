@@ -1,7 +1,7 @@
 """Windows and firings that count rows instead of time.
 
-Rows are taken by a unique column ``order``, in which micro-batches must follow one another. State
-holds partial values for runs of rows, never the rows.
+The rows of a micro-batch are taken by a unique column ``order``, after those of earlier ones. State
+holds partial values for runs of rows, not the rows.
 """
 
 from __future__ import annotations

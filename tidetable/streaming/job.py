@@ -30,7 +30,9 @@ from tidetable.streaming.state import StateFolder, StoredState
 from tidetable.tables.folders import Folder
 from tidetable.tables.table import Layout, Load, Table
 
-SIGNAL = "_signal"
+# Beside its input, a stream reads signals: one when the input ends and, on request, a tick in
+# every micro-batch. Being rows of a source, they are checkpointed and replayed like any others.
+SIGNAL, CLOCK = "_signal", "_clock"
 END, TICK = "end", "tick"
 END_FOLDER = "end_of_input"
 END_FILE = f"{END_FOLDER}/ended.json"
@@ -44,8 +46,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# On a mounted file system the default manager starts several processes for every rename.
+# On a mounted file system the default manager starts several processes for every rename, and
+# every file has a checksum already.
 MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -120,7 +124,7 @@ class StreamJob:
         self.spark, self.options = spark, options
         self.output = options.output_folder(spark)
         self._checkpoint = Folder(spark, options.checkpoint or f"{self.output}/checkpoint")
-        self._writers: list[DataStreamWriter] = []
+        self._writers: dict[str, DataStreamWriter] = {}
         self._readers: dict[str, Callable[[], DataFrame]] = {}
         self._input_numbers = itertools.count(1)
         self._polls_sources = False
@@ -175,6 +179,11 @@ class StreamJob:
         self._readers[name] = lambda: self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
         return self
 
+    def print(self, name: str, rows: DataFrame, mode: str = "append") -> StreamJob:
+        """Show the first rows of each micro-batch on the console, for inspection."""
+        self._add(name, rows.writeStream.format("console").outputMode(mode))
+        return self
+
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """The table ``name`` in the output, for micro-batches to emit to."""
         table = Table(self.spark, f"{self.output}/{name}", layout)
@@ -197,20 +206,17 @@ class StreamJob:
             ticks: call the step at every interval, also while no rows come in.
         """
         folder = StateFolder(self.spark, self._checkpoint.child("state"))
-        has_signals = ends or ticks
-        if has_signals:
+        if ends or ticks:
             # Signals come first, so looking for one stops at the first partition.
-            signals = self._signals(ticks).withColumn("_clock", F.current_timestamp())
+            signals = self._signals(ticks).withColumn(CLOCK, F.current_timestamp())
             rows = signals.unionByName(rows, allowMissingColumns=True)
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            signal = clock_ms = None
-            if has_signals:
-                if ticks or self._checkpoint.exists(END_FILE):
-                    found = batch.where(F.col(SIGNAL).isNotNull())
-                    signal, clock_ms = found.select(SIGNAL, F.unix_millis("_clock")).first() or (None, None)
-                batch = batch.where(F.col(SIGNAL).isNull()).drop(SIGNAL, "_clock")
-            state = StoredState(folder, batch_id, input_ended=signal == END)
+            may_signal = ticks or (ends and self._checkpoint.exists(END_FILE))
+            signal, clock_ms = _first_signal(batch) if may_signal else (None, None)
+            if ends or ticks:
+                batch = batch.where(F.col(SIGNAL).isNull()).drop(SIGNAL, CLOCK)
+            state = StoredState(folder, batch_id, input_ended=ends and signal == END)
             _run_step(step, MicroBatch(batch, state, Load(self._checkpoint.path, batch_id), clock_ms))
 
         self._add("steps", rows.writeStream.outputMode(mode).foreachBatch(process))
@@ -278,18 +284,20 @@ class StreamJob:
         )
 
     def _add(self, name: str, writer: DataStreamWriter) -> None:
+        if name in self._writers:
+            raise ValueError(f"The job already has a sink named {name!r}")
         if self.options.until is Until.STOPPED:
             writer = writer.trigger(processingTime=f"{duration_ms(self.options.interval)} milliseconds")
         elif not self._polls_sources:
             writer = writer.trigger(availableNow=True)
-        self._writers.append(writer.option("checkpointLocation", self._checkpoint.child(name)))
+        self._writers[name] = writer.option("checkpointLocation", self._checkpoint.child(f"sinks/{name}"))
 
     @contextmanager
     def _started(self) -> Iterator[list[StreamingQuery]]:
         queries: list[StreamingQuery] = []
         try:
             with overridden(self.spark, self._settings()):
-                for writer in self._writers:
+                for writer in self._writers.values():
                     queries.append(writer.start())
             yield queries
         finally:
@@ -319,6 +327,11 @@ class StreamJob:
         return settings
 
 
+def _first_signal(batch: DataFrame) -> tuple[str | None, int | None]:
+    signals = batch.where(F.col(SIGNAL).isNotNull())
+    return signals.select(SIGNAL, F.unix_millis(CLOCK)).first() or (None, None)
+
+
 def _poll_until_idle(queries: Sequence[StreamingQuery]) -> None:
     # The first answer may come from a poll that began before the latest input was there.
     for query in [*queries, *queries]:

@@ -21,23 +21,6 @@ def is_late(windows: Windows, grace: str = NO_GRACE) -> Column:
     return windows.end_ms() + duration_ms(grace) <= F.col(WATERMARK_MS)
 
 
-def closed_windows(
-    state: State,
-    assigned: DataFrame,
-    keys: Sequence[str],
-    windows: Windows,
-    measures: Measures,
-    watermark: Progress,
-) -> DataFrame:
-    """The results of the windows that the watermark has just closed. Late rows must be gone."""
-    group = [*keys, WINDOW_MS]
-    partials = state.with_held("open_windows", measures.start(assigned, group))
-    totals = state.shared(measures.merge(partials, group))
-    is_closed = windows.end_ms() <= watermark.now
-    state.hold("open_windows", totals.where(~is_closed))
-    return measures.finish(totals.where(is_closed))
-
-
 def revised_windows(
     state: State,
     stamped: DataFrame,

@@ -14,6 +14,7 @@ from tidetable.functions.values import holds
 from tidetable.operators.reconcile import keep_latest
 from tidetable.operators.windows import WINDOW_MS, Windows
 from tidetable.plans.pieces import Frame
+from tidetable.streaming.closing import without_late
 from tidetable.streaming.state import History, Progress, State
 
 
@@ -78,7 +79,7 @@ def spike_signals(
     Covers the tumbling windows that have just closed, empty ones too. Late rows are dropped.
     """
     group, size, counting = [*keys, WINDOW_MS], windows.size_ms, Measures(n_rows=count())
-    assigned = windows.assign(rows).where(windows.end_ms() > watermark.before)
+    assigned = without_late(windows.assign(rows), windows, watermark)
     counts = state.with_held("recent_windows", counting.start(assigned, group))
     counts = state.shared(counting.merge(counts, group))
     horizon = watermark.now - (rule.n_baseline + 1) * size

@@ -51,6 +51,7 @@ class State:
     """
 
     input_ended = True
+    batch_id = 0
 
     def with_held(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` and those that the previous micro-batch held under this name."""
@@ -117,8 +118,8 @@ class StoredState(State):
     """
 
     def __init__(self, folder: StateFolder, batch_id: int, input_ended: bool) -> None:
-        self.input_ended = input_ended
-        self._folder, self._batch_id = folder, batch_id
+        self.input_ended, self.batch_id = input_ended, batch_id
+        self._folder = folder
         self._version, stored = folder.commits.latest()
         self._before = stored or {"batch_id": -1, "input_ended": False, "held": {}, "marks": {}}
         self._held: dict[str, dict] = {}
@@ -128,7 +129,7 @@ class StoredState(State):
     @property
     def is_committed(self) -> bool:
         """Whether an earlier run already finished this micro-batch."""
-        return self._batch_id <= self._before["batch_id"]
+        return self.batch_id <= self._before["batch_id"]
 
     @property
     def had_ended(self) -> bool:
@@ -155,7 +156,7 @@ class StoredState(State):
         table, days = self._folder.table(history), None
         if history.time_ms is not None and table.parts():
             days = [row[0] for row in _with_day(rows, history).select(DAY_SLOT).distinct().collect()]
-        parts = [part for part in table.parts(days) if part.load != self._batch_id]
+        parts = [part for part in table.parts(days) if part.load != self.batch_id]
         if not parts:
             return None
         wanted = rows.select(*[F.col(key).alias(f"_wanted_{key}") for key in history.keys])
@@ -167,7 +168,7 @@ class StoredState(State):
 
     def remember(self, history: History, rows: DataFrame) -> None:
         if not self.input_ended:
-            load = Load("stream", self._batch_id)
+            load = Load("stream", self.batch_id)
             self._folder.table(history).append(_with_day(rows, history), load)
 
     def shared(self, rows: DataFrame) -> DataFrame:
@@ -186,7 +187,7 @@ class StoredState(State):
     def commit(self) -> None:
         """Make this micro-batch's state the one that the next starts from."""
         content = {
-            "batch_id": self._batch_id,
+            "batch_id": self.batch_id,
             "input_ended": self.input_ended,
             "held": self._held,
             "marks": self._marks,

@@ -34,6 +34,8 @@ START = "_start"
 RESUME = "_resume"
 """The same for a key's last row of an earlier micro-batch, which comes back ahead of the new."""
 
+BEFORE_ALL = -(2**63)
+
 Comparison = Callable[[Any, Any], bool]
 
 
@@ -47,43 +49,41 @@ def threshold_panes(
 ) -> DataFrame:
     """One row per firing, with the results for the rows since the previous one.
 
-    Each has its ``pane_no``, from 1, the ``reason``, and the firing ``row`` as a struct. Rows are
-    taken by the unique integer ``order``, in which micro-batches must follow one another.
+    Each has its ``pane_no``, from 1, the ``reason``, and the firing ``row`` as a struct. The rows
+    of a micro-batch are taken by the unique integer ``order``. A key's state is one row.
     """
-    history = History("open_panes", keys, shrink=partial(keep_latest, keys=keys, order=order))
-    pieces = Pieces.find(rows, keys, order)
-    values = [name for name in rows.columns if name not in keys]
-    earlier = state.recall(history, rows)
-    rows = rows.withColumn(CARRY, F.lit(None).cast("long"))
-    if earlier is not None:
-        last_rows = earlier.select(*keys, "row.*", CARRY, RESUME)
-        rows = rows.unionByName(last_rows, allowMissingColumns=True)
-    numbered = _number_panes(rule.annotate(pieces.label(rows), pieces), pieces, rule.comparison())
-    if earlier is not None:
-        numbered = numbered.where(F.col(RESUME).isNull())
-
+    history = History("open_panes", keys, shrink=partial(keep_latest, keys=keys, order="_recency"))
+    pieces, earlier = Pieces.find(rows, keys, order), state.recall(history, rows)
     fires = F.col("_fires")
-    last = F.struct(
-        F.struct(*values).alias("row"),
+    summary = F.struct(
+        F.struct(*[name for name in rows.columns if name not in keys]).alias("row"),
         fires,
         rule.reason().alias("reason"),
-        CARRY,
+        F.col(MARK).alias(CARRY),
         F.when(fires, F.col(MARK)).otherwise(F.col(SINCE)).alias(SINCE),
     )
-    ending = F.when(fires | F.col("_is_last"), F.col(order))
-    panes = numbered.groupBy(*keys, "pane_no").agg(F.max_by(last, ending).alias("_last"), *measures.started())
-    if earlier is not None:
+    last = F.max_by(summary, F.when(fires | F.col("_is_last"), F.col(order))).alias("_last")
+
+    def panes_of(given: DataFrame, is_new: Column) -> DataFrame:
+        numbered = _number_panes(rule.annotate(pieces.label(given), pieces), pieces, rule.comparison())
+        return numbered.where(is_new).groupBy(*keys, "pane_no").agg(last, *measures.started())
+
+    if earlier is None:
+        panes = panes_of(rows, F.lit(True))
+    else:
+        last_rows = earlier.select(*keys, "row.*", CARRY, RESUME).withColumn(order, F.lit(BEFORE_ALL))
         open_panes = earlier.select(*keys, f"{RESUME}.pane_no", *measures.columns)
         panes = (
-            panes.unionByName(open_panes, allowMissingColumns=True)
+            panes_of(rows.unionByName(last_rows, allowMissingColumns=True), F.col(RESUME).isNull())
+            .unionByName(open_panes, allowMissingColumns=True)
             .groupBy(*keys, "pane_no")
-            .agg(F.any_value("_last", True).alias("_last"), *measures.merged())
+            .agg(F.any_value("_last", ignoreNulls=True).alias("_last"), *measures.merged())
         )
     panes = state.shared(panes.select(*keys, "pane_no", "_last.*", *measures.columns))
 
     resumable = panes.select(
         *keys,
-        F.col("row")[order].alias(order),
+        F.struct(F.lit(state.batch_id).cast("long").alias("batch_id"), "pane_no").alias("_recency"),
         "row",
         CARRY,
         F.struct(SINCE, (F.col("pane_no") + fires.cast("long")).alias("pane_no")).alias(RESUME),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from enum import Flag
 from typing import Any
@@ -16,6 +16,7 @@ from tidetable.functions.time import START_OF_TIME_MS
 from tidetable.operators.callbacks import Aggregator, Bounds
 from tidetable.operators.python_rows import as_struct, map_groups
 from tidetable.operators.windows import WINDOW_MS, Windows
+from tidetable.streaming.closing import without_late
 from tidetable.streaming.state import Progress, State
 
 SAVED = "saved_window"
@@ -82,6 +83,25 @@ class Purging(Trigger):
         return _purged(self.inner.on_processing_time(time_ms, context))
 
 
+@dataclass
+class OnDelta(Trigger):
+    """Fires when ``delta`` from the ``value`` of the row that last fired exceeds ``threshold``.
+
+    A window's first row is the first baseline. For a plain rise over all time, ``Rise`` is faster.
+    """
+
+    value: Callable[[Any], Any]
+    delta: Callable[[Any, Any], float]
+    threshold: float
+
+    def on_row(self, row: Any, context: TriggerContext) -> Action:
+        value = self.value(row)
+        if not self.delta(context.state.setdefault("baseline", value), value) > self.threshold:
+            return Action.CONTINUE
+        context.state["baseline"], context.cause = value, "delta"
+        return Action.FIRE
+
+
 def triggered_panes(
     state: State,
     rows: DataFrame,
@@ -101,7 +121,7 @@ def triggered_panes(
     group = [*keys, WINDOW_MS]
     result = as_struct(aggregator.schema)
     schema = StructType([*as_struct(f"{SAVED} binary, pane_no bigint, cause string"), *result])
-    assigned = windows.assign(rows).where(windows.end_ms() > watermark.before)
+    assigned = without_late(windows.assign(rows), windows, watermark)
     # A saved window has no order, and so comes ahead of its new rows.
     rows = state.with_held("triggered_windows", assigned.withColumn(SAVED, F.lit(None).cast("binary")))
     step = _Step(trigger, aggregator, len(result), windows.size_ms, watermark, clock_ms)

@@ -38,6 +38,7 @@ def load_in_order(
     order: str,
     n_loads: int = 1,
     prepare: Callable[[DataFrame], DataFrame] = lambda load: load,
+    is_merged: bool = False,
 ) -> None:
     """Append the rows that the table has not seen yet, going by their insertion ``order``.
 
@@ -46,10 +47,11 @@ def load_in_order(
 
     Args:
         prepare: a query that turns each load into the rows to store.
+        is_merged: the table's merge rule would leave each prepared load as it is.
     """
     writer = f"order:{order}"
     loaded = table.snapshot().last_loads.get(writer)
     for upper, load in ordered_loads(rows, order, n_loads, after=loaded):
-        table.append(prepare(load), Load(writer, upper))
+        table.append(prepare(load), Load(writer, upper), is_merged=is_merged)
     if not table.snapshot().version:
         table.append(prepare(rows.limit(0)))

@@ -6,14 +6,14 @@ import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
+from typing import NamedTuple, NoReturn
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
 from tidetable.functions.columns import from_stored, stored_fields, to_stored
-from tidetable.session import PARTITIONED_WRITE_SETTINGS, WRITE_SETTINGS, overridden
+from tidetable.session import PARTITIONED_WRITE_SETTINGS, WRITE_SETTINGS, listing_per_core, overridden
 from tidetable.tables.folders import DATA, CommitFolder, ConcurrentWriteError
 
 MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -74,8 +74,15 @@ class Layout:
             "primary_key": list(self.primary_key),
             "indexed": list(self.indexed),
             "append_only": self.append_only,
+            "merge": self.merge is not None,
         }
 
+    @classmethod
+    def from_json(cls, stored: dict) -> Layout:
+        """A stored layout. If it had a merge rule, it refuses to merge."""
+        merge = _unknown_merge_rule if stored["merge"] else None
+        return cls(**{**stored, "schema": StructType.fromJson(stored["schema"]), "merge": merge})
+
 
 class Load(NamedTuple):
     """Identifies a load so that it is applied once. Each writer's numbers must rise."""
@@ -119,9 +126,9 @@ class Table:
         version, stored = self.folder.latest()
         if stored is None:
             return Snapshot(version, self._declared or Layout())
-        schema = StructType.fromJson(stored["layout"]["schema"])
-        layout = self._declared or Layout(**{**stored["layout"], "schema": None})
-        layout = replace(layout, schema=layout.schema or schema)
+        layout = Layout.from_json(stored["layout"])
+        if self._declared:
+            layout = replace(self._declared, schema=self._declared.schema or layout.schema)
         if layout.to_json() != stored["layout"]:
             raise ValueError(f"{self.folder.path} was created with a different layout")
         parts = [Part(**part) for part in stored["parts"]]
@@ -147,7 +154,8 @@ class Table:
         if not parts:
             return self.spark.createDataFrame([], schema).limit(0)
         paths = [self.folder.child(part.folder) for part in parts]
-        return from_stored(self.spark.read.schema(stored_fields(schema)).parquet(*paths), schema)
+        with listing_per_core(self.spark):
+            return from_stored(self.spark.read.schema(stored_fields(schema)).parquet(*paths), schema)
 
     def read_merged(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows as they would be after a compaction."""
@@ -317,6 +325,10 @@ def _partition_names(layout: Layout) -> Column:
     return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
 
 
+def _unknown_merge_rule(rows: DataFrame, keys: Sequence[str]) -> NoReturn:
+    raise ValueError("To merge this table's rows, open it with the layout that has its merge rule")
+
+
 def _awaiting_merge(parts: Sequence[Part]) -> list[Part]:
     """The parts of every partition that is not already one merged part."""
     counts = Counter(part.partition for part in parts)
