@@ -66,7 +66,8 @@ def test_session_join_keeps_unmatched_rows(logs):
 def test_every_pair_of_a_hot_key_meets_once_on_the_grid(spark):
     left = spark.range(40).selectExpr("nullif(id % 4 % 3, 2) AS key", "id AS l")
     right = left.withColumnRenamed("l", "r")
-    assert_rows(unwindowed_join(left, right, HotKeys("key", [0], ways=3)), left.join(right, "key"))
+    hot = HotKeys("key", [0], ways=3), HotKeys("key", [0, 1], ways=2)
+    assert_rows(unwindowed_join(left, right, *hot), left.join(right, "key"))
 
 
 def test_membership_gives_both_halves(spark):

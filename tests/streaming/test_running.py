@@ -125,10 +125,18 @@ def test_a_backlog_can_be_worked_off_file_by_file(spark, tmp_path, finishing):
     assert_matches_sql(result, tmp_path, result_sql(job))
 
 
-def test_rows_after_the_end_of_the_input_are_an_error(spark, tmp_path, finishing):
-    JOBS["user_sessions"](spark, write_rows(tmp_path, USER_EVENTS, events(("12:00", 1))), finishing)
+def test_hot_orders_keep_their_tasks_across_a_restart(spark, tmp_path, finishing):
+    job, data = JOBS["order_unwindowed_join"], OddData(late=True)
+    for stage in range(2):
+        result = job(spark, data.write(tmp_path, stage, 2), finishing, hot_order_rows=10)
+    assert_matches_sql(result, tmp_path, result_sql(job))
+
+
+@pytest.mark.parametrize("name", ["user_sessions", "unkeyed_time_windows"])
+def test_rows_after_the_end_of_the_input_are_an_error(spark, tmp_path, finishing, name):
+    JOBS[name](spark, write_rows(tmp_path, USER_EVENTS, events(("12:00", 1))), finishing)
     with pytest.raises(StreamingQueryException, match="after the end of the input"):
-        JOBS["user_sessions"](spark, write_rows(tmp_path, USER_EVENTS, events(("12:01", 2))), finishing)
+        JOBS[name](spark, write_rows(tmp_path, USER_EVENTS, events(("12:01", 2))), finishing)
 
 
 def test_a_row_function_works_on_a_stream(spark, tmp_path, finishing):

@@ -37,9 +37,8 @@ from tidetable.tables.table import Layout
 ITEM_INTERVAL = ("-2 minutes", "1 minute")
 """When an amount's items happen, relative to it."""
 
-# Pairs grow with the square of an order's rows, so far fewer make it hot than in other joins.
-HOT_ORDER_ROWS = 2_000
 HOT_ORDER_WAYS = 8
+"""Over how many tasks each side of a very large order is spread."""
 
 
 def order_window_join_job(
@@ -142,21 +141,21 @@ def order_session_join(
 
 
 def order_unwindowed_join(
-    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
+    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(), *, hot_order_rows: int = 1_000
 ) -> DataFrame:
     """Join on the order alone, emitting each pair when its second row arrives, however late.
 
-    Orders that are large in the backlog at the first start are spread over many tasks.
+    Orders with ``hot_order_rows`` in the backlog at the first start are spread over many tasks.
+    Pairs grow with the square of an order's rows, so far fewer make it hot than in other joins.
     """
-
-    def large_orders() -> list:
-        both = tag_sides(*stored_logs(spark, data_dir))
-        return list(HotKeys.find(both, "order_id", HOT_ORDER_ROWS).values)
-
     job = StreamJob(spark, options)
-    hot = HotKeys("order_id", job.settled("large_orders", large_orders), HOT_ORDER_WAYS)
+    backlog = stored_logs(spark, data_dir)
+    large_orders = job.settled(
+        "large_orders", lambda: [HotKeys.find(log, "order_id", hot_order_rows).values for log in backlog]
+    )
+    hot = [HotKeys("order_id", orders, HOT_ORDER_WAYS) for orders in large_orders]
     amounts, items = (log.drop("arrival_ts") for log in streamed_logs(job, data_dir))
-    return job.result("pairs", unwindowed_join(amounts, items, hot).select(*PAIR))
+    return job.result("pairs", unwindowed_join(amounts, items, *hot).select(*PAIR))
 
 
 def order_join_backfill_job(

@@ -15,8 +15,9 @@ from tidetable.functions.time import (
 )
 from tidetable.jobs.datasets import USER_EVENTS
 from tidetable.jobs.users.events import DELAY, FIVE_MINUTES, batch_ts, by_arrival_minute, usable
-from tidetable.operators.quantiles import FREQUENCY, lower_median, value_counts, with_percentile
+from tidetable.operators.quantiles import FREQUENCY, percentile, value_counts
 from tidetable.operators.windows import WINDOW_MS, window_start
+from tidetable.plans.materialize import broadcast_if_small
 from tidetable.streaming.arrivals import BATCH_MS, WATERMARK_MS, Timeline
 from tidetable.streaming.job import RunOptions
 from tidetable.streaming.state import State
@@ -36,7 +37,7 @@ def watermark_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(BATCH_MS, WATERMARK_MS)
         .agg(
             F.sum(FREQUENCY).alias("n_rows"),
-            lower_median("lag_ms").alias("median_lag_ms"),
+            percentile("lag_ms", 50).alias("median_lag_ms"),
             F.max("lag_ms").alias("max_lag_ms"),
             F.sum("n_behind").alias("n_behind"),
         )
@@ -67,8 +68,13 @@ def approx_lag_quantiles(
 def abuse_watch_percentile(spark: SparkSession, data_dir: str, *, percent: int = 95) -> DataFrame:
     """Name each 5-minute window's busiest user as of when ``percent`` of its events were in."""
     events = FIVE_MINUTES.assign(usable(USER_EVENTS.read(spark, data_dir), "arrival_ts"))
+    firings = (
+        value_counts(events, [WINDOW_MS], "arrival_ts")
+        .groupBy(WINDOW_MS)
+        .agg(percentile("arrival_ts", percent).alias("fire_ts"))
+    )
     per_user = (
-        with_percentile(events, [WINDOW_MS], "arrival_ts", percent, "fire_ts")
+        events.join(broadcast_if_small(firings), WINDOW_MS)
         .groupBy(WINDOW_MS, "fire_ts", "user_id")
         .agg(F.expr("count(*) AS n_rows"), F.expr("count_if(arrival_ts <= fire_ts) AS n_early"))
     )

@@ -98,18 +98,21 @@ def interval_join(
     return _join(left, right, conditions, how, defaults).drop("_bucket", *theirs.values())
 
 
-def unwindowed_join(left: DataFrame, right: DataFrame, hot: HotKeys) -> DataFrame:
-    """Pair all rows that are equal in ``hot.key``, however far apart in time.
+def unwindowed_join(left: DataFrame, right: DataFrame, hot_left: HotKeys, hot_right: HotKeys) -> DataFrame:
+    """Pair all rows with equal keys, however far apart in time.
 
-    The pairs of a hot key are divided over a grid of tasks. On streams every row is held for
-    good, and ``hot`` must stay the same from one restart to the next.
+    A key is scattered on each side where it is hot, so one that is hot on both fills a grid of
+    tasks. On streams every row is held for good, and the hot keys must not change on a restart.
     """
-    left, right = (side.where(_has_keys([hot.key])) for side in (left, right))
-    if not hot.values:
-        return left.join(right, hot.key)
-    left = hot.replicate(hot.scatter(left, "_grid_row"), "_grid_column")
-    right = hot.replicate(hot.scatter(right, "_grid_column"), "_grid_row")
-    return left.join(right, [hot.key, "_grid_row", "_grid_column"]).drop("_grid_row", "_grid_column")
+    on = [hot_left.key]
+    left, right = left.where(_has_keys(on)), right.where(_has_keys(on))
+    if hot_left.values:
+        left, right = hot_left.scatter(left, "_left_salt"), hot_left.replicate(right, "_left_salt")
+        on.append("_left_salt")
+    if hot_right.values:
+        left, right = hot_right.replicate(left, "_right_salt"), hot_right.scatter(right, "_right_salt")
+        on.append("_right_salt")
+    return left.join(right, on).drop(*on[1:])
 
 
 def tag_sides(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -24,29 +24,17 @@ def value_counts(rows: DataFrame, group: Sequence[str], value: str, *further: Co
     )
 
 
-def lower_median(value: str) -> Column:
-    """Over value counts: the middle value, the lower one for an even count."""
-    return F.min(F.when(F.col("_rank") * 2 >= F.col("_size"), F.col(value)))
+def percentile(value: str, percent: int) -> Column:
+    """Over value counts: the lowest value with at least ``percent`` of the rows at or below it."""
+    return F.min(F.when(F.col("_rank") * 100 >= F.col("_size") * percent, F.col(value)))
 
 
 def median(value: str) -> Column:
     """Over value counts: the middle value, or the mean of the two middle values."""
     upper = F.min(F.when(F.col("_rank") * 2 > F.col("_size"), F.col(value)))
-    return lower_median(value) / 2 + upper / 2
+    return percentile(value, 50) / 2 + upper / 2
 
 
 def mode(value: str) -> Column:
     """Over value counts: the most frequent value, the lowest on ties."""
     return F.min(F.struct(-F.col(FREQUENCY), value))[value]
-
-
-def with_percentile(
-    rows: DataFrame, group: Sequence[str], value: str, percent: int, name: str
-) -> DataFrame:
-    """Give each row its group's lowest ``value`` with ``percent`` of the rows at or below it."""
-    pieces, one = Pieces.find(rows, group, value), F.lit(1)
-    ranked = pieces.scan(
-        pieces.label(rows), _rank=Running(F.sum, one), _size=Running(F.sum, one, Frame.WHOLE)
-    )
-    reached = F.when(F.col("_rank") * 100 >= F.col("_size") * percent, F.col(value))
-    return pieces.scan(ranked, **{name: Running(F.min, reached, Frame.WHOLE)}).select(*rows.columns, name)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidetable.functions.time import END_OF_TIME_MS, duration_ms, is_event_time
+from tidetable.functions.time import END_OF_TIME_MS, END_OF_TIME_YEAR, duration_ms, is_event_time
 from tidetable.operators.windows import EVENT_MS, EVENT_TIME, event_time
 from tidetable.session import (
     WRITE_SETTINGS,
@@ -37,6 +37,9 @@ END, TICK = "end", "tick"
 END_FOLDER = "end_of_input"
 END_FILE = f"{END_FOLDER}/ended.json"
 
+TIMED_INPUT = "timed_input"
+"""The prefix of the metrics that count each watermarked input's rows in a query's progress."""
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Window and join state lives on disk instead of the heap, and a checkpoint uploads only changes.
@@ -56,6 +59,13 @@ MOUNTED_CHECKPOINT_SETTINGS = {
 }
 
 
+class InputEndedError(RuntimeError):
+    """A job that has closed all its windows for good was given more rows."""
+
+    def __init__(self) -> None:
+        super().__init__("Rows arrived after the end of the input; run until 'caught-up' to keep it open")
+
+
 class Until(Enum):
     """How long a streaming job runs."""
 
@@ -127,6 +137,7 @@ class StreamJob:
         self._writers: dict[str, DataStreamWriter] = {}
         self._readers: dict[str, Callable[[], DataFrame]] = {}
         self._input_numbers = itertools.count(1)
+        self._had_ended = self._checkpoint.exists(END_FILE)
         self._polls_sources = False
 
     def stream(self, dataset: Dataset, data_dir: str) -> DataFrame:
@@ -278,7 +289,7 @@ class StreamJob:
             rows.unionByName(signals.withColumn(EVENT_TIME, signal_time), allowMissingColumns=True)
             .withWatermark(EVENT_TIME, f"{duration_ms(delay)} milliseconds")
             # No filter is pushed below an observation, so none can hide a signal from the watermark.
-            .observe(f"timed_input_{next(self._input_numbers)}", F.count_if(is_row).alias("n_rows"))
+            .observe(f"{TIMED_INPUT}_{next(self._input_numbers)}", F.count_if(is_row).alias("n_rows"))
             .where(is_row)
             .drop(SIGNAL)
         )
@@ -308,6 +319,8 @@ class StreamJob:
         with self._started() as queries:
             for query in queries:
                 query.awaitTermination()
+                if self._had_ended:
+                    _refuse_rows_after_end(query)
 
     def _watch(self, queries: Sequence[StreamingQuery]) -> None:
         """Wait until the time is up or any query stops, raising its error if it failed."""
@@ -332,6 +345,15 @@ def _first_signal(batch: DataFrame) -> tuple[str | None, int | None]:
     return signals.select(SIGNAL, F.unix_millis(CLOCK)).first() or (None, None)
 
 
+def _refuse_rows_after_end(query: StreamingQuery) -> None:
+    """Spark would take such rows for late, and drop them without a word."""
+    for progress in query.recentProgress:
+        if progress.eventTime.get("watermark", "").startswith(END_OF_TIME_YEAR):
+            inputs = [row for name, row in progress.observedMetrics.items() if name.startswith(TIMED_INPUT)]
+            if any(row["n_rows"] for row in inputs):
+                raise InputEndedError
+
+
 def _poll_until_idle(queries: Sequence[StreamingQuery]) -> None:
     # The first answer may come from a poll that began before the latest input was there.
     for query in [*queries, *queries]:
@@ -345,7 +367,7 @@ def _run_step(step: Callable[[MicroBatch], None], batch: MicroBatch) -> None:
         batch.rows.write.format("noop").mode("append").save()
     elif state.had_ended:
         if not batch.rows.isEmpty():
-            raise RuntimeError("Rows arrived after the end of the input")
+            raise InputEndedError
     else:
         try:
             with overridden(batch.rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
