@@ -16,7 +16,9 @@ from tidetable.session import build_session, overridden
 def spark() -> Iterator[SparkSession]:
     """A session in a zone with an odd offset and daylight saving, which no result may depend on."""
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Test queries are over before the optimizing compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",

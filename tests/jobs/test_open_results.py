@@ -13,7 +13,7 @@ from tidetable.jobs.employees.upkeep import emp_partition_profile
 from tidetable.jobs.users.monitoring import approx_lag_quantiles
 from tidetable.jobs.users.records import user_sample
 from tidetable.jobs.videos.viewers import approx_video_viewers, video_recommendations
-from tidetable.streaming.job import RunOptions
+from tidetable.options import RunOptions
 
 PLAYS = """
     SELECT DISTINCT play_id, user_id, video_id, start_ts AT TIME ZONE 'UTC' AS start_ts FROM video_plays

@@ -7,7 +7,7 @@ from tests.support.compare import assert_matches_sql, assert_rows, rows_of, run_
 from tidetable.cli import main
 from tidetable.jobs.catalog import all_jobs, result_sql
 from tidetable.jobs.datasets import USER_EVENTS
-from tidetable.streaming.job import RunOptions
+from tidetable.options import RunOptions
 from tidetable.tables.table import Table
 
 JOBS = all_jobs()

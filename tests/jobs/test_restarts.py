@@ -5,8 +5,8 @@ from tests.support.concurrent import for_each
 from tests.support.odd_data import OddData
 from tests.support.settings import SMALL_HOT_GROUPS
 from tidetable.jobs.catalog import all_jobs, result_sql
+from tidetable.options import RunOptions, Until
 from tidetable.session import overridden
-from tidetable.streaming.job import RunOptions, Until
 
 JOBS = all_jobs()
 N_STAGES = 3

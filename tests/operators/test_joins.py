@@ -2,13 +2,7 @@ import pytest
 
 from tests.support.compare import assert_rows
 from tests.support.rows import frame, ms
-from tidetable.operators.joins import (
-    interval_join,
-    membership,
-    session_join,
-    unwindowed_join,
-    window_join,
-)
+from tidetable.operators.joins import interval_join, membership, session_join, unwindowed_join, window_join
 from tidetable.operators.windows import Windows
 from tidetable.plans.salting import HotKeys
 

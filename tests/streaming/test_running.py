@@ -15,7 +15,9 @@ from tidetable.jobs.catalog import all_jobs, result_sql
 from tidetable.jobs.datasets import ORDER_AMOUNTS, ORDER_ITEMS, SENSOR_READINGS, USER_EVENTS
 from tidetable.jobs.users.records import address_parameters
 from tidetable.operators.callbacks import flat_map
-from tidetable.streaming.job import RunOptions, StreamJob, Until
+from tidetable.options import RunOptions, Until
+from tidetable.streaming.job import StreamJob
+from tidetable.streaming.signals import InputEndedError
 from tidetable.streaming.state import StoredState
 
 JOBS = all_jobs()
@@ -132,10 +134,12 @@ def test_hot_orders_keep_their_tasks_across_a_restart(spark, tmp_path, finishing
     assert_matches_sql(result, tmp_path, result_sql(job))
 
 
-@pytest.mark.parametrize("name", ["user_sessions", "unkeyed_time_windows"])
-def test_rows_after_the_end_of_the_input_are_an_error(spark, tmp_path, finishing, name):
+@pytest.mark.parametrize(
+    ("name", "error"), [("user_sessions", StreamingQueryException), ("unkeyed_time_windows", InputEndedError)]
+)
+def test_rows_after_the_end_of_the_input_are_an_error(spark, tmp_path, finishing, name, error):
     JOBS[name](spark, write_rows(tmp_path, USER_EVENTS, events(("12:00", 1))), finishing)
-    with pytest.raises(StreamingQueryException, match="after the end of the input"):
+    with pytest.raises(error, match="after the end of the input"):
         JOBS[name](spark, write_rows(tmp_path, USER_EVENTS, events(("12:01", 2))), finishing)
 
 

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tidetable.jobs.catalog import Job, all_jobs, summary
+from tidetable.options import RunOptions, Until
 from tidetable.session import build_session
-from tidetable.streaming.job import RunOptions, Until
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

@@ -16,7 +16,6 @@ DAY_MS = 24 * HOUR_MS
 # leaves room for two instants that lie before and after all of them.
 TIME_LIMIT_MS = 9_000_000_000_000_000
 END_OF_TIME_MS = 9_100_000_000_000_000
-END_OF_TIME_YEAR = "+290337"
 START_OF_TIME_MS = -END_OF_TIME_MS
 
 # The text form of a minute, yyyy-MM-dd HH:mm.

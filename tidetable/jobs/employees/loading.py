@@ -26,7 +26,7 @@ from tidetable.jobs.employees.schema import (
     employee_schema,
 )
 from tidetable.operators.reconcile import collapse, collapse_versions, keep_latest, sum_by_key
-from tidetable.streaming.job import RunOptions
+from tidetable.options import RunOptions
 from tidetable.tables.loading import load_in_order
 from tidetable.tables.table import Layout, MergeRule, Table
 

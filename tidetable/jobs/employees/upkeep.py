@@ -11,15 +11,8 @@ from pyspark.sql import types as T
 
 from tidetable.functions.columns import column
 from tidetable.jobs.employees.loading import LATEST_PER_PLACE, load_inserts
-from tidetable.jobs.employees.schema import (
-    EMP_ID,
-    INSERT_MONTH,
-    INSERTED_TS,
-    SALARY,
-    SEQ,
-    employee_schema,
-)
-from tidetable.streaming.job import RunOptions
+from tidetable.jobs.employees.schema import EMP_ID, INSERTED_TS, INSERT_MONTH, SALARY, SEQ, employee_schema
+from tidetable.options import RunOptions
 from tidetable.tables.maintenance import (
     clear_column,
     delete_where,

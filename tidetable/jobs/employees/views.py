@@ -12,8 +12,9 @@ from tidetable.functions.measures import Measures, count, total
 from tidetable.jobs.datasets import EMPLOYEE_CHANGES, EMPLOYEE_INSERTS
 from tidetable.jobs.employees.schema import EMPLOYEE, MONEY_SUM, SIGN, employee_schema
 from tidetable.operators.reconcile import keep_latest, signed_measures, signed_totals, to_change_log
+from tidetable.options import RunOptions
 from tidetable.plans.materialize import checkpoint
-from tidetable.streaming.job import MicroBatch, RunOptions, StreamJob
+from tidetable.streaming.job import MicroBatch, StreamJob
 from tidetable.streaming.views import AggregateView
 from tidetable.tables.table import Layout
 from tidetable.tables.views import named_view

@@ -23,7 +23,8 @@ from tidetable.operators.callbacks import Bounds, apply_to_cogroups
 from tidetable.operators.joins import window_cogroup
 from tidetable.operators.keyed import gather
 from tidetable.operators.windows import window_start
-from tidetable.streaming.job import RunOptions, StreamJob
+from tidetable.options import RunOptions
+from tidetable.streaming.job import StreamJob
 
 
 def order_window_cogroup(

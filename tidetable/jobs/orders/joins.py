@@ -29,8 +29,9 @@ from tidetable.operators.joins import (
 )
 from tidetable.operators.sessions import timestamp_bounds
 from tidetable.operators.windows import WINDOW_MS, Windows, window_start
+from tidetable.options import RunOptions
 from tidetable.plans.salting import HotKeys
-from tidetable.streaming.job import MicroBatch, RunOptions, StreamJob
+from tidetable.streaming.job import MicroBatch, StreamJob
 from tidetable.streaming.sessions import closed_session_join
 from tidetable.tables.table import Layout
 

@@ -12,16 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidetable.jobs.datasets import SENSOR_READINGS
 from tidetable.jobs.sensors.readings import DELAY, ONE_MINUTE, SENSOR, usable
-from tidetable.operators.callbacks import (
-    Aggregator,
-    Bounds,
-    aggregate_with,
-    apply_to_windows,
-    evicting_panes,
-)
+from tidetable.operators.callbacks import Aggregator, Bounds, aggregate_with, apply_to_windows, evicting_panes
 from tidetable.operators.windows import WINDOW_MS, Windows, window_start
+from tidetable.options import RunOptions
 from tidetable.streaming.closing import closed_aggregates
-from tidetable.streaming.job import MicroBatch, RunOptions, StreamJob
+from tidetable.streaming.job import MicroBatch, StreamJob
 from tidetable.streaming.triggers import OnDelta, Purging, triggered_panes
 
 ONE_HOUR = Windows("1 hour")

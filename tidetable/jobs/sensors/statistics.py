@@ -14,8 +14,9 @@ from tidetable.operators.evictors import KEPT, keep_near_newest, keep_newest, ke
 from tidetable.operators.quantiles import FREQUENCY, median, mode, value_counts
 from tidetable.operators.rollup import BUCKET_MS, WIDTH_MS, AgeRollup
 from tidetable.operators.windows import WINDOW_MS, window_start
+from tidetable.options import RunOptions
 from tidetable.streaming.closing import closed_rows
-from tidetable.streaming.job import MicroBatch, RunOptions, StreamJob
+from tidetable.streaming.job import MicroBatch, StreamJob
 from tidetable.tables.loading import load_in_order
 from tidetable.tables.maintenance import rewrite_matches
 from tidetable.tables.table import Layout, Table

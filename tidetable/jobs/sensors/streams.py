@@ -7,19 +7,12 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.measures import Measures, highest, lowest
 from tidetable.jobs.datasets import SENSOR_READINGS
-from tidetable.jobs.sensors.readings import (
-    DELAY,
-    ONE_MINUTE,
-    SENSOR,
-    average,
-    extremes,
-    measured,
-    usable,
-)
+from tidetable.jobs.sensors.readings import DELAY, ONE_MINUTE, SENSOR, average, extremes, measured, usable
 from tidetable.operators.routing import tag_outputs
 from tidetable.operators.windows import Windows, window_start
+from tidetable.options import RunOptions
 from tidetable.sources.ascending import AscendingSource
-from tidetable.streaming.job import MicroBatch, RunOptions, StreamJob
+from tidetable.streaming.job import MicroBatch, StreamJob
 from tidetable.streaming.series import across_windows
 
 ONE_SECOND = Windows("1 second")

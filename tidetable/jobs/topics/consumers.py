@@ -19,10 +19,11 @@ from tidetable.functions.records import FORMATS
 from tidetable.jobs.datasets import TOPIC_MESSAGES, USER_DIRECTORY
 from tidetable.operators.reconcile import keep_latest
 from tidetable.operators.windows import EVENT_MS, Windows, window_columns, window_start
+from tidetable.options import RunOptions
 from tidetable.sources.topics import BLANK, BROKEN, GOOD, POSITION, decode_messages, kafka_messages
 from tidetable.streaming.counting import complete_blocks
 from tidetable.streaming.dedupe import first_deliveries
-from tidetable.streaming.job import MicroBatch, RunOptions, StreamJob
+from tidetable.streaming.job import MicroBatch, StreamJob
 from tidetable.tables.table import Layout, Load
 
 USER_UPDATES = ("user_updates",)

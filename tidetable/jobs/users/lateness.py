@@ -9,20 +9,14 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.measures import Measures, count, total
 from tidetable.jobs.datasets import USER_EVENTS
-from tidetable.jobs.users.events import (
-    DELAY,
-    FIVE_MINUTES,
-    USER,
-    by_arrival_minute,
-    event_total,
-    usable,
-)
+from tidetable.jobs.users.events import DELAY, FIVE_MINUTES, USER, by_arrival_minute, event_total, usable
 from tidetable.operators.reconcile import keep_latest
 from tidetable.operators.windows import WINDOW_MS, Windows, window_start
+from tidetable.options import RunOptions
 from tidetable.plans.materialize import materialize
 from tidetable.streaming.arrivals import WATERMARK_MS, Timeline
 from tidetable.streaming.closing import closed_windows
-from tidetable.streaming.job import MicroBatch, RunOptions, StreamJob
+from tidetable.streaming.job import MicroBatch, StreamJob
 from tidetable.streaming.lateness import is_late, revised_windows
 from tidetable.streaming.state import State
 from tidetable.tables.table import Layout, Load, Table

@@ -6,20 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.functions.measures import Measures, approx_quantiles, count
-from tidetable.functions.time import (
-    HOUR_MS,
-    MINUTE_MS,
-    START_OF_TIME_MS,
-    floor_to,
-    is_event_time,
-)
+from tidetable.functions.time import HOUR_MS, MINUTE_MS, START_OF_TIME_MS, floor_to, is_event_time
 from tidetable.jobs.datasets import USER_EVENTS
 from tidetable.jobs.users.events import DELAY, FIVE_MINUTES, batch_ts, by_arrival_minute, usable
 from tidetable.operators.quantiles import FREQUENCY, percentile, value_counts
 from tidetable.operators.windows import WINDOW_MS, window_start
+from tidetable.options import RunOptions
 from tidetable.plans.materialize import broadcast_if_small
 from tidetable.streaming.arrivals import BATCH_MS, WATERMARK_MS, Timeline
-from tidetable.streaming.job import RunOptions
 from tidetable.streaming.state import State
 from tidetable.tables.loading import load_in_order
 from tidetable.tables.table import Layout, Table

@@ -25,17 +25,12 @@ from tidetable.jobs.users.events import (
 from tidetable.operators.callbacks import Aggregator
 from tidetable.operators.sessions import timestamp_bounds
 from tidetable.operators.windows import WINDOW_MS, window_start
+from tidetable.options import RunOptions
 from tidetable.streaming.arrivals import BATCH_MS
 from tidetable.streaming.conditions import Marker, Pattern, Volume
 from tidetable.streaming.counting import counted_panes
-from tidetable.streaming.job import MicroBatch, RunOptions, StreamJob
-from tidetable.streaming.panes import (
-    TICK_MS,
-    batch_panes,
-    event_time_panes,
-    timed_panes,
-    with_retractions,
-)
+from tidetable.streaming.job import MicroBatch, StreamJob
+from tidetable.streaming.panes import TICK_MS, batch_panes, event_time_panes, timed_panes, with_retractions
 from tidetable.streaming.sessions import session_changes
 from tidetable.streaming.thresholds import threshold_panes
 from tidetable.streaming.triggers import Action, Trigger, TriggerContext, triggered_panes

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tidetable.functions.time import DAY_MS, floor_div
 from tidetable.jobs.datasets import USER_DIRECTORY, USER_EVENTS, VIDEO_PLAYS
 from tidetable.operators.callbacks import flat_map
-from tidetable.operators.routing import OUTCOME, Check, apply_checks, check_report
 from tidetable.operators.joins import lookup, membership
 from tidetable.operators.keyed import sample_by_key
+from tidetable.operators.routing import OUTCOME, Check, apply_checks, check_report
+from tidetable.options import RunOptions
 from tidetable.plans.salting import HotKeys
-from tidetable.streaming.job import RunOptions, StreamJob
+from tidetable.streaming.job import StreamJob
 
 
 def event_checks() -> list[Check]:

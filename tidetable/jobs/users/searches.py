@@ -11,7 +11,8 @@ from tidetable.jobs.datasets import USER_EVENTS
 from tidetable.jobs.users.events import DELAY, FIVE_MINUTES
 from tidetable.operators.keyed import prefix_totals
 from tidetable.operators.windows import window_start
-from tidetable.streaming.job import MicroBatch, RunOptions, StreamJob
+from tidetable.options import RunOptions
+from tidetable.streaming.job import MicroBatch, StreamJob
 from tidetable.streaming.series import SpikeRule, spike_signals
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tidetable.jobs.datasets import USER_EVENTS
 from tidetable.jobs.users.events import USER, attributed, rows_and_total
 from tidetable.operators.reconcile import keep_latest
-from tidetable.streaming.job import MicroBatch, RunOptions, StreamJob
+from tidetable.options import RunOptions
+from tidetable.streaming.job import MicroBatch, StreamJob
 from tidetable.tables.table import Layout
 
 

@@ -20,8 +20,9 @@ from tidetable.jobs.users.events import (
 )
 from tidetable.operators.sessions import timestamp_bounds
 from tidetable.operators.windows import WINDOW_MS, Windows, window_start
+from tidetable.options import RunOptions
 from tidetable.streaming.counting import row_windows
-from tidetable.streaming.job import MicroBatch, RunOptions, StreamJob
+from tidetable.streaming.job import MicroBatch, StreamJob
 from tidetable.streaming.sessions import closed_sessions
 from tidetable.streaming.state import State
 

@@ -9,8 +9,9 @@ from tidetable.functions.measures import Measures, count, highest
 from tidetable.functions.time import format_minute, month_number, parse_minute, utc_date
 from tidetable.functions.values import is_finite
 from tidetable.jobs.datasets import VEHICLE_REPORTS
+from tidetable.options import RunOptions
 from tidetable.streaming.conditions import Rise
-from tidetable.streaming.job import MicroBatch, RunOptions, StreamJob
+from tidetable.streaming.job import MicroBatch, StreamJob
 from tidetable.streaming.thresholds import threshold_panes
 
 

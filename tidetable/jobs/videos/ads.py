@@ -12,9 +12,10 @@ from tidetable.jobs.datasets import AD_RATES, USER_DIRECTORY, VIDEO_PLAYS
 from tidetable.jobs.videos.plays import SESSION_GAP, VIEWING, viewings
 from tidetable.operators.joins import lookup
 from tidetable.operators.sessions import session_fragments
+from tidetable.options import RunOptions
 from tidetable.plans.salting import HotKeys
 from tidetable.streaming.dedupe import first_deliveries
-from tidetable.streaming.job import MicroBatch, RunOptions, StreamJob
+from tidetable.streaming.job import MicroBatch, StreamJob
 from tidetable.streaming.sessions import session_revisions
 from tidetable.streaming.views import AggregateView
 

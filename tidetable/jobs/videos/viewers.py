@@ -13,7 +13,7 @@ from tidetable.jobs.videos.plays import SESSION_GAP, VIEWING, viewings
 from tidetable.operators.recommend import TasteGroups
 from tidetable.operators.sessions import merged_intervals, sessions, timestamp_bounds
 from tidetable.operators.trees import resolve_trees
-from tidetable.streaming.job import RunOptions
+from tidetable.options import RunOptions
 from tidetable.tables.table import Layout, Table
 
 

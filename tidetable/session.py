@@ -78,11 +78,6 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
-def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
-    """Those of ``defaults`` for which the session has no value of its own."""
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-
-
 def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, many folders are listed by one task per core instead of one each."""
     tasks = str(spark.sparkContext.defaultParallelism)

@@ -1,13 +1,12 @@
-"""Running streams: where they write, how long they run, and how an input comes to an end."""
+"""Wiring the sources, clocks and sinks of a streaming job, and running it."""
 
 from __future__ import annotations
 
-import itertools
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from enum import Enum
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,93 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidetable.functions.time import END_OF_TIME_MS, END_OF_TIME_YEAR, duration_ms, is_event_time
+from tidetable.functions.time import duration_ms, is_event_time
 from tidetable.operators.windows import EVENT_MS, EVENT_TIME, event_time
-from tidetable.session import (
-    WRITE_SETTINGS,
-    is_local,
-    new_work_folder,
-    overridden,
-    shuffle_partitions,
-    unless_set,
-)
+from tidetable.options import RunOptions, Until
+from tidetable.session import overridden
 from tidetable.sources.datasets import Dataset
+from tidetable.streaming.settings import stream_settings
+from tidetable.streaming.signals import InputEndedError, Signalled, Signals, refuse_rows_after_end
 from tidetable.streaming.state import StateFolder, StoredState
 from tidetable.tables.folders import Folder
 from tidetable.tables.table import Layout, Load, Table
 
-# Beside its input, a stream reads signals: one when the input ends and, on request, a tick in
-# every micro-batch. Being rows of a source, they are checkpointed and replayed like any others.
-SIGNAL, CLOCK = "_signal", "_clock"
-END, TICK = "end", "tick"
-END_FOLDER = "end_of_input"
-END_FILE = f"{END_FOLDER}/ended.json"
-
-TIMED_INPUT = "timed_input"
-"""The prefix of the metrics that count each watermarked input's rows in a query's progress."""
-
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-# Window and join state lives on disk instead of the heap, and a checkpoint uploads only changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# On a mounted file system the default manager starts several processes for every rename, and
-# every file has a checksum already.
-MOUNTED_CHECKPOINT_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
-
-class InputEndedError(RuntimeError):
-    """A job that has closed all its windows for good was given more rows."""
-
-    def __init__(self) -> None:
-        super().__init__("Rows arrived after the end of the input; run until 'caught-up' to keep it open")
-
-
-class Until(Enum):
-    """How long a streaming job runs."""
-
-    END_OF_INPUT = "end-of-input"
-    """Process what is there, then close every window. The job takes no more input afterwards."""
-
-    CAUGHT_UP = "caught-up"
-    """Process what is there and stop, keeping open windows for the next run."""
-
-    STOPPED = "stopped"
-    """Keep processing new input."""
-
-
-@dataclass(frozen=True)
-class RunOptions:
-    """Where a job writes and, if it is a stream, how it runs.
-
-    Attributes:
-        output: the folder for results. By default, a new one in ``spark.checkpoint.dir``.
-        checkpoint: the folder for progress and state. By default, one inside ``output``.
-        interval: how often a live job processes new input and saves its progress.
-        stop_after: how long a live job runs. By default, until it is interrupted.
-        max_files_per_batch: works off a backlog in steps. Files must then be in arrival order.
-    """
-
-    output: str | None = None
-    checkpoint: str | None = None
-    until: Until = Until.END_OF_INPUT
-    interval: str = "1 minute"
-    stop_after: str | None = None
-    max_files_per_batch: int | None = None
-
-    def output_folder(self, spark: SparkSession) -> str:
-        """The given output folder, or else a new one."""
-        return self.output or new_work_folder(spark)
-
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -128,16 +51,15 @@ class MicroBatch:
 
 
 class StreamJob:
-    """The sources, clocks and sinks of one streaming job. Declare them, then call :meth:`run`."""
+    """One streaming job. Declare its sources and sinks, then call :meth:`run`."""
 
     def __init__(self, spark: SparkSession, options: RunOptions = RunOptions()) -> None:
         self.spark, self.options = spark, options
         self.output = options.output_folder(spark)
         self._checkpoint = Folder(spark, options.checkpoint or f"{self.output}/checkpoint")
+        self._signals = Signals(spark, self._checkpoint)
         self._writers: dict[str, DataStreamWriter] = {}
         self._readers: dict[str, Callable[[], DataFrame]] = {}
-        self._input_numbers = itertools.count(1)
-        self._had_ended = self._checkpoint.exists(END_FILE)
         self._polls_sources = False
 
     def stream(self, dataset: Dataset, data_dir: str) -> DataFrame:
@@ -153,7 +75,7 @@ class StreamJob:
 
     def kept_running(self, rows: DataFrame) -> DataFrame:
         """The same rows, in a stream that has a micro-batch at every interval even when idle."""
-        return rows.unionByName(self._ticks().where("false").select(), allowMissingColumns=True)
+        return rows.unionByName(self._signals.ticks().where("false").select(), allowMissingColumns=True)
 
     def on_event_time(self, rows: DataFrame, delay: str = "0 seconds") -> DataFrame:
         """Let a watermark trail the latest ``EVENT_MS`` by ``delay``. Rows without a time go.
@@ -161,7 +83,7 @@ class StreamJob:
         The end of the input moves the watermark to the end of time, which closes everything.
         """
         timed = rows.where(is_event_time(EVENT_MS)).withColumn(EVENT_TIME, event_time(F.col(EVENT_MS)))
-        return self._watermarked(timed, self._signals(), delay)
+        return self._signals.watermarked(timed, delay)
 
     def on_processing_time(self, rows: DataFrame, clock: str | None = None) -> DataFrame:
         """Time rows by a recorded ``clock`` column that never runs backwards, or by the machine's.
@@ -173,7 +95,7 @@ class StreamJob:
             return self.on_event_time(rows.withColumn(EVENT_MS, F.unix_millis(clock)), "1 ms")
         now = F.current_timestamp()
         timed = rows.withColumns({EVENT_MS: F.unix_millis(now), EVENT_TIME: now})
-        return self._watermarked(timed, self._signals(ticks=True), "1 ms")
+        return self._signals.watermarked(timed, "1 ms", ticks=True)
 
     def settled(self, name: str, decide: Callable[[], Any]) -> Any:
         """A JSON value that is decided on the first run and stays the same after restarts."""
@@ -186,14 +108,12 @@ class StreamJob:
         """Write each row of a stream once, to the Parquet folder ``name`` in the output."""
         path = f"{self.output}/{name}"
         writer = rows.writeStream.format("parquet").option("path", path)
-        self._add(name, writer.partitionBy(*partition_by) if partition_by else writer)
         self._readers[name] = lambda: self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
-        return self
+        return self._add(name, writer.partitionBy(*partition_by) if partition_by else writer)
 
     def print(self, name: str, rows: DataFrame, mode: str = "append") -> StreamJob:
         """Show the first rows of each micro-batch on the console, for inspection."""
-        self._add(name, rows.writeStream.format("console").outputMode(mode))
-        return self
+        return self._add(name, rows.writeStream.format("console").outputMode(mode))
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """The table ``name`` in the output, for micro-batches to emit to."""
@@ -216,43 +136,29 @@ class StreamJob:
             ends: tell the step when the input ends. Otherwise the job can always be resumed.
             ticks: call the step at every interval, also while no rows come in.
         """
-        folder = StateFolder(self.spark, self._checkpoint.child("state"))
-        if ends or ticks:
-            # Signals come first, so looking for one stops at the first partition.
-            signals = self._signals(ticks).withColumn(CLOCK, F.current_timestamp())
-            rows = signals.unionByName(rows, allowMissingColumns=True)
+        folder, has_signals = StateFolder(self.spark, self._checkpoint.child("state")), ends or ticks
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            may_signal = ticks or (ends and self._checkpoint.exists(END_FILE))
-            signal, clock_ms = _first_signal(batch) if may_signal else (None, None)
-            if ends or ticks:
-                batch = batch.where(F.col(SIGNAL).isNull()).drop(SIGNAL, CLOCK)
-            state = StoredState(folder, batch_id, input_ended=ends and signal == END)
-            _run_step(step, MicroBatch(batch, state, Load(self._checkpoint.path, batch_id), clock_ms))
-
-        self._add("steps", rows.writeStream.outputMode(mode).foreachBatch(process))
-        return self
+            given = self._signals.separate(batch, ticks) if has_signals else Signalled(batch)
+            state = StoredState(folder, batch_id, ends and given.input_ended)
+            load = Load(self._checkpoint.path, batch_id)
+            _run_step(step, MicroBatch(given.rows, state, load, given.clock_ms))
+
+        stream = self._signals.mixed_into(rows, ticks) if has_signals else rows
+        return self._add("steps", stream.writeStream.outputMode(mode).foreachBatch(process))
 
     def run(self) -> StreamJob:
         """Run the declared sinks for as long as the options say."""
-        until = self.options.until
-        must_end = until is Until.END_OF_INPUT and not self._checkpoint.exists(END_FILE)
-        if until is Until.STOPPED:
-            with self._started() as queries:
-                self._watch(queries)
+        must_end = self.options.until is Until.END_OF_INPUT and not self._signals.has_ended()
+        if self.options.until is Until.STOPPED:
+            self._run_live()
         elif self._polls_sources:
-            with self._started() as queries:
-                _poll_until_idle(queries)
-                if must_end:
-                    self._checkpoint.create_json(END_FILE, END)
-                    _poll_until_idle(queries)
+            self._run_polling(must_end)
         else:
             if must_end and self.options.max_files_per_batch:
                 # The backlog takes several micro-batches, and the end must follow the last.
-                self._work_off_backlog()
-            if must_end:
-                self._checkpoint.create_json(END_FILE, END)
-            self._work_off_backlog()
+                self._run_available(must_end=False)
+            self._run_available(must_end)
         return self
 
     def read(self, name: str) -> DataFrame:
@@ -264,37 +170,20 @@ class StreamJob:
         return self.write(name, rows, partition_by).run().read(name)
 
     def stepwise_result(
-        self, name: str, rows: DataFrame, step: Callable[[MicroBatch], DataFrame], **settings: bool
+        self,
+        name: str,
+        rows: DataFrame,
+        step: Callable[[MicroBatch], DataFrame],
+        *,
+        ends: bool = True,
+        ticks: bool = False,
     ) -> DataFrame:
         """For a job with one output: emit what ``step`` returns, run, and read the output back."""
         table = self.table(name)
-        self.for_each_batch(rows, lambda batch: batch.emit(table, step(batch)), **settings)
+        self.for_each_batch(rows, lambda batch: batch.emit(table, step(batch)), ends=ends, ticks=ticks)
         return self.run().read(name)
 
-    def _ticks(self) -> DataFrame:
-        source = self.spark.readStream.format("rate-micro-batch")
-        return source.options(rowsPerBatch=1, numPartitions=1).load().select(F.lit(TICK).alias(SIGNAL))
-
-    def _signals(self, ticks: bool = False) -> DataFrame:
-        self._checkpoint.make(END_FOLDER)
-        files = self.spark.readStream.text(self._checkpoint.child(END_FOLDER))
-        end = files.select(F.lit(END).alias(SIGNAL))
-        return end.unionByName(self._ticks()) if ticks else end
-
-    def _watermarked(self, rows: DataFrame, signals: DataFrame, delay: str) -> DataFrame:
-        end_of_time = F.timestamp_millis(F.lit(END_OF_TIME_MS))
-        signal_time = F.when(F.col(SIGNAL) == END, end_of_time).otherwise(F.current_timestamp())
-        is_row = F.col(SIGNAL).isNull()
-        return (
-            rows.unionByName(signals.withColumn(EVENT_TIME, signal_time), allowMissingColumns=True)
-            .withWatermark(EVENT_TIME, f"{duration_ms(delay)} milliseconds")
-            # No filter is pushed below an observation, so none can hide a signal from the watermark.
-            .observe(f"{TIMED_INPUT}_{next(self._input_numbers)}", F.count_if(is_row).alias("n_rows"))
-            .where(is_row)
-            .drop(SIGNAL)
-        )
-
-    def _add(self, name: str, writer: DataStreamWriter) -> None:
+    def _add(self, name: str, writer: DataStreamWriter) -> StreamJob:
         if name in self._writers:
             raise ValueError(f"The job already has a sink named {name!r}")
         if self.options.until is Until.STOPPED:
@@ -302,12 +191,13 @@ class StreamJob:
         elif not self._polls_sources:
             writer = writer.trigger(availableNow=True)
         self._writers[name] = writer.option("checkpointLocation", self._checkpoint.child(f"sinks/{name}"))
+        return self
 
     @contextmanager
     def _started(self) -> Iterator[list[StreamingQuery]]:
         queries: list[StreamingQuery] = []
         try:
-            with overridden(self.spark, self._settings()):
+            with overridden(self.spark, stream_settings(self.spark, self._checkpoint)):
                 for writer in self._writers.values():
                     queries.append(writer.start())
             yield queries
@@ -315,43 +205,35 @@ class StreamJob:
             for query in queries:
                 query.stop()
 
-    def _work_off_backlog(self) -> None:
+    def _run_available(self, must_end: bool) -> None:
+        had_ended = self._signals.has_ended()
+        if must_end:
+            self._signals.end()
         with self._started() as queries:
             for query in queries:
                 query.awaitTermination()
-                if self._had_ended:
-                    _refuse_rows_after_end(query)
-
-    def _watch(self, queries: Sequence[StreamingQuery]) -> None:
-        """Wait until the time is up or any query stops, raising its error if it failed."""
-        stop_after = self.options.stop_after
-        deadline = time.monotonic() + (duration_ms(stop_after) / 1000 if stop_after else float("inf"))
-        while time.monotonic() < deadline:
-            if any(query.awaitTermination(1) for query in queries):
-                return
-
-    def _settings(self) -> dict[str, str]:
-        mounted = MOUNTED_CHECKPOINT_SETTINGS if self._checkpoint.is_local else {}
-        settings = unless_set(self.spark, {**STATE_SETTINGS, **WRITE_SETTINGS, **mounted})
-        if is_local(self.spark):
-            # On one machine, more state partitions than cores only multiply checkpoint files.
-            cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(min(cores, shuffle_partitions(self.spark)))
-        return settings
-
-
-def _first_signal(batch: DataFrame) -> tuple[str | None, int | None]:
-    signals = batch.where(F.col(SIGNAL).isNotNull())
-    return signals.select(SIGNAL, F.unix_millis(CLOCK)).first() or (None, None)
+                if had_ended:
+                    refuse_rows_after_end(query)
 
+    def _run_polling(self, must_end: bool) -> None:
+        with self._started() as queries:
+            _poll_until_idle(queries)
+            if must_end:
+                self._signals.end()
+                _poll_until_idle(queries)
 
-def _refuse_rows_after_end(query: StreamingQuery) -> None:
-    """Spark would take such rows for late, and drop them without a word."""
-    for progress in query.recentProgress:
-        if progress.eventTime.get("watermark", "").startswith(END_OF_TIME_YEAR):
-            inputs = [row for name, row in progress.observedMetrics.items() if name.startswith(TIMED_INPUT)]
-            if any(row["n_rows"] for row in inputs):
-                raise InputEndedError
+    def _run_live(self) -> None:
+        """Run until the time is up or any query stops, raising its error if it failed."""
+        stop_after = self.options.stop_after
+        deadline = time.monotonic() + (duration_ms(stop_after) / 1000 if stop_after else math.inf)
+        had_ended = self._signals.has_ended()
+        with self._started() as queries:
+            while time.monotonic() < deadline:
+                for query in queries:
+                    if query.awaitTermination(1):
+                        return
+                    if had_ended:
+                        refuse_rows_after_end(query)
 
 
 def _poll_until_idle(queries: Sequence[StreamingQuery]) -> None:
@@ -370,6 +252,7 @@ def _run_step(step: Callable[[MicroBatch], None], batch: MicroBatch) -> None:
             raise InputEndedError
     else:
         try:
+            # Spark switches adaptive execution off for a stream, but a step is an ordinary query.
             with overridden(batch.rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 step(batch)
             state.commit()
