@@ -11,19 +11,29 @@ from tests.support.odd_data import OddData
 from tests.support.settings import SMALL_HOT_GROUPS
 from tidetable.session import build_session, overridden
 
+SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    # An odd offset and daylight saving, which no result may depend on.
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
+# Thousands of tiny queries spend their time on planning, compiling and starting tasks.
+LOW_OVERHEAD = {
+    "spark.default.parallelism": "4",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone with an odd offset and daylight saving, which no result may depend on."""
-    settings = {
-        "spark.driver.memory": "6g",
-        # Test queries are over before the optimizing compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
+    """One local session for all tests."""
+    session = build_session("local[*]", SETTINGS | LOW_OVERHEAD)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

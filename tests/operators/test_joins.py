@@ -61,7 +61,7 @@ def test_every_pair_of_a_hot_key_meets_once_on_the_grid(spark):
     left = spark.range(40).selectExpr("nullif(id % 4 % 3, 2) AS key", "id AS l")
     right = left.withColumnRenamed("l", "r")
     hot = HotKeys("key", [0], ways=3), HotKeys("key", [0, 1], ways=2)
-    assert_rows(unwindowed_join(left, right, *hot), left.join(right, "key"))
+    assert_rows(unwindowed_join(left, right, ["key"], hot), left.join(right, "key"))
 
 
 def test_membership_gives_both_halves(spark):

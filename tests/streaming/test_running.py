@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.odd_data import OddData, write_rows
@@ -127,11 +128,12 @@ def test_a_backlog_can_be_worked_off_file_by_file(spark, tmp_path, finishing):
     assert_matches_sql(result, tmp_path, result_sql(job))
 
 
-def test_hot_orders_keep_their_tasks_across_a_restart(spark, tmp_path, finishing):
-    job, data = JOBS["order_unwindowed_join"], OddData(late=True)
-    for stage in range(2):
-        result = job(spark, data.write(tmp_path, stage, 2), finishing, hot_order_rows=10)
-    assert_matches_sql(result, tmp_path, result_sql(job))
+def test_copies_of_one_row_are_joined_by_several_tasks(spark, tmp_path, finishing, hot_groups):
+    write_rows(tmp_path, ORDER_AMOUNTS, [(1, 1.5, ms("13:00"), at("13:00"))] * 200)
+    write_rows(tmp_path, ORDER_ITEMS, [(1, 7, ms("13:01"), at("13:01"))])
+    pairs = JOBS["order_window_left_join_job"](spark, str(tmp_path), finishing)
+    assert_rows(pairs, [(1, 1.5, 7)] * 200)
+    assert pairs.select(F.input_file_name()).distinct().count() > 1
 
 
 @pytest.mark.parametrize(

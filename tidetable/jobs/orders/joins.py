@@ -14,6 +14,8 @@ from tidetable.jobs.orders.logs import (
     ORDER,
     PAIR,
     UNMATCHED,
+    hot_orders,
+    numbered_logs,
     stored_logs,
     streamed_logs,
     usable,
@@ -30,7 +32,6 @@ from tidetable.operators.joins import (
 from tidetable.operators.sessions import timestamp_bounds
 from tidetable.operators.windows import WINDOW_MS, Windows, window_start
 from tidetable.options import RunOptions
-from tidetable.plans.salting import HotKeys
 from tidetable.streaming.job import MicroBatch, StreamJob
 from tidetable.streaming.sessions import closed_session_join
 from tidetable.tables.table import Layout
@@ -38,9 +39,6 @@ from tidetable.tables.table import Layout
 ITEM_INTERVAL = ("-2 minutes", "1 minute")
 """When an amount's items happen, relative to it."""
 
-HOT_ORDER_WAYS = 8
-"""Over how many tasks each side of a very large order is spread."""
-
 
 def order_window_join_job(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(), *, delay: str = DELAY
@@ -72,7 +70,7 @@ def order_window_full_join(
 
 def _join_in_windows(job: StreamJob, data_dir: str, how: str, delay: str) -> DataFrame:
     amounts, items = watermarked_logs(job, data_dir, delay)
-    pairs = window_join(amounts, items, ORDER, FIVE_MINUTES, how, UNMATCHED)
+    pairs = window_join(amounts, items, ORDER, FIVE_MINUTES, how, UNMATCHED, hot_orders(job, data_dir))
     return job.result("pairs", pairs.select(*PAIR))
 
 
@@ -82,7 +80,8 @@ def order_sliding_join(
     """Join in 2-minute windows that start every minute, so no close pair is lost at a boundary."""
     job = StreamJob(spark, options)
     amounts, items = watermarked_logs(job, data_dir, delay)
-    pairs = window_join(amounts, items, ORDER, Windows("2 minutes", slide="1 minute"))
+    overlapping = Windows("2 minutes", slide="1 minute")
+    pairs = window_join(amounts, items, ORDER, overlapping, hot=hot_orders(job, data_dir))
     return job.result("pairs", pairs.select(window_start(), *PAIR))
 
 
@@ -102,7 +101,7 @@ def order_interval_left_join(
 
 def _join_in_interval(job: StreamJob, data_dir: str, how: str, delay: str) -> DataFrame:
     amounts, items = watermarked_logs(job, data_dir, delay)
-    pairs = interval_join(amounts, items, ORDER, *ITEM_INTERVAL, how, UNMATCHED)
+    pairs = interval_join(amounts, items, ORDER, *ITEM_INTERVAL, how, UNMATCHED, hot_orders(job, data_dir))
     return job.result("pairs", pairs.select(*PAIR))
 
 
@@ -111,9 +110,9 @@ def joined_item_hourly_totals(
 ) -> DataFrame:
     """Join by interval and, in the same stream, total what was paid per item and hour."""
     job = StreamJob(spark, options)
-    amounts, items = map(usable, streamed_logs(job, data_dir))
-    sides = [job.on_event_time(log, delay) for log in (amounts, items.where("item_id IS NOT NULL"))]
-    pairs = interval_join(*sides, ORDER, *ITEM_INTERVAL)
+    amounts, items = watermarked_logs(job, data_dir, delay)
+    known_items = items.where("item_id IS NOT NULL")
+    pairs = interval_join(amounts, known_items, ORDER, *ITEM_INTERVAL, hot=hot_orders(job, data_dir))
     paid = F.when(is_finite("amount") & (F.col("amount") > 0), F.col("amount"))
     measures = Measures(n_pairs=count(), paid_total=total(paid))
     hours = Windows("1 hour").aggregate(pairs, ["item_id"], measures)
@@ -142,21 +141,12 @@ def order_session_join(
 
 
 def order_unwindowed_join(
-    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(), *, hot_order_rows: int = 1_000
+    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
 ) -> DataFrame:
-    """Join on the order alone, emitting each pair when its second row arrives, however late.
-
-    Orders with ``hot_order_rows`` in the backlog at the first start are spread over many tasks.
-    Pairs grow with the square of an order's rows, so far fewer make it hot than in other joins.
-    """
+    """Join on the order alone, emitting each pair when its second row arrives, however late."""
     job = StreamJob(spark, options)
-    backlog = stored_logs(spark, data_dir)
-    large_orders = job.settled(
-        "large_orders", lambda: [HotKeys.find(log, "order_id", hot_order_rows).values for log in backlog]
-    )
-    hot = [HotKeys("order_id", orders, HOT_ORDER_WAYS) for orders in large_orders]
-    amounts, items = (log.drop("arrival_ts") for log in streamed_logs(job, data_dir))
-    return job.result("pairs", unwindowed_join(amounts, items, *hot).select(*PAIR))
+    pairs = unwindowed_join(*numbered_logs(job, data_dir), ORDER, hot_orders(job, data_dir, windows=None))
+    return job.result("pairs", pairs.select(*PAIR))
 
 
 def order_join_backfill_job(

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.functions.time import is_event_time
 from tidetable.jobs.datasets import ORDER_AMOUNTS, ORDER_ITEMS
-from tidetable.operators.windows import Windows
+from tidetable.operators.joins import HotSides
+from tidetable.operators.windows import WINDOW_MS, Windows
+from tidetable.plans.salting import HotKeys
+from tidetable.plans.sampling import hot_rows
 from tidetable.streaming.job import StreamJob
 
 ORDER = ("order_id",)
@@ -20,6 +25,9 @@ DELAY = "5 seconds"
 UNMATCHED = {"amount": 0.0, "item_id": 0}
 """What stands in for the missing side of a row without a partner."""
 
+HOT_ORDER_WAYS = 8
+"""Over how many tasks each side of a very large order is spread."""
+
 
 def stored_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The amounts and the items."""
@@ -31,9 +39,31 @@ def streamed_logs(job: StreamJob, data_dir: str) -> list[DataFrame]:
     return [job.stream(log, data_dir) for log in (ORDER_AMOUNTS, ORDER_ITEMS)]
 
 
+def numbered_logs(job: StreamJob, data_dir: str) -> list[DataFrame]:
+    """Both streams with each row's position in its file, by which even exact copies can be scattered."""
+    return [
+        log.withColumn(f"_{side}_position", F.col("_metadata.row_index")).drop("arrival_ts")
+        for side, log in zip(("amount", "item"), streamed_logs(job, data_dir))
+    ]
+
+
 def watermarked_logs(job: StreamJob, data_dir: str, delay: str) -> list[DataFrame]:
     """Both streams on event time. Whichever is further behind decides what closes."""
-    return [job.on_event_time(log.drop("arrival_ts"), delay) for log in streamed_logs(job, data_dir)]
+    return [job.on_event_time(log, delay) for log in numbered_logs(job, data_dir)]
+
+
+def hot_orders(job: StreamJob, data_dir: str, windows: Windows | None = FIVE_MINUTES) -> HotSides:
+    """Each log's orders that crowd one of the ``windows``, or all time, in the job's first backlog."""
+    # Pairs grow with the square of an order's rows, so far fewer make it hot than in other joins.
+    min_rows = HOT_ORDER_WAYS * isqrt(hot_rows(job.spark))
+
+    def find(log: DataFrame) -> list:
+        if windows is None:
+            return HotKeys.find(log, "order_id", min_rows).values
+        return HotKeys.find(windows.assign(usable(log)), "order_id", min_rows, within=[WINDOW_MS]).values
+
+    found = job.settled("hot_orders", lambda: list(map(find, stored_logs(job.spark, data_dir))))
+    return tuple(HotKeys("order_id", orders, HOT_ORDER_WAYS) for orders in found)
 
 
 def usable(log: DataFrame) -> DataFrame:

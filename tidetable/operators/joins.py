@@ -23,6 +23,9 @@ from tidetable.plans.salting import HotKeys
 Defaults = Mapping[str, object]
 """Values for the columns of a side that is missing. Nulls of matched rows are never replaced."""
 
+HotSides = tuple[HotKeys, HotKeys]
+"""The keys to scatter on the left and on the right. On streams they must not change on a restart."""
+
 HAS_LEFT = "has_left"
 HAS_RIGHT = "has_right"
 IS_LEFT = "_is_left"
@@ -38,6 +41,7 @@ def window_join(
     windows: Windows,
     how: str = "inner",
     defaults: Defaults | None = None,
+    hot: HotSides | None = None,
 ) -> DataFrame:
     """Pair rows with equal keys once for every window they share.
 
@@ -56,7 +60,8 @@ def window_join(
         right = right.where(_has_keys(keys))
     else:
         raise ValueError("A window join is inner, left, right or full")
-    return _join(left, right, [*keys, *window_columns(left)], how, defaults).drop("_keyless")
+    left, right, salts = _salted(left, right, hot, how)
+    return _join(left, right, [*keys, *salts, *window_columns(left)], how, defaults).drop("_keyless", *salts)
 
 
 def interval_join(
@@ -67,6 +72,7 @@ def interval_join(
     upper: str,
     how: str = "inner",
     defaults: Defaults | None = None,
+    hot: HotSides | None = None,
 ) -> DataFrame:
     """Pair rows with equal keys where right time minus left time is from ``lower`` to ``upper``.
 
@@ -82,11 +88,13 @@ def interval_join(
     time_ms = F.col(EVENT_MS)
     reachable = F.sequence(floor_div(time_ms - upper_ms, width), floor_div(time_ms - lower_ms, width))
     left = left.withColumn("_bucket", floor_div(time_ms, width))
-    theirs = {name: f"_right_{name}" for name in [*keys, "_bucket", EVENT_MS, EVENT_TIME]}
     right = right.where(_has_keys(keys)).withColumn("_bucket", F.explode(reachable))
+    left, right, salts = _salted(left, right, hot, how)
+    equal = [*keys, "_bucket", *salts]
+    theirs = {name: f"_right_{name}" for name in [*equal, EVENT_MS, EVENT_TIME]}
     right = right.withColumnsRenamed(theirs)
 
-    conditions = [F.col(name) == F.col(theirs[name]) for name in [*keys, "_bucket"]]
+    conditions = [F.col(name) == F.col(theirs[name]) for name in equal]
     conditions.append((F.col(theirs[EVENT_MS]) - time_ms).between(lower_ms, upper_ms))
     if EVENT_TIME in left.columns:
         # Spark works out from this condition when a held row can no longer match.
@@ -95,24 +103,15 @@ def interval_join(
             for bound in (min(lower_ms, 0), max(upper_ms, 0))
         )
         conditions.append(F.col(theirs[EVENT_TIME]).between(earliest, latest))
-    return _join(left, right, conditions, how, defaults).drop("_bucket", *theirs.values())
-
+    return _join(left, right, conditions, how, defaults).drop("_bucket", *salts, *theirs.values())
 
-def unwindowed_join(left: DataFrame, right: DataFrame, hot_left: HotKeys, hot_right: HotKeys) -> DataFrame:
-    """Pair all rows with equal keys, however far apart in time.
 
-    A key is scattered on each side where it is hot, so one that is hot on both fills a grid of
-    tasks. On streams every row is held for good, and the hot keys must not change on a restart.
-    """
-    on = [hot_left.key]
-    left, right = left.where(_has_keys(on)), right.where(_has_keys(on))
-    if hot_left.values:
-        left, right = hot_left.scatter(left, "_left_salt"), hot_left.replicate(right, "_left_salt")
-        on.append("_left_salt")
-    if hot_right.values:
-        left, right = hot_right.replicate(left, "_right_salt"), hot_right.scatter(right, "_right_salt")
-        on.append("_right_salt")
-    return left.join(right, on).drop(*on[1:])
+def unwindowed_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: HotSides | None = None
+) -> DataFrame:
+    """Pair all rows with equal keys, however far apart in time. Streams hold every row for good."""
+    left, right, salts = _salted(left.where(_has_keys(keys)), right.where(_has_keys(keys)), hot, "inner")
+    return left.join(right, [*keys, *salts]).drop(*salts)
 
 
 def tag_sides(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -228,6 +227,23 @@ def membership(rows: DataFrame, members: DataFrame, hot: HotKeys) -> Membership:
     return Membership(lookup(rows, members.select(hot.key).distinct(), hot, "in_set"))
 
 
+def _salted(
+    left: DataFrame, right: DataFrame, hot: HotSides | None, how: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with further join columns. A key that is hot on both fills a grid of tasks.
+
+    A side whose unmatched rows are kept is never replicated, as each copy could go unmatched.
+    """
+    salts = []
+    if hot and hot[0].values and how in ("inner", "left"):
+        left, right = hot[0].scatter(left, "_row_salt"), hot[0].replicate(right, "_row_salt")
+        salts.append("_row_salt")
+    if hot and hot[1].values and how in ("inner", "right"):
+        left, right = hot[1].replicate(left, "_column_salt"), hot[1].scatter(right, "_column_salt")
+        salts.append("_column_salt")
+    return left, right, salts
+
+
 def _has_keys(keys: Sequence[str]) -> Column:
     return reduce(and_, [F.col(key).isNotNull() for key in keys])
 

@@ -28,18 +28,24 @@ class HotKeys:
     ways: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str, min_rows: int | None = None) -> HotKeys:
+    def find(
+        cls, rows: DataFrame, key: str, min_rows: int | None = None, within: Sequence[str] = ()
+    ) -> HotKeys:
         """Sample ``rows`` for the keys that have about ``min_rows`` rows or more.
 
         At most one key per shuffle partition is listed, heaviest first. No other key can be
         larger than the average partition.
+
+        Args:
+            within: further columns of the join. A key that they spread out is not hot.
         """
         spark = rows.sparkSession
         min_rows, partitions = min_rows or hot_rows(spark), shuffle_partitions(spark)
         min_samples = min(min_rows, SAMPLES_PER_HOT_KEY)
-        sample = bounded_sample(rows.select(key).dropna(), min_samples / min_rows, MAX_FETCHED_ROWS)
-        heaviest = Counter(sample[key].to_pylist()).most_common(partitions)
-        return cls(key, [value for value, n_samples in heaviest if n_samples >= min_samples], partitions)
+        sample = bounded_sample(rows.select(key, *within).dropna(), min_samples / min_rows, MAX_FETCHED_ROWS)
+        heaviest = Counter(zip(*sample.to_pydict().values())).most_common(partitions)
+        values = dict.fromkeys(group[0] for group, n_samples in heaviest if n_samples >= min_samples)
+        return cls(key, list(values), partitions)
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one salt. It depends on the row alone, so a retried task agrees."""
