@@ -70,6 +70,8 @@ def counted_panes(
 
     runs = _runs(state, rows, pieces, measures, every, fired_and_open)
     panes = _merge_runs(runs, [*group, _run_no(every).alias("pane_no")], order, measures)
+    if pieces.is_split:
+        panes = state.cache(panes)
     running = {f"_running_{name}": Running(merge, name) for name, merge in measures.mergers.items()}
     just_fired = (position % every == 0) & F.col(order).isNotNull()
     return (
