@@ -170,3 +170,12 @@ def test_the_machines_clock_closes_windows_while_no_rows_come(spark, tmp_path, f
         closed = wait_for(lambda: rows_of(spark.read.parquet(f"{finishing.output}/windows")))
     [(kind, _, start, n_readings, _)] = closed
     assert (kind, n_readings) == ("tumbling", 2) and start.year > 2020
+
+
+def test_a_stream_can_be_printed(spark, tmp_path, finishing):
+    job = StreamJob(spark, finishing)
+    stream = job.stream(USER_EVENTS, write_rows(tmp_path, USER_EVENTS, events(("12:00", 5))))
+    job.print("console", stream).run()
+    assert (tmp_path / "checkpoint/sinks/console/commits/0").exists()
+    with pytest.raises(ValueError, match="already has a sink"):
+        job.write("console", stream)

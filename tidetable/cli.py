@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from tidetable.jobs.catalog import Job, all_jobs, summary
 from tidetable.options import RunOptions, Until
-from tidetable.session import build_session
+from tidetable.session import build_session, new_work_folder
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -22,6 +22,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parameters = {name: given.pop(name) for name in _own_parameters(job) if name in given}
     spark = spark or build_session()
     if _stores_results(job):
+        if "output" not in given:
+            given["output"] = new_work_folder(spark)
+            print(f"Writing to {given['output']}")
         result = job(spark, data_dir, RunOptions(**given), **parameters)
     else:
         result = job(spark, data_dir, **parameters)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 
 from tidetable.functions.measures import Measures, highest, lowest
 from tidetable.jobs.datasets import SENSOR_READINGS
@@ -54,12 +55,16 @@ def sensor_high_low_job(
 
 
 def sensor_source_job(
-    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = RunOptions(),
+    *,
+    source: type[DataSource] = AscendingSource,
 ) -> DataFrame:
     """Average per second from a custom source whose times ascend, so nothing is waited for."""
     job = StreamJob(spark, options)
     readings = job.stream_from(
-        AscendingSource,
+        source,
         "sensor_id string, event_ms bigint, temperature double",
         path=SENSOR_READINGS.path(data_dir),
         time_column="event_ms",

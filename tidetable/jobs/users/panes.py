@@ -150,6 +150,7 @@ def user_activity_levels(
     levels = AggregateView(job, "levels", [WINDOW_MS, "min_events"], Measures(n_users=total("sign")))
 
     def step(batch: MicroBatch) -> None:
+        # The view is the same however rows are batched, so the micro-batch itself can be the batch.
         events = FIVE_MINUTES.assign(batch.rows).withColumn(BATCH_MS, batch.revision)
         changes = with_retractions(batch_panes(batch.state, events, USER_WINDOW, Measures(n_rows=count())))
         levels.add(batch, changes.withColumn("min_events", F.expr("shiftleft(1L, length(bin(n_rows)) - 1)")))

@@ -79,5 +79,6 @@ class Timeline:
         passed = self.batches.select(F.col("_watermark_after").alias(instant_ms), BATCH_MS)
         first = Running(F.min, BATCH_MS, Frame.ONWARD)
         both = asked.unionByName(passed, allowMissingColumns=True)
+        # The instants are window ends, so the calendar bounds their number as it does the batches'.
         scanned = Pieces([], instant_ms).scan(both, **{name: first})
         return broadcast_if_small(scanned.where(F.col(BATCH_MS).isNull()).drop(BATCH_MS))

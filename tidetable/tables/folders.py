@@ -95,13 +95,17 @@ class CommitFolder(Folder):
         super().__init__(spark, path)
         self._own_data: set[str] = set()
         self._own_commits: list[str] = []
+        self._latest_name = self._latest_content = None
 
     def latest(self) -> tuple[int, Any]:
         """The number and contents of the latest commit; ``(0, None)`` before the first."""
-        names = self.entries(COMMITS)
-        if not names:
+        in_order = self._files.globStatus(self._resolve(f"{COMMITS}/*.json"))
+        if not in_order:
             return 0, None
-        return int(names[-1].removesuffix(".json")), self.read_json(f"{COMMITS}/{names[-1]}")
+        name = in_order[-1].getPath().getName()
+        if name != self._latest_name:
+            self._latest_name, self._latest_content = name, self.read_json(f"{COMMITS}/{name}")
+        return int(name.removesuffix(".json")), self._latest_content
 
     def commit(self, version: int, content: Any) -> None:
         """Publish a commit, failing if its number is taken."""
@@ -117,12 +121,16 @@ class CommitFolder(Folder):
         self._own_data.add(name)
         return name
 
-    def discard(self, names: Iterable[str]) -> None:
+    def discard(self, names: Iterable[str]) -> list[str]:
         """Delete those of the data folders, or partitions of them, that this object made.
 
-        Anything written by another run is left alone.
+        Returns the others, which another run wrote and which are left alone.
         """
+        others = []
         for name in names:
             if name in self._own_data or name.rpartition("/")[0] in self._own_data:
                 self._files.delete(self._resolve(name), True)
                 self._own_data.discard(name)
+            else:
+                others.append(name)
+        return others

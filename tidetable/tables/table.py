@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -16,6 +17,8 @@ from tidetable.functions.columns import from_stored, stored_fields, to_stored
 from tidetable.session import PARTITIONED_WRITE_SETTINGS, WRITE_SETTINGS, listing_per_core, overridden
 from tidetable.tables.folders import DATA, CommitFolder, ConcurrentWriteError
 
+log = logging.getLogger(__name__)
+
 MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
 """Reconciles rows that are equal in the given columns: the partition column and the sorting key."""
 
@@ -225,7 +228,8 @@ class Table:
 
     def purge(self) -> None:
         """Delete the superseded files that this object wrote. See :meth:`unused_folders`."""
-        self.folder.discard(self._superseded)
+        if left := self.folder.discard(self._superseded):
+            log.warning("%d superseded folders of earlier runs remain in %s", len(left), self.folder.path)
         self._superseded.clear()
 
     def unused_folders(self) -> list[str]:
