@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +27,8 @@ BY_PLACE = Layout(employee_schema(), "work_place", sort_by=["emp_id"])
 TIMED_BY_PLACE = Layout(employee_schema(INSERTED_TS), "work_place", sort_by=["emp_id"])
 BY_MONTH = Layout(employee_schema(INSERTED_TS, INSERT_MONTH), "insert_month", sort_by=["depart", "emp_id"])
 
+RAISE_AND_TRANSFER = {"salary": "10000.00", "depart": "'Service'"}
+
 
 def emp_compact_table(
     spark: SparkSession,
@@ -97,7 +98,7 @@ def emp_update_where(
     options: RunOptions = RunOptions(),
     *,
     where: str = "depart = 'Support' AND salary < 10000.00",
-    values: Mapping[str, str] = MappingProxyType({"salary": "10000.00", "depart": "'Service'"}),
+    values: Mapping[str, str] = RAISE_AND_TRANSFER,
 ) -> DataFrame:
     """Set columns to SQL expressions in the rows that meet an SQL condition."""
     table = _stored(spark, data_dir, options, BY_PLACE)

@@ -137,7 +137,7 @@ def order_session_join(
         )
 
     job = StreamJob(spark, options)
-    return job.stepwise_result("pairs", tag_sides(*map(usable, streamed_logs(job, data_dir))), step)
+    return job.stepwise_result("pairs", tag_sides(*map(usable, numbered_logs(job, data_dir))), step)
 
 
 def order_unwindowed_join(

@@ -33,6 +33,9 @@ IS_LEFT = "_is_left"
 # Longer buckets copy fewer rows into a second bucket, but compare more rows that cannot match.
 INTERVALS_PER_BUCKET = 4
 
+# Any event time in milliseconds can be multiplied by this without overflow.
+TIE_SLOTS = 1_000
+
 
 def window_join(
     left: DataFrame,
@@ -155,9 +158,11 @@ def label_joint_sessions(tagged: DataFrame, keys: Sequence[str], gap: str) -> Da
     """Give each tagged row its session's bounds, and whether that holds rows of either side."""
     time_ms, gap_ms = F.col(EVENT_MS), duration_ms(gap)
     left_ms, right_ms = F.when(F.col(IS_LEFT), time_ms), F.when(~F.col(IS_LEFT), time_ms)
-    pieces = Pieces.find(tagged, keys, EVENT_MS)
+    # Any order within a millisecond will do, and having one lets a crowded instant be split.
+    ordered = tagged.withColumn("_order", time_ms * TIE_SLOTS + F.pmod(F.hash(*tagged.columns), TIE_SLOTS))
+    pieces = Pieces.find(ordered, keys, "_order")
     neighbours = pieces.scan(
-        pieces.label(tagged),
+        pieces.label(ordered),
         _previous=Running(F.max, time_ms, Frame.BEFORE),
         _last_left=Running(F.max, left_ms),
         _last_right=Running(F.max, right_ms),

@@ -30,6 +30,10 @@ class TasteGroups:
     n_groups: int = 24
     n_iterations: int = 2
 
+    def __post_init__(self) -> None:
+        if self.n_groups < 1 or self.n_iterations < 1:
+            raise ValueError("There must be at least one group and one iteration")
+
     def recommend(self, interactions: DataFrame, user: str, item: str, n_items: int) -> DataFrame:
         """Each user's ``n_items`` best unseen items by ``rank_no``; fewer only if fewer exist."""
         pairs = interactions.select(F.col(user).alias("user"), F.col(item).alias("item"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.measures import Measures
 from tidetable.functions.time import duration_ms, floor_to
+from tidetable.plans.materialize import materialize
 from tidetable.plans.pieces import PIECE, Frame, Pieces, Running
 
 # Bounds are epoch microseconds, so that timestamps pass through unrounded.
@@ -43,15 +44,20 @@ def session_fragments(
 
 
 def merge_fragments(
-    fragments: DataFrame, keys: Sequence[str], measures: Measures, per: Sequence[str] = ()
+    fragments: DataFrame,
+    keys: Sequence[str],
+    measures: Measures,
+    per: Sequence[str] = (),
+    pieces: Pieces | None = None,
 ) -> DataFrame:
     """Merge each key's fragments into sessions, which can be merged with later fragments again.
 
     Args:
         per: columns whose values share sessions but get a row each, ending with their own last row.
+        pieces: cuts for hot keys, if time does not bound the number of their fragments.
     """
     return (
-        with_merged_start(fragments, Pieces(keys, START_US))
+        _with_merged_start(fragments, pieces or Pieces(keys, START_US))
         .groupBy(*keys, *per, F.col(MERGED_START_US).alias(START_US))
         .agg(F.max(END_US).alias(END_US), *measures.merged())
     )
@@ -67,15 +73,14 @@ def merged_intervals(
     """
     bounds = {START_US: F.unix_micros("_interval.start"), END_US: F.unix_micros("_interval.end")}
     assigned = rows.withColumn("_interval", F.explode(intervals)).withColumns(bounds)
-    merged = (
-        with_merged_start(assigned, Pieces.find(assigned, keys, START_US))
-        .groupBy(*keys, F.col(MERGED_START_US).alias(START_US))
-        .agg(F.max(END_US).alias(END_US), *measures.started())
-    )
-    return measures.finish(merged)
+    fragments = assigned.groupBy(*keys, START_US).agg(F.max(END_US).alias(END_US), *measures.started())
+    # The sample and both scans read the fragments.
+    fragments = materialize(fragments)
+    pieces = Pieces.find(fragments, keys, START_US)
+    return measures.finish(merge_fragments(fragments, keys, measures, pieces=pieces))
 
 
-def with_merged_start(intervals: DataFrame, pieces: Pieces) -> DataFrame:
+def _with_merged_start(intervals: DataFrame, pieces: Pieces) -> DataFrame:
     """Add ``MERGED_START_US``, the start of the merged window that each interval falls into."""
     reached = pieces.scan(pieces.label(intervals), _reached=Running(F.max, END_US, Frame.BEFORE))
     opens = F.col("_reached").isNull() | (F.col("_reached") < F.col(START_US))
