@@ -12,6 +12,7 @@ from tidetable.operators.callbacks import (
     apply_to_windows,
     map_rows,
 )
+from tidetable.operators.python_rows import map_groups
 from tidetable.operators.windows import Windows
 from tidetable.session import overridden
 
@@ -44,6 +45,19 @@ def test_a_window_function_gets_key_bounds_and_sorted_rows_across_batches(spark)
         assert_rows(described, expected)
 
 
+def test_groups_stay_whole_after_a_join_that_is_split_for_skew(spark):
+    left = spark.range(40_000, numPartitions=8).selectExpr("IF(id % 10 = 0, id % 50, 0) AS key", "id")
+    joined = left.join(spark.range(50, numPartitions=8).toDF("key"), "key")
+    split_early = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with overridden(spark, split_early):
+        sizes = map_groups(joined, ["key"], [], lambda _, rows: [(sum(1 for _ in rows),)], "n_rows int")
+        assert_rows(sizes, left.groupBy("key").count())
+
+
 def test_a_cogroup_function_may_read_the_sides_in_any_order(spark):
     def right_then_left(key, window, lefts, rights):
         yield [row.b for row in rights], [row.a for row in lefts]

@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidetable.operators.joins import IS_LEFT, tag_sides
-from tidetable.operators.python_rows import KeyedRows, as_struct, map_groups, map_partitions
+from tidetable.operators.python_rows import (
+    KeyedRows,
+    as_struct,
+    map_clustered_groups,
+    map_groups,
+    map_partitions,
+)
 from tidetable.operators.windows import WINDOW_MS, Windows
 
 MAX_OPEN_ACCUMULATORS = 100_000
@@ -155,7 +161,7 @@ def apply_to_cogroups(
     def per_window(values: tuple, contents: Iterator[Any]) -> Iterable[tuple]:
         return function(values[:-1], Bounds(values[-1], values[-1] + size_ms), *_sides(contents))
 
-    return map_groups(side_first, group, ["_turn"], per_window, schema)
+    return map_clustered_groups(side_first, group, ["_turn"], per_window, schema)
 
 
 def evicting_panes(

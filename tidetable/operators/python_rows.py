@@ -14,6 +14,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,14 +64,26 @@ def map_groups(
 
     It yields tuples of the columns of ``schema``. The result has the key columns in front.
     """
+    # Spark may drop a shuffle by the keys themselves after a join on them, and then split the join.
+    clustered = rows.repartition(F.xxhash64(F.lit(0), *keys))
+    return map_clustered_groups(clustered, keys, order_by, function, schema)
+
+
+def map_clustered_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    function: GroupFunction,
+    schema: StructType | str,
+) -> DataFrame:
+    """:func:`map_groups` for rows of which each group lies in one partition already."""
 
     def per_group(keyed_rows: KeyedRows) -> Iterator[tuple]:
         for key, group in groupby(keyed_rows, itemgetter(0)):
             for result in function(key, map(itemgetter(1), group)):
                 yield (*key, *result)
 
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order_by)
-    return map_partitions(ordered, keys, per_group, schema)
+    return map_partitions(rows.sortWithinPartitions(*keys, *order_by), keys, per_group, schema)
 
 
 def as_struct(schema: StructType | str) -> StructType:
