@@ -6,16 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.llm.bpe import BytePairCodec, encode_documents
-from tidetable.llm.corpus import text_or_empty, unique_texts
+from tidetable.llm.corpus import in_fold, text_or_empty, unique_texts
 from tidetable.llm.exact_dedup import ascii_lower, exact_duplicates
+from tidetable.llm.jaccard_join import similar_groups
+from tidetable.llm.language_model import LanguageModel
 from tidetable.llm.packing import pack_documents
+from tidetable.llm.quality_classifier import QualityClassifier
 from tidetable.llm.quality_rules import apply_quality_rules
 from tidetable.llm.sharding import assign_shards
+from tidetable.llm.toxicity import ToxicityModel
 from tidetable.llm.vocabulary import read_ranks, tokenizer_file
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+QUALITY_THRESHOLD = 0.5
+TOXICITY_THRESHOLD = 0.3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a data folder."""
@@ -30,6 +37,28 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | N
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
+def cotrained_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with classifiers that are co-trained on the corpus and its labels."""
+    docs = read_table(spark, data_dir, "documents")
+    classifier = QualityClassifier.fit(docs, read_table(spark, data_dir, "labels"))
+    return classifier.classify(docs, QUALITY_THRESHOLD)
+
+
+def recurrent_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model that learns from four fifths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 5)
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are connected by sharing three quarters of their five-word shingles."""
+    return similar_groups(read_table(spark, data_dir, "documents"))
+
+
 def stratified_shards(spark: SparkSession, data_dir: str, *, n_shards: int = 16) -> DataFrame:
     """List which shard and slot every document gets, such that all shards have the same mix of sources.
 
@@ -46,6 +75,14 @@ def stratified_shards(spark: SparkSession, data_dir: str, *, n_shards: int = 16)
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
 
 
+def toxic_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity and list its toxic passages, learning from three quarters of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted, "passages")
+
+
 def line_frequency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its own statistics and by what is left without its source's boilerplate."""
     return apply_quality_rules(read_table(spark, data_dir, "documents"))
