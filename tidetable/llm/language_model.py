@@ -195,9 +195,9 @@ def _unit_counts(shortlist: Shortlist, groups: list[tuple[int, int, int]]) -> np
     counts = np.full(shortlist.n_own + shortlist.n_groups, SMOOTHING)
     for group, n_tokens, n_distinct in groups:
         counts[shortlist.n_own + group] += n_tokens + SMOOTHING * n_distinct
-    own = shortlist.counts[: shortlist.n_own] + SMOOTHING
-    counts[END : len(own)] = own
-    np.subtract.at(counts, shortlist.n_own + _groups(shortlist.words[: len(own)], shortlist.n_groups), own)
+    n_seen = np.count_nonzero(shortlist.counts[: shortlist.n_own])
+    counts[END:n_seen] = own = shortlist.counts[:n_seen] + SMOOTHING
+    np.subtract.at(counts, shortlist.n_own + _groups(shortlist.words[:n_seen], shortlist.n_groups), own)
     return counts
 
 
