@@ -95,14 +95,19 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def distinct_per_run(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values of each run, and their bounds."""
+    return count_per_run(values, bounds)[:2]
+
+
+def count_per_run(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`distinct_per_run`, and how often each value is in its run."""
     values = values.copy()
     for first, last in pairwise(bounds.tolist()):
         values[first:last].sort()
     is_new = np.ones(len(values) + 1, bool)
     is_new[1:-1] = values[1:] != values[:-1]
     is_new[bounds] = True
-    kept = np.flatnonzero(is_new[:-1])
-    return values[kept], np.searchsorted(kept, bounds)
+    firsts = np.flatnonzero(is_new)
+    return values[firsts[:-1]], np.searchsorted(firsts, bounds), np.diff(firsts)
 
 
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidetable.llm.arrays import chunked_udf, distinct_per_run, map_chunks, owners, run_sums
+from tidetable.llm.arrays import bounds_of, chunked_udf, count_per_run, map_chunks, owners, run_sums
 from tidetable.llm.calibration import Calibration
 from tidetable.llm.corpus import label_sample, text_or_empty
 from tidetable.llm.plans import Scratch
@@ -25,7 +25,12 @@ from tidetable.llm.segments import ChanceSegments, maximal_segments
 from tidetable.llm.words import LEADING_BYTES, WITHOUT_PUNCTUATION, Words, leading_bytes, mix
 
 # A word is also known by its first bytes, so that unseen inflections of a toxic stem count.
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7)
+NO_TERM = 0
+
+# One text that repeats a word over and over must not decide that word's odds.
+MAX_COUNTED_REPEATS = 6
+
 COUNTING_CHUNK_BYTES = 4 << 20
 FILTER_BITS = 20
 
@@ -38,17 +43,18 @@ class ToxicitySettings:
 
     At most ``max_labels`` labelled documents, a repeatable sample, are learned from. The prior is
     worth ``prior_documents`` at a term's overall rate. A term is neutral unless its log-odds reach
-    ``min_log_odds`` and its likelihood-ratio statistic ``min_significance``; the ``max_terms`` most
-    significant are kept. Every word costs ``drift``, which ends a passage after a clean stretch. A
-    passage is reported if a clean text has one as good with a chance below ``max_p_value``.
+    ``min_log_odds`` and the likelihood-ratio statistic of its documents ``min_significance``; the
+    ``max_terms`` most significant are kept. Every word costs ``drift``, which ends a passage after a
+    clean stretch. A passage is reported if a clean text has one as good with a chance below
+    ``max_p_value``.
     """
 
     max_labels: int = 200_000
     prior_documents: float = 20.0
-    min_log_odds: float = 3.5
+    min_log_odds: float = 3.0
     min_significance: float = 12.0
     max_terms: int = 200_000
-    drift: float = 0.1
+    drift: float = 0.02
     max_p_value: float = 0.5
 
 
@@ -108,14 +114,9 @@ class ToxicityModel:
             sizes = dict(examples.groupBy("label").count().collect())
             n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
             training = texts.join(F.broadcast(examples), "doc_id")
-            terms, toxic, clean = _candidate_terms(training, n_toxic, n_clean, settings)
-
-            def lexicon(less_toxic: int = 0, less_clean: int = 0) -> Lexicon:
-                counts = (toxic - less_toxic, n_toxic - less_toxic), (clean - less_clean, n_clean - less_clean)
-                return _lexicon(terms, *counts, settings)
-
-            left_out = {True: lexicon(less_toxic=1), False: lexicon(less_clean=1)}
-            return cls(lexicon(), *_calibrated(training, left_out, settings), settings)
+            counts = _TermCounts.of(training, n_toxic, n_clean, settings.max_terms)
+            left_out = {True: counts.lexicon(settings, less=(1, 0)), False: counts.lexicon(settings, less=(0, 1))}
+            return cls(counts.lexicon(settings), *_calibrated(training, left_out, settings), settings)
 
     def assess(self, text: Column) -> Column:
         """A struct of a text's ``score`` from 0 to 1, and its significant ``passages`` as UTF-8 byte ranges."""
@@ -146,12 +147,11 @@ class ToxicityModel:
 
 
 def _terms(words: Words) -> Iterator[np.ndarray]:
-    """For each kind of term, its hash for every word. A word shorter than a stem stands for itself."""
-    whole = words.hashes()
-    yield whole
+    """For each kind of term, its hash for every word; ``NO_TERM`` where a word is shorter than a stem."""
+    yield words.hashes()
     leading = leading_bytes(words.data, words.starts, words.lengths)
     for size in STEM_BYTES:
-        yield np.where(words.lengths >= size, mix(leading & LEADING_BYTES[size]), whole)
+        yield np.where(words.lengths >= size, mix(leading & LEADING_BYTES[size]), NO_TERM)
 
 
 def _one_of_each_family(sample: DataFrame) -> DataFrame:
@@ -168,42 +168,55 @@ def _one_of_each_family(sample: DataFrame) -> DataFrame:
     return families.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label").distinct()
 
 
-def _candidate_terms(
-    training: DataFrame, n_toxic: int, n_clean: int, settings: ToxicitySettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The terms that lean most towards toxic documents, and in how many toxic and clean ones they are."""
-
-    def counted(chunk: pa.RecordBatch) -> list:
-        words = Words.of(chunk["text"], WITHOUT_PUNCTUATION)
-        table = np.column_stack(list(_terms(words))).view(np.int64)
-        terms, bounds = distinct_per_run(table.ravel(), words.bounds * table.shape[1])
-        distinct, n_documents = np.unique(terms, return_counts=True)
-        in_toxic = terms[np.repeat(chunk["label"].to_numpy(zero_copy_only=False), np.diff(bounds))]
-        toxic = np.bincount(np.searchsorted(distinct, np.sort(in_toxic)), minlength=len(distinct))
-        return [distinct, toxic, n_documents - toxic]
-
-    parts = map_chunks(training, counted, "term long, toxic long, clean long", max_bytes=COUNTING_CHUNK_BYTES)
-    counts = parts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    expected = (F.col("toxic") + F.col("clean")) * (max(n_toxic, 1) / max(n_toxic + n_clean, 1))
-    leaning = counts.where((F.col("toxic") > 1) & (F.col("toxic") * n_clean > 2 * F.col("clean") * n_toxic))
-    ranked = leaning.orderBy(F.desc(F.col("toxic") * F.log(F.col("toxic") / expected)), "term")
-    terms, toxic, clean = (column.to_numpy() for column in ranked.limit(settings.max_terms).toArrow().columns)
-    return terms.view(np.uint64), toxic, clean
-
-
-def _lexicon(
-    terms: np.ndarray, toxic: tuple[np.ndarray, int], clean: tuple[np.ndarray, int], settings: ToxicitySettings
-) -> Lexicon:
-    """The significant terms. Each class gives the number of its documents with each term, and in all."""
-    sizes = np.maximum([[toxic[1]], [clean[1]]], 0)
-    present = np.clip([toxic[0], clean[0]], 0, sizes)
-    table = np.stack([present, sizes - present])
-    rates = (table.sum(axis=1, keepdims=True) + 0.5) / (sizes.sum() + 1)
-    with_term, without_term = np.log(table + settings.prior_documents * rates)
-    log_odds = np.subtract(*(with_term - without_term))
-    statistic = 2 * np.sum(table * np.log(np.maximum(table, 1) / (np.maximum(sizes, 1) * rates)), axis=(0, 1))
-    chosen = (log_odds >= settings.min_log_odds) & (statistic >= settings.min_significance)
-    return Lexicon(terms[chosen], log_odds[chosen])
+@dataclass(frozen=True)
+class _TermCounts:
+    """For toxic and for clean texts: how many there are, have each term, and how often they have it."""
+
+    terms: np.ndarray
+    sizes: np.ndarray
+    documents: np.ndarray
+    occurrences: np.ndarray
+
+    @classmethod
+    def of(cls, training: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> _TermCounts:
+        """Count all terms, and fetch those that lean most towards toxic documents."""
+        names = ["toxic", "clean", "in_toxic", "in_clean"]
+
+        def counted(chunk: pa.RecordBatch) -> list:
+            words = Words.of(chunk["text"], WITHOUT_PUNCTUATION)
+            table = np.column_stack(list(_terms(words))).view(np.int64)
+            is_term = table != NO_TERM
+            terms, bounds, repeats = count_per_run(table[is_term], bounds_of(is_term.sum(axis=1))[words.bounds])
+            is_toxic = np.repeat(chunk["label"].to_numpy(zero_copy_only=False), np.diff(bounds))
+            distinct = pa.array(terms).dictionary_encode()
+            repeats = repeats.clip(max=MAX_COUNTED_REPEATS)
+            weights = is_toxic, ~is_toxic, repeats * is_toxic, repeats * ~is_toxic
+            return [distinct.dictionary, *[np.bincount(distinct.indices, each).astype(np.int64) for each in weights]]
+
+        schema = ", ".join(f"{name} long" for name in ["term", *names])
+        parts = map_chunks(training, counted, schema, max_bytes=COUNTING_CHUNK_BYTES)
+        counts = parts.groupBy("term").agg(*[F.sum(name).alias(name) for name in names])
+        toxic, clean = F.col("toxic"), F.col("clean")
+        expected = (toxic + clean) * (max(n_toxic, 1) / max(n_toxic + n_clean, 1))
+        leaning = counts.where((toxic > 1) & (toxic * n_clean > 2 * clean * n_toxic))
+        ranked = leaning.orderBy(F.desc(toxic * F.log(toxic / expected)), "term")
+        terms, *columns = (column.to_numpy() for column in ranked.limit(max_terms).toArrow().columns)
+        return cls(terms.view(np.uint64), np.array([[n_toxic], [n_clean]]), *np.split(np.array(columns), 2))
+
+    def lexicon(self, settings: ToxicitySettings, less: tuple[int, int] = (0, 0)) -> Lexicon:
+        """The significant terms, as they would be with ``less`` toxic and clean documents that have them."""
+        removed = np.array(less)[:, None]
+        sizes = np.maximum(self.sizes - removed, 0)
+        present = np.clip(self.documents - removed, 0, sizes)
+        table = np.stack([present, sizes - present])
+        expected = np.maximum(sizes, 1) * (table.sum(axis=1, keepdims=True) + 0.5) / (sizes.sum() + 1)
+        statistic = 2 * np.sum(table * np.log(np.maximum(table, 1) / expected), axis=(0, 1))
+
+        occurrences = self.occurrences * present / np.maximum(self.documents, 1)
+        prior = settings.prior_documents * (occurrences.sum(axis=0) + 0.5) / (sizes.sum() + 1)
+        log_odds = np.subtract(*np.log((occurrences + prior) / (sizes + settings.prior_documents)))
+        chosen = (log_odds >= settings.min_log_odds) & (statistic >= settings.min_significance)
+        return Lexicon(self.terms[chosen], log_odds[chosen])
 
 
 def _calibrated(
