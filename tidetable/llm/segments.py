@@ -46,9 +46,12 @@ class ChanceSegments:
 
     @classmethod
     def fit(cls, scores: np.ndarray, n_tokens: int, floor: float) -> ChanceSegments:
-        """Fit to the segments found in ``n_tokens`` of clean text, plus one as a prior."""
+        """Fit to the segments found in ``n_tokens`` of clean text.
+
+        One more segment serves as a prior, with the scale 1 that theory gives for exact log-odds.
+        """
         n_segments = len(scores) + 1
-        return cls(n_segments / (n_tokens + 1), floor, (np.sum(scores - floor) + floor) / n_segments)
+        return cls(n_segments / (n_tokens + 1), floor, (np.sum(scores - floor) + 1) / n_segments)
 
     def surprise(self, scores: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
         """Minus the log of the chance that a clean text of ``n_tokens`` has a segment as good."""
