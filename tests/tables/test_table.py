@@ -12,9 +12,11 @@ from pyspark.sql import types as T
 from tests.support.compare import assert_rows
 from tests.support.rows import frame
 from tidetable.functions.columns import column
+from tidetable.functions.measures import Measures, count
 from tidetable.operators.reconcile import keep_latest, sum_by_key
 from tidetable.session import overridden
 from tidetable.tables import maintenance
+from tidetable.tables.attached import IS_BACKFILLED, AttachedView
 from tidetable.tables.folders import CommitFolder, ConcurrentWriteError
 from tidetable.tables.loading import load_in_order
 from tidetable.tables.maintenance import delete_where, move_where, update_where
@@ -130,6 +132,55 @@ def test_loading_again_adds_only_what_is_new(spark, tmp_path):
     assert_rows(table.read(), [("east", 2, 1, 100), ("east", 1, 2, 700), ("west", 1, 3, 900)])
 
 
+def test_rows_load_once_in_any_order_and_after_a_stop_midway(spark, tmp_path):
+    table, rows = Table(spark, str(tmp_path)), spark.range(40)
+    steps = iter([lambda load: load, stop])
+    with pytest.raises(InterruptedError):
+        load_in_order(table, rows.where("id >= 20"), "id", 2, lambda load: next(steps)(load))
+    assert_rows(table.read(), rows.where("id BETWEEN 20 AND 29"))
+    for delivered in ("id % 2 = 0", "id % 3 = 0", "true", "true"):
+        load_in_order(table, rows.where(delivered), "id")
+    assert_rows(table.read(), rows)
+
+
+def test_files_that_were_loaded_whole_are_not_opened_again(spark, tmp_path):
+    table, source = Table(spark, str(tmp_path / "table")), str(tmp_path / "input")
+    for first in (10, 0):
+        spark.range(first, first + 10).write.parquet(source, mode="append")
+        guarded = spark.read.parquet(source).where(f"assert_true(id < {first + 10}) IS NULL")
+        load_in_order(table, guarded, "id", whole_files=True)
+    assert_rows(table.read(), spark.range(20))
+
+
+def test_a_change_rewrites_only_the_files_with_a_match(spark, tmp_path):
+    Table(spark, str(tmp_path)).append(spark.range(40, numPartitions=4))
+    table = Table(spark, str(tmp_path))
+    before = set(table.read().inputFiles())
+    for gone in (5, 35):
+        delete_where(table, F.col("id") == gone)
+    assert_rows(table.read(), spark.range(40).where("id NOT IN (5, 35)"))
+    superseded = before - set(table.read().inputFiles())
+    assert len(superseded) == 2 and {Path(p).name for p in table.unused_paths()} == {Path(p).name for p in superseded}
+
+
+def test_an_attached_view_counts_each_row_once_across_stops_and_inserts(spark, table, tmp_path):
+    def reopened():
+        measures = Measures(n_old=count(F.col(IS_BACKFILLED)), n_rows=count())
+        return AttachedView(table, str(tmp_path / "view"), ["id"], measures)
+
+    reopened().fill(max_steps=1)
+    for seq in (6, 7):
+        table.append(frame(spark, SCHEMA, [("west", 1, seq, 0), ("north", 3, -seq, 0)]))
+        for step in (AttachedView.catch_up, AttachedView.fill) * 2:
+            step(reopened())
+    assert_rows(reopened().read(), [(1, 4, 6), (2, 1, 1), (3, 0, 2)])
+
+    table.append(frame(spark, SCHEMA, SECOND_LOAD))
+    table.compact()
+    with pytest.raises(ConcurrentWriteError, match="caught up"):
+        reopened().catch_up()
+
+
 def test_many_small_loads_are_merged_as_they_pile_up(spark, tmp_path):
     table = Table(spark, str(tmp_path), Layout(sort_by=["id"], merge=partial(sum_by_key, order="seq")))
     for number in [*range(2 * PARTS_PER_LEVEL + 1), 3]:
@@ -144,7 +195,7 @@ def test_deleted_rows_leave_storage_also_when_a_partition_empties(table, tmp_pat
     delete_where(table, F.expr("place = 'west' OR nullif(salary, 500) < 150"))
     assert sorted(row["seq"] for rows in files(tmp_path).values() for row in rows) == [2, 4]
     assert untouched <= set(files(tmp_path))
-    assert table.unused_folders() == []
+    assert table.unused_paths() == []
 
 
 def test_files_of_another_run_are_listed_but_never_deleted(spark, table, tmp_path):
@@ -153,7 +204,7 @@ def test_files_of_another_run_are_listed_but_never_deleted(spark, table, tmp_pat
     delete_where(reopened, F.col("place") == "west")
     assert_rows(reopened.read().select("seq"), [(1,), (2,), (4,)])
     assert before <= set(files(tmp_path))
-    assert len(reopened.unused_folders()) == 2
+    assert len(reopened.unused_paths()) == 2
 
 
 def test_an_update_sees_old_values_and_may_move_a_row_to_another_partition(table):

@@ -1,7 +1,7 @@
 """Loading employee rows into tables with each of the merge rules.
 
 Every job keeps its table in ``employees`` under its output folder. It loads only rows that the
-table has not seen, so it can be repeated after a stop and run again as the input grows.
+table has not seen, so it can be repeated after a stop and run again as the input grows, in any order.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tidetable.functions.columns import column, conform
 from tidetable.functions.measures import Measures, count, highest, lowest, mean, total_or_null
@@ -27,8 +27,8 @@ from tidetable.jobs.employees.schema import (
 )
 from tidetable.operators.reconcile import collapse, collapse_versions, keep_latest, sum_by_key
 from tidetable.options import RunOptions
-from tidetable.tables.loading import load_in_order
-from tidetable.tables.table import Layout, MergeRule, Table
+from tidetable.tables.loading import load_in_order, was_delivered_in_order
+from tidetable.tables.table import Layout, Table
 
 LATEST_PER_PLACE = Layout(
     employee_schema(), "work_place", sort_by=["emp_id"], merge=partial(keep_latest, order="seq")
@@ -40,7 +40,7 @@ def load_inserts(
 ) -> Table:
     """The table ``employees`` in ``output``, brought up to date with the inserted rows."""
     table = Table(spark, f"{output}/employees", layout)
-    load_in_order(table, EMPLOYEE_INSERTS.read(spark, data_dir), "seq", n_loads)
+    load_in_order(table, EMPLOYEE_INSERTS.read(spark, data_dir), "seq", n_loads, whole_files=True)
     return table
 
 
@@ -77,8 +77,8 @@ def emp_checked_load(
     accepted, rejected = conform(EMPLOYEE_INSERTS.read(spark, data_dir), CHECKED_EMPLOYEE)
     employees = Table(spark, f"{output}/employees", Layout(CHECKED_EMPLOYEE, sort_by=["emp_id"]))
     rejects = Table(spark, f"{output}/rejected")
-    load_in_order(employees, accepted, "seq")
-    load_in_order(rejects, rejected, "seq")
+    load_in_order(employees, accepted, "seq", whole_files=True)
+    load_in_order(rejects, rejected, "seq", whole_files=True)
     both = employees.read().unionByName(rejects.read(), allowMissingColumns=True)
     outcome = F.coalesce("rejected_column", F.lit("loaded")).alias("outcome")
     return Measures(n_rows=count()).aggregate(both, [outcome])
@@ -126,7 +126,7 @@ def emp_aggregating_table_job(
     layout = Layout(partition_by="work_place", sort_by=EMPLOYEE, merge=measures.merge)
     table = Table(spark, f"{options.output_folder(spark)}/employees", layout)
     inserts = EMPLOYEE_INSERTS.read(spark, data_dir)
-    load_in_order(table, inserts, "seq", N_LOADS, partial(measures.start, keys=layout.keys))
+    load_in_order(table, inserts, "seq", N_LOADS, partial(measures.start, keys=layout.keys), whole_files=True)
     results = measures.combine(_compacted(table), EMPLOYEE)
     return results.withColumn("salary_sum", F.col("salary_sum").cast(MONEY_SUM))
 
@@ -135,28 +135,36 @@ def emp_collapsing_table_job(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Apply an ordered change log, in which each cancel removes an earlier state of its key."""
-    merge = partial(collapse, order="seq")
-    return _apply_change_log(spark, data_dir, options.output_folder(spark), merge, SIGN)
+    output = options.output_folder(spark)
+    layout = Layout(employee_schema(SIGN), "work_place", EMPLOYEE, merge=partial(collapse, order="seq"))
+    employees = Table(spark, f"{output}/employees", layout)
+    _load_changes(spark, data_dir, output, employees)
+    return _compacted(employees)
 
 
 def emp_versioned_collapsing_job(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
 ) -> DataFrame:
-    """Apply a change log from parallel writers, whose states and cancels come in any order."""
-    merge = partial(collapse_versions, order="seq", version="ver")
-    return _apply_change_log(spark, data_dir, options.output_folder(spark), merge, SIGN, VER)
+    """Apply a change log from parallel writers, whose states and cancels come in any order.
 
+    A slow writer's row can bring back a later one that was already cancelled. The table ``changes``
+    therefore keeps all rows, and is collapsed instead once deliveries have overtaken each other.
+    """
+    output, merge = options.output_folder(spark), partial(collapse_versions, order="seq", version="ver")
+    layout = Layout(employee_schema(SIGN, VER), "work_place", EMPLOYEE, merge=merge)
+    changes, employees = (Table(spark, f"{output}/{name}", layout) for name in ("changes", "employees"))
+    _load_changes(spark, data_dir, output, changes, employees)
+    if not was_delivered_in_order(employees):
+        employees.overwrite(changes.read_merged())
+    return _compacted(employees)
 
-def _apply_change_log(
-    spark: SparkSession, data_dir: str, output: str, merge: MergeRule, *columns: StructField
-) -> DataFrame:
+
+def _load_changes(spark: SparkSession, data_dir: str, output: str, *tables: Table) -> None:
     """Rows without a valid sign go to the table ``rejected``."""
-    layout = Layout(employee_schema(*columns), "work_place", EMPLOYEE, merge=merge)
     accepted, rejected = conform(EMPLOYEE_CHANGES.read(spark, data_dir), StructType([SIGN]))
-    load_in_order(Table(spark, f"{output}/rejected"), rejected, "seq")
-    table = Table(spark, f"{output}/employees", layout)
-    load_in_order(table, accepted, "seq", N_LOADS)
-    return _compacted(table)
+    load_in_order(Table(spark, f"{output}/rejected"), rejected, "seq", whole_files=True)
+    for table in tables:
+        load_in_order(table, accepted, "seq", N_LOADS, whole_files=True)
 
 
 def _compacted(table: Table) -> DataFrame:

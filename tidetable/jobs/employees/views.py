@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.columns import is_allowed
 from tidetable.functions.measures import Measures, count, total
+from tidetable.functions.time import instant
 from tidetable.jobs.datasets import EMPLOYEE_CHANGES, EMPLOYEE_INSERTS
-from tidetable.jobs.employees.schema import EMPLOYEE, MONEY_SUM, SIGN, employee_schema
+from tidetable.jobs.employees.schema import EMPLOYEE, MONEY_SUM, N_LOADS, SIGN, employee_schema
 from tidetable.operators.reconcile import keep_latest, signed_measures, signed_totals, to_change_log
 from tidetable.options import RunOptions
 from tidetable.plans.materialize import checkpoint
 from tidetable.streaming.job import MicroBatch, StreamJob
 from tidetable.streaming.views import AggregateView
-from tidetable.tables.table import Layout
+from tidetable.tables.attached import IS_BACKFILLED, AttachedView
+from tidetable.tables.loading import load_in_order, ordered_loads
+from tidetable.tables.table import Layout, Table
 from tidetable.tables.views import named_view
 
 
@@ -37,6 +40,29 @@ def emp_salary_view_job(
     return _as_money(totals.read(), "salary_total")
 
 
+def emp_view_backfill(
+    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(), *, attach_at: str = "2023-10-01"
+) -> DataFrame:
+    """Attach a view of salary totals to a table that already has rows, and fill it while inserts go on.
+
+    The table ``details`` holds the rows inserted before ``attach_at`` when the view is attached.
+    """
+    output, inserts = options.output_folder(spark), EMPLOYEE_INSERTS.read(spark, data_dir)
+    details = Table(spark, f"{output}/details", Layout(employee_schema(), "work_place", EMPLOYEE))
+    is_earlier, is_backfilled = F.col("inserted_ts") < instant(attach_at), F.col(IS_BACKFILLED)
+    load_in_order(details, inserts.where(is_earlier), "seq")
+
+    measures = Measures(n_backfilled=count(is_backfilled), n_live=count(~is_backfilled), salary_total=total("salary"))
+    totals = AttachedView(details, f"{output}/totals", EMPLOYEE, measures)
+    for load in ordered_loads(inserts.where(~is_earlier), "seq", N_LOADS):
+        load_in_order(details, load, "seq")
+        totals.catch_up()
+        totals.fill(max_steps=1)
+    totals.fill()
+    totals.catch_up()
+    return _as_money(totals.read(), "salary_total")
+
+
 def depart_payroll_view(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
 ) -> DataFrame:

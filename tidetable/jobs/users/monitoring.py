@@ -52,7 +52,7 @@ def approx_lag_quantiles(
     sketches = Table(spark, f"{options.output_folder(spark)}/sketches", layout)
     period = floor_to(F.unix_millis("arrival_ts"), 5 * MINUTE_MS).alias("period_ms")
     events = _with_lag(USER_EVENTS.read(spark, data_dir))
-    load_in_order(sketches, events, "seq", prepare=lambda load: measures.start(load, [period]))
+    load_in_order(sketches, events, "seq", prepare=lambda load: measures.start(load, [period]), whole_files=True)
 
     hour = F.timestamp_millis(floor_to(F.col("period_ms"), HOUR_MS)).alias("hour_start")
     quantiles = [F.col("lags")[position].alias(name) for position, name in enumerate(LAG_QUANTILES)]

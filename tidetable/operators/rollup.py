@@ -50,8 +50,12 @@ class AgeRollup:
         return self.measures.merge(buckets, self._buckets(F.col(BUCKET_MS), F.col(WIDTH_MS)))
 
     def has_aged(self) -> Column:
-        """Whether a bucket is now narrower than its age asks for."""
-        return F.col(WIDTH_MS) < self._width(F.col(BUCKET_MS))
+        """Whether a bucket is now narrower than its age asks for, in a form that file statistics can answer."""
+        has_aged = F.lit(False)
+        for age, width in self.coarser:
+            is_older = F.col(BUCKET_MS) < instant_ms(self.as_of) - duration_ms(age)
+            has_aged |= is_older & (F.col(WIDTH_MS) < duration_ms(width))
+        return has_aged
 
     def _buckets(self, time_ms: Column, at_least: Column | None = None) -> list[Column | str]:
         width = F.greatest(self._width(time_ms), F.lit(at_least))

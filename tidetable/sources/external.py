@@ -19,6 +19,7 @@ from tidetable.tables.folders import Folder
 
 FILE_NAME = "file_name"
 LINE_TEXT = "line_text"
+LAID_OUT = "_laid_out"
 
 
 @dataclass(frozen=True)
@@ -71,13 +72,23 @@ class ExternalTable:
         self._publish(accepted.select(F.url_encode(F.lit(file_name)).alias(FILE_NAME), line))
 
     def add_files(self, lines: DataFrame, order: str) -> None:
-        """Lay rows of ``FILE_NAME`` and ``LINE_TEXT`` out as files, if they are of a known format."""
-        known = lines.where(F.regexp_extract(FILE_NAME, r"\.([^.]*)\z", 1).isin(*self.formats))
-        named = known.withColumn(FILE_NAME, F.url_encode(FILE_NAME)).hint("rebalance", FILE_NAME)
-        self._publish(named.sortWithinPartitions(FILE_NAME, order).select(FILE_NAME, LINE_TEXT))
-
-    def _publish(self, lines: DataFrame) -> None:
+        """Lay rows of ``FILE_NAME`` and ``LINE_TEXT`` out as files, if they are of a known format.
+
+        A line, known by its file and its ``order``, is laid out once however often it is given.
+        """
+        folder = Folder(self.spark, self.path)
+        fresh = lines.where(F.regexp_extract(FILE_NAME, r"\.([^.]*)\z", 1).isin(*self.formats))
+        if published := set(folder.entries(LAID_OUT)) & set(folder.entries()):
+            earlier = self.spark.read.parquet(*[folder.child(f"{LAID_OUT}/{name}") for name in published])
+            fresh = fresh.join(earlier, [FILE_NAME, order], "left_anti")
+        named = fresh.withColumn(FILE_NAME, F.url_encode(FILE_NAME)).hint("rebalance", FILE_NAME)
+        in_order = named.sortWithinPartitions(FILE_NAME, order).select(FILE_NAME, LINE_TEXT)
+        self._publish(in_order, fresh.select(FILE_NAME, order))
+
+    def _publish(self, lines: DataFrame, identities: DataFrame | None = None) -> None:
         folder, name = Folder(self.spark, self.path), uuid.uuid4().hex
+        if identities is not None:
+            identities.write.parquet(folder.child(f"{LAID_OUT}/{name}"))
         with overridden(lines.sparkSession, PARTITIONED_WRITE_SETTINGS):
             lines.write.partitionBy(FILE_NAME).text(folder.child(f"_{name}"), lineSep=self.line_end)
         folder.publish(f"_{name}", name)

@@ -55,14 +55,18 @@ class Folder:
         """Create a subfolder unless it exists."""
         self._files.mkdirs(self._resolve(name))
 
-    def read_json(self, name: str) -> Any:
-        """The contents of a small JSON file."""
+    def read_text(self, name: str) -> str:
+        """The contents of a small text file."""
         stream = self._files.open(self._resolve(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
+    def read_json(self, name: str) -> Any:
+        """The contents of a small JSON file."""
+        return json.loads(self.read_text(name))
+
     def create_json(self, name: str, content: Any) -> None:
         """Create a small JSON file that readers see whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
@@ -122,13 +126,13 @@ class CommitFolder(Folder):
         return name
 
     def discard(self, names: Iterable[str]) -> list[str]:
-        """Delete those of the data folders, or partitions of them, that this object made.
+        """Delete those of the data folders, or partitions and files in them, that this object made.
 
         Returns the others, which another run wrote and which are left alone.
         """
         others = []
         for name in names:
-            if name in self._own_data or name.rpartition("/")[0] in self._own_data:
+            if "/".join(name.split("/")[:2]) in self._own_data:
                 self._files.delete(self._resolve(name), True)
                 self._own_data.discard(name)
             else:

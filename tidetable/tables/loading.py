@@ -1,57 +1,106 @@
-"""Loading a backlog in several resumable steps."""
+"""Loading each row once, in resumable steps, in whatever order the rows are delivered."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tidetable.sources.files import FILE_VERSION, is_among
 from tidetable.tables.table import Load, Table
 
+DELIVERIES = "deliveries"
 
-def ordered_loads(
-    rows: DataFrame, order: str, n_loads: int, after: int | None = None
-) -> Iterator[tuple[int, DataFrame]]:
-    """Cut rows into up to ``n_loads`` consecutive ranges of the never-null integer ``order``.
 
-    Yields each range's upper bound and rows. Rows at or below ``after`` are left out.
+class _Delivery(NamedTuple):
+    """The ids of one run's rows, stored in ``folder`` of a table, and the files that they came from.
+
+    The table's commit says up to which id they are loaded, so ids and rows take effect together.
     """
-    if n_loads < 1:
-        raise ValueError("There must be at least one load")
-    if after is not None:
-        rows = rows.where(F.col(order) > after)
-    first, last = rows.agg(F.min(order), F.max(order)).first()
-    if first is None:
-        return
-    lower = first
-    for step in range(1, n_loads + 1):
-        upper = first + (last - first) * step // n_loads
-        if lower <= upper:
-            yield upper, rows.where(F.col(order).between(lower, upper))
-        lower = upper + 1
+
+    folder: str
+    first: int
+    last: int
+    files: list[int]
+
+
+def ordered_loads(rows: DataFrame, order: str, n_loads: int) -> Iterator[DataFrame]:
+    """Cut rows into up to ``n_loads`` consecutive ranges of the never-null integer ``order``."""
+    for lower, upper in _ranges(*rows.agg(F.min(order), F.max(order)).first(), n_loads):
+        yield rows.where(F.col(order).between(lower, upper))
 
 
 def load_in_order(
     table: Table,
     rows: DataFrame,
-    order: str,
+    row_id: str,
     n_loads: int = 1,
     prepare: Callable[[DataFrame], DataFrame] = lambda load: load,
+    *,
     is_merged: bool = False,
+    whole_files: bool = False,
 ) -> None:
-    """Append the rows that the table has not seen yet, going by their insertion ``order``.
+    """Append the rows whose never-null integer ``row_id`` the table has not been given before.
 
-    The table remembers how far it has been loaded. Running again after a stop adds nothing twice,
-    and running again after the input has grown adds only the new rows.
+    Running again after a stop adds nothing twice, and rows that come later are added whatever their
+    ids. Only the ids of earlier deliveries whose range overlaps this one's are looked at.
 
     Args:
+        n_loads: in how many consecutive ranges of ids, each committed by itself.
         prepare: a query that turns each load into the rows to store.
         is_merged: the table's merge rule would leave each prepared load as it is.
+        whole_files: ``rows`` are all that the table is ever to get from their files, which later
+            runs then need not open.
     """
-    writer = f"order:{order}"
-    loaded = table.snapshot().last_loads.get(writer)
-    for upper, load in ordered_loads(rows, order, n_loads, after=loaded):
-        table.append(prepare(load), Load(writer, upper), is_merged=is_merged)
+    loaded, earlier = table.snapshot().last_loads, _deliveries(table)
+    if whole_files:
+        finished = [file for each in earlier if loaded[each.folder] == each.last for file in each.files]
+        rows = rows.where(~is_among(FILE_VERSION, finished))
+
+    delivery = _record(table, rows, row_id, whole_files)
+    for lower, upper in _ranges(delivery.first, delivery.last, n_loads):
+        load = rows.where(F.col(row_id).between(lower, upper))
+        for each in earlier:
+            if each.first <= upper and lower <= loaded[each.folder]:
+                ids = table.spark.read.parquet(table.folder.child(each.folder))
+                known = ids.where(F.col(row_id).between(lower, min(upper, loaded[each.folder])))
+                load = load.join(known, row_id, "left_anti")
+        table.append(prepare(load.select(rows.columns)), Load(delivery.folder, upper), is_merged=is_merged)
     if not table.snapshot().version:
         table.append(prepare(rows.limit(0)))
+
+
+def was_delivered_in_order(table: Table) -> bool:
+    """Whether each run of :func:`load_in_order` brought only ids above all that were loaded before."""
+    loaded = table.snapshot().last_loads
+    return all(loaded[earlier.folder] < later.first for earlier, later in pairwise(_deliveries(table)))
+
+
+def _deliveries(table: Table) -> list[_Delivery]:
+    names = [name for name in table.snapshot().last_loads if name.startswith(DELIVERIES)]
+    return [_Delivery(*table.folder.read_json(f"{name}.json")) for name in names]
+
+
+def _record(table: Table, rows: DataFrame, row_id: str, whole_files: bool) -> _Delivery:
+    folder, seen = f"{DELIVERIES}/{uuid.uuid4().hex}", Observation()
+    ids = rows.select(row_id, F.expr(FILE_VERSION if whole_files else "bigint(NULL)").alias("_file"))
+    summary = F.min(row_id).alias("first"), F.max(row_id).alias("last"), F.collect_set("_file").alias("files")
+    ids.observe(seen, *summary).select(row_id).write.parquet(table.folder.child(folder), compression="zstd")
+    delivery = _Delivery(folder, seen.get["first"], seen.get["last"], list(seen.get["files"]))
+    table.folder.create_json(f"{folder}.json", delivery)
+    return delivery
+
+
+def _ranges(first: int | None, last: int | None, count: int) -> Iterator[tuple[int, int]]:
+    if count < 1:
+        raise ValueError("There must be at least one load")
+    lower = first
+    for step in range(1, count + 1 if first is not None else 0):
+        upper = first + (last - first) * step // count
+        if lower <= upper:
+            yield lower, upper
+        lower = upper + 1

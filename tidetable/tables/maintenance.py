@@ -1,6 +1,6 @@
 """Bulk changes, retention and reports for stored tables.
 
-A change rewrites only the parts that hold a matching row, and takes effect in one commit.
+A change rewrites only the files that hold a matching row, and takes effect in one commit.
 """
 
 from __future__ import annotations
@@ -85,16 +85,14 @@ def profile_partitions(table: Table, *columns: str) -> DataFrame:
 def rewrite_matches(
     table: Table, condition: Column, change: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Pass all rows of the parts that hold a match through ``change``, and store the outcome."""
+    """Pass all rows of the files that hold a match through ``change``, and store the outcome."""
     table.require_changeable()
     parts = table.parts()
     if not parts:
         return
-    folder = F.regexp_extract("_metadata.file_path", rf".*/({DATA}/.+)/[^/]+\z", 1)
-    # At most one row per part comes back.
-    found = table.read_parts(parts).where(condition).select(folder).distinct().collect()
-    folders = {row[0] for row in found}
-    matching = [part for part in parts if part.folder in folders]
-    if matching:
-        table.replace_parts(matching, change(table.read_parts(matching)))
+    file = F.regexp_extract("_metadata.file_path", rf".*/({DATA}/.+)\z", 1)
+    # At most one row per file comes back.
+    found = table.read_parts(parts).where(condition).select(file).distinct().collect()
+    if found:
+        table.rewrite_files({row[0] for row in found}, change)
         table.purge()

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidetable.tables.loading import load_in_order
 from tidetable.tables.table import Load, Table
 
 
@@ -34,10 +35,18 @@ class ShardedTable:
 
         With a ``load``, a repeat after a stop fills in only the shards that were not reached.
         """
-        shard_no = F.pmod(F.coalesce(self.key, F.lit(0)), F.lit(len(self.shards)))
-        for number, shard in enumerate(self.shards):
-            shard.append(rows.where(shard_no == number), load)
+        for shard, own in self._routed(rows):
+            shard.append(own, load)
+
+    def load(self, rows: DataFrame, row_id: str, *, whole_files: bool = False) -> None:
+        """Route the rows that their shard has not been given before, as by ``load_in_order``."""
+        for shard, own in self._routed(rows):
+            load_in_order(shard, own, row_id, whole_files=whole_files)
 
     def read(self) -> DataFrame:
         """The rows of all shards, with the number of the one each was read from as ``shard``."""
         return union_tables(self.shards, "shard")
+
+    def _routed(self, rows: DataFrame) -> list[tuple[Table, DataFrame]]:
+        shard_no = F.pmod(F.coalesce(self.key, F.lit(0)), F.lit(len(self.shards)))
+        return [(shard, rows.where(shard_no == number)) for number, shard in enumerate(self.shards)]

@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from pathlib import PurePosixPath
 from typing import NamedTuple, NoReturn
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,13 +97,18 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Part:
-    """The files that one write added to one partition."""
+    """The files that one write added to one partition, or one of them.
+
+    Its rows were appended by the commits from ``first_version`` to ``last_version``.
+    """
 
     folder: str
     partition: str | None
     load: int | None = None
     is_merged: bool = False
     level: int = 0
+    first_version: int = 0
+    last_version: int = 0
 
 
 @dataclass(frozen=True)
@@ -179,8 +185,9 @@ class Table:
                 return
             last_loads[load.writer] = load.number
         layout = before.layout.completed_by(rows)
+        versions = dict.fromkeys(("first_version", "last_version"), before.version + 1)
         added = [
-            replace(part, load=load.number if load else None, is_merged=is_merged)
+            replace(part, load=load.number if load else None, is_merged=is_merged, **versions)
             for part in self._write(rows, layout)
         ]
         self._commit(Snapshot(before.version + 1, layout, [*before.parts, *added], last_loads))
@@ -191,6 +198,15 @@ class Table:
         layout = self.snapshot().layout.completed_by(rows)
         self._swap(parts, self._write(rows, layout), layout)
 
+    def rewrite_files(self, files: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Swap single files, named from the table's folder on, for their changed rows in one step."""
+        self.require_changeable()
+        holders = {*files, *[file.rpartition("/")[0] for file in files]}
+        parts = [part for part in self.parts() if part.folder in holders]
+        single = [replace(part, folder=file) for part in parts for file in self._files_of(part.folder)]
+        rows, layout = self.read_parts([part for part in single if part.folder in files]), self.snapshot().layout
+        self._swap(parts, self._write(change(rows), layout), layout, [p for p in single if p.folder not in files])
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's contents. Readers of the old ones have until the next time."""
         self.purge()
@@ -227,28 +243,34 @@ class Table:
             self._merge_parts([part for parts in crowded for part in parts if part.level == level])
 
     def purge(self) -> None:
-        """Delete the superseded files that this object wrote. See :meth:`unused_folders`."""
+        """Delete the superseded files that this object wrote. See :meth:`unused_paths`."""
         if left := self.folder.discard(self._superseded):
-            log.warning("%d superseded folders of earlier runs remain in %s", len(left), self.folder.path)
+            log.warning("%d superseded paths of earlier runs remain in %s", len(left), self.folder.path)
         self._superseded.clear()
 
-    def unused_folders(self) -> list[str]:
-        """Paths that no longer belong to the table, or never came to.
+    def unused_paths(self) -> list[str]:
+        """Folders and files that no longer belong to the table, or never came to.
 
         A table never deletes what another run wrote. Remove these when no job is using it.
         """
-        snapshot = self.snapshot()
-        names = [f"{DATA}/{name}" for name in self.folder.entries(DATA)]
-        if snapshot.layout.partition_by:
-            names = [f"{name}/{entry}" for name in names for entry in self.folder.entries(name)]
-        used = {part.folder for part in snapshot.parts}
-        return [self.folder.child(name) for name in names if name not in used]
+        used = {part.folder for part in self.parts()}
+        above_used = {str(parent) for name in used for parent in PurePosixPath(name).parents} | {DATA}
+
+        def unused(name: str) -> list[str]:
+            if name in above_used:
+                return [path for entry in self.folder.entries(name) for path in unused(f"{name}/{entry}")]
+            return [self.folder.child(name)] if name not in used and self.folder.entries(name) else []
+
+        return unused(DATA)
 
     def require_changeable(self) -> None:
         """Raise if stored rows may not be changed."""
         if self.snapshot().layout.append_only:
             raise ReadOnlyError(f"{self.folder.path} is append-only")
 
+    def _files_of(self, name: str) -> list[str]:
+        return [name] if self.folder.is_file(name) else [f"{name}/{entry}" for entry in self.folder.entries(name)]
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         layout = self.snapshot().layout
         if layout.merge is None:
@@ -286,13 +308,24 @@ class Table:
         entries = self.folder.entries(name)
         return [Part(f"{name}/{entry}", entry.partition("=")[2]) for entry in entries]
 
-    def _swap(self, removed: Sequence[Part], added: Sequence[Part], layout: Layout) -> None:
+    def _swap(
+        self, removed: Sequence[Part], added: Sequence[Part], layout: Layout, spared: Sequence[Part] = ()
+    ) -> None:
+        """Commit ``added`` in place of ``removed``, of whose files the ``spared`` ones stay."""
         before, gone = self.snapshot(), set(removed)
         if not gone <= set(before.parts):
             raise ConcurrentWriteError(f"{self.folder.path} was rewritten in the meantime")
+        first = min((part.first_version for part in removed), default=before.version + 1)
+        last = max((part.last_version for part in removed), default=before.version + 1)
+        added = [replace(part, first_version=first, last_version=last) for part in added]
         kept = [part for part in before.parts if part not in gone]
-        self._commit(Snapshot(before.version + 1, layout, [*kept, *added], before.last_loads))
-        self._superseded += [part.folder for part in removed]
+        self._commit(Snapshot(before.version + 1, layout, [*kept, *spared, *added], before.last_loads))
+
+        staying = {part.folder for part in spared}
+        shared = {name.rpartition("/")[0] for name in staying}
+        for part in removed:
+            names = self._files_of(part.folder) if part.folder in shared else [part.folder]
+            self._superseded += [name for name in names if name not in staying]
 
     def _commit(self, snapshot: Snapshot) -> None:
         content = {
