@@ -1,3 +1,4 @@
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -82,7 +83,9 @@ def test_appending_to_a_remote_table_twice_adds_once(spark, remote):
     ("update", "expected"),
     [(None, [(1, "z", None), (3, "y", 2.0)]), (["amount"], [(1, "a", None), (3, "x", 2.0)])],
 )
-def test_repeating_an_upsert_changes_nothing(spark, remote, update, expected):
+@pytest.mark.parametrize("has_merge", [True, False])
+def test_repeating_an_upsert_changes_nothing(spark, remote, update, expected, has_merge):
+    remote.database = replace(remote.database, has_merge=has_merge)
     for _ in range(2):
         remote.upsert(remote_rows(spark, [(3, "x", 1.0), (3, "y", 2.0), (1, "z", None)]), "seq", update)
     assert_rows(remote.read(), [*expected, (2, None, None)])

@@ -7,7 +7,7 @@ It also shows how to write a source: any ``DataSource`` with a stream reader can
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 import pyarrow.compute as arrow_compute
@@ -51,22 +51,19 @@ class _AscendingReader(DataSourceStreamReader):
     path: str
     time_column: str
     schema: StructType
+    latest_of_file: dict[str, int] = field(default_factory=dict)
 
     def initialOffset(self) -> dict:
         return {"through_ms": START_OF_TIME_MS}
 
     def latestOffset(self) -> dict:
-        latest = START_OF_TIME_MS
-        for file in self._files():
-            for row_group in file.split_by_row_group():
-                latest = max(latest, self._latest_time(row_group))
-        return {"through_ms": latest}
+        return {"through_ms": max(map(self._latest_in, self._files()), default=START_OF_TIME_MS)}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         time_ms = arrow_dataset.field(self.time_column)
         span = (time_ms > start["through_ms"]) & (time_ms <= end["through_ms"])
-        row_groups = [group for file in self._files() for group in file.split_by_row_group(span)]
-        return [_Slice(row_group, span) for row_group in row_groups]
+        unfinished = [file for file in self._files() if self._latest_in(file) > start["through_ms"]]
+        return [_Slice(row_group, span) for file in unfinished for row_group in file.split_by_row_group(span)]
 
     def read(self, partition: _Slice | None) -> Iterator[pa.RecordBatch]:
         if partition is not None:
@@ -76,6 +73,13 @@ class _AscendingReader(DataSourceStreamReader):
     def _files(self) -> Iterator[arrow_dataset.Fragment]:
         return arrow_dataset.dataset(self.path, format="parquet").get_fragments()
 
+    def _latest_in(self, file: arrow_dataset.Fragment) -> int:
+        """A file is opened the first time that it is listed, and never again once it is delivered."""
+        if file.path not in self.latest_of_file:
+            times = map(self._latest_time, file.split_by_row_group())
+            self.latest_of_file[file.path] = max(times, default=START_OF_TIME_MS)
+        return self.latest_of_file[file.path]
+
     def _latest_time(self, row_group: arrow_dataset.Fragment) -> int:
         """From the file's footer if that has statistics, otherwise from the one column."""
         latest = row_group.row_groups[0].statistics.get(self.time_column, {}).get("max")
