@@ -1,9 +1,9 @@
 """Cutting each key's rows into panes by a rule from :mod:`.conditions`.
 
-One pass over a key's sorted rows finds its firings. A hot key is cut into pieces first, and each
-piece needs to know the last firing before it. Only the first few rows of a piece can be the first
-to fire there, so every piece works out in parallel where each of them would lead. Following those
-short lists from piece to piece gives all starting points, exactly.
+A binary search leads from each firing of a key to its next. A hot key is cut into pieces first,
+and each piece needs to know the last firing before it. Only the first few rows of a piece can be
+the first to fire there, so every piece works out in parallel where each of them would lead.
+Following those short lists from piece to piece gives all starting points, exactly.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ from itertools import groupby
 from operator import attrgetter
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tidetable.functions.measures import Measures
-from tidetable.operators.python_rows import map_groups, python_values
+from tidetable.operators.python_rows import map_groups
 from tidetable.operators.reconcile import keep_latest
 from tidetable.plans.pieces import PIECE, Frame, Pieces, Running
 from tidetable.streaming.conditions import CARRY, MARK, ORIGIN, REACH, SINCE, PaneRule
@@ -104,7 +105,8 @@ def _number_panes(annotated: DataFrame, pieces: Pieces, exceeds: Comparison) ->
         rows = rows.withColumn(START, F.coalesce("_piece_start", START)).drop("_piece_start")
     in_order = Window.partitionBy(*pieces.columns).orderBy(pieces.order)
     is_first, is_last = (neighbour(pieces.order).over(in_order).isNull() for neighbour in (F.lag, F.lead))
-    rows = rows.withColumns({START: F.when(is_first, F.col(START)), "_is_last": is_last})
+    best_reach = F.max(REACH).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumns({START: F.when(is_first, F.col(START)), "_is_last": is_last, REACH: best_reach})
     passed_on = [field for field in rows.schema if field.name not in (START, REACH)]
     added = [
         StructField(SINCE, rows.schema[MARK].dataType),
@@ -116,26 +118,58 @@ def _number_panes(annotated: DataFrame, pieces: Pieces, exceeds: Comparison) ->
 
 
 def _walk(batches: Iterable[pa.RecordBatch], exceeds: Comparison) -> Iterator[pa.RecordBatch]:
-    since = pane_no = None
+    """Hop from firing to firing. ``REACH`` is the best of a key or piece so far, and so never falls."""
+    carried = None
     for batch in batches:
-        met, numbers, firings = [], [], []
-        for start, reach, mark in zip(*(python_values(batch[name]) for name in (START, REACH, MARK))):
-            if start is not None:
-                since, pane_no = start
-            fires = exceeds(reach, since)
-            met.append(since)
-            numbers.append(pane_no)
-            firings.append(fires)
-            if fires:
-                since, pane_no = mark, pane_no + 1
+        starts, marks, rows = batch[START], batch[MARK], np.arange(len(batch))
+        if not starts[0].is_valid:
+            starts = pa.concat_arrays([carried, starts[1:]])
+        firsts = np.flatnonzero(starts.is_valid().to_numpy(zero_copy_only=False))
+        first_since, first_pane_no = starts.take(firsts).flatten()
+        ends, piece = np.append(firsts[1:], len(batch)), np.searchsorted(firsts, rows, side="right") - 1
+
+        search = partial(_first_exceeding, _comparable(batch[REACH]), exceeds)
+        following = search(_comparable(marks), rows + 1, ends[piece]).tolist()
+        fires = np.zeros(len(batch), bool)
+        for row in search(_comparable(first_since), firsts, ends).tolist():
+            while row >= 0:
+                fires[row], row = True, following[row]
+
+        last_firing = np.maximum.accumulate(np.where(fires, rows, -1))
+        previous, n_before = np.append(-1, last_firing[:-1]), np.cumsum(fires) - fires
+        origins = np.where(previous < firsts[piece], len(batch) + piece, previous)
+        since = pa.concat_arrays([marks, first_since.cast(marks.type)]).take(origins)
+        pane_no = first_pane_no.to_numpy()[piece] + n_before - n_before[firsts[piece]]
+        last = {SINCE: (marks if fires[-1] else since)[-1].as_py(), "pane_no": pane_no[-1] + fires[-1]}
+        carried = pa.array([last], starts.type)
         yield (
             batch.drop_columns([START, REACH])
-            .append_column(SINCE, pa.array(met, batch[MARK].type))
-            .append_column("pane_no", pa.array(numbers, pa.int64()))
-            .append_column("_fires", pa.array(firings, pa.bool_()))
+            .append_column(SINCE, since)
+            .append_column("pane_no", pa.array(pane_no))
+            .append_column("_fires", pa.array(fires))
         )
 
 
+def _comparable(marks: pa.Array) -> np.ndarray:
+    """Numbers as they are, and pairs as complex numbers, which numpy orders in the same way."""
+    if not pa.types.is_struct(marks.type):
+        return marks.to_numpy(zero_copy_only=False)
+    first, second = (part.to_numpy() for part in marks.flatten())
+    return first + 1j * second
+
+
+def _first_exceeding(
+    reach: np.ndarray, exceeds: Comparison, since: np.ndarray, lower: np.ndarray, end: np.ndarray
+) -> np.ndarray:
+    """For each ``since``, the first row from ``lower`` to before ``end`` whose reach exceeds it, or -1."""
+    upper = end
+    while (is_open := lower < upper).any():
+        middle = np.minimum((lower + upper) // 2, len(reach) - 1)
+        is_past = exceeds(reach[middle], since)
+        lower, upper = np.where(is_open & ~is_past, middle + 1, lower), np.where(is_open & is_past, middle, upper)
+    return np.where(lower < end, lower, -1)
+
+
 def _piece_starts(rows: DataFrame, pieces: Pieces, exceeds: Comparison) -> DataFrame:
     """The true ``START`` of every piece of the hot keys, as ``_piece_start``."""
     scanned = pieces.scan(
