@@ -64,6 +64,7 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     group.add_argument("--interval", help="time between the steps of a live job")
     group.add_argument("--stop-after", help="how long a live job runs")
     group.add_argument("--max-files-per-batch", type=int, help="work off a backlog in steps")
+    group.add_argument("--live", action=argparse.BooleanOptionalAction, help="close windows by watermark")
 
 
 def _stores_results(job: Job) -> bool:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from itertools import zip_longest
+from math import isfinite
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +17,20 @@ from tidetable.jobs.orders.logs import (
     FIVE_MINUTES,
     ORDER,
     UNMATCHED,
+    is_usable,
     stored_logs,
     streamed_logs,
     usable,
 )
 from tidetable.operators.callbacks import Bounds, apply_to_cogroups
-from tidetable.operators.joins import window_cogroup
+from tidetable.operators.joins import IS_LEFT, tag_sides, window_cogroup
 from tidetable.operators.keyed import gather
 from tidetable.operators.windows import window_start
 from tidetable.options import RunOptions
-from tidetable.streaming.job import StreamJob
+from tidetable.streaming.arrivals import BATCH_MS, Timeline, arrival_batches
+from tidetable.streaming.closing import closed_rows, enters_no_window
+from tidetable.streaming.job import MicroBatch, StreamJob
+from tidetable.tables.table import Layout
 
 
 def order_window_cogroup(
@@ -65,6 +71,56 @@ def order_cogroup_function(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("order_id", window_start(), "pair_no", "amount", "item_id")
 
 
+def share_among_items(
+    key: tuple, window: Bounds, amounts: Iterator[Any], items: Iterator[Any]
+) -> Iterator[tuple]:
+    """Share the sum of the finite amounts equally among the item rows; without any, item 0 gets it."""
+    paid, n_rows = 0.0, Counter()
+    for amount, item in zip_longest(amounts, items):
+        if amount and amount.amount is not None and isfinite(amount.amount):
+            paid += amount.amount
+        if item:
+            n_rows[item.item_id] += 1
+    n_rows = n_rows or Counter([UNMATCHED["item_id"]])
+    share = paid / n_rows.total()
+    return ((item_id, share * count) for item_id, count in n_rows.items())
+
+
+def order_settlement_job(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = RunOptions(),
+    *,
+    function: Callable[[tuple, Bounds, Iterator[Any], Iterator[Any]], Iterable[tuple]] = share_among_items,
+    schema: str = "item_id bigint, amount double",
+    delay: str = DELAY,
+) -> DataFrame:
+    """Settle each order's window with a function of both logs as it closes, and keep the late rows.
+
+    The watermark follows the minutes of arrival. The table ``settlements`` has a partition for each
+    ``output_tag``: 'main', 'late_amount' and 'late_item'.
+    """
+    job, is_amount = StreamJob(spark, options), F.col(IS_LEFT)
+    either_log = [is_amount, ~is_amount]
+    settlements = job.table("settlements", Layout(partition_by="output_tag"))
+
+    def step(batch: MicroBatch) -> None:
+        rows = arrival_batches(batch.state, batch.rows, "arrival_ts", "1 minute", either_log)
+        timeline = Timeline.of(batch.state, rows, delay, either_log)
+        stamped = batch.state.cache(timeline.stamp(rows).drop(BATCH_MS))
+        closed = closed_rows(batch.state, stamped, FIVE_MINUTES, timeline.progress)
+        sides = map(closed.where, either_log)
+        settled = apply_to_cogroups(*sides, ORDER, FIVE_MINUTES, ["event_ms", "amount", "item_id"], function, schema)
+        late = FIVE_MINUTES.assign(stamped.where(enters_no_window(FIVE_MINUTES)))
+        tag = F.when(is_amount, "late_amount").when(~is_amount, "late_item").otherwise("main")
+        values = dict.fromkeys([*settled.columns[len(ORDER) + 1 :], "item_id", "amount", "event_ms"])
+        both = settled.unionByName(late, allowMissingColumns=True)
+        batch.emit(settlements, both.select(tag.alias("output_tag"), *ORDER, window_start(), *values))
+
+    logs = [log.where(is_usable()) for log in streamed_logs(job, data_dir)]
+    return job.for_each_batch(tag_sides(*logs), step).run().read("settlements")
+
+
 def order_items_gathered(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all items of each order in the order in which they happened."""
     items = ORDER_ITEMS.read(spark, data_dir).dropna(subset=["order_id", "item_id"])

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,22 +21,24 @@ from tidetable.jobs.orders.logs import (
     hot_orders,
     numbered_logs,
     stored_logs,
-    streamed_logs,
     usable,
     watermarked_logs,
 )
+from tidetable.operators.callbacks import apply_to_pairs
 from tidetable.operators.joins import (
     HAS_LEFT,
     HAS_RIGHT,
+    IS_LEFT,
     interval_join,
     tag_sides,
     unwindowed_join,
     window_join,
 )
 from tidetable.operators.sessions import timestamp_bounds
-from tidetable.operators.windows import WINDOW_MS, Windows, window_start
+from tidetable.operators.windows import EVENT_TIME, WINDOW_MS, Windows, window_start
 from tidetable.options import RunOptions
-from tidetable.streaming.job import MicroBatch, StreamJob
+from tidetable.plans.splits import Splits
+from tidetable.streaming.job import STEPS, MicroBatch, StreamJob
 from tidetable.streaming.sessions import closed_session_join
 from tidetable.tables.table import Layout
 
@@ -81,7 +87,7 @@ def order_sliding_join(
     job = StreamJob(spark, options)
     amounts, items = watermarked_logs(job, data_dir, delay)
     overlapping = Windows("2 minutes", slide="1 minute")
-    pairs = window_join(amounts, items, ORDER, overlapping, hot=hot_orders(job, data_dir))
+    pairs = window_join(amounts, items, ORDER, overlapping, splits=hot_orders(job, data_dir))
     return job.result("pairs", pairs.select(window_start(), *PAIR))
 
 
@@ -105,6 +111,34 @@ def _join_in_interval(job: StreamJob, data_dir: str, how: str, delay: str) -> Da
     return job.result("pairs", pairs.select(*PAIR))
 
 
+ITEM_DELAY = (
+    "order_id bigint, amount double, item_id bigint, amount_ms bigint, item_ms bigint, delay_ms bigint, "
+    "pair_ts timestamp"
+)
+
+
+def item_delay(amount: Any, item: Any, amount_ms: int, item_ms: int) -> Iterator[tuple]:
+    """How long after a known amount its known item came, stamped in microseconds with the later time."""
+    if amount.amount is not None and item.item_id is not None:
+        yield *amount, item.item_id, amount_ms, item_ms, item_ms - amount_ms, max(amount_ms, item_ms) * 1000
+
+
+def order_pair_function(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = RunOptions(),
+    *,
+    function: Callable[[Any, Any, int, int], Iterable[tuple]] = item_delay,
+    schema: str = ITEM_DELAY,
+    delay: str = DELAY,
+) -> DataFrame:
+    """Join by interval and run a Python function on each pair; by default, report the item's delay."""
+    job = StreamJob(spark, options)
+    amounts, items = watermarked_logs(job, data_dir, delay)
+    pairs = interval_join(amounts, items, ORDER, *ITEM_INTERVAL, splits=hot_orders(job, data_dir))
+    return job.result("pairs", apply_to_pairs(pairs, [*ORDER, "amount"], [*ORDER, "item_id"], function, schema))
+
+
 def joined_item_hourly_totals(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(), *, delay: str = DELAY
 ) -> DataFrame:
@@ -112,7 +146,8 @@ def joined_item_hourly_totals(
     job = StreamJob(spark, options)
     amounts, items = watermarked_logs(job, data_dir, delay)
     known_items = items.where("item_id IS NOT NULL")
-    pairs = interval_join(amounts, known_items, ORDER, *ITEM_INTERVAL, hot=hot_orders(job, data_dir))
+    splits = hot_orders(job, data_dir, "hours")
+    pairs = interval_join(amounts, known_items, ORDER, *ITEM_INTERVAL, splits=splits)
     paid = F.when(is_finite("amount") & (F.col("amount") > 0), F.col("amount"))
     measures = Measures(n_pairs=count(), paid_total=total(paid))
     hours = Windows("1 hour").aggregate(pairs, ["item_id"], measures)
@@ -127,17 +162,24 @@ def order_session_join(
     gap: str = "5 seconds",
     delay: str = DELAY,
 ) -> DataFrame:
-    """Join within each order's sessions; ``sides`` tells pairs from rows without a partner."""
+    """Join within each order's sessions; ``sides`` tells pairs from rows without a partner.
+
+    On live input, rows whose session has closed go to the table ``late``.
+    """
     sides = F.when(~F.col(HAS_RIGHT), "amount_only").when(~F.col(HAS_LEFT), "item_only").otherwise("both")
 
     def step(batch: MicroBatch) -> DataFrame:
-        pairs = closed_session_join(batch.state, batch.rows, ORDER, gap, ["item_id"], delay, UNMATCHED)
+        pairs, late = closed_session_join(batch.state, batch.rows, ORDER, gap, ["item_id"], batch.watermark, UNMATCHED)
+        if batch.watermark.before > 0:
+            batch.emit(late_rows, late.select(*PAIR, "event_ms", F.col(IS_LEFT).alias("is_amount")))
         return pairs.select(
             "order_id", *timestamp_bounds("session"), "amount", "item_id", sides.alias("sides")
         )
 
     job = StreamJob(spark, options)
-    return job.stepwise_result("pairs", tag_sides(*map(usable, numbered_logs(job, data_dir))), step)
+    late_rows = job.table("late")
+    logs = [job.on_event_time(usable(log), delay).drop(EVENT_TIME) for log in numbered_logs(job, data_dir)]
+    return job.stepwise_result("pairs", tag_sides(*logs), step)
 
 
 def order_unwindowed_join(
@@ -145,7 +187,8 @@ def order_unwindowed_join(
 ) -> DataFrame:
     """Join on the order alone, emitting each pair when its second row arrives, however late."""
     job = StreamJob(spark, options)
-    pairs = unwindowed_join(*numbered_logs(job, data_dir), ORDER, hot_orders(job, data_dir, windows=None))
+    logs = [log.drop("arrival_ts") for log in numbered_logs(job, data_dir)]
+    pairs = unwindowed_join(*logs, ORDER, hot_orders(job, data_dir, windows=None))
     return job.result("pairs", pairs.select(*PAIR))
 
 
@@ -158,25 +201,28 @@ def order_join_backfill_job(
 ) -> DataFrame:
     """Stream the window join up to a time of arrival, then redo the days that later rows affect.
 
-    The stream waits for every row and so drops none. The backfill replaces whole days of the table
-    from all rows and leaves the others untouched, so it can be repeated at will.
+    The stream waits for every row and so drops none; the end of its input releases them all. The
+    backfill replaces whole days of the table from all rows and leaves the others untouched, so it
+    can be repeated at will.
     """
-    job = StreamJob(spark, options)
+    job = StreamJob(spark, replace(options, live=False))
     pairs = job.table("pairs", Layout(partition_by="event_date"))
-    is_streamed = F.col("arrival_ts") < instant(streamed_before)
-    streamed = _daily_pairs([log.where(is_streamed) for log in streamed_logs(job, data_dir)], "stream")
+    is_streamed, splits = F.col("arrival_ts") < instant(streamed_before), hot_orders(job, data_dir, STEPS)
+    streams = [job.on_event_time(log.where(is_streamed)) for log in numbered_logs(job, data_dir)]
+    streamed = _daily_pairs(streams, "stream", splits)
     job.for_each_batch(streamed, lambda batch: batch.emit(pairs, batch.rows), ends=False).run()
 
     logs, day = stored_logs(spark, data_dir), utc_date(F.col("event_ms"))
     stragglers = tag_sides(*logs).where(~is_streamed & is_event_time("event_ms"))
     # One value per partition to replace comes back.
     days = [row[0] for row in stragglers.select(day).distinct().collect()]
-    pairs.replace_partitions(days, _daily_pairs([log.where(day.isin(days)) for log in logs], "backfill"))
+    affected = [log.where(is_event_time("event_ms")).where(day.isin(days)) for log in logs]
+    pairs.replace_partitions(days, _daily_pairs(affected, "backfill", splits))
     pairs.purge()
     return pairs.read()
 
 
-def _daily_pairs(logs: list[DataFrame], origin: str) -> DataFrame:
-    pairs = window_join(*map(usable, logs), ORDER, FIVE_MINUTES)
+def _daily_pairs(logs: list[DataFrame], origin: str, splits: Splits) -> DataFrame:
+    pairs = window_join(*map(usable, logs), ORDER, FIVE_MINUTES, splits=splits)
     event_date = utc_date(F.col(WINDOW_MS)).alias("event_date")
     return pairs.select(event_date, *PAIR, F.lit(origin).alias("origin"))

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from math import isqrt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidetable.functions.time import is_event_time
+from tidetable.functions.time import START_OF_TIME_MS, TIME_LIMIT_MS, is_event_time
 from tidetable.jobs.datasets import ORDER_AMOUNTS, ORDER_ITEMS
-from tidetable.operators.joins import HotSides
+from tidetable.operators.joins import tag_sides
 from tidetable.operators.windows import WINDOW_MS, Windows
-from tidetable.plans.salting import HotKeys
-from tidetable.plans.sampling import hot_rows
+from tidetable.plans.splits import Split, Splits
 from tidetable.streaming.job import StreamJob
 
 ORDER = ("order_id",)
@@ -25,9 +22,6 @@ DELAY = "5 seconds"
 UNMATCHED = {"amount": 0.0, "item_id": 0}
 """What stands in for the missing side of a row without a partner."""
 
-HOT_ORDER_WAYS = 8
-"""Over how many tasks each side of a very large order is spread."""
-
 
 def stored_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The amounts and the items."""
@@ -42,30 +36,53 @@ def streamed_logs(job: StreamJob, data_dir: str) -> list[DataFrame]:
 def numbered_logs(job: StreamJob, data_dir: str) -> list[DataFrame]:
     """Both streams with each row's position in its file, by which even exact copies can be scattered."""
     return [
-        log.withColumn(f"_{side}_position", F.col("_metadata.row_index")).drop("arrival_ts")
+        log.withColumn(f"_{side}_position", F.col("_metadata.row_index"))
         for side, log in zip(("amount", "item"), streamed_logs(job, data_dir))
     ]
 
 
 def watermarked_logs(job: StreamJob, data_dir: str, delay: str) -> list[DataFrame]:
     """Both streams on event time. Whichever is further behind decides what closes."""
-    return [job.on_event_time(log, delay) for log in numbered_logs(job, data_dir)]
+    return [job.on_event_time(log.drop("arrival_ts"), delay) for log in numbered_logs(job, data_dir)]
+
+
+def hot_orders(
+    job: StreamJob, data_dir: str, sink: str = "pairs", windows: Windows | None = FIVE_MINUTES
+) -> Splits:
+    """Each log's orders that crowd one of the ``windows``, or all time, in any run's backlog.
+
+    An order that turns hot after the stream has read rows of it is split from their latest time on.
+    """
+    logs, was_read = stored_logs(job.spark, data_dir), job.was_read(sink)
+
+    def latest_read(orders: list[int]) -> dict[int, int]:
+        read = tag_sides(*[log.where(was_read & F.col("order_id").isin(orders)) for log in logs])
+        time_ms = F.when(is_event_time("event_ms"), F.col("event_ms")).otherwise(-TIME_LIMIT_MS)
+        return dict(read.groupBy("order_id").agg(F.max(time_ms)).collect())
 
+    def revise(known: list | None) -> list:
+        backlogs = [usable(log if was_read is None else log.where(~was_read)) for log in logs]
+        sides, within = (map(windows.assign, backlogs), [WINDOW_MS]) if windows else (backlogs, [])
+        found, known = Splits.find("order_id", *sides, within), known or [[], []]
+        fresh = [
+            [split for split in splits if split.value not in {order for order, *_ in earlier}]
+            for splits, earlier in zip((found.left, found.right), known)
+        ]
+        orders = [split.value for splits in fresh for split in splits]
+        latest = latest_read(orders) if orders and was_read is not None else {}
+        return [
+            [*earlier, *[split._replace(after_ms=latest.get(split.value, START_OF_TIME_MS)) for split in splits]]
+            for splits, earlier in zip(fresh, known)
+        ]
 
-def hot_orders(job: StreamJob, data_dir: str, windows: Windows | None = FIVE_MINUTES) -> HotSides:
-    """Each log's orders that crowd one of the ``windows``, or all time, in the job's first backlog."""
-    # Pairs grow with the square of an order's rows, so far fewer make it hot than in other joins.
-    min_rows = HOT_ORDER_WAYS * isqrt(hot_rows(job.spark))
+    return Splits("order_id", *[[Split(*each) for each in side] for side in job.revised("hot_orders", revise)])
 
-    def find(log: DataFrame) -> list:
-        if windows is None:
-            return HotKeys.find(log, "order_id", min_rows).values
-        return HotKeys.find(windows.assign(usable(log)), "order_id", min_rows, within=[WINDOW_MS]).values
 
-    found = job.settled("hot_orders", lambda: list(map(find, stored_logs(job.spark, data_dir))))
-    return tuple(HotKeys("order_id", orders, HOT_ORDER_WAYS) for orders in found)
+def is_usable() -> Column:
+    """Whether a row has an order and a time."""
+    return F.col("order_id").isNotNull() & is_event_time("event_ms")
 
 
 def usable(log: DataFrame) -> DataFrame:
-    """The rows that have an order and a time."""
-    return log.where(F.col("order_id").isNotNull() & is_event_time("event_ms")).drop("arrival_ts")
+    """The rows that have an order and a time, without their time of arrival."""
+    return log.where(is_usable()).drop("arrival_ts")

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain, pairwise
 from operator import attrgetter
 from statistics import fmean, median_low
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidetable.functions.measures import Measures, count, highest
 from tidetable.jobs.datasets import SENSOR_READINGS
 from tidetable.jobs.sensors.readings import DELAY, ONE_MINUTE, SENSOR, usable
 from tidetable.operators.callbacks import Aggregator, Bounds, aggregate_with, apply_to_windows, evicting_panes
+from tidetable.operators.evictors import KEPT, keep_newest
 from tidetable.operators.windows import WINDOW_MS, Windows, window_start
 from tidetable.options import RunOptions
-from tidetable.streaming.closing import closed_aggregates
-from tidetable.streaming.job import MicroBatch, StreamJob
-from tidetable.streaming.triggers import OnDelta, Purging, triggered_panes
+from tidetable.streaming.arrivals import BATCH_MS, WATERMARK_MS, Timeline, arrival_batches
+from tidetable.streaming.closing import closed_rows, enters_no_window
+from tidetable.streaming.job import Late, MicroBatch, StreamJob
+from tidetable.streaming.triggers import END_MS, OnDelta, Purging, aggregate_windows_with, triggered_panes
 
 ONE_HOUR = Windows("1 hour")
 N_PEAKS = 3
@@ -55,15 +60,11 @@ def sensor_coldest_reading(
 ) -> DataFrame:
     """Stream each sensor's coldest reading per hour and when it was taken, with a reduce of two rows."""
     colder = Aggregator.from_reduce(min, "temperature double, event_ms bigint, seq bigint")
-
-    def step(batch: MicroBatch) -> DataFrame:
-        watermark = batch.state.watermark(batch.rows, delay)
-        coldest = closed_aggregates(batch.state, batch.rows, SENSOR, ONE_HOUR, colder, watermark)
-        return coldest.select(*SENSOR, ONE_HOUR.end_ms().alias("end_ms"), "temperature", "event_ms", "seq")
-
     job = StreamJob(spark, options)
-    readings = ONE_HOUR.assign(usable(job.stream(SENSOR_READINGS, data_dir), "seq"))
-    return job.stepwise_result("windows", readings, step)
+    readings = job.on_event_time(usable(job.stream(SENSOR_READINGS, data_dir), "seq"), delay)
+    coldest = aggregate_windows_with(readings, SENSOR, ONE_HOUR, colder)
+    results = coldest.select(*SENSOR, END_MS, "temperature", "event_ms", "seq")
+    return job.result_with_late("windows", results, Late(readings, ONE_HOUR.closes_ms()))
 
 
 def sensor_drift_alerts(
@@ -86,15 +87,11 @@ def sensor_drift_alerts(
         result=tuple,
         schema="seq bigint, temperature double",
     )
-
-    def step(batch: MicroBatch) -> DataFrame:
-        state, rows = batch.state, batch.rows
-        watermark = state.watermark(rows, delay)
-        alerts = triggered_panes(state, rows, SENSOR, "seq", ONE_MINUTE, drifted, newest, watermark)
-        return alerts.select(*SENSOR, window_start(), "pane_no", "seq", "temperature")
-
     job = StreamJob(spark, options)
-    return job.stepwise_result("alerts", usable(job.stream(SENSOR_READINGS, data_dir), "seq"), step)
+    readings = job.on_event_time(usable(job.stream(SENSOR_READINGS, data_dir), "seq"), delay)
+    panes = triggered_panes(readings, SENSOR, "seq", ONE_MINUTE, drifted, newest)
+    alerts = panes.select(*SENSOR, window_start(), "pane_no", "seq", "temperature")
+    return job.result_with_late("alerts", alerts, Late(readings, ONE_MINUTE.closes_ms()))
 
 
 def rising_runs(key: tuple, window: Bounds, readings: Iterator[Any]) -> Iterator[tuple]:
@@ -120,6 +117,50 @@ def sensor_custom_window_function(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def range_and_largest_step(key: tuple, window: Bounds, readings: Iterator[Any]) -> Iterator[tuple]:
+    """The lowest and highest temperature, and the largest change from one reading to the next."""
+    values = [reading.temperature for reading in readings]
+    yield min(values), max(values), max((abs(new - old) for old, new in pairwise(values)), default=None)
+
+
+def sensor_full_window_job(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = RunOptions(),
+    *,
+    windows: Windows = Windows("1 minute", slide="10 seconds"),
+    evict: Callable[[DataFrame, Sequence[str]], DataFrame] = partial(keep_newest, order="seq", n_rows=10),
+    function: Callable[[tuple, Bounds, Iterator[Any]], Iterable[tuple]] = range_and_largest_step,
+    schema: str = "min_temperature double, max_temperature double, max_step double",
+    delay: str = "2 minutes",
+) -> DataFrame:
+    """As each sliding window of the stream closes, remove readings from it and run a function on the rest.
+
+    ``evict`` is any rule that flags the rows to keep, such as those of ``operators.evictors``. The
+    watermark follows the minutes of arrival. Results go to the table ``main``, and readings that
+    are too late for all their windows to ``late``; both are returned, told apart by ``output_tag``.
+    """
+    job, group = StreamJob(spark, options), [*SENSOR, WINDOW_MS]
+    main, late = job.table("main"), job.table("late")
+
+    def step(batch: MicroBatch) -> None:
+        readings = arrival_batches(batch.state, batch.rows, "_arrival", "1 minute")
+        timeline = Timeline.of(batch.state, readings, delay)
+        stamped = batch.state.cache(timeline.stamp(readings).drop(BATCH_MS))
+        batch.emit(late, stamped.where(enters_no_window(windows)).drop(WATERMARK_MS))
+
+        closed = closed_rows(batch.state, stamped.drop("arrival_ts"), windows, timeline.progress)
+        kept = evict(closed, group).where(KEPT).drop(KEPT)
+        results = apply_to_windows(kept, SENSOR, windows, ["event_ms", "seq"], function, schema)
+        both = Measures(seq=highest("seq"), n_readings=count()).aggregate(closed, group).join(results, group)
+        batch.emit(main, both.select(*SENSOR, window_start(), *both.columns[len(group) :]))
+
+    readings = usable(job.stream(SENSOR_READINGS, data_dir), "seq", "arrival_ts")
+    job.for_each_batch(readings.withColumn("_arrival", F.col("arrival_ts")), step).run()
+    set_aside = late.read().selectExpr("'late' AS output_tag", *SENSOR, "seq")
+    return main.read().selectExpr("'main' AS output_tag", "*").unionByName(set_aside, allowMissingColumns=True)
+
+
 def without_outliers(readings: list) -> list:
     """The readings that are close to their median."""
     middle = median_low(reading.temperature for reading in readings)

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.functions.measures import Measures, count, highest, lowest, mean
+from tidetable.functions.time import DAY_MS, floor_div
 from tidetable.jobs.datasets import SENSOR_READINGS
 from tidetable.jobs.sensors.readings import DELAY, ONE_MINUTE, SENSOR, usable
 from tidetable.operators.evictors import KEPT, keep_near_newest, keep_newest, keep_trailing
 from tidetable.operators.quantiles import FREQUENCY, median, mode, value_counts
 from tidetable.operators.rollup import BUCKET_MS, WIDTH_MS, AgeRollup
-from tidetable.operators.windows import WINDOW_MS, window_start
+from tidetable.operators.windows import WINDOW_MS, window_columns, window_start
 from tidetable.options import RunOptions
-from tidetable.streaming.closing import closed_rows
-from tidetable.streaming.job import MicroBatch, StreamJob
+from tidetable.streaming.job import Late, StreamJob
 from tidetable.tables.loading import load_in_order
 from tidetable.tables.maintenance import rewrite_matches
 from tidetable.tables.table import Layout, Table
@@ -32,15 +32,23 @@ def sensor_median_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_live_median_mode(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(), *, delay: str = DELAY
 ) -> DataFrame:
-    """Stream the exact median and mode per sensor and minute, holding readings until it closes."""
-
-    def step(batch: MicroBatch) -> DataFrame:
-        watermark = batch.state.watermark(batch.rows, delay)
-        return _median_and_mode(closed_rows(batch.state, batch.rows, ONE_MINUTE, watermark))
+    """Stream the exact median and mode per sensor and minute, from the count of each value.
 
+    On live input, readings whose minute has closed go to the table ``late``.
+    """
     job = StreamJob(spark, options)
-    readings = ONE_MINUTE.assign(usable(job.stream(SENSOR_READINGS, data_dir)))
-    return job.stepwise_result("windows", readings, step)
+    readings = job.on_event_time(usable(job.stream(SENSOR_READINGS, data_dir), "seq"), delay)
+    assigned = ONE_MINUTE.assign(readings)
+    # Adding zero makes one value of 0.0 and -0.0.
+    temperature = F.col("temperature") + 0.0
+    results = {
+        "n_readings": F.count(temperature),
+        "median_temperature": F.median(temperature),
+        "mode_temperature": F.mode(temperature, deterministic=True),
+    }
+    windows = assigned.groupBy(*SENSOR, *window_columns(assigned)).agg(*[results[n].alias(n) for n in results])
+    late = Late(readings, ONE_MINUTE.closes_ms())
+    return job.result_with_late("windows", windows.select(*SENSOR, window_start(), *results), late)
 
 
 def sensor_evict_count(spark: SparkSession, data_dir: str, *, n_rows: int = 10) -> DataFrame:
@@ -70,7 +78,8 @@ def sensor_age_rollup(
 ) -> DataFrame:
     """Keep a stored series whose buckets widen as they age.
 
-    Each run adds the readings that are new, and thins the stored buckets that have aged since.
+    Each run adds the readings that are new, and thins the stored buckets that have aged since. The
+    series is partitioned by day, so only the files of days that cross an age are rewritten.
     """
     measures = Measures(
         n_readings=count(),
@@ -79,11 +88,15 @@ def sensor_age_rollup(
         avg_temperature=mean("temperature"),
     )
     rollup = AgeRollup(SENSOR, measures, finest, coarser, as_of)
-    layout = Layout(sort_by=(*SENSOR, BUCKET_MS, WIDTH_MS), merge=measures.merge)
+    layout = Layout(partition_by="epoch_day", sort_by=(*SENSOR, BUCKET_MS, WIDTH_MS), merge=measures.merge)
     series = Table(spark, f"{options.output_folder(spark)}/series", layout)
-    rewrite_matches(series, rollup.has_aged(), rollup.thin)
+
+    def by_day(summarize: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+        return lambda rows: summarize(rows).withColumn("epoch_day", floor_div(F.col(BUCKET_MS), DAY_MS))
+
+    rewrite_matches(series, rollup.has_aged(), by_day(rollup.thin))
     readings = usable(SENSOR_READINGS.read(spark, data_dir), "seq")
-    load_in_order(series, readings, "seq", prepare=rollup.summarize, is_merged=True)
+    load_in_order(series, readings, "seq", prepare=by_day(rollup.summarize), is_merged=True, whole_files=True)
     return measures.finish(series.read_merged()).select(
         *SENSOR,
         F.timestamp_millis(BUCKET_MS).alias("bucket_start"),

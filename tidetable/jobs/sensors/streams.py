@@ -13,7 +13,7 @@ from tidetable.operators.routing import tag_outputs
 from tidetable.operators.windows import Windows, window_start
 from tidetable.options import RunOptions
 from tidetable.sources.ascending import AscendingSource
-from tidetable.streaming.job import MicroBatch, StreamJob
+from tidetable.streaming.job import Late, MicroBatch, StreamJob
 from tidetable.streaming.series import across_windows
 
 ONE_SECOND = Windows("1 second")
@@ -40,9 +40,14 @@ def sensor_average_job(
 def sensor_sliding_average(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(), *, delay: str = DELAY
 ) -> DataFrame:
-    """Stream each sensor's average over the past hour, every 15 minutes."""
+    """Stream each sensor's average over the past hour, every 15 minutes.
+
+    On live input, readings that are too late for all their windows go to the table ``late``.
+    """
     job = StreamJob(spark, options)
-    return job.result("windows", _per_window(_readings(job, data_dir, delay), PAST_HOUR, average()))
+    readings = _readings(job, data_dir, delay)
+    averages = _per_window(readings, PAST_HOUR, average())
+    return job.result_with_late("windows", averages, Late(readings, PAST_HOUR.closes_ms()))
 
 
 def sensor_high_low_job(
@@ -69,7 +74,8 @@ def sensor_source_job(
         path=SENSOR_READINGS.path(data_dir),
         time_column="event_ms",
     )
-    return job.result("windows", _per_window(job.on_event_time(usable(readings)), ONE_SECOND, average()))
+    timed = job.on_event_time(usable(readings), in_order=True)
+    return job.result("windows", _per_window(timed, ONE_SECOND, average()))
 
 
 def sensor_processing_time_windows(

@@ -23,8 +23,9 @@ from tidetable.options import RunOptions
 from tidetable.sources.topics import BLANK, BROKEN, GOOD, POSITION, decode_messages, kafka_messages
 from tidetable.streaming.counting import complete_blocks
 from tidetable.streaming.dedupe import first_deliveries
-from tidetable.streaming.job import MicroBatch, StreamJob
-from tidetable.tables.table import Layout, Load
+from tidetable.streaming.job import Late, MicroBatch, StreamJob
+from tidetable.tables.loading import load_in_order
+from tidetable.tables.table import Layout
 
 USER_UPDATES = ("user_updates",)
 USER_ID = T.DecimalType(20, 0)
@@ -113,10 +114,13 @@ def topic_directory_upsert(
     job, latest = StreamJob(spark, options), partial(keep_latest, order="set_by")
     users = job.table("users", Layout(sort_by=["id"], merge=latest))
     position = "struct<broker_ts: timestamp, partition_no: bigint, offset_no: bigint, line_no: int>"
-    directory = USER_DIRECTORY.read(spark, data_dir).select(
-        F.col("user_id").cast(USER_ID).alias("id"), "user_name", F.lit(None).cast(position).alias("set_by")
-    )
-    users.append(directory, Load("directory", 1), is_merged=True)
+
+    def unset(directory: DataFrame) -> DataFrame:
+        user_id = F.col("user_id").cast(USER_ID).alias("id")
+        return directory.select(user_id, "user_name", F.lit(None).cast(position).alias("set_by"))
+
+    directory = USER_DIRECTORY.read(spark, data_dir)
+    load_in_order(users, directory, "user_id", prepare=unset, is_merged=True, whole_files=True)
 
     def step(batch: MicroBatch) -> None:
         lines = decode_messages(batch.rows, FORMATS["json"], USER_RECORD).where(F.col("status") == GOOD)
@@ -134,17 +138,19 @@ def topic_ingestion_time_windows(
 ) -> DataFrame:
     """Count each topic's messages and bytes per 2 minutes of the time they reached the broker.
 
-    That time never runs backwards, so the only wait is for a partition read behind the others.
+    No stored message is late. Live input waits ``partition_lag`` for a partition that is read behind
+    the others, and messages that are even later go to the table ``late``.
     """
     job = StreamJob(spark, options)
     messages = job.stream(TOPIC_MESSAGES, data_dir).select(
         *POSITION, F.unix_millis("broker_ts").alias(EVENT_MS), F.octet_length("payload").alias("size")
     )
-    timed = job.on_event_time(messages, partition_lag)
-    distinct = Windows("2 minutes").aggregate(timed, POSITION, Measures(size=highest("size")))
+    timed, windows = job.on_event_time(messages, partition_lag), Windows("2 minutes")
+    distinct = windows.aggregate(timed, POSITION, Measures(size=highest("size")))
     measures = Measures(n_messages=count(), n_bytes=total("size"))
     traffic = measures.aggregate(distinct, ["topic", *window_columns(distinct)])
-    return job.result("traffic", traffic.select("topic", window_start(), *measures.names))
+    results = traffic.select("topic", window_start(), *measures.names)
+    return job.result_with_late("traffic", results, Late(timed, windows.closes_ms()))
 
 
 def _messages(job: StreamJob, data_dir: str, brokers: str | None, topics: Sequence[str]) -> DataFrame:

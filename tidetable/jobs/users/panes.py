@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +18,9 @@ from tidetable.jobs.users.events import (
     batch_ts,
     by_arrival_minute,
     event_total,
+    is_usable,
     usable,
 )
-from tidetable.operators.callbacks import Aggregator
 from tidetable.operators.sessions import timestamp_bounds
 from tidetable.operators.windows import WINDOW_MS, window_start
 from tidetable.options import RunOptions
@@ -31,9 +29,8 @@ from tidetable.streaming.conditions import Marker, Pattern, Volume
 from tidetable.streaming.counting import counted_panes
 from tidetable.streaming.job import MicroBatch, StreamJob
 from tidetable.streaming.panes import TICK_MS, batch_panes, event_time_panes, timed_panes, with_retractions
-from tidetable.streaming.sessions import session_changes
+from tidetable.streaming.sessions import session_changes, timed_session_changes
 from tidetable.streaming.thresholds import threshold_panes
-from tidetable.streaming.triggers import Action, Trigger, TriggerContext, triggered_panes
 from tidetable.streaming.views import AggregateView
 
 USER_WINDOW = (*USER, WINDOW_MS)
@@ -102,7 +99,7 @@ def user_count_trigger_panes(
         )
 
     job = StreamJob(spark, options)
-    return job.stepwise_result("panes", usable(job.stream(USER_EVENTS, data_dir), "seq"), step)
+    return job.stepwise_result("panes", usable(job.stream(USER_EVENTS, data_dir), "seq"), step, ends=False)
 
 
 def user_early_ontime_late_panes(
@@ -155,7 +152,7 @@ def user_activity_levels(
         changes = with_retractions(batch_panes(batch.state, events, USER_WINDOW, Measures(n_rows=count())))
         levels.add(batch, changes.withColumn("min_events", F.expr("shiftleft(1L, length(bin(n_rows)) - 1)")))
 
-    job.for_each_batch(usable(job.stream(USER_EVENTS, data_dir)), step).run()
+    job.for_each_batch(usable(job.stream(USER_EVENTS, data_dir)), step, ends=False).run()
     return levels.read().where("n_users > 0").select(window_start(), "min_events", "n_users")
 
 
@@ -175,6 +172,33 @@ def user_session_retractions(
     return job.stepwise_result("changes", events, step)
 
 
+def user_session_timed_retractions(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = RunOptions(),
+    *,
+    gap: str = "1 minute",
+    lateness: str = "10 minutes",
+    delay: str = DELAY,
+) -> DataFrame:
+    """Emit early, on-time and late session totals that withdraw earlier ones, up to a limit on lateness.
+
+    After that a session's state is released, and events for it go to the table ``late``.
+    """
+    job = StreamJob(spark, options)
+    late_events = job.table("late")
+
+    def step(batch: MicroBatch) -> DataFrame:
+        events = by_arrival_minute(batch.state, batch.rows)
+        sums = {"n_rows": F.lit(1), "total": F.col("event_count")}
+        changes, late = timed_session_changes(batch.state, events, USER, gap, sums, delay, lateness)
+        batch.emit(late_events, late.drop(BATCH_MS).withColumnRenamed("_arrived", "arrival_ts"))
+        return changes.select("user_id", batch_ts(), *timestamp_bounds("session"), "timing", *sums, "sign")
+
+    events = job.stream(USER_EVENTS, data_dir).where(is_usable()).withColumn("_arrived", F.col("arrival_ts"))
+    return job.stepwise_result("changes", events, step)
+
+
 def user_data_driven_panes(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(), *, max_bytes: int = 1024
 ) -> DataFrame:
@@ -194,58 +218,4 @@ def user_data_driven_panes(
     job = StreamJob(spark, options)
     size = F.octet_length("detail").alias("size")
     events = attributed(job.stream(USER_EVENTS, data_dir), "seq", "event_kind", size)
-    return job.stepwise_result("panes", events, step)
-
-
-class PurchaseTrigger(Trigger):
-    """Reports on a purchase, starts over after an error or a logout, and reports at the end."""
-
-    ACTIONS = {"buy": Action.FIRE, "error": Action.PURGE, "logout": Action.FIRE_AND_PURGE}
-
-    def on_row(self, row: Any, context: TriggerContext) -> Action:
-        context.event_timers.add(context.window.end_ms)
-        context.cause = row.event_kind
-        return self.ACTIONS.get(row.event_kind, Action.CONTINUE)
-
-    def on_event_time(self, time_ms: int, context: TriggerContext) -> Action:
-        context.cause = "timer"
-        return Action.FIRE
-
-
-COUNT_AND_TOTAL = Aggregator(
-    create=lambda: (0, 0),
-    add=lambda sums, row: (sums[0] + 1, sums[1] + (row.event_count or 0)),
-    merge=lambda first, second: (first[0] + second[0], first[1] + second[1]),
-    result=tuple,
-    schema="n_rows bigint, total bigint",
-)
-
-
-def user_custom_trigger(
-    spark: SparkSession,
-    data_dir: str,
-    options: RunOptions = RunOptions(),
-    *,
-    trigger: Trigger = PurchaseTrigger(),
-    delay: str = DELAY,
-) -> DataFrame:
-    """Let a rule decide, on each event and timer, whether a 5-minute window fires or is emptied."""
-
-    def step(batch: MicroBatch) -> DataFrame:
-        watermark = batch.state.watermark(batch.rows, delay)
-        panes = triggered_panes(
-            batch.state,
-            batch.rows,
-            USER,
-            "seq",
-            FIVE_MINUTES,
-            trigger,
-            COUNT_AND_TOTAL,
-            watermark,
-            batch.clock_ms,
-        )
-        return panes.select("user_id", window_start(), "pane_no", "cause", "n_rows", "total")
-
-    job = StreamJob(spark, options)
-    events = usable(job.stream(USER_EVENTS, data_dir), "seq", "event_kind")
-    return job.stepwise_result("panes", events, step, ticks=True)
+    return job.stepwise_result("panes", events, step, ends=False)

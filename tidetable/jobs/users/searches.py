@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidetable.functions.measures import Measures, count, total
-from tidetable.functions.time import is_event_time
 from tidetable.functions.values import search_term
 from tidetable.jobs.datasets import USER_EVENTS
 from tidetable.jobs.users.events import DELAY, FIVE_MINUTES
 from tidetable.operators.keyed import prefix_totals
 from tidetable.operators.windows import window_start
 from tidetable.options import RunOptions
-from tidetable.streaming.job import MicroBatch, StreamJob
-from tidetable.streaming.series import SpikeRule, spike_signals
+from tidetable.streaming.job import Late, MicroBatch, StreamJob
+from tidetable.streaming.series import SpikeRule, counts_and_silences, spike_signals
 
 
 def search_spike_signals(
@@ -24,17 +23,20 @@ def search_spike_signals(
     rule: SpikeRule = SpikeRule(),
     delay: str = DELAY,
 ) -> DataFrame:
-    """Signal when the searches for a term start and stop spiking, in 5-minute windows."""
+    """Signal when the searches for a term start and stop spiking, in 5-minute windows.
+
+    On live input, searches whose window has closed go to the table ``late``.
+    """
 
     def step(batch: MicroBatch) -> DataFrame:
-        watermark = batch.state.watermark(batch.rows, delay)
-        signals = spike_signals(batch.state, batch.rows, ["term"], FIVE_MINUTES, rule, watermark)
+        signals = spike_signals(batch.state, batch.rows, ["term"], FIVE_MINUTES, rule)
         named = signals.withColumnRenamed("n_rows", "n_searches")
         return named.select("term", window_start(), "signal", "n_searches")
 
     job = StreamJob(spark, options)
-    searches = _searches(job.stream(USER_EVENTS, data_dir)).where(is_event_time("event_ms"))
-    return job.stepwise_result("signals", searches.select("term", "event_ms"), step)
+    searches = job.on_event_time(_searches(job.stream(USER_EVENTS, data_dir)).select("seq", "term", "event_ms"), delay)
+    counts = counts_and_silences(searches, ["term"], FIVE_MINUTES)
+    return job.stepwise_result("signals", counts, step, ends=False, late=Late(searches, FIVE_MINUTES.closes_ms()))
 
 
 def search_prefix_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.functions.measures import Measures, count, highest, lowest, total
-from tidetable.functions.time import format_minute
+from tidetable.functions.time import duration_ms, format_minute
 from tidetable.jobs.datasets import USER_EVENTS
 from tidetable.jobs.users.events import (
     DELAY,
@@ -19,11 +19,11 @@ from tidetable.jobs.users.events import (
     usable,
 )
 from tidetable.operators.sessions import timestamp_bounds
-from tidetable.operators.windows import WINDOW_MS, Windows, window_start
+from tidetable.operators.windows import EVENT_TIME, WINDOW_MS, Windows, window_start
 from tidetable.options import RunOptions
 from tidetable.streaming.counting import row_windows
-from tidetable.streaming.job import MicroBatch, StreamJob
-from tidetable.streaming.sessions import closed_sessions
+from tidetable.streaming.job import Late, MicroBatch, StreamJob
+from tidetable.streaming.sessions import SESSION_SHIFT_MS, closed_sessions
 from tidetable.streaming.state import State
 
 
@@ -81,15 +81,15 @@ def user_sessions(
     gap: str = "30 minutes",
     delay: str = DELAY,
 ) -> DataFrame:
-    """Cut each user's activity into sessions that end after a pause of more than ``gap``."""
-
-    def step(batch: MicroBatch) -> DataFrame:
-        watermark = batch.state.watermark(batch.rows, delay)
-        closed = closed_sessions(batch.state, batch.rows, USER, gap, rows_and_total(), watermark)
-        return closed.select("user_id", *timestamp_bounds("session"), "n_rows", "total")
+    """Cut each user's activity into sessions that end after a pause of more than ``gap``.
 
+    On live input, events that come too late for their session go to the table ``late``.
+    """
     job = StreamJob(spark, options)
-    return job.stepwise_result("sessions", usable(job.stream(USER_EVENTS, data_dir)), step)
+    events = job.on_event_time(usable(job.stream(USER_EVENTS, data_dir), "seq"), delay, shift_ms=SESSION_SHIFT_MS)
+    closed = closed_sessions(events, USER, gap, rows_and_total())
+    sessions = closed.select("user_id", *timestamp_bounds("session"), "n_rows", "total")
+    return job.result_with_late("sessions", sessions, Late(events, F.unix_millis(EVENT_TIME) + duration_ms(gap)))
 
 
 def user_tumbling_row_windows(
@@ -103,7 +103,8 @@ def user_tumbling_row_windows(
         return windows.selectExpr("user_id", "window_no", "first_seq", "seq AS last_seq", "total")
 
     job = StreamJob(spark, options)
-    return job.stepwise_result("windows", attributed(job.stream(USER_EVENTS, data_dir), "seq"), step)
+    events = attributed(job.stream(USER_EVENTS, data_dir), "seq")
+    return job.stepwise_result("windows", events, step, ends=False)
 
 
 def user_sliding_row_windows(
@@ -121,7 +122,8 @@ def user_sliding_row_windows(
         return windows.selectExpr("user_id", "window_no", "seq AS last_seq", "n_rows", "total")
 
     job = StreamJob(spark, options)
-    return job.stepwise_result("windows", attributed(job.stream(USER_EVENTS, data_dir), "seq"), step)
+    events = attributed(job.stream(USER_EVENTS, data_dir), "seq")
+    return job.stepwise_result("windows", events, step, ends=False)
 
 
 def unkeyed_row_windows(

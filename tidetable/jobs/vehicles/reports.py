@@ -31,7 +31,7 @@ def vehicle_top_speed_job(
     job = StreamJob(spark, options)
     reports = job.stream(VEHICLE_REPORTS, data_dir).select("vehicle_id", "seq", "distance_m", "speed")
     located = reports.where(F.col("vehicle_id").isNotNull() & is_finite("distance_m"))
-    return job.stepwise_result("stretches", located, step)
+    return job.stepwise_result("stretches", located, step, ends=False)
 
 
 def report_time_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def ad_billing_daily_job(
     """
     job = StreamJob(spark, options)
     measures = Measures(n_views=count(), ad_ms=total("ad_watch_ms"), charge=total(F.expr(COST)))
-    bills = AggregateView(job, "bills", ["advertiser_id", "bill_date"], measures)
+    bills = AggregateView(job, "bills", ["advertiser_id"], measures, partition_by="bill_date")
     quarantine = job.table("quarantine")
 
     def step(batch: MicroBatch) -> None:
@@ -53,7 +53,8 @@ def ad_billing_daily_job(
     plays = job.stream(VIDEO_PLAYS, data_dir).where("ad_id IS NOT NULL")
     shown = plays.select("play_id", "ad_id", "start_ts", "ad_watch_ms", "arrival_ts")
     job.for_each_batch(shown, step, ends=False).run()
-    return bills.read().withColumn("charge", F.col("charge").cast("decimal(24,4)"))
+    charge = F.col("charge").cast("decimal(24,4)")
+    return bills.read().select("advertiser_id", "bill_date", "n_views", "ad_ms", charge)
 
 
 def unpopular_ads(
@@ -73,7 +74,8 @@ def unpopular_ads(
         revisions = session_revisions(batch.state, fragments, VIEWING, watched, per=["ad_id"])
         ads.add(batch, revisions.where("ad_id IS NOT NULL"))
 
-    job.for_each_batch(viewings(job.stream(VIDEO_PLAYS, data_dir), "ad_id", "ad_watch_ms"), step).run()
+    plays = viewings(job.stream(VIDEO_PLAYS, data_dir), "ad_id", "ad_watch_ms")
+    job.for_each_batch(plays, step, ends=False).run()
     return ads.read().withColumn("unpopular", F.col("n_short") * 2 > F.col("n_sessions"))
 
 

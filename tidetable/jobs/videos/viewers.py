@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidetable.functions.measures import Measures, approx_distinct, count, distinct_values, total
-from tidetable.functions.time import instant, utc_date
+from tidetable.functions.measures import Measures, approx_distinct, count, distinct_values, mean, total
+from tidetable.functions.time import DAY_MS, floor_to, instant, utc_date
 from tidetable.functions.values import non_negative
 from tidetable.jobs.datasets import VIDEO_PLAYS
 from tidetable.jobs.videos.plays import SESSION_GAP, VIEWING, viewings
@@ -14,6 +16,12 @@ from tidetable.operators.recommend import TasteGroups
 from tidetable.operators.sessions import merged_intervals, sessions, timestamp_bounds
 from tidetable.operators.trees import resolve_trees
 from tidetable.options import RunOptions
+from tidetable.streaming.arrivals import BATCH_MS, arrival_batches
+from tidetable.streaming.dedupe import first_deliveries
+from tidetable.streaming.job import MicroBatch, StreamJob
+from tidetable.streaming.trees import tree_changes
+from tidetable.streaming.views import AggregateView
+from tidetable.tables.loading import load_in_order
 from tidetable.tables.table import Layout, Table
 
 
@@ -45,23 +53,81 @@ def activity_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.withColumnRenamed("root", "root_play_id")
 
 
+def activity_tree_updates_job(
+    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(), *, period: str = "1 hour"
+) -> DataFrame:
+    """Publish incomplete activity trees after every ``period`` of arrivals, withdrawing those that changed."""
+
+    def step(batch: MicroBatch) -> DataFrame:
+        fresh = first_deliveries(batch.state, batch.rows, ["play_id"], "arrival_ts")
+        plays = arrival_batches(batch.state, fresh, "arrival_ts", period)
+        sums = {"watched_ms": non_negative("watch_ms")}
+        return tree_changes(batch.state, plays, "play_id", "from_play_id", sums).selectExpr(
+            f"timestamp_millis({BATCH_MS}) AS batch_ts", "root AS root_play_id", "tree_size", "max_depth", *sums, "sign"
+        )
+
+    job = StreamJob(spark, options)
+    plays = job.stream(VIDEO_PLAYS, data_dir).select("play_id", "from_play_id", "watch_ms", "arrival_ts")
+    return job.stepwise_result("changes", plays, step)
+
+
+def video_daily_view_job(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = RunOptions(),
+    *,
+    partition_by: str = "play_date",
+    sort_by: Sequence[str] = ("video_id",),
+) -> DataFrame:
+    """Keep each video's viewing figures current in a view that is partitioned by day.
+
+    A late upload touches only its own day, and a viewer counts once per day and video.
+    """
+    job = StreamJob(spark, options)
+    is_play, watched = F.col("play_id").isNotNull(), F.when(F.col("watch_ms") >= 0, F.col("watch_ms"))
+    measures = Measures(
+        n_plays=count(is_play), n_viewers=count(~is_play), watched_ms=total(watched), avg_watch_ms=mean(watched)
+    )
+    view = AggregateView(job, "figures", sort_by, measures, partition_by)
+    viewer = list(dict.fromkeys([*sort_by, partition_by, "user_id"]))
+
+    def step(batch: MicroBatch) -> None:
+        day_ms = floor_to(F.unix_millis("start_ts"), DAY_MS)
+        fresh = first_deliveries(batch.state, batch.rows, ["play_id"], "start_ts")
+        plays = fresh.withColumns({"play_date": utc_date(day_ms), "day_ts": F.timestamp_millis(day_ms)})
+        new_viewers = first_deliveries(batch.state, plays.select(*viewer, "day_ts").dropna(), viewer, "day_ts")
+        view.add(batch, plays.unionByName(new_viewers, allowMissingColumns=True))
+
+    plays = job.stream(VIDEO_PLAYS, data_dir).dropna(subset=["video_id", "start_ts"])
+    job.for_each_batch(plays.select("play_id", *VIEWING, "start_ts", "watch_ms"), step, ends=False).run()
+    return view.read()
+
+
 def approx_video_viewers(
-    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = RunOptions(),
+    *,
+    first_day: str | None = None,
+    last_day: str | None = None,
 ) -> DataFrame:
-    """Estimate each video's distinct viewers from stored daily sketches.
+    """Estimate each video's distinct viewers over any range of days from stored daily sketches.
 
-    Sketches count a viewer once however often they are added, so plays may be loaded again.
+    Each run sketches only the plays that are new.
     """
-    viewers = Measures(approx_viewers=approx_distinct("user_id"))
+    viewers, day = Measures(approx_viewers=approx_distinct("user_id")), F.col("play_date")
     layout = Layout(sort_by=["play_date", "video_id"], merge=viewers.merge)
     sketches = Table(spark, f"{options.output_folder(spark)}/sketches", layout)
-    plays = viewings(VIDEO_PLAYS.read(spark, data_dir))
-    dated = plays.withColumn("play_date", utc_date(F.unix_millis("start_ts")))
-    sketches.append(viewers.start(dated, layout.keys), is_merged=True)
+    plays = VIDEO_PLAYS.read(spark, data_dir).withColumn("play_date", utc_date(F.unix_millis("start_ts")))
+
+    def sketched(load: DataFrame) -> DataFrame:
+        return viewers.start(viewings(load, "play_date"), layout.keys)
+
+    load_in_order(sketches, plays, "play_id", prepare=sketched, is_merged=True, whole_files=True)
     sketches.compact_small_parts()
 
-    n_days = F.count("play_date").alias("n_days")
-    return viewers.finish(sketches.read_merged().groupBy("video_id").agg(n_days, *viewers.merged()))
+    chosen = sketches.read_merged().where(day.between(first_day or day, last_day or day))
+    return viewers.finish(chosen.groupBy("video_id").agg(F.count(day).alias("n_days"), *viewers.merged()))
 
 
 def video_recommendations(

@@ -6,7 +6,7 @@ yield tuples of a declared schema. Select only the columns they need beforehand.
 
 from __future__ import annotations
 
-from collections import deque
+from collections import deque, namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidetable.operators.joins import IS_LEFT, tag_sides
+from tidetable.operators.joins import IS_LEFT, LEFT_MS, RIGHT_MS, tag_sides
 from tidetable.operators.python_rows import (
     KeyedRows,
     as_struct,
@@ -85,6 +85,24 @@ def map_rows(rows: DataFrame, function: Callable[[Any], tuple], schema: StructTy
     return flat_map(rows, lambda row: [function(row)], schema)
 
 
+def apply_to_pairs(
+    pairs: DataFrame,
+    left_columns: Sequence[str],
+    right_columns: Sequence[str],
+    function: Callable[[Any, Any, int, int], Iterable[tuple]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Call ``function`` with both rows and both event times of each pair of a window or interval join."""
+    sides = F.struct(*left_columns).alias("left"), F.struct(*right_columns).alias("right")
+
+    def per_pair(keyed_rows: KeyedRows) -> Iterator[tuple]:
+        as_left, as_right = (namedtuple("Row", names, rename=True) for names in (left_columns, right_columns))
+        for _, (left, right, left_ms, right_ms) in keyed_rows:
+            yield from function(as_left(*left), as_right(*right), left_ms, right_ms)
+
+    return map_partitions(pairs.select(*sides, LEFT_MS, RIGHT_MS), [], per_pair, schema)
+
+
 def aggregate_with(rows: DataFrame, keys: Sequence[str], aggregator: Aggregator) -> DataFrame:
     """One result per key. Each task accumulates its own rows, and only accumulators are shuffled."""
     return finish_accumulators(accumulate(rows, keys, aggregator), keys, aggregator)

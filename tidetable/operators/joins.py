@@ -14,17 +14,18 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidetable.functions.time import duration_ms, floor_div
+from tidetable.functions.time import START_OF_TIME_MS, duration_ms, floor_div
 from tidetable.operators.sessions import END_US, START_US
-from tidetable.operators.windows import EVENT_MS, EVENT_TIME, Windows, window_columns
+from tidetable.operators.windows import EVENT_MS, EVENT_TIME, WINDOW_MS, Windows, window_columns
 from tidetable.plans.pieces import Frame, Pieces, Running
 from tidetable.plans.salting import HotKeys
+from tidetable.plans.splits import SALTS, Splits
 
 Defaults = Mapping[str, object]
 """Values for the columns of a side that is missing. Nulls of matched rows are never replaced."""
 
-HotSides = tuple[HotKeys, HotKeys]
-"""The keys to scatter on the left and on the right. On streams they must not change on a restart."""
+LEFT_MS, RIGHT_MS = "left_ms", "right_ms"
+"""The event times of a pair's two rows."""
 
 HAS_LEFT = "has_left"
 HAS_RIGHT = "has_right"
@@ -44,14 +45,14 @@ def window_join(
     windows: Windows,
     how: str = "inner",
     defaults: Defaults | None = None,
-    hot: HotSides | None = None,
+    splits: Splits | None = None,
 ) -> DataFrame:
     """Pair rows with equal keys once for every window they share.
 
     On watermarked streams a window's rows are released, and its unmatched ones emitted, when it
     closes.
     """
-    left, right = (windows.assign(side).drop(EVENT_MS) for side in (left, right))
+    left, right = (windows.assign(side) for side in (left, right))
     if how == "full":
         # A join of streams takes null keys for equal, so they are made to differ by side.
         left = left.withColumn("_keyless", F.when(_has_keys(keys), 0).otherwise(1))
@@ -63,8 +64,11 @@ def window_join(
         right = right.where(_has_keys(keys))
     else:
         raise ValueError("A window join is inner, left, right or full")
-    left, right, salts = _salted(left, right, hot, how)
-    return _join(left, right, [*keys, *salts, *window_columns(left)], how, defaults).drop("_keyless", *salts)
+    splits, cells = splits or Splits(keys[0]), list(map(F.col, [*keys, WINDOW_MS]))
+    left, right = splits.salted([left, right], how, F.col(WINDOW_MS), cells, EVENT_MS)
+    left, right = left.withColumnRenamed(EVENT_MS, LEFT_MS), right.withColumnRenamed(EVENT_MS, RIGHT_MS)
+    joined = _join(left, right, [*keys, *SALTS, *window_columns(left)], how, defaults)
+    return splits.unsalted(joined, how).drop("_keyless")
 
 
 def interval_join(
@@ -75,7 +79,7 @@ def interval_join(
     upper: str,
     how: str = "inner",
     defaults: Defaults | None = None,
-    hot: HotSides | None = None,
+    splits: Splits | None = None,
 ) -> DataFrame:
     """Pair rows with equal keys where right time minus left time is from ``lower`` to ``upper``.
 
@@ -92,13 +96,15 @@ def interval_join(
     reachable = F.sequence(floor_div(time_ms - upper_ms, width), floor_div(time_ms - lower_ms, width))
     left = left.withColumn("_bucket", floor_div(time_ms, width))
     right = right.where(_has_keys(keys)).withColumn("_bucket", F.explode(reachable))
-    left, right, salts = _salted(left, right, hot, how)
-    equal = [*keys, "_bucket", *salts]
-    theirs = {name: f"_right_{name}" for name in [*equal, EVENT_MS, EVENT_TIME]}
-    right = right.withColumnsRenamed(theirs)
+    splits, earliest_row_ms = splits or Splits(keys[0]), F.col("_bucket") * width + min(lower_ms, 0)
+    cells = [*map(F.col, [*keys, "_bucket"]), floor_div(time_ms, upper_ms - lower_ms + 1)]
+    left, right = splits.salted([left, right], how, earliest_row_ms, cells, EVENT_MS)
+    equal = [*keys, "_bucket", *SALTS]
+    theirs = {name: f"_their_{name}" for name in [*equal, EVENT_TIME]}
+    right = right.withColumnsRenamed(theirs | {EVENT_MS: RIGHT_MS})
 
     conditions = [F.col(name) == F.col(theirs[name]) for name in equal]
-    conditions.append((F.col(theirs[EVENT_MS]) - time_ms).between(lower_ms, upper_ms))
+    conditions.append((F.col(RIGHT_MS) - time_ms).between(lower_ms, upper_ms))
     if EVENT_TIME in left.columns:
         # Spark works out from this condition when a held row can no longer match.
         earliest, latest = (
@@ -106,15 +112,17 @@ def interval_join(
             for bound in (min(lower_ms, 0), max(upper_ms, 0))
         )
         conditions.append(F.col(theirs[EVENT_TIME]).between(earliest, latest))
-    return _join(left, right, conditions, how, defaults).drop("_bucket", *salts, *theirs.values())
+    joined = splits.unsalted(_join(left, right, conditions, how, defaults), how)
+    return joined.withColumn(LEFT_MS, time_ms).drop("_bucket", *theirs.values())
 
 
 def unwindowed_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: HotSides | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], splits: Splits | None = None
 ) -> DataFrame:
     """Pair all rows with equal keys, however far apart in time. Streams hold every row for good."""
-    left, right, salts = _salted(left.where(_has_keys(keys)), right.where(_has_keys(keys)), hot, "inner")
-    return left.join(right, [*keys, *salts]).drop(*salts)
+    splits, sides = splits or Splits(keys[0]), [side.where(_has_keys(keys)) for side in (left, right)]
+    left, right = splits.salted(sides, "inner", F.lit(START_OF_TIME_MS + 1), [], EVENT_MS)
+    return splits.unsalted(left.join(right, [*keys, *SALTS]), "inner")
 
 
 def tag_sides(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -195,7 +203,8 @@ def pair_within_sessions(
     is_shared, is_left = F.col(HAS_LEFT) & F.col(HAS_RIGHT), F.col(IS_LEFT)
     lefts = labelled.where(is_shared & is_left).drop(*right_values)
     rights = labelled.where(is_shared & ~is_left).select(*session, *right_values)
-    joined = lefts.join(rights, session).unionByName(labelled.where(~is_shared))
+    pairs = unwindowed_join(lefts, rights, session, Splits.find(keys[0], lefts, rights, [START_US]))
+    joined = pairs.unionByName(labelled.where(~is_shared))
     return _with_defaults(joined, right_values, defaults).drop(IS_LEFT, EVENT_MS)
 
 
@@ -232,23 +241,6 @@ def membership(rows: DataFrame, members: DataFrame, hot: HotKeys) -> Membership:
     return Membership(lookup(rows, members.select(hot.key).distinct(), hot, "in_set"))
 
 
-def _salted(
-    left: DataFrame, right: DataFrame, hot: HotSides | None, how: str
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides with further join columns. A key that is hot on both fills a grid of tasks.
-
-    A side whose unmatched rows are kept is never replicated, as each copy could go unmatched.
-    """
-    salts = []
-    if hot and hot[0].values and how in ("inner", "left"):
-        left, right = hot[0].scatter(left, "_row_salt"), hot[0].replicate(right, "_row_salt")
-        salts.append("_row_salt")
-    if hot and hot[1].values and how in ("inner", "right"):
-        left, right = hot[1].replicate(left, "_column_salt"), hot[1].scatter(right, "_column_salt")
-        salts.append("_column_salt")
-    return left, right, salts
-
-
 def _has_keys(keys: Sequence[str]) -> Column:
     return reduce(and_, [F.col(key).isNotNull() for key in keys])
 

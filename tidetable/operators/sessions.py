@@ -57,7 +57,7 @@ def merge_fragments(
         pieces: cuts for hot keys, if time does not bound the number of their fragments.
     """
     return (
-        _with_merged_start(fragments, pieces or Pieces(keys, START_US))
+        with_merged_start(fragments, keys, pieces)
         .groupBy(*keys, *per, F.col(MERGED_START_US).alias(START_US))
         .agg(F.max(END_US).alias(END_US), *measures.merged())
     )
@@ -80,8 +80,9 @@ def merged_intervals(
     return measures.finish(merge_fragments(fragments, keys, measures, pieces=pieces))
 
 
-def _with_merged_start(intervals: DataFrame, pieces: Pieces) -> DataFrame:
+def with_merged_start(intervals: DataFrame, keys: Sequence[str], pieces: Pieces | None = None) -> DataFrame:
     """Add ``MERGED_START_US``, the start of the merged window that each interval falls into."""
+    pieces = pieces or Pieces(keys, START_US)
     reached = pieces.scan(pieces.label(intervals), _reached=Running(F.max, END_US, Frame.BEFORE))
     opens = F.col("_reached").isNull() | (F.col("_reached") < F.col(START_US))
     latest_opening = Running(F.max, F.when(opens, F.col(START_US)))

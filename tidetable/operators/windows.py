@@ -64,6 +64,15 @@ class Windows:
         """The exclusive end of an assigned row's window."""
         return F.col(WINDOW_MS) + self.size_ms
 
+    def last_end_ms(self, time_ms: Column) -> Column:
+        """The end of the last window that starts at or before a time."""
+        offset = F.lit(0) if self.offset_ms is None else self.offset_ms
+        return floor_to(time_ms - offset, self.slide_ms) + offset + self.size_ms
+
+    def closes_ms(self) -> Column:
+        """The watermark from which a stream's row is late for all of its windows."""
+        return self.last_end_ms(F.unix_millis(EVENT_TIME))
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """One row for each row and window that holds it, with the start in ``WINDOW_MS``.
 
@@ -76,7 +85,7 @@ class Windows:
         if self.offset_ms is None:
             last = floor_to(time_ms, slide)
         elif EVENT_TIME in rows.columns:
-            raise ValueError("Spark cannot close shifted windows; use closed_windows instead")
+            raise ValueError("Spark cannot close shifted windows; use timed_panes or closed_windows")
         else:
             last = floor_to(time_ms - self.offset_ms, slide) + self.offset_ms
         first = last - reach_back

@@ -32,7 +32,11 @@ class RunOptions:
         checkpoint: the folder for progress and state. By default, one inside ``output``.
         interval: how often a live job processes new input and saves its progress.
         stop_after: how long a live job runs. By default, until it is interrupted.
-        max_files_per_batch: works off a backlog in steps. Files must then be in arrival order.
+        max_files_per_batch: works off a backlog in steps. Where the order of arrival matters to a
+            job, the files must be in that order.
+        live: whether the watermark moves once the backlog is read, so that windows close and later
+            rows for them are late. Otherwise no row is late, and only the end of the input closes
+            anything. By default, only a job that runs until it is stopped is live.
     """
 
     output: str | None = None
@@ -41,6 +45,12 @@ class RunOptions:
     interval: str = "1 minute"
     stop_after: str | None = None
     max_files_per_batch: int | None = None
+    live: bool | None = None
+
+    @property
+    def is_live(self) -> bool:
+        """``live``, or its default."""
+        return self.until is Until.STOPPED if self.live is None else self.live
 
     def output_folder(self, spark: SparkSession) -> str:
         """The given output folder, or else a new one."""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidetable.session import new_work_folder, shared_folder
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -26,12 +28,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
+    """Narrow rows, if they are few and small enough to be broadcast."""
+    fetched = rows.limit(max_rows + 1).toArrow()
+    return fetched if fetched.num_rows <= max_rows and fetched.nbytes <= MAX_BROADCAST_BYTES else None
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow join side and mark it for broadcast if it has at most ``max_rows`` rows.
+    """Compute a narrow join side and mark it for broadcast if it is small.
 
     A larger one is returned as it is, to be joined by shuffle.
     """
-    fetched = rows.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
+    fetched = fetch_if_small(rows, max_rows)
+    return rows if fetched is None else F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))

@@ -7,9 +7,10 @@ run, a restart and a backfill of a year in one step then all give the same resul
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetable.functions.time import END_OF_TIME_MS, duration_ms, floor_to
@@ -25,14 +26,21 @@ WATERMARK_MS = "watermark_ms"
 """The watermark that a row met: the latest event time of earlier batches, less the delay."""
 
 
-def arrival_batches(state: State, rows: DataFrame, arrival: str, period: str) -> DataFrame:
+def arrival_batches(
+    state: State, rows: DataFrame, arrival: str, period: str, inputs: Sequence[Column] = ()
+) -> DataFrame:
     """The rows of the batches that are complete, with ``BATCH_MS`` in place of ``arrival``.
 
     The newest batch is held until a later one begins or the input ends. A row that is delivered
     after its batch is complete joins the one that is open.
+
+    Args:
+        inputs: conditions that tell the rows of several inputs apart. A batch is then held until a
+            later one has begun in each.
     """
     own_batch = floor_to(F.unix_millis(arrival), duration_ms(period))
-    newest = state.advance("arrival_batch", rows, own_batch)
+    batches = [F.when(each, own_batch) for each in inputs] or [own_batch]
+    newest = _slowest(state.advance(f"arrival_batch_{n}", rows, batch) for n, batch in enumerate(batches))
     batched = rows.withColumn(BATCH_MS, F.greatest(own_batch, F.lit(newest.before))).drop(arrival)
     batched = state.with_held("open_batch", batched)
     state.hold("open_batch", batched.where(F.col(BATCH_MS) >= newest.now))
@@ -52,23 +60,36 @@ class Timeline:
     progress: Progress
 
     @classmethod
-    def of(cls, state: State, batched: DataFrame, delay: str) -> Timeline:
-        """Follow the watermark through rows from :func:`arrival_batches`."""
-        reach = (F.max(EVENT_MS) - duration_ms(delay)).alias("_reach")
-        reached = broadcast_if_small(batched.groupBy(BATCH_MS).agg(reach))
-        progress = state.advance("watermark", reached, F.col("_reach"))
+    def of(cls, state: State, batched: DataFrame, delay: str, inputs: Sequence[Column] = ()) -> Timeline:
+        """Follow the watermark through rows from :func:`arrival_batches`.
+
+        Args:
+            inputs: conditions that tell the rows of several inputs apart. The watermark then
+                follows the one that is furthest behind.
+        """
+        reach = F.col(EVENT_MS) - duration_ms(delay)
+        own = {f"_reach_{n}": F.max(F.when(each, reach)) for n, each in enumerate(inputs or [F.lit(True)])}
+        reached = broadcast_if_small(batched.groupBy(BATCH_MS).agg(*[own[name].alias(name) for name in own]))
+        marks = {name: state.advance(name, reached, F.col(name)) for name in own}
+        progress = _slowest(marks.values())
         # There is one row per period here, whatever the volume: half a million for a year of minutes.
         scanned = Pieces([], BATCH_MS).scan(
             reached,
-            _earlier=Running(F.max, "_reach", Frame.BEFORE),
             _last=Running(F.max, BATCH_MS, Frame.WHOLE),
+            **{f"_earlier{name}": Running(F.max, name, Frame.BEFORE) for name in own},
         )
-        before = F.greatest("_earlier", F.lit(progress.before))
+        met = {name: F.greatest(f"_earlier{name}", F.lit(marks[name].before)) for name in own}
+        before = F.array_min(F.array(*met.values()))
+        left_behind = F.array_min(F.array(*[F.greatest(met[name], name) for name in own]))
         ends_input = F.lit(state.input_ended) & (F.col(BATCH_MS) == F.col("_last"))
-        after = F.when(ends_input, END_OF_TIME_MS).otherwise(F.greatest(before, "_reach"))
+        after = F.when(ends_input, END_OF_TIME_MS).otherwise(left_behind)
         batches = scanned.select(BATCH_MS, before.alias(WATERMARK_MS), after.alias("_watermark_after"))
         return cls(batches, progress)
 
+    def listed(self) -> list[tuple[int, int, int]]:
+        """Each batch in order, with the watermarks before and after it. The calendar bounds their number."""
+        return sorted(zip(*self.batches.toArrow().to_pydict().values()))
+
     def stamp(self, batched: DataFrame) -> DataFrame:
         """Add ``WATERMARK_MS``. For the first batch of all it is the start of time."""
         return batched.join(self.batches.select(BATCH_MS, WATERMARK_MS), BATCH_MS)
@@ -82,3 +103,7 @@ class Timeline:
         # The instants are window ends, so the calendar bounds their number as it does the batches'.
         scanned = Pieces([], instant_ms).scan(both, **{name: first})
         return broadcast_if_small(scanned.where(F.col(BATCH_MS).isNull()).drop(BATCH_MS))
+
+
+def _slowest(inputs: Iterable[Progress]) -> Progress:
+    return Progress(*map(min, zip(*inputs)))

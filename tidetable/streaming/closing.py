@@ -1,35 +1,37 @@
-"""Holding windows until the watermark closes them, for logic that Spark's own cannot run.
+"""Holding windows until the watermark of a ``Timeline`` closes them.
 
-Each function takes assigned rows, and drops those whose window had closed before.
+That watermark moves with the recorded arrival time, also within a micro-batch, so Spark's own
+operators cannot follow it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidetable.functions.measures import Measures
-from tidetable.operators.callbacks import Aggregator, accumulate, finish_accumulators
-from tidetable.operators.windows import WINDOW_MS, Windows
+from tidetable.operators.windows import EVENT_MS, WINDOW_MS, Windows
+from tidetable.streaming.arrivals import WATERMARK_MS
 from tidetable.streaming.state import Progress, State
 
 
-def without_late(assigned: DataFrame, windows: Windows, watermark: Progress) -> DataFrame:
-    """The rows whose window was still open when the micro-batch began."""
-    return assigned.where(windows.end_ms() > watermark.before)
+def enters_no_window(windows: Windows) -> Column:
+    """Whether all windows of a stamped row had closed when it arrived."""
+    return windows.last_end_ms(F.col(EVENT_MS)) <= F.col(WATERMARK_MS)
 
 
-def closed_rows(state: State, assigned: DataFrame, windows: Windows, watermark: Progress) -> DataFrame:
-    """All rows of the windows that have just closed.
+def closed_rows(state: State, stamped: DataFrame, windows: Windows, watermark: Progress) -> DataFrame:
+    """The windows that have just closed, as the assigned rows that arrived while they were open.
 
-    This makes a stream operator of anything that needs whole windows: evictors, exact quantiles,
-    and a caller's window or co-group function.
+    This makes a stream operator of anything that needs whole windows: evictors, and a caller's
+    window or co-group function. A row is held once, until the last of its windows closes.
     """
-    rows = state.shared(state.with_held("open_windows", without_late(assigned, windows, watermark)))
-    is_closed = windows.end_ms() <= watermark.now
-    state.hold("open_windows", rows.where(~is_closed))
-    return rows.where(is_closed)
+    rows = state.shared(state.with_held("open_rows", stamped))
+    state.hold("open_rows", rows.where(windows.last_end_ms(F.col(EVENT_MS)) > watermark.now))
+    was_open = windows.end_ms() > F.greatest(WATERMARK_MS, F.lit(watermark.before))
+    return windows.assign(rows).where(was_open & (windows.end_ms() <= watermark.now)).drop(WATERMARK_MS)
 
 
 def closed_windows(
@@ -40,20 +42,9 @@ def closed_windows(
     measures: Measures,
     watermark: Progress,
 ) -> DataFrame:
-    """The results of the windows that have just closed. Only partial values are held."""
+    """The results of the windows that have just closed, from rows on time. Only partial values are held."""
     group = [*keys, WINDOW_MS]
-    return measures.combine(closed_rows(state, measures.start(assigned, group), windows, watermark), group)
-
-
-def closed_aggregates(
-    state: State,
-    assigned: DataFrame,
-    keys: Sequence[str],
-    windows: Windows,
-    aggregator: Aggregator,
-    watermark: Progress,
-) -> DataFrame:
-    """A caller's aggregate of the windows that have just closed. Only accumulators are held."""
-    group = [*keys, WINDOW_MS]
-    closed = closed_rows(state, accumulate(assigned, group, aggregator), windows, watermark)
-    return finish_accumulators(closed, group, aggregator)
+    partials = state.shared(state.with_held("open_windows", measures.start(assigned, group)))
+    is_closed = windows.end_ms() <= watermark.now
+    state.hold("open_windows", partials.where(~is_closed))
+    return measures.combine(partials.where(is_closed), group)

@@ -17,7 +17,7 @@ def first_deliveries(state: State, rows: DataFrame, identity: Sequence[str], tim
     shuffle, and only the identities of the same days are looked at.
     """
     keys = [*identity, time]
-    history = History("delivered", keys, time_ms=F.unix_millis(time))
+    history = History(f"delivered_{'_'.join(identity)}", keys, time_ms=F.unix_millis(time))
     fresh, earlier = rows.distinct(), state.recall(history, rows)
     if earlier is not None:
         fresh = fresh.join(earlier, keys, "left_anti")

@@ -2,42 +2,62 @@
 
 from __future__ import annotations
 
+import json
 import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidetable.functions.time import duration_ms, is_event_time
+from tidetable.functions.time import END_OF_TIME_MS, START_OF_TIME_MS, duration_ms, is_event_time
 from tidetable.operators.windows import EVENT_MS, EVENT_TIME, event_time
 from tidetable.options import RunOptions, Until
 from tidetable.session import overridden
 from tidetable.sources.datasets import Dataset
-from tidetable.streaming.settings import stream_settings
-from tidetable.streaming.signals import InputEndedError, Signalled, Signals, refuse_rows_after_end
-from tidetable.streaming.state import StateFolder, StoredState
-from tidetable.tables.folders import Folder
+from tidetable.sources.files import is_among, path_id
+from tidetable.streaming.settings import STEP_SETTINGS, stream_settings
+from tidetable.streaming.signals import InputEndedError, Signals, refuse_rows_after_end
+from tidetable.streaming.state import Progress, StateFolder, StoredState
+from tidetable.tables.folders import CommitFolder, Folder
 from tidetable.tables.table import Layout, Load, Table
 
+STEPS = "steps"
+
+
+class Late(NamedTuple):
+    """The watermarked input of one of Spark's operators, and the watermark that makes a row late."""
+
+    rows: DataFrame
+    closes_ms: Column
+
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """One step of a stream.
-
-    Attributes:
-        clock_ms: the machine's time for this step if the stream ticks; the same on a replay.
-    """
+    """One step of a stream."""
 
     rows: DataFrame
     state: StoredState
     load: Load
-    clock_ms: int | None = None
+    checkpoint: Folder
+
+    @property
+    def watermark(self) -> Progress:
+        """Spark's watermarks, from its log: the one that makes rows late, and the one that closes windows."""
+
+        def logged(batch_id: int) -> int:
+            if batch_id < 0:
+                return START_OF_TIME_MS
+            metadata = self.checkpoint.read_text(f"sinks/{STEPS}/offsets/{batch_id}").splitlines()[1]
+            return json.loads(metadata)["batchWatermarkMs"] or START_OF_TIME_MS
+
+        batch_id = self.state.batch_id
+        return Progress(logged(batch_id - 1), END_OF_TIME_MS if self.state.input_ended else logged(batch_id))
 
     @property
     def revision(self) -> Column:
@@ -50,6 +70,9 @@ class MicroBatch:
         table.compact_small_parts()
 
 
+Step = Callable[[MicroBatch], None]
+
+
 class StreamJob:
     """One streaming job. Declare its sources and sinks, then call :meth:`run`."""
 
@@ -60,7 +83,7 @@ class StreamJob:
         self._signals = Signals(spark, self._checkpoint)
         self._writers: dict[str, DataStreamWriter] = {}
         self._readers: dict[str, Callable[[], DataFrame]] = {}
-        self._polls_sources = False
+        self._polls_sources = self._holds_watermark = self._follows_clock = False
 
     def stream(self, dataset: Dataset, data_dir: str) -> DataFrame:
         """A stored dataset as a stream."""
@@ -77,13 +100,22 @@ class StreamJob:
         """The same rows, in a stream that has a micro-batch at every interval even when idle."""
         return rows.unionByName(self._signals.ticks().where("false").select(), allowMissingColumns=True)
 
-    def on_event_time(self, rows: DataFrame, delay: str = "0 seconds") -> DataFrame:
-        """Let a watermark trail the latest ``EVENT_MS`` by ``delay``. Rows without a time go.
+    def on_event_time(
+        self, rows: DataFrame, delay: str = "0 seconds", *, in_order: bool = False, shift_ms: int = 0
+    ) -> DataFrame:
+        """On live input, let a watermark trail the latest ``EVENT_MS`` by ``delay``. Rows without a time go.
+
+        It stands still while a backlog is read, in however many steps and runs. The end of the input
+        moves it to the end of time, which closes everything.
 
-        The end of the input moves the watermark to the end of time, which closes everything.
+        Args:
+            in_order: the source delivers rows by time, so the watermark may always move.
+            shift_ms: how far ahead of ``EVENT_MS`` the watermarked time runs.
         """
-        timed = rows.where(is_event_time(EVENT_MS)).withColumn(EVENT_TIME, event_time(F.col(EVENT_MS)))
-        return self._signals.watermarked(timed, delay)
+        self._holds_watermark |= not in_order
+        time_ms = F.col(EVENT_MS) + shift_ms
+        timed = rows.where(is_event_time(EVENT_MS)).withColumn(EVENT_TIME, event_time(time_ms))
+        return self._signals.watermarked(timed, delay, holds=not in_order)
 
     def on_processing_time(self, rows: DataFrame, clock: str | None = None) -> DataFrame:
         """Time rows by a recorded ``clock`` column that never runs backwards, or by the machine's.
@@ -95,14 +127,28 @@ class StreamJob:
             return self.on_event_time(rows.withColumn(EVENT_MS, F.unix_millis(clock)), "1 ms")
         now = F.current_timestamp()
         timed = rows.withColumns({EVENT_MS: F.unix_millis(now), EVENT_TIME: now})
-        return self._signals.watermarked(timed, "1 ms", ticks=True)
-
-    def settled(self, name: str, decide: Callable[[], Any]) -> Any:
-        """A JSON value that is decided on the first run and stays the same after restarts."""
-        file = f"settled/{name}.json"
-        if not self._checkpoint.exists(file):
-            self._checkpoint.create_json(file, decide())
-        return self._checkpoint.read_json(file)
+        return self._signals.watermarked(timed, "1 ms", holds=False, ticks=True)
+
+    def follow_clock(self) -> None:
+        """Declare an operator with processing-time timers, for which Spark never stops by itself."""
+        self._follows_clock = True
+
+    def revised(self, name: str, revise: Callable[[Any], Any]) -> Any:
+        """A JSON value in the checkpoint that each run derives from the last run's, or from None."""
+        versions = CommitFolder(self.spark, self._checkpoint.child(f"decisions/{name}"))
+        version, before = versions.latest()
+        value = json.loads(json.dumps(revise(before)))
+        if value != before:
+            versions.commit(version + 1, value)
+        return value
+
+    def was_read(self, sink: str) -> Column | None:
+        """Whether a stored row's file is in the log of what a sink's stream has read; None before it ran."""
+        logs = f"sinks/{sink}/sources"
+        if not self._checkpoint.exists(logs):
+            return None
+        entries = self.spark.read.json(self._checkpoint.child(logs), "path string", recursiveFileLookup=True)
+        return is_among(path_id(), entries.dropna().selectExpr(path_id("path")).distinct().toArrow()[0].to_pylist())
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamJob:
         """Write each row of a stream once, to the Parquet folder ``name`` in the output."""
@@ -124,41 +170,47 @@ class StreamJob:
     def for_each_batch(
         self,
         rows: DataFrame,
-        step: Callable[[MicroBatch], None],
+        step: Step,
         *,
         mode: str = "append",
         ends: bool = True,
-        ticks: bool = False,
+        late: Late | None = None,
     ) -> StreamJob:
         """Call ``step`` for every micro-batch of a stream, and commit its state afterwards.
 
         Args:
-            ends: tell the step when the input ends. Otherwise the job can always be resumed.
-            ticks: call the step at every interval, also while no rows come in.
+            ends: tell the step when the input ends. Otherwise its state is always kept.
+            late: the input from which ``rows`` are computed. On live input, the rows that Spark
+                drops from it go to the table ``late``.
         """
-        folder, has_signals = StateFolder(self.spark, self._checkpoint.child("state")), ends or ticks
+        folder = StateFolder(self.spark, self._checkpoint.child("state"))
+        if late:
+            rows, step = self._setting_late_aside(rows, step, late)
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            given = self._signals.separate(batch, ticks) if has_signals else Signalled(batch)
-            state = StoredState(folder, batch_id, ends and given.input_ended)
-            load = Load(self._checkpoint.path, batch_id)
-            _run_step(step, MicroBatch(given.rows, state, load, given.clock_ms))
+            given, input_ended = self._signals.separate(batch) if ends else (batch, False)
+            state, load = StoredState(folder, batch_id, input_ended), Load(self._checkpoint.path, batch_id)
+            _run_step(step, MicroBatch(given, state, load, self._checkpoint))
 
-        stream = self._signals.mixed_into(rows, ticks) if has_signals else rows
-        return self._add("steps", stream.writeStream.outputMode(mode).foreachBatch(process))
+        stream = self._signals.mixed_into(rows) if ends else rows
+        return self._add(STEPS, stream.writeStream.outputMode(mode).foreachBatch(process))
 
     def run(self) -> StreamJob:
         """Run the declared sinks for as long as the options say."""
-        must_end = self.options.until is Until.END_OF_INPUT and not self._signals.has_ended()
-        if self.options.until is Until.STOPPED:
-            self._run_live()
-        elif self._polls_sources:
-            self._run_polling(must_end)
+        options, signals = self.options, self._signals
+        goes_live = options.is_live and self._holds_watermark
+        signal = signals.end if options.until is Until.END_OF_INPUT else signals.go_live if goes_live else None
+        if options.until is Until.STOPPED:
+            if goes_live and options.max_files_per_batch:
+                self._run_polling(signal)
+            self._run_live(signal)
+        elif self._polls_sources or self._follows_clock or (options.max_files_per_batch and self._holds_watermark):
+            self._run_polling(signal)
         else:
-            if must_end and self.options.max_files_per_batch:
-                # The backlog takes several micro-batches, and the end must follow the last.
-                self._run_available(must_end=False)
-            self._run_available(must_end)
+            if signal and options.max_files_per_batch:
+                # The backlog takes several micro-batches, and the signal must follow the last.
+                self._run_available(None)
+            self._run_available(signal)
         return self
 
     def read(self, name: str) -> DataFrame:
@@ -176,58 +228,86 @@ class StreamJob:
         step: Callable[[MicroBatch], DataFrame],
         *,
         ends: bool = True,
-        ticks: bool = False,
+        late: Late | None = None,
     ) -> DataFrame:
         """For a job with one output: emit what ``step`` returns, run, and read the output back."""
         table = self.table(name)
-        self.for_each_batch(rows, lambda batch: batch.emit(table, step(batch)), ends=ends, ticks=ticks)
+        self.for_each_batch(rows, lambda batch: batch.emit(table, step(batch)), ends=ends, late=late)
         return self.run().read(name)
 
+    def result_with_late(self, name: str, rows: DataFrame, late: Late) -> DataFrame:
+        """:meth:`result` in a table, beside the table ``late`` with the rows dropped from live input."""
+        return self.stepwise_result(name, rows, lambda batch: batch.rows, ends=False, late=late)
+
+    def _setting_late_aside(self, rows: DataFrame, step: Step, late: Late) -> tuple[DataFrame, Step]:
+        """A stream that also carries live input past its operator, and a step that keeps what that dropped.
+
+        The two branches list new files one after the other. This one goes first, so it never sees a
+        file sooner than the operator, and misses no dropped row.
+        """
+        table, is_live = self.table("late"), self.options.is_live or self._signals.has_been_live()
+        unchanged = F.struct(*[name for name in late.rows.columns if name != EVENT_TIME]).alias("_input")
+        watched = late.rows.select(unchanged, F.greatest(late.closes_ms, F.lit(1)).alias("_closes_ms"))
+
+        def both(batch: MicroBatch) -> None:
+            mixed = batch.state.cache(batch.rows) if is_live else batch.rows
+            if is_live:
+                limit_ms = batch.watermark.now if self._follows_clock else batch.watermark.before
+                batch.emit(table, mixed.where(F.col("_closes_ms") <= limit_ms).select("_input.*"))
+            step(replace(batch, rows=mixed.where("_closes_ms IS NULL").select(rows.columns)))
+
+        return watched.where(F.lit(is_live)).unionByName(rows, allowMissingColumns=True), both
+
     def _add(self, name: str, writer: DataStreamWriter) -> StreamJob:
         if name in self._writers:
             raise ValueError(f"The job already has a sink named {name!r}")
-        if self.options.until is Until.STOPPED:
-            writer = writer.trigger(processingTime=f"{duration_ms(self.options.interval)} milliseconds")
-        elif not self._polls_sources:
-            writer = writer.trigger(availableNow=True)
         self._writers[name] = writer.option("checkpointLocation", self._checkpoint.child(f"sinks/{name}"))
         return self
 
     @contextmanager
-    def _started(self) -> Iterator[list[StreamingQuery]]:
+    def _started(self, signal: Callable[[], None] | None, **trigger: Any) -> Iterator[list[StreamingQuery]]:
+        """Give a signal and run all sinks during the block. Rows after an earlier end are an error."""
         queries: list[StreamingQuery] = []
+        had_ended = self._signals.has_ended()
+        if signal:
+            signal()
         try:
             with overridden(self.spark, stream_settings(self.spark, self._checkpoint)):
                 for writer in self._writers.values():
-                    queries.append(writer.start())
+                    queries.append(writer.trigger(**trigger).start())
             yield queries
+            for query in queries if had_ended else ():
+                refuse_rows_after_end(query)
         finally:
             for query in queries:
                 query.stop()
 
-    def _run_available(self, must_end: bool) -> None:
-        had_ended = self._signals.has_ended()
-        if must_end:
-            self._signals.end()
-        with self._started() as queries:
+    def _run_available(self, signal: Callable[[], None] | None) -> None:
+        with self._started(signal, availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()
-                if had_ended:
-                    refuse_rows_after_end(query)
 
-    def _run_polling(self, must_end: bool) -> None:
-        with self._started() as queries:
-            _poll_until_idle(queries)
-            if must_end:
-                self._signals.end()
-                _poll_until_idle(queries)
+    def _run_polling(self, signal: Callable[[], None] | None) -> None:
+        """Work off the backlog, and give the signal to the same streams, which know how far time got."""
+        wait = _await_empty_batch if self._follows_clock else StreamingQuery.processAllAvailable
+
+        def catch_up() -> None:
+            # The first answer may come from a poll that began before the latest input was there.
+            for query in [*queries, *queries]:
+                wait(query)
+
+        with self._started(None, processingTime="0 seconds") as queries:
+            catch_up()
+            if signal:
+                signal()
+                catch_up()
 
-    def _run_live(self) -> None:
+    def _run_live(self, signal: Callable[[], None] | None) -> None:
         """Run until the time is up or any query stops, raising its error if it failed."""
         stop_after = self.options.stop_after
         deadline = time.monotonic() + (duration_ms(stop_after) / 1000 if stop_after else math.inf)
         had_ended = self._signals.has_ended()
-        with self._started() as queries:
+        with self._started(signal, processingTime=f"{duration_ms(self.options.interval)} milliseconds") as queries:
             while time.monotonic() < deadline:
                 for query in queries:
                     if query.awaitTermination(1):
@@ -236,13 +316,16 @@ class StreamJob:
                         refuse_rows_after_end(query)
 
 
-def _poll_until_idle(queries: Sequence[StreamingQuery]) -> None:
-    # The first answer may come from a poll that began before the latest input was there.
-    for query in [*queries, *queries]:
-        query.processAllAvailable()
+def _await_empty_batch(query: StreamingQuery) -> None:
+    """Wait for a micro-batch that ends from now on without having had any input."""
+    earlier = query.lastProgress
+    while not query.awaitTermination(0.1):
+        progress = query.lastProgress
+        if progress and not progress.numInputRows and (not earlier or progress.batchId > earlier.batchId):
+            return
 
 
-def _run_step(step: Callable[[MicroBatch], None], batch: MicroBatch) -> None:
+def _run_step(step: Step, batch: MicroBatch) -> None:
     state = batch.state
     if state.is_committed:
         # Spark's own stateful operators upstream save their state only if their rows are read.
@@ -252,8 +335,7 @@ def _run_step(step: Callable[[MicroBatch], None], batch: MicroBatch) -> None:
             raise InputEndedError
     else:
         try:
-            # Spark switches adaptive execution off for a stream, but a step is an ordinary query.
-            with overridden(batch.rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            with overridden(batch.rows.sparkSession, STEP_SETTINGS):
                 step(batch)
             state.commit()
         finally:

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from tidetable.functions.measures import Measures, count
 from tidetable.functions.values import holds
 from tidetable.operators.reconcile import keep_latest
-from tidetable.operators.windows import WINDOW_MS, Windows
+from tidetable.operators.windows import EVENT_MS, WINDOW_MS, Windows
 from tidetable.plans.pieces import Frame
-from tidetable.streaming.closing import without_late
-from tidetable.streaming.state import History, Progress, State
+from tidetable.streaming.state import History, State
 
 
 def across_windows(
@@ -66,42 +65,32 @@ class SpikeRule:
         return (n_rows >= self.min_count) & (excess > 0) & (excess * excess > spread * self.deviations**2)
 
 
+def counts_and_silences(rows: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
+    """``n_rows`` of every tumbling window that has rows, and of every empty one that follows such."""
+    size = windows.size_ms
+    later_half = F.col(WINDOW_MS) + size
+    doubled = Windows(f"{2 * size} ms", slide=windows.size)
+    counts = doubled.aggregate(rows, keys, Measures(n_rows=count(F.col(EVENT_MS) >= later_half)))
+    return counts.select(*keys, later_half.alias(WINDOW_MS), "n_rows")
+
+
 def spike_signals(
-    state: State,
-    rows: DataFrame,
-    keys: Sequence[str],
-    windows: Windows,
-    rule: SpikeRule,
-    watermark: Progress,
+    state: State, counts: DataFrame, keys: Sequence[str], windows: Windows, rule: SpikeRule
 ) -> DataFrame:
     """A ``signal`` of 'start' or 'stop', and ``n_rows``, where a key begins or ceases to spike.
 
-    Covers the tumbling windows that have just closed, empty ones too. Late rows are dropped.
+    Takes closed windows from :func:`counts_and_silences`, and holds those that later baselines need.
     """
-    group, size, counting = [*keys, WINDOW_MS], windows.size_ms, Measures(n_rows=count())
-    assigned = without_late(windows.assign(rows), windows, watermark)
-    counts = state.with_held("recent_windows", counting.start(assigned, group))
-    counts = state.shared(counting.merge(counts, group))
-    horizon = watermark.now - (rule.n_baseline + 1) * size
-    state.hold("recent_windows", counts.where(windows.end_ms() > horizon))
-
-    start, n_rows = F.col(WINDOW_MS), F.col("n_rows").cast("decimal(15,0)")
-    in_order = Window.partitionBy(*keys).orderBy(WINDOW_MS)
+    size, start = windows.size_ms, F.col(WINDOW_MS)
+    counts = state.shared(state.with_held("recent_windows", counts.withColumn("_is_new", F.lit(True))))
+    horizon = state.advance("newest_window", counts, start).now - rule.n_baseline * size
+    state.hold("recent_windows", counts.where(start >= horizon).drop("_is_new"))
+
+    n_rows, in_order = F.col("n_rows").cast("decimal(15,0)"), Window.partitionBy(*keys).orderBy(start)
     baseline = in_order.rangeBetween(-rule.n_baseline * size, -size)
     summed = F.coalesce(F.sum(n_rows).over(baseline), F.lit(0))
     squares = F.coalesce(F.sum(n_rows * n_rows).over(baseline), F.lit(0))
-    judged = counts.withColumn("_spikes", rule.spikes(n_rows, summed, squares)).withColumns(
-        {
-            "_spiked": holds(F.max("_spikes").over(in_order.rangeBetween(-size, -size))),
-            "_is_followed": holds(F.lead(start).over(in_order) == start + size),
-        }
-    )
-
-    spikes = F.col("_spikes")
-    change = F.struct(start, F.when(spikes, "start").otherwise("stop").alias("signal"), "n_rows")
-    silence = F.expr(f"struct({WINDOW_MS} + {size} AS {WINDOW_MS}, 'stop' AS signal, 0L AS n_rows)")
-    signals = F.array(
-        F.when(spikes != F.col("_spiked"), change), F.when(spikes & ~F.col("_is_followed"), silence)
-    )
-    just_closed = (windows.end_ms() > watermark.before) & (windows.end_ms() <= watermark.now)
-    return judged.select(*keys, F.inline(signals)).where(just_closed)
+    judged = counts.withColumn("_spikes", rule.spikes(n_rows, summed, squares))
+    compared = judged.withColumn("_spiked", holds(F.max("_spikes").over(in_order.rangeBetween(-size, -size))))
+    signal = F.when(F.col("_spikes"), "start").otherwise("stop").alias("signal")
+    return compared.where("_is_new AND _spikes != _spiked").select(*keys, WINDOW_MS, signal, "n_rows")

@@ -3,44 +3,55 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tidetable.functions.measures import Measures, total
-from tidetable.functions.time import duration_ms
-from tidetable.operators.joins import IS_LEFT, Defaults, label_joint_sessions, pair_within_sessions
-from tidetable.operators.python_rows import map_groups
-from tidetable.operators.sessions import END_US, START_US, merge_fragments, session_fragments
-from tidetable.operators.windows import EVENT_MS
-from tidetable.streaming.arrivals import BATCH_MS
+from tidetable.functions.time import END_OF_TIME_MS, duration_ms, floor_to
+from tidetable.operators.joins import Defaults, label_joint_sessions, pair_within_sessions
+from tidetable.operators.python_rows import GroupFunction, as_struct, map_groups
+from tidetable.operators.reconcile import keep_latest
+from tidetable.operators.sessions import (
+    END_US,
+    MERGED_START_US,
+    START_US,
+    merge_fragments,
+    session_fragments,
+    with_merged_start,
+)
+from tidetable.operators.windows import EVENT_MS, EVENT_TIME
+from tidetable.streaming.arrivals import BATCH_MS, Timeline
+from tidetable.streaming.panes import EARLY, LATE, ON_TIME
 from tidetable.streaming.state import History, Progress, State
 
+SESSION_SHIFT_MS = 90_000_000_000_000
+"""Spark's watermark starts at 1970. Shifting time by 2,850 years keeps earlier sessions apart."""
 
-def is_behind(watermark: Progress) -> Column:
-    """Whether a row is older than the watermark it met, so that its session may have closed."""
-    return F.col(EVENT_MS) < watermark.before
 
+class WithLateRows(NamedTuple):
+    """An operator's results, and the rows that came too late for them."""
 
-def closed_sessions(
-    state: State,
-    rows: DataFrame,
-    keys: Sequence[str],
-    gap: str,
-    measures: Measures,
-    watermark: Progress,
-) -> DataFrame:
-    """The sessions whose end the watermark has just passed. Rows behind it are left out."""
-    timely = rows.where(~is_behind(watermark))
-    fragments = session_fragments(timely, keys, F.timestamp_millis(EVENT_MS), gap, measures)
-    merged = state.shared(merge_fragments(state.with_held("open_sessions", fragments), keys, measures))
-    state.hold("open_sessions", merged.where(~_is_closed(watermark)))
-    return measures.finish(merged.where(_is_closed(watermark)))
+    results: DataFrame
+    late: DataFrame
+
+
+def closed_sessions(rows: DataFrame, keys: Sequence[str], gap: str, measures: Measures) -> DataFrame:
+    """Each session of a stream once, when the watermark passes its end. Shift time by ``SESSION_SHIFT_MS``.
+
+    Each task merges its own rows before the shuffle. A row is late only if a session of its own
+    would have closed, so one that falls among the latest rows of an open session always counts.
+    """
+    gap_ms = duration_ms(gap)
+    bounds = [(F.min(EVENT_MS) * 1000).alias(START_US), ((F.max(EVENT_MS) + gap_ms) * 1000).alias(END_US)]
+    grouped = rows.groupBy(*keys, F.session_window(EVENT_TIME, f"{gap_ms} milliseconds"))
+    return measures.finish(grouped.agg(*bounds, *measures.started()).drop("session_window"))
 
 
 def closed_session_join(
@@ -49,21 +60,19 @@ def closed_session_join(
     keys: Sequence[str],
     gap: str,
     right_values: Sequence[str],
-    delay: str,
+    watermark: Progress,
     defaults: Defaults | None = None,
-) -> DataFrame:
+) -> WithLateRows:
     """``session_join`` of rows from ``tag_sides``, for the sessions that have just closed.
 
-    The watermark trails the side that is further behind by ``delay``.
+    A row is late if the session that it forms with the open ones had closed before.
     """
-    reach = F.col(EVENT_MS) - duration_ms(delay)
-    left = state.advance("left_watermark", tagged, F.when(F.col(IS_LEFT), reach))
-    right = state.advance("right_watermark", tagged, F.when(~F.col(IS_LEFT), reach))
-    watermark = Progress(min(left.before, right.before), min(left.now, right.now))
-    rows = state.with_held("open_sessions", tagged.where(~is_behind(watermark)))
+    rows = state.with_held("open_sessions", tagged)
     labelled = state.cache(label_joint_sessions(rows, keys, gap))
-    state.hold("open_sessions", labelled.where(~_is_closed(watermark)).select(*rows.columns))
-    return pair_within_sessions(labelled.where(_is_closed(watermark)), keys, right_values, defaults)
+    was_closed, is_closed = (F.col(END_US) < time_ms * 1000 for time_ms in watermark)
+    state.hold("open_sessions", labelled.where(~is_closed).select(*rows.columns))
+    pairs = pair_within_sessions(labelled.where(is_closed & ~was_closed), keys, right_values, defaults)
+    return WithLateRows(pairs, labelled.where(was_closed).select(*rows.columns))
 
 
 def session_revisions(
@@ -94,40 +103,130 @@ def session_changes(
     """A change log of sessions and their ``sums``, batch by batch. No row is ever too late.
 
     After each arrival batch, a session that grew or merged is withdrawn with ``sign`` -1 and its
-    old values, and each new one is given with +1. Python sees only fragments, of which a key has
-    at most one per batch and gap-long cell of time.
+    old values, and each new one is given with +1. Only the stored sessions within reach of a key's
+    new rows are read.
+    """
+
+    def current(stored: DataFrame) -> DataFrame:
+        # A session covers all those that it replaced.
+        covering = keep_latest(with_merged_start(stored, keys), [*keys, MERGED_START_US], "_revision")
+        return covering.select(*stored.columns)
+
+    history = History("sessions", keys, shrink=current, span=(START_US, END_US))
+    fragments = state.shared(_fragments(batched, keys, gap, sums))
+    combined = state.with_recalled(history, fragments).select(*fragments.columns)
+    merged = merge_fragments(combined, keys, _summed(sums))
+    state.remember(history, merged.withColumn("_revision", F.lit(state.batch_id).cast("long")))
+    return _replayed(combined, keys, _changes)
+
+
+def timed_session_changes(
+    state: State,
+    batched: DataFrame,
+    keys: Sequence[str],
+    gap: str,
+    sums: Mapping[str, Column],
+    delay: str,
+    lateness: str,
+) -> WithLateRows:
+    """:func:`session_changes` whose panes have a ``timing``, and whose state is released.
+
+    A session also gets an on-time pane, changed or not, from the batch whose watermark reaches its
+    end. Once the watermark is ``lateness`` past that, it is forgotten, and rows that would form
+    such a session are late.
     """
-    measures = Measures(**{name: total(F.coalesce(value, F.lit(0))) for name, value in sums.items()})
-    history = History("sessions", keys, shrink=partial(merge_fragments, keys=keys, measures=measures))
-    time = F.timestamp_millis(EVENT_MS)
-    fragments = state.shared(session_fragments(batched, [*keys, BATCH_MS], time, gap, measures))
-    columns = [BATCH_MS, START_US, END_US, *sums]
-    combined = state.with_recalled(history, fragments).select(*keys, *columns)
-    state.remember(history, history.shrink(fragments))
-    schema = StructType([*[combined.schema[name] for name in columns], StructField("sign", IntegerType())])
-    return map_groups(combined, keys, [BATCH_MS, START_US], _changes_of_key, schema)
+    timeline = Timeline.of(state, batched, delay)
+    fragments = _fragments(batched, keys, gap, sums).withColumn("timing", F.lit(None).cast("string"))
+    replay = _TimedChanges(timeline.listed(), timeline.progress.now, duration_ms(lateness))
+    outcome = state.cache(_replayed(state.with_held("open_sessions", fragments), keys, replay))
+    state.hold("open_sessions", outcome.where("sign = 0").drop("sign"))
+
+    gap_us = duration_ms(gap) * 1000
+    dropped = outcome.where("sign IS NULL").withColumn("_cell", floor_to(F.col(START_US), gap_us))
+    in_cells = batched.withColumn("_cell", floor_to(F.col(EVENT_MS) * 1000, gap_us))
+    late = in_cells.join(dropped, [*keys, BATCH_MS, "_cell"], "left_semi").select(*batched.columns)
+    return WithLateRows(outcome.where("sign != 0"), late)
+
+
+def _summed(sums: Mapping[str, Column]) -> Measures:
+    return Measures(**{name: total(F.coalesce(value, F.lit(0))) for name, value in sums.items()})
+
+
+def _fragments(batched: DataFrame, keys: Sequence[str], gap: str, sums: Mapping[str, Column]) -> DataFrame:
+    """The keys, batch, bounds and sums of the rows of each gap-long cell of time."""
+    return session_fragments(batched, [*keys, BATCH_MS], F.timestamp_millis(EVENT_MS), gap, _summed(sums))
+
+
+def _replayed(fragments: DataFrame, keys: Sequence[str], replay: GroupFunction) -> DataFrame:
+    """Replay by batch the fragments that end up in one session. Those without a batch come first."""
+    schema = StructType([*fragments.drop(*keys).schema, *as_struct("sign int")])
+    group = [*keys, MERGED_START_US]
+    changes = map_groups(with_merged_start(fragments, keys), group, [BATCH_MS, START_US], replay, schema)
+    return changes.drop(MERGED_START_US)
 
 
-def _is_closed(watermark: Progress) -> Column:
-    return F.col(END_US) < watermark.now * 1000
+def _absorb(sessions: list[tuple], fragments: Iterable[tuple]) -> dict[tuple, list[tuple]]:
+    """Merge a start, an end and sums into sorted sessions. Returns the new ones, and what each replaces."""
+    replaced: dict[tuple, list[tuple]] = {}
+    for fragment in fragments:
+        first = bisect_left(sessions, fragment[0], key=itemgetter(1))
+        last = bisect_right(sessions, fragment[1], key=itemgetter(0))
+        starts, ends, *values = zip(fragment, *sessions[first:last])
+        session = (min(starts), max(ends), *map(sum, values))
+        replaced[session] = [old for each in sessions[first:last] for old in replaced.pop(each, [each])]
+        sessions[first:last] = [session]
+    return replaced
 
 
-def _changes_of_key(_: tuple, fragments: Iterator[tuple]) -> Iterator[tuple]:
-    """Merge fragments into a sorted list of sessions. Those without a batch were emitted before."""
+def _changes(_: tuple, fragments: Iterator[tuple]) -> Iterator[tuple]:
     sessions: list[tuple] = []
     for batch_ms, arrived in groupby(fragments, itemgetter(0)):
-        signs: dict[tuple, int] = {}
-        for fragment in arrived:
-            session = fragment[1:]
-            first = bisect_left(sessions, session[0], key=itemgetter(1))
-            last = bisect_right(sessions, session[1], key=itemgetter(0))
-            absorbed = sessions[first:last]
-            if absorbed:
-                starts, ends, *values = zip(session, *absorbed)
-                session = (min(starts), max(ends), *map(sum, values))
-            sessions[first:last] = [session]
-            for old in absorbed:
-                signs[old] = signs.get(old, 0) - 1
-            signs[session] = signs.get(session, 0) + 1
-        if batch_ms is not None:
-            yield from ((batch_ms, *session, sign) for session, sign in signs.items() if sign)
+        for session, replaced in _absorb(sessions, (fragment[1:] for fragment in arrived)).items():
+            if batch_ms is not None:
+                yield from ((batch_ms, *old, -1) for old in replaced)
+                yield batch_ms, *session, 1
+
+
+class _TimedChanges:
+    """Gives panes with ``sign`` 1 and -1, sessions to hold with 0, and dropped fragments with null."""
+
+    def __init__(self, timeline: Sequence[tuple[int, int, int]], watermark_ms: int, lateness_ms: int) -> None:
+        self._batches = [batch_ms for batch_ms, _, _ in timeline]
+        self._met_us = {batch_ms: before_ms * 1000 for batch_ms, before_ms, _ in timeline}
+        self._left_us = [after_ms * 1000 for _, _, after_ms in timeline]
+        self._final_us, self._lateness_us = watermark_ms * 1000, lateness_ms * 1000
+
+    def __call__(self, _: tuple, fragments: Iterator[tuple]) -> Iterator[tuple]:
+        held: dict[tuple, str] = {}
+        for batch_ms, arrived in groupby(fragments, itemgetter(0)):
+            if batch_ms is None:
+                held = {row[1:-1]: row[-1] for row in arrived}
+            else:
+                yield from self._pass_time(held, batch_ms, self._met_us[batch_ms])
+                yield from self._take(held, batch_ms, [row[1:-1] for row in arrived])
+        yield from self._pass_time(held, END_OF_TIME_MS, self._final_us)
+        yield from ((None, *session, timing, 0) for session, timing in held.items())
+
+    def _closing_batch(self, session: tuple) -> int:
+        place = bisect_left(self._left_us, session[1])
+        return self._batches[place] if place < len(self._batches) else END_OF_TIME_MS
+
+    def _pass_time(self, held: dict[tuple, str], until_ms: int, watermark_us: int) -> Iterator[tuple]:
+        for session, timing in list(held.items()):
+            if timing == EARLY and (closing_ms := self._closing_batch(session)) < until_ms:
+                held[session] = ON_TIME
+                yield from [(closing_ms, *session, EARLY, -1), (closing_ms, *session, ON_TIME, 1)]
+            if session[1] + self._lateness_us <= watermark_us:
+                del held[session]
+
+    def _take(self, held: dict[tuple, str], batch_ms: int, arrived: list[tuple]) -> Iterator[tuple]:
+        met_us = self._met_us[batch_ms]
+        for session, replaced in _absorb(sorted(held), arrived).items():
+            start_us, end_us = session[:2]
+            if end_us + self._lateness_us <= met_us:
+                yield from ((batch_ms, *each, None, None) for each in arrived if start_us <= each[0] <= end_us)
+                continue
+            yield from [(batch_ms, *old, held.pop(old), -1) for old in replaced]
+            is_due = self._closing_batch(session) == batch_ms
+            held[session] = LATE if end_us <= met_us else ON_TIME if is_due else EARLY
+            yield batch_ms, *session, held[session], 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tidetable.session import WRITE_SETTINGS, is_local, shuffle_partitions
+from tidetable.streaming.state import MAX_PUSHED_KEYS
 from tidetable.tables.folders import Folder
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -14,6 +15,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # On a mounted file system the default manager starts several processes for every rename, and
@@ -25,6 +27,13 @@ MOUNTED_CHECKPOINT_SETTINGS = {
     ),
 }
 
+# Spark switches adaptive execution off for a stream, but a step is an ordinary query. Its keys are
+# looked up one by one in the page indexes of stored state.
+STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS),
+}
+
 
 def stream_settings(spark: SparkSession, checkpoint: Folder) -> dict[str, str]:
     """What to set for a stream with this checkpoint. The session's own choices come first."""

@@ -1,14 +1,15 @@
-"""Telling a stream that its input has ended, or that time has passed.
+"""Telling a stream that its backlog is read, that its input has ended, or that time has passed.
 
-Spark acts only when rows arrive: it leaves the last windows of a finite input open, and does
-nothing while a source is idle. A stream therefore reads signals beside its data. Being rows of a
-source, they are checkpointed and replayed like any others.
+Spark moves its watermark after every micro-batch, so it would drop rows of a backlog that is read
+in steps. And it acts only when rows arrive: it leaves the last windows of a finite input open, and
+does nothing while a source is idle. A stream therefore reads signals beside its data. Being rows of
+a source, they are checkpointed and replayed like any others.
 """
 
 from __future__ import annotations
 
 import itertools
-from typing import NamedTuple
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ from tidetable.functions.time import END_OF_TIME_MS, duration_ms
 from tidetable.operators.windows import EVENT_TIME
 from tidetable.tables.folders import Folder
 
-SIGNAL, CLOCK = "_signal", "_clock"
-END, TICK = "end", "tick"
-END_FOLDER = "end_of_input"
-END_FILE = f"{END_FOLDER}/ended.json"
+SIGNAL = "_signal"
+END, LIVE, TICK = "end", "live", "tick"
+SIGNAL_FOLDER = "signals"
+END_FILE = f"{SIGNAL_FOLDER}/ended.json"
 
 END_OF_TIME_YEAR = "+290337"
 """How a query's progress begins to write a watermark at ``END_OF_TIME_MS``."""
@@ -37,14 +38,6 @@ class InputEndedError(RuntimeError):
         super().__init__("Rows arrived after the end of the input; run until 'caught-up' to keep it open")
 
 
-class Signalled(NamedTuple):
-    """A micro-batch's own rows, and what its signals said."""
-
-    rows: DataFrame
-    input_ended: bool = False
-    clock_ms: int | None = None
-
-
 class Signals:
     """The signals of the job with this checkpoint folder."""
 
@@ -56,47 +49,55 @@ class Signals:
         """Whether the end of the input has been signalled."""
         return self._checkpoint.exists(END_FILE)
 
+    def has_been_live(self) -> bool:
+        """Whether an earlier run let the watermark move, so that rows can be late in any later one."""
+        return any(name.startswith(LIVE) for name in self._checkpoint.entries(SIGNAL_FOLDER))
+
     def end(self) -> None:
-        """Signal the end of the input."""
-        self._checkpoint.create_json(END_FILE, END)
+        """Signal the end of the input. A repeat reaches a stream that was stopped while reading the first."""
+        self._checkpoint.create_json(_new_file(END) if self.has_ended() else END_FILE, END)
+
+    def go_live(self) -> None:
+        """Let the watermark follow the rows, until the stream that reads this signal stops."""
+        if not self.has_ended():
+            self._checkpoint.create_json(_new_file(LIVE), LIVE)
 
     def ticks(self) -> DataFrame:
         """A stream with one signal in every micro-batch."""
         source = self._spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
         return source.load().select(F.lit(TICK).alias(SIGNAL))
 
-    def watermarked(self, rows: DataFrame, delay: str, ticks: bool = False) -> DataFrame:
-        """Watermark ``EVENT_TIME``. A tick counts as the present, and the end as the end of time."""
-        end_of_time = F.timestamp_millis(F.lit(END_OF_TIME_MS))
-        time = F.when(F.col(SIGNAL) == END, end_of_time).otherwise(F.col(CLOCK)).alias(EVENT_TIME)
-        is_row = F.col(SIGNAL).isNull()
-        return (
-            rows.unionByName(self._stream(ticks).select(SIGNAL, time), allowMissingColumns=True)
-            .withWatermark(EVENT_TIME, f"{duration_ms(delay)} milliseconds")
-            # No filter is pushed below an observation, so none can hide a signal from the watermark.
-            .observe(f"{TIMED_INPUT}_{next(self._input_numbers)}", F.count_if(is_row).alias("n_rows"))
-            .where(is_row)
-            .drop(SIGNAL)
-        )
-
-    def mixed_into(self, rows: DataFrame, ticks: bool) -> DataFrame:
+    def watermarked(self, rows: DataFrame, delay: str, *, holds: bool, ticks: bool = False) -> DataFrame:
+        """Watermark ``EVENT_TIME``. A tick counts as the present, and the end as the end of time.
+
+        Spark goes by the lowest of a stream's watermarks. One that sees nothing but the signals
+        therefore ``holds`` the stream's back until there is one.
+        """
+        signal, wait = F.col(SIGNAL), f"{duration_ms(delay)} milliseconds"
+        time = F.when(signal == TICK, F.current_timestamp()).otherwise(F.timestamp_millis(F.lit(END_OF_TIME_MS)))
+        signals = (self._stream().union(self.ticks()) if ticks else self._stream()).withColumn(EVENT_TIME, time)
+        moving = rows.unionByName(signals.where(signal != LIVE), allowMissingColumns=True)
+        timed = moving.withWatermark(EVENT_TIME, wait)
+        if holds:
+            timed = timed.unionByName(signals.withWatermark(EVENT_TIME, wait), allowMissingColumns=True)
+        # No filter is pushed below an observation, so none can hide a signal from the watermark.
+        n_rows = F.count_if(signal.isNull()).alias("n_rows")
+        return timed.observe(f"{TIMED_INPUT}_{next(self._input_numbers)}", n_rows).where(signal.isNull()).drop(SIGNAL)
+
+    def mixed_into(self, rows: DataFrame) -> DataFrame:
         """A stream of rows and signals, whose micro-batches :meth:`separate` takes apart."""
         # Signals come first, so looking for one stops at the first partition.
-        return self._stream(ticks).unionByName(rows, allowMissingColumns=True)
+        return self._stream().unionByName(rows, allowMissingColumns=True)
 
-    def separate(self, batch: DataFrame, ticks: bool) -> Signalled:
-        """Read a micro-batch's signals, and remove them."""
-        rows = batch.where(F.col(SIGNAL).isNull()).drop(SIGNAL, CLOCK)
-        if not ticks and not self.has_ended():
-            return Signalled(rows)
-        signals = batch.where(F.col(SIGNAL).isNotNull())
-        return Signalled(rows, *(signals.select(F.col(SIGNAL) == END, F.unix_millis(CLOCK)).first() or ()))
+    def separate(self, batch: DataFrame) -> tuple[DataFrame, bool]:
+        """A micro-batch's own rows, and whether the input ends with them."""
+        has_ended = self.has_ended() and not batch.where(F.col(SIGNAL) == END).isEmpty()
+        return batch.where(F.col(SIGNAL).isNull()).drop(SIGNAL), has_ended
 
-    def _stream(self, ticks: bool) -> DataFrame:
-        self._checkpoint.make(END_FOLDER)
-        files = self._spark.readStream.text(self._checkpoint.child(END_FOLDER))
-        end = files.select(F.lit(END).alias(SIGNAL))
-        return (end.unionByName(self.ticks()) if ticks else end).withColumn(CLOCK, F.current_timestamp())
+    def _stream(self) -> DataFrame:
+        self._checkpoint.make(SIGNAL_FOLDER)
+        files = self._spark.readStream.text(self._checkpoint.child(SIGNAL_FOLDER))
+        return files.select(F.btrim("value", F.lit('"')).alias(SIGNAL))
 
 
 def refuse_rows_after_end(query: StreamingQuery) -> None:
@@ -106,3 +107,7 @@ def refuse_rows_after_end(query: StreamingQuery) -> None:
             inputs = [row for name, row in progress.observedMetrics.items() if name.startswith(TIMED_INPUT)]
             if any(row["n_rows"] for row in inputs):
                 raise InputEndedError
+
+
+def _new_file(signal: str) -> str:
+    return f"{SIGNAL_FOLDER}/{signal}-{uuid.uuid4().hex}.json"

@@ -6,13 +6,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as arrow
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidetable.functions.time import DAY_MS, END_OF_TIME_MS, START_OF_TIME_MS, duration_ms, floor_div
-from tidetable.operators.windows import EVENT_MS
-from tidetable.plans.materialize import broadcast_if_small
+from tidetable.functions.time import DAY_MS, END_OF_TIME_MS, START_OF_TIME_MS, floor_div
+from tidetable.plans.materialize import fetch_if_small, materialize
 from tidetable.tables.folders import CommitFolder
 from tidetable.tables.table import Layout, Load, Table
 
@@ -21,6 +22,9 @@ DAY_SLOT = "_day_slot"
 # Days share this many partitions, so that wild clocks cannot multiply them.
 DAY_SLOTS = 366
 
+# Up to this many of a micro-batch's keys are pushed into a scan one by one; more, as a range.
+MAX_PUSHED_KEYS = 256
+
 
 class Progress(NamedTuple):
     """A value that only rises, as it was before this micro-batch and as it is after it."""
@@ -36,12 +40,15 @@ class History:
     Attributes:
         shrink: reduces any of the stored rows to fewer that stand for the same.
         time_ms: a time that the keys determine. Only the days of a micro-batch are then read.
+        span: the columns with the integer start and end of a row. Only the stored rows that overlap
+            the span of their key's new rows are then read.
     """
 
     name: str
     keys: Sequence[str]
     shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows
     time_ms: Column | None = None
+    span: tuple[str, str] | None = None
 
 
 class State:
@@ -71,6 +78,10 @@ class State:
         """Compute rows once for the rest of the micro-batch."""
         return rows
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows now, into files that last for the micro-batch. This also cuts their lineage."""
+        return materialize(rows)
+
     def shared(self, rows: DataFrame) -> DataFrame:
         """Cache rows that feed both a result and the state, unless there is no state to feed."""
         return rows
@@ -84,10 +95,6 @@ class State:
         earlier = self.recall(history, rows)
         return rows if earlier is None else rows.unionByName(earlier, allowMissingColumns=True)
 
-    def watermark(self, rows: DataFrame, delay: str) -> Progress:
-        """The latest event time so far, less ``delay``."""
-        return self.advance("watermark", rows, F.col(EVENT_MS) - duration_ms(delay))
-
 
 class StateFolder:
     """The stored state of one stream."""
@@ -125,6 +132,7 @@ class StoredState(State):
         self._held: dict[str, dict] = {}
         self._marks: dict[str, int] = dict(self._before["marks"])
         self._cached: list[DataFrame] = []
+        self._stored: list[str] = []
 
     @property
     def is_committed(self) -> bool:
@@ -159,12 +167,8 @@ class StoredState(State):
         parts = [part for part in table.parts(days) if part.load != self.batch_id]
         if not parts:
             return None
-        wanted = rows.select(*[F.col(key).alias(f"_wanted_{key}") for key in history.keys])
-        same = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in history.keys]
         stored = table.read_parts(parts).drop(DAY_SLOT)
-        if history.keys:
-            stored = stored.join(broadcast_if_small(wanted.distinct()), same, "left_semi")
-        return self.cache(history.shrink(stored))
+        return self.cache(history.shrink(_matching(stored, rows, history) if history.keys else stored))
 
     def remember(self, history: History, rows: DataFrame) -> None:
         if not self.input_ended:
@@ -178,6 +182,12 @@ class StoredState(State):
         self._cached.append(rows.persist())
         return rows
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        self._stored.append(self._folder.commits.new_data_folder())
+        path = self._folder.commits.child(self._stored[-1])
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
     def advance(self, name: str, rows: DataFrame, value: Column) -> Progress:
         before = self._before["marks"].get(name, START_OF_TIME_MS)
         seen = END_OF_TIME_MS if self.input_ended else rows.agg(F.max(value)).first()[0]
@@ -198,9 +208,37 @@ class StoredState(State):
             table.compact_small_parts()
 
     def release(self) -> None:
-        """Free the cached rows."""
+        """Free the cached and the stored rows."""
         while self._cached:
             self._cached.pop().unpersist()
+        self._folder.commits.discard(self._stored)
+
+
+def _matching(stored: DataFrame, rows: DataFrame, history: History) -> DataFrame:
+    """The stored rows for the keys of ``rows``. Files are sorted by key, so the scan skips other pages."""
+    reach = [bound(name).alias(name) for bound, name in zip((F.min, F.max), history.span or ())]
+    wanted = rows.groupBy(*history.keys).agg(*reach) if reach else rows.select(*history.keys).distinct()
+    if (fetched := fetch_if_small(wanted)) is not None:
+        wanted = F.broadcast(rows.sparkSession.createDataFrame(fetched, wanted.schema))
+        stored = stored.where(_covering(history.keys[0], fetched[0]))
+    wanted = wanted.toDF(*[f"_wanted_{name}" for name in wanted.columns])
+    conditions = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in history.keys]
+    if history.span:
+        start, end = history.span
+        conditions.append(F.expr(f"{start} <= _wanted_{end} AND _wanted_{start} <= {end}"))
+    return stored.join(wanted, conditions, "left_semi")
+
+
+def _covering(key: str, values: pa.ChunkedArray) -> Column:
+    """A condition for a scan that holds at least for the given values of an integer or text key."""
+    if not (pa.types.is_integer(values.type) or pa.types.is_string(values.type)):
+        return F.lit(True)
+    distinct = values.drop_null().unique()
+    if len(distinct) <= MAX_PUSHED_KEYS:
+        covered = F.col(key).isin(distinct.to_pylist())
+    else:
+        covered = F.col(key).between(arrow.min(distinct).as_py(), arrow.max(distinct).as_py())
+    return covered | F.col(key).isNull() if values.null_count else covered
 
 
 def _with_day(rows: DataFrame, history: History) -> DataFrame:

@@ -1,25 +1,39 @@
-"""Letting a caller's Python rule decide when a window fires and when it is emptied."""
+"""Letting a caller's Python rule decide when a window of a stream fires and when it is emptied.
+
+The rule runs in ``transformWithState``. Spark moves the watermark, drops late rows, stores the open
+windows, and wakes a key only when it has rows or a timer is due. A window keeps one accumulator
+however many rows it gets, but a key's rows of one micro-batch are sorted in memory.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 from enum import Flag
-from typing import Any
+from operator import attrgetter
+from typing import Any, ClassVar
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
 from pyspark.sql.types import StructType
 
-from tidetable.functions.time import START_OF_TIME_MS
-from tidetable.operators.callbacks import Aggregator, Bounds
-from tidetable.operators.python_rows import as_struct, map_groups
-from tidetable.operators.windows import WINDOW_MS, Windows
-from tidetable.streaming.closing import without_late
-from tidetable.streaming.state import Progress, State
+from tidetable.functions.time import START_OF_TIME_MS, duration_ms
+from tidetable.operators.callbacks import Aggregator, accumulate
+from tidetable.operators.python_rows import as_struct
+from tidetable.operators.windows import EVENT_MS, EVENT_TIME, WINDOW_MS, Windows
+
+END_MS = "end_ms"
 
-SAVED = "saved_window"
+# The start of the year 9999. Python cannot represent much later timestamps.
+LATEST_DATETIME_MS = 253_370_764_800_000
 
 
 class Action(Flag):
@@ -33,26 +47,44 @@ class Action(Flag):
 
 @dataclass
 class TriggerContext:
-    """What a rule knows and keeps about one key's window. It is dropped when the window closes.
+    """One key's open window. All of it is dropped when the watermark reaches ``end_ms``.
 
     Attributes:
         state: the rule's own values, which must be picklable.
         event_timers: epoch milliseconds at which to be called, once the watermark is there.
-        processing_timers: the same by the machine's clock.
+        processing_timers: the same by the machine's clock, for a rule that ``uses_clock``.
         cause: a label for the firing that the rule is about to ask for.
     """
 
-    window: Bounds
+    start_ms: int
+    end_ms: int
     watermark_ms: int = START_OF_TIME_MS
-    clock_ms: int | None = None
+    clock_ms: int = 0
     state: dict = field(default_factory=dict)
     event_timers: set[int] = field(default_factory=set)
     processing_timers: set[int] = field(default_factory=set)
     cause: str | None = None
+    accumulator: Any = None
+    is_empty: bool = True
+    n_panes: int = 0
 
 
 class Trigger:
-    """A firing rule. Override the methods for the occasions that matter."""
+    """A firing rule. Override the methods for the occasions that matter.
+
+    Attributes:
+        uses_clock: be woken by the machine's clock. Every open window is then visited in every
+            micro-batch, and the stream has micro-batches also while it is idle.
+        reports: columns for entries of the rule's state that every pane shows.
+    """
+
+    uses_clock: ClassVar[bool] = False
+    reports: ClassVar[str | None] = None
+
+    @property
+    def can_merge(self) -> bool:
+        """Whether the rule may be put on sessions."""
+        return type(self).on_merge is not Trigger.on_merge
 
     def on_row(self, row: Any, context: TriggerContext) -> Action:
         """Called after a row was added to the window."""
@@ -66,6 +98,22 @@ class Trigger:
         """Called for a due processing-time timer, after the rows of the micro-batch."""
         return Action.CONTINUE
 
+    def on_merge(self, merged: Sequence[TriggerContext], context: TriggerContext) -> None:
+        """Give a new session its state and timers from the sessions that it replaces."""
+        raise NotImplementedError
+
+
+class AtEnd(Trigger):
+    """Fires once, when the watermark reaches the window's end."""
+
+    def on_row(self, row: Any, context: TriggerContext) -> Action:
+        context.event_timers.add(context.end_ms)
+        return Action.CONTINUE
+
+    def on_event_time(self, time_ms: int, context: TriggerContext) -> Action:
+        context.cause = "timer"
+        return Action.FIRE
+
 
 @dataclass
 class Purging(Trigger):
@@ -73,6 +121,10 @@ class Purging(Trigger):
 
     inner: Trigger
 
+    uses_clock = property(attrgetter("inner.uses_clock"))
+    reports = property(attrgetter("inner.reports"))
+    can_merge = property(attrgetter("inner.can_merge"))
+
     def on_row(self, row: Any, context: TriggerContext) -> Action:
         return _purged(self.inner.on_row(row, context))
 
@@ -82,6 +134,9 @@ class Purging(Trigger):
     def on_processing_time(self, time_ms: int, context: TriggerContext) -> Action:
         return _purged(self.inner.on_processing_time(time_ms, context))
 
+    def on_merge(self, merged: Sequence[TriggerContext], context: TriggerContext) -> None:
+        self.inner.on_merge(merged, context)
+
 
 @dataclass
 class OnDelta(Trigger):
@@ -103,91 +158,166 @@ class OnDelta(Trigger):
 
 
 def triggered_panes(
-    state: State,
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    windows: Windows,
-    trigger: Trigger,
-    aggregator: Aggregator,
-    watermark: Progress,
-    clock_ms: int | None = None,
+    rows: DataFrame, keys: Sequence[str], order: str, windows: Windows, trigger: Trigger, aggregator: Aggregator
 ) -> DataFrame:
-    """One row per firing, with its ``pane_no``, ``cause`` and result. Late rows are dropped.
-
-    Spark sorts each window's rows by ``order`` and they stream past the rule, so a window costs
-    one accumulator however many rows it gets. Processing-time timers need a ``clock_ms``.
-    """
-    group = [*keys, WINDOW_MS]
-    result = as_struct(aggregator.schema)
-    schema = StructType([*as_struct(f"{SAVED} binary, pane_no bigint, cause string"), *result])
-    assigned = without_late(windows.assign(rows), windows, watermark)
-    # A saved window has no order, and so comes ahead of its new rows.
-    rows = state.with_held("triggered_windows", assigned.withColumn(SAVED, F.lit(None).cast("binary")))
-    step = _Step(trigger, aggregator, len(result), windows.size_ms, watermark, clock_ms)
-    outcome = state.shared(map_groups(rows, group, [order], step.run, schema))
-    state.hold("triggered_windows", outcome.where(F.col(SAVED).isNotNull()).select(*group, SAVED))
-    return outcome.where(F.col(SAVED).isNull()).drop(SAVED)
+    """One row per firing of a watermarked stream's windows, with its ``pane_no``, ``cause`` and result."""
+    assigned = windows.assign(rows.drop(EVENT_TIME))
+    processor = _FixedWindows(trigger, aggregator, order, windows.size_ms)
+    return processor.panes(assigned, keys, [WINDOW_MS], _closing(rows, _end_after_epoch(windows)))
 
 
-@dataclass
-class _Contents:
-    accumulator: Any = None
-    is_empty: bool = True
-    n_panes: int = 0
-
+def triggered_sessions(
+    rows: DataFrame, keys: Sequence[str], order: str, gap: str, trigger: Trigger, aggregator: Aggregator
+) -> DataFrame:
+    """:func:`triggered_panes` for sessions from ``WINDOW_MS`` to ``END_MS``. Purging deletes a session."""
+    if not trigger.can_merge:
+        raise ValueError("A rule for sessions must say in on_merge how its states merge")
+    processor = _Sessions(trigger, aggregator, order, duration_ms(gap))
+    return processor.panes(rows, keys, [], _closing(rows, F.col(EVENT_MS) + duration_ms(gap)))
 
-@dataclass(frozen=True)
-class _Step:
-    """Takes one window through one micro-batch."""
 
-    trigger: Trigger
-    aggregator: Aggregator
-    n_results: int
-    size_ms: int
-    watermark: Progress
-    clock_ms: int | None
+def aggregate_windows_with(
+    rows: DataFrame, keys: Sequence[str], windows: Windows, aggregator: Aggregator
+) -> DataFrame:
+    """A caller's aggregate of each window of a watermarked stream. Only accumulators are shuffled."""
+    partials = accumulate(windows.assign(rows.drop(EVENT_TIME)), [*keys, WINDOW_MS], aggregator)
+    merging = replace(aggregator, add=lambda kept, row: aggregator.merge(kept, cloudpickle.loads(row.accumulator)))
+    processor = _FixedWindows(AtEnd(), merging, WINDOW_MS, windows.size_ms)
+    panes = processor.panes(partials, keys, [WINDOW_MS], _closing(rows, _end_after_epoch(windows)))
+    return panes.drop("pane_no", "cause")
+
+
+def _end_after_epoch(windows: Windows) -> Column:
+    return F.greatest(windows.end_ms(), F.lit(windows.slide_ms))
+
+
+def _closing(watermarked: DataFrame, end_ms: Column) -> Column:
+    """The end of a row's window as the watermarked column, by which Spark decides if it is late."""
+    time = F.timestamp_millis(F.greatest(F.least(end_ms, F.lit(LATEST_DATETIME_MS)), F.lit(1)))
+    return time.alias(EVENT_TIME, metadata=watermarked.schema[EVENT_TIME].metadata)
+
+
+class _RuleProcessor(StatefulProcessor):
+    """Shows a key's rows and due timers to a rule. Spark's timer is set to the key's earliest."""
+
+    def __init__(self, trigger: Trigger, aggregator: Aggregator, order: str, length_ms: int) -> None:
+        self._trigger, self._aggregator, self._order, self._length_ms = trigger, aggregator, order, length_ms
+        self._reported = as_struct(trigger.reports or StructType())
+
+    def panes(self, rows: DataFrame, keys: Sequence[str], within: Sequence[str], closing: Column) -> DataFrame:
+        """Run on a stream that is grouped by ``keys`` and ``within``."""
+        pane = as_struct(f"{WINDOW_MS} bigint, {END_MS} bigint, pane_no bigint, cause string")
+        fields = [*[rows.schema[key] for key in keys], *pane, *self._reported, *as_struct(self._aggregator.schema)]
+        self._n_keys, self._names = len(keys), [each.name for each in fields]
+        grouped = rows.drop(EVENT_TIME).select("*", closing).groupBy(*keys, *within)
+        time_mode = "ProcessingTime" if self._trigger.uses_clock else "EventTime"
+        return grouped.transformWithState(self, StructType(fields).toNullable(), "Append", time_mode)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle = handle
+        self._saved = handle.getValueState("open_windows", "wake_ms bigint, windows binary")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        return self._visit(key, sorted(rows, key=attrgetter(self._order)), timerValues)
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        return self._visit(key, [], timerValues)
+
+    def _window_for(self, key: tuple, row: Row, windows: list[TriggerContext]) -> TriggerContext:
+        """The row's window among the key's open ones, which are changed to hold it."""
+        raise NotImplementedError
+
+    def _purge(self, window: TriggerContext, windows: list[TriggerContext]) -> None:
+        window.accumulator, window.is_empty = self._aggregator.create(), True
+
+    def _visit(self, key: tuple, rows: Iterable[Row], times: TimerValues) -> Iterator[Row]:
+        # Spark's watermark is 0 until it first moves.
+        watermark_ms = max(times.getCurrentWatermarkInMs(), 0) or START_OF_TIME_MS
+        clock_ms, trigger = times.getCurrentProcessingTimeInMs(), self._trigger
+        wake_ms, saved = self._saved.get() or (None, None)
+        windows = [TriggerContext(**values) for values in cloudpickle.loads(saved)] if saved else []
+
+        def ask(method: Callable[[Any, TriggerContext], Action], about: Any, window: TriggerContext) -> list[Row]:
+            window.watermark_ms, window.clock_ms, window.cause = watermark_ms, clock_ms, None
+            action = method(about, window)
+            panes = [self._pane(key, window)] if Action.FIRE in action and not window.is_empty else []
+            if Action.PURGE in action:
+                self._purge(window, windows)
+            return panes
 
-    def run(self, group: tuple, rows: Iterator[Any]) -> Iterator[tuple]:
-        window = Bounds(group[-1], group[-1] + self.size_ms)
-        context, contents = TriggerContext(window, self.watermark.before, self.clock_ms), _Contents()
         for row in rows:
-            if row.saved_window is not None:
-                kept, own = cloudpickle.loads(row.saved_window)
-                contents = _Contents(**kept)
-                context.state, context.event_timers, context.processing_timers = own
+            # Spark drops late rows only while its timers follow event time.
+            if trigger.uses_clock and round(row[EVENT_TIME].timestamp() * 1000) <= watermark_ms:
                 continue
-            if contents.is_empty:
-                contents.accumulator, contents.is_empty = self.aggregator.create(), False
-            contents.accumulator = self.aggregator.add(contents.accumulator, row)
-            if action := self.trigger.on_row(row, context):
-                yield from self._apply(action, context, contents)
-
-        if self.clock_ms is not None:
-            for time_ms in _due(context.processing_timers, self.clock_ms):
-                yield from self._apply(self.trigger.on_processing_time(time_ms, context), context, contents)
-        context.watermark_ms = self.watermark.now
-        for time_ms in _due(context.event_timers, min(self.watermark.now, window.end_ms)):
-            yield from self._apply(self.trigger.on_event_time(time_ms, context), context, contents)
-
-        if self.watermark.now < window.end_ms:
-            own = context.state, context.event_timers, context.processing_timers
-            yield (cloudpickle.dumps((vars(contents), own)), None, None, *[None] * self.n_results)
-
-    def _apply(self, action: Action, context: TriggerContext, contents: _Contents) -> Iterator[tuple]:
-        if Action.FIRE in action and not contents.is_empty:
-            contents.n_panes += 1
-            yield (None, contents.n_panes, context.cause, *self.aggregator.result(contents.accumulator))
-        if Action.PURGE in action:
-            contents.accumulator, contents.is_empty = None, True
-        context.cause = None
-
-
-def _due(timers: set[int], now_ms: int) -> Iterator[int]:
-    """Take the due timers in order, including any that are set along the way."""
-    while timers and (earliest := min(timers)) <= now_ms:
-        timers.remove(earliest)
-        yield earliest
+            window = self._window_for(key, row, windows)
+            window.accumulator, window.is_empty = self._aggregator.add(window.accumulator, row), False
+            yield from ask(trigger.on_row, row, window)
+        for window in list(windows):
+            for method, timers, now_ms in (
+                (trigger.on_processing_time, window.processing_timers, clock_ms),
+                (trigger.on_event_time, window.event_timers, min(watermark_ms, window.end_ms)),
+            ):
+                while timers and (time_ms := min(timers)) <= now_ms:
+                    timers.remove(time_ms)
+                    yield from ask(method, time_ms, window)
+        still_open = [window for window in windows if window.end_ms > watermark_ms]
+        self._save(still_open, wake_ms if rows else None, clock_ms)
+
+    def _pane(self, key: tuple, window: TriggerContext) -> Row:
+        window.n_panes += 1
+        pane = window.start_ms, window.end_ms, window.n_panes, window.cause
+        results = *map(window.state.get, self._reported.names), *self._aggregator.result(window.accumulator)
+        return Row(*self._names)(*key[: self._n_keys], *pane, *results)
+
+    def _save(self, windows: list[TriggerContext], pending_ms: int | None, clock_ms: int) -> None:
+        wake_ms = None
+        if not windows:
+            self._saved.clear()
+        else:
+            earliest = min(min([window.end_ms, *window.event_timers]) for window in windows)
+            wake_ms = clock_ms + 1 if self._trigger.uses_clock else max(earliest, 1)
+            self._saved.update((wake_ms, cloudpickle.dumps(list(map(vars, windows)))))
+        if pending_ms not in (None, wake_ms):
+            self._handle.deleteTimer(pending_ms)
+        if wake_ms not in (None, pending_ms):
+            self._handle.registerTimer(wake_ms)
+
+
+class _FixedWindows(_RuleProcessor):
+    """The last key column is the start of the group's only window."""
+
+    def _window_for(self, key: tuple, row: Row, windows: list[TriggerContext]) -> TriggerContext:
+        if not windows:
+            windows.append(TriggerContext(key[-1], key[-1] + self._length_ms, accumulator=self._aggregator.create()))
+        return windows[0]
+
+
+class _Sessions(_RuleProcessor):
+    """A key's sessions are kept in the order of time."""
+
+    def _window_for(self, key: tuple, row: Row, windows: list[TriggerContext]) -> TriggerContext:
+        start_ms, end_ms = row[EVENT_MS], row[EVENT_MS] + self._length_ms
+        first = bisect_left(windows, start_ms, key=attrgetter("end_ms"))
+        last = bisect_right(windows, end_ms, key=attrgetter("start_ms"))
+        touched = windows[first:last]
+        if touched and touched[0].start_ms <= start_ms and end_ms <= touched[0].end_ms:
+            return touched[0]
+        session = TriggerContext(start_ms, end_ms, accumulator=self._aggregator.create())
+        for old in touched:
+            session.start_ms, session.end_ms = min(session.start_ms, old.start_ms), max(end_ms, old.end_ms)
+            session.accumulator = self._aggregator.merge(session.accumulator, old.accumulator)
+            session.n_panes += old.n_panes
+        if touched:
+            self._trigger.on_merge(touched, session)
+        windows[first:last] = [session]
+        return session
+
+    def _purge(self, window: TriggerContext, windows: list[TriggerContext]) -> None:
+        del windows[bisect_left(windows, window.start_ms, key=attrgetter("start_ms"))]
+        window.event_timers.clear()
+        window.processing_timers.clear()
 
 
 def _purged(action: Action) -> Action:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -15,17 +15,20 @@ class AggregateView:
     """The table ``name`` in a job's output, holding partial values per key.
 
     A micro-batch appends the partial values of its own rows and reads nothing, so its cost does
-    not grow with the view. Reads merge them, and so does the table as they pile up.
+    not grow with the view. Reads merge them, and so does the table as they pile up. With ``partition_by``,
+    that column is a key too, and a micro-batch touches only the partitions that it has rows for.
     """
 
-    def __init__(self, job: StreamJob, name: str, keys: Sequence[str], measures: Measures) -> None:
-        self._keys, self._measures = keys, measures
-        self._table = job.table(name, Layout(sort_by=keys, merge=measures.merge))
+    def __init__(
+        self, job: StreamJob, name: str, keys: Sequence[str], measures: Measures, partition_by: str | None = None
+    ) -> None:
+        layout = Layout(partition_by=partition_by, sort_by=keys, merge=measures.merge)
+        self._keys, self._measures, self._table = layout.keys, measures, job.table(name, layout)
 
     def add(self, batch: MicroBatch, rows: DataFrame) -> None:
         """Count new detail rows once, however often the micro-batch is replayed."""
         batch.emit(self._table, self._measures.start(rows, self._keys), is_merged=True)
 
-    def read(self) -> DataFrame:
-        """The current results, one row per key."""
-        return self._measures.finish(self._table.read_merged())
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The current results, one row per key; of some partitions, without opening the others."""
+        return self._measures.finish(self._table.read_merged(partitions))
