@@ -26,6 +26,7 @@ LOW_OVERHEAD = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.ui.explainMode": "simple",
 }
 

@@ -1,12 +1,16 @@
 """What jobs store beside the result that they return, and how they read."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.support.odd_data import write_rows
+from tests.support.rows import at
 from tidetable.cli import main
 from tidetable.jobs.catalog import all_jobs, result_sql
-from tidetable.jobs.datasets import USER_EVENTS
+from tidetable.jobs.datasets import USER_EVENTS, VIDEO_PLAYS
 from tidetable.options import RunOptions
 from tidetable.tables.table import Table
 
@@ -34,6 +38,28 @@ def test_every_event_is_on_time_or_late(run, stored, exact):
     assert_rows(both, exact("SELECT sum(event_count) FROM user_events WHERE user_id + event_ms IS NOT NULL"))
 
 
+def test_every_event_is_in_a_final_session_or_unchanged_among_the_late(spark, odd_dir, run, stored, exact):
+    [(n_counted,)] = rows_of(run("user_session_timed_retractions").selectExpr("sum(sign * n_rows)"))
+    [(n_usable,)] = exact("SELECT count(user_id + event_ms) FROM user_events")
+    events, late = USER_EVENTS.read(spark, odd_dir), stored("late")
+    assert 0 < late.count() == n_usable - n_counted and late.exceptAll(events).isEmpty()
+
+
+def test_a_late_upload_touches_only_its_own_day_of_the_view(spark, tmp_path):
+    def upload(play_id, day):
+        start = at("12:00").replace(day=day)
+        data_dir = write_rows(tmp_path, VIDEO_PLAYS, [(play_id, 1, 9, None, start, 10 * play_id, None, None, start)])
+        return JOBS["video_daily_view_job"](spark, data_dir, RunOptions(str(tmp_path / "output")))
+
+    def files_of(day):
+        return Table(spark, str(tmp_path / "output/figures")).read([date(2020, 12, day)]).inputFiles()
+
+    upload(1, 14), upload(2, 15)
+    untouched = files_of(15)
+    assert_rows(upload(3, 14), [(date(2020, 12, 14), 9, 2, 1, 40, 20.0), (date(2020, 12, 15), 9, 1, 1, 20, 20.0)])
+    assert files_of(15) == untouched and not set(files_of(14)) & set(untouched)
+
+
 def test_a_second_reconciliation_finds_nothing(run):
     first = rows_of(run("stream_batch_reconcile"))
     assert any(n_missing for _, _, n_missing, *_ in first)

@@ -1,8 +1,10 @@
-"""The plans of the jobs that store nothing."""
+"""The plans of the jobs: what they return, what they write and what they stream."""
 
 from inspect import signature
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tidetable.jobs.catalog import all_jobs
 
@@ -14,11 +16,38 @@ RUN_CALLERS_CODE = {
     "sensor_custom_evictor",
     "sensor_custom_window_function",
 }
+NEVER = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+
+# What the plans of jobs that stream or store must contain, and whether they run Python.
+STORING = {
+    "activity_tree_updates_job": (["partial_sum"], False),
+    "emp_delete_where": (["REBALANCE_PARTITIONS_BY_COL"], False),
+    "emp_summing_table_job": (["partial_sum", "REBALANCE_PARTITIONS_BY_COL"], False),
+    "order_interval_left_join": (["StreamingSymmetricHashJoin", "_bucket", "left value predicate"], False),
+    "order_join_backfill_job": (["StreamingSymmetricHashJoin", "left key predicate"], False),
+    "sensor_coldest_reading": (["TransformWithStateInPySpark", "EventTime"], True),
+    "sensor_live_median_mode": (["StateStoreSave", "partial_percentile", "partial_mode"], False),
+    "user_count_continuous_job": (["partial_sum"], False),
+    "user_count_window_job": (["EventTimeWatermark", "StateStoreSave", "partial_sum"], False),
+    "user_sessions": (["SessionWindowStateStoreSave", "MergingSessions"], False),
+}
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_cross_join_and_python_only_for_a_callers_code(spark, odd_dir, capsys, name):
     QUERIES[name](spark, odd_dir).explain()
     plan = capsys.readouterr().out
-    assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    assert not any(node in plan for node in NEVER)
     assert ("MapInArrow" in plan) == (name in RUN_CALLERS_CODE)
+
+
+@pytest.mark.parametrize("name", STORING)
+def test_streams_and_writes_use_the_intended_operators(spark, odd_dir, capsys, monkeypatch, name):
+    write, stop = DataFrameWriter.parquet, StreamingQuery.stop
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: self._df.explain() or write(self, *a, **k))
+    monkeypatch.setattr(StreamingQuery, "stop", lambda self: self.explain() or stop(self))
+    all_jobs()[name](spark, odd_dir)
+    plans, (expected, runs_python) = capsys.readouterr().out, STORING[name]
+    assert [node for node in expected if node not in plans] == []
+    assert [node for node in NEVER if node in plans] == []
+    assert ("MapInArrow" in plans) == runs_python

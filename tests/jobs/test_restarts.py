@@ -1,22 +1,26 @@
-"""A job that is stopped and resumed as its input grows gives what one run over all of it gives."""
+"""However its input is cut into runs and steps, a job gives what one run over all of it gives.
+
+The rows are up to days late, and some are from before 1970.
+"""
 
-from tests.support.compare import assert_matches_sql
 from tests.support.concurrent import for_each
-from tests.support.odd_data import OddData
+from tests.support.odd_data import OddData, write_rows
+from tests.support.row_by_row import assert_exact
 from tests.support.settings import SMALL_HOT_GROUPS
-from tidetable.jobs.catalog import all_jobs, result_sql
+from tidetable.jobs.catalog import all_jobs
+from tidetable.jobs.datasets import ORDER_AMOUNTS, ORDER_ITEMS
 from tidetable.options import RunOptions, Until
 from tidetable.session import overridden
 
 JOBS = all_jobs()
-N_STAGES = 3
+DATA = OddData(late=True)
 
-# Jobs that drop rows behind a watermark which moves with the micro-batches.
-NEED_TIMELY_ROWS = [
+FOLLOW_SPARKS_WATERMARK = [
     "chained_hourly_peaks",
     "joined_item_hourly_totals",
     "order_interval_join_job",
     "order_interval_left_join",
+    "order_pair_function",
     "order_session_join",
     "order_sliding_join",
     "order_window_cogroup",
@@ -33,15 +37,30 @@ NEED_TIMELY_ROWS = [
     "sensor_processing_time_windows",
     "sensor_sliding_average",
     "sensor_tagged_outputs",
-    "topic_broken_messages",
     "topic_ingestion_time_windows",
     "user_count_window_job",
     "user_custom_trigger",
+    "user_merging_custom_trigger",
     "user_sessions",
 ]
-TAKE_LATE_ROWS = [
-    "ad_billing_daily_job",
+HOLD_ROWS_UNTIL_THE_END = [
+    "activity_tree_updates_job",
     "allowed_lateness_totals",
+    "late_rows_side_output",
+    "order_join_backfill_job",
+    "sensor_full_window_job",
+    "topic_broken_messages",
+    "user_count_continuous_job",
+    "user_count_purging_job",
+    "user_daily_usage_job",
+    "user_early_ontime_late_panes",
+    "user_periodic_panes",
+    "user_session_retractions",
+    "user_session_timed_retractions",
+    "user_window_retractions",
+]
+ALWAYS_RESUMABLE = [
+    "ad_billing_daily_job",
     "depart_payroll_view",
     "emp_aggregating_table_job",
     "emp_collapsing_table_job",
@@ -51,38 +70,71 @@ TAKE_LATE_ROWS = [
     "emp_salary_view_job",
     "emp_summing_table_job",
     "emp_versioned_collapsing_job",
-    "late_rows_side_output",
-    "order_join_backfill_job",
     "order_unwindowed_join",
     "sensor_age_rollup",
     "topic_directory_upsert",
     "topic_ingest_job",
     "unpopular_ads",
     "user_activity_levels",
-    "user_count_continuous_job",
-    "user_count_purging_job",
     "user_count_trigger_panes",
     "user_data_driven_panes",
-    "user_early_ontime_late_panes",
     "user_event_checks",
     "user_event_lookup",
-    "user_periodic_panes",
     "user_running_totals",
-    "user_session_retractions",
     "user_sliding_row_windows",
     "user_tumbling_row_windows",
-    "user_window_retractions",
     "vehicle_top_speed_job",
+    "video_daily_view_job",
+]
+LOAD_IN_ANY_ORDER = [
+    "emp_aggregating_table_job",
+    "emp_append_table_job",
+    "emp_csv_table_job",
+    "emp_json_table_job",
+    "emp_max_version_table_job",
+    "emp_sorted_table_job",
+    "emp_versioned_collapsing_job",
+    "topic_directory_upsert",
+    "user_sharded_table_job",
 ]
 
 
-@for_each(NEED_TIMELY_ROWS + TAKE_LATE_ROWS)
+@for_each(FOLLOW_SPARKS_WATERMARK)
+def test_a_backlog_read_file_by_file_with_a_stop_midway(spark, folder, name):
+    with overridden(spark, SMALL_HOT_GROUPS):
+        for stages, until in (((0, 1, 2), Until.CAUGHT_UP), ((3,), Until.END_OF_INPUT)):
+            for stage in stages:
+                data_dir = DATA.write(folder / "input", stage, n_stages=4)
+            options = RunOptions(str(folder / "output"), until=until, max_files_per_batch=1)
+            result = JOBS[name](spark, data_dir, options)
+    assert_exact(name, result, data_dir)
+
+
+@for_each(HOLD_ROWS_UNTIL_THE_END + ALWAYS_RESUMABLE)
 def test_input_in_stages(spark, folder, name):
-    data = OddData(late=name in TAKE_LATE_ROWS)
     with overridden(spark, SMALL_HOT_GROUPS):
-        for stage in range(N_STAGES):
-            data_dir = data.write(folder / "input", stage, N_STAGES)
-            until = Until.END_OF_INPUT if stage == N_STAGES - 1 else Until.CAUGHT_UP
+        for stage in range(3):
+            data_dir = DATA.write(folder / "input", stage, n_stages=3)
+            until = Until.END_OF_INPUT if stage == 2 or name in ALWAYS_RESUMABLE else Until.CAUGHT_UP
             options = RunOptions(str(folder / "output"), str(folder / "checkpoint"), until)
             result = JOBS[name](spark, data_dir, options)
-    assert_matches_sql(result, data_dir, result_sql(JOBS[name]))
+    assert_exact(name, result, data_dir)
+
+
+def test_two_logs_that_are_read_at_different_paces_share_their_minutes_of_arrival(spark, tmp_path):
+    for stage, until in enumerate([Until.CAUGHT_UP, Until.CAUGHT_UP, Until.END_OF_INPUT]):
+        for log, cuts in ((ORDER_AMOUNTS, [0, 20, 150, None]), (ORDER_ITEMS, [0, 220, 260, None])):
+            by_arrival = sorted(DATA.rows[log], key=lambda row: row[-1])
+            write_rows(tmp_path, log, by_arrival[cuts[stage] : cuts[stage + 1]])
+        result = JOBS["order_settlement_job"](spark, str(tmp_path), RunOptions(str(tmp_path / "output"), until=until))
+    assert_exact("order_settlement_job", result, tmp_path)
+
+
+@for_each(LOAD_IN_ANY_ORDER)
+def test_the_later_half_first_and_then_interleaved_quarters(spark, folder, name):
+    for piece in range(3):
+        for dataset, rows in DATA.rows.items():
+            half = len(rows) // 2
+            data_dir = write_rows(folder / "input", dataset, [rows[half:], rows[:half:2], rows[1:half:2]][piece])
+        result = JOBS[name](spark, data_dir, RunOptions(str(folder / "output")))
+    assert_exact(name, result, data_dir)

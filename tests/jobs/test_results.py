@@ -1,27 +1,26 @@
-"""Every job gives what its SQL states."""
+"""Every job gives what its SQL, or its row-by-row version, states."""
 
-from tests.support.compare import assert_matches_sql
 from tests.support.concurrent import for_each
 from tests.support.odd_data import OddData, write_rows
+from tests.support.row_by_row import EXACT, assert_exact
 from tests.support.settings import SMALL_HOT_GROUPS, sample_dir
-from tidetable.jobs.catalog import all_jobs, result_sql
+from tidetable.jobs.catalog import all_jobs
 from tidetable.session import overridden
 
 JOBS = all_jobs()
-STATED = {name: sql for name, job in JOBS.items() if (sql := result_sql(job))}
 ODD_DATA = OddData(late=True)
 
 
-@for_each(STATED)
+@for_each(EXACT)
 def test_sample_data(spark, folder, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir()), sample_dir(), STATED[name])
+    assert_exact(name, JOBS[name](spark, sample_dir()), sample_dir())
 
 
-@for_each(STATED)
+@for_each(EXACT)
 def test_odd_rows_with_hot_groups_split(spark, folder, name):
     data_dir = ODD_DATA.write(folder)
     with overridden(spark, SMALL_HOT_GROUPS):
-        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATED[name])
+        assert_exact(name, JOBS[name](spark, data_dir), data_dir)
 
 
 @for_each(JOBS)
@@ -29,7 +28,7 @@ def test_empty_input(spark, folder, name):
     for dataset in ODD_DATA.rows:
         write_rows(folder, dataset, [])
     result = JOBS[name](spark, str(folder))
-    if name in STATED:
-        assert_matches_sql(result, folder, STATED[name])
+    if name in EXACT:
+        assert_exact(name, result, folder)
     else:
         assert result.isEmpty()

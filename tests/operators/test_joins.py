@@ -1,10 +1,14 @@
+import random
+
 import pytest
 
 from tests.support.compare import assert_rows
 from tests.support.rows import frame, ms
+from tidetable.operators.callbacks import apply_to_pairs
 from tidetable.operators.joins import interval_join, membership, session_join, unwindowed_join, window_join
 from tidetable.operators.windows import Windows
 from tidetable.plans.salting import HotKeys
+from tidetable.plans.splits import Split, Splits
 
 # A small worked example: order id, amount or item id, and time of day.
 AMOUNTS = [(1, 22.1, "13:01"), (2, 22.2, "13:03"), (4, 22.3, "13:04")]
@@ -60,10 +64,38 @@ def test_session_join_keeps_unmatched_rows(logs):
 def test_every_pair_of_a_hot_key_meets_once_on_the_grid(spark):
     left = spark.range(40).selectExpr("nullif(id % 4 % 3, 2) AS key", "id AS l")
     right = left.withColumnRenamed("l", "r")
-    hot = HotKeys("key", [0], ways=3), HotKeys("key", [0, 1], ways=2)
+    hot = Splits("key", [Split(0, 3)], [Split(0, 2), Split(1, 2)])
     assert_rows(unwindowed_join(left, right, ["key"], hot), left.join(right, "key"))
 
 
+@pytest.mark.parametrize("how", ["left", "right", "full", "interval"])
+def test_splitting_either_side_of_an_outer_join_changes_nothing(spark, how):
+    chance = random.Random(1)
+    left, right = (
+        frame(spark, f"key int, event_ms bigint, {name} int", [(n % 3, chance.randrange(400), n) for n in range(200)])
+        for name in "lr"
+    )
+
+    def joined(splits):
+        if how == "interval":
+            return interval_join(left, right, ["key"], "-4 ms", "2 ms", "left", splits=splits)
+        return window_join(left, right, ["key"], Windows("10 ms", slide="5 ms"), how, splits=splits)
+
+    assert_rows(joined(Splits("key", [Split(0, 3), Split(1, 4, 150)], [Split(0, 5, 100), Split(2, 9)])), joined(None))
+
+
+def test_one_pair_function_serves_window_and_interval_joins(logs):
+    def minutes_apart(amount, item, amount_ms, item_ms):
+        return [(amount.amount, item.item_id, (item_ms - amount_ms) // 60_000)] * (amount.order_id == 4)
+
+    def applied(pairs):
+        return apply_to_pairs(pairs, PAIR[:2], ["item_id"], minutes_apart, "amount double, item bigint, apart int")
+
+    assert_rows(applied(window_join(*logs, ["order_id"], Windows("5 minutes"))), [(22.4, 124, 0)])
+    by_interval = interval_join(*logs, ["order_id"], "-2 minutes", "1 minute")
+    assert_rows(applied(by_interval), [(22.3, 124, 1), (22.4, 124, 0)])
+
+
 def test_membership_gives_both_halves(spark):
     rows = frame(spark, "key int, n int", [(1, 1), (1, 2), (2, 3), (None, 4)])
     split = membership(rows, frame(spark, "key int", [(1,), (1,), (None,)]), HotKeys("key", [1], ways=4))

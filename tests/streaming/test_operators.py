@@ -3,7 +3,7 @@
 import random
 from functools import partial
 from itertools import pairwise
-from operator import add, ge, gt
+from operator import ge, gt
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows, rows_of
 from tests.support.rows import at, frame, grouped, ms
 from tidetable.functions.measures import Measures, count, highest, total
-from tidetable.operators.callbacks import Aggregator
 from tidetable.operators.windows import Windows, window_start
-from tidetable.streaming.arrivals import BATCH_MS, arrival_batches
+from tidetable.session import overridden
+from tidetable.streaming.arrivals import BATCH_MS, Timeline, arrival_batches
 from tidetable.streaming.conditions import Marker, Pattern, Rise, Volume
 from tidetable.streaming.counting import counted_panes, row_windows
-from tidetable.streaming.panes import event_time_panes
+from tidetable.streaming.lateness import revised_windows
+from tidetable.streaming.panes import event_time_panes, timed_panes
+from tidetable.streaming.series import SpikeRule, counts_and_silences, spike_signals
 from tidetable.streaming.sessions import session_changes
-from tidetable.streaming.state import State, StateFolder, StoredState
+from tidetable.streaming.state import History, State, StateFolder, StoredState
 from tidetable.streaming.thresholds import threshold_panes
-from tidetable.streaming.triggers import Action, Purging, Trigger, triggered_panes
 from tidetable.tables import table
 
 
@@ -158,6 +159,13 @@ def test_rises_of_a_split_key_equal_one_pass(spark, hot_groups, odometer):
     assert_rows(operator(State(), frame(spark, "key int, seq bigint, x double", rows)), expected)
 
 
+def test_panes_run_across_arrow_batches(spark):
+    rows = keyed_rows(300, lambda rng, _: rng.randrange(6))
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        panes = rows_of(panes_by(Volume("full", "x", 20))(State(), frame(spark, "key int, seq bigint, x int", rows)))
+    assert_rows(panes, stretches(rows, lambda pane, _: sum(pane) >= 20))
+
+
 def test_conditions_combine_with_all_and_any(in_steps, hot_groups):
     def fires(pane, _):
         return (pane[-1] == 0 and sum(pane) >= 12) or pane[-2:] == [1, 2] or sum(pane) >= 40
@@ -176,37 +184,52 @@ def test_a_later_micro_batch_follows_an_earlier_one_whatever_its_order(in_steps)
     assert_rows(result, [(1, 1, 11, 2), (1, 2, 1, 2), (1, 3, 5, 2)])
 
 
-def test_a_trigger_keeps_state_and_timers_until_its_window_closes(in_steps):
-    class Patient(Trigger):
-        """Fires 10 ms of the clock after a window's first row, and half way through in event time."""
-
-        def on_row(self, row, context):
-            if not context.state:
-                context.state["first"] = row.n
-                context.processing_timers.add(context.clock_ms + 10)
-                context.event_timers.update([context.window.start_ms + 50, context.window.end_ms + 1])
-            return Action.CONTINUE
-
-        def on_processing_time(self, time_ms, context):
-            context.cause = f"clock {time_ms} since {context.state['first']}"
-            return Action.FIRE
+def test_early_on_time_and_late_panes(in_steps):
+    def operator(state, rows):
+        panes = timed_panes(state, rows, [], Windows("2 minutes"), Measures(total=total("n")), "1 minute")
+        return panes.select(window_start(), BATCH_MS, "timing", "total")
 
-        def on_event_time(self, time_ms, context):
-            context.cause = f"event {time_ms}"
-            return Action.FIRE
+    arrivals = [("12:00:10", 1), ("12:01:50", 2), ("12:03", 4), ("12:01", 8)]
+    batches = [[(ms(clock), n, batch)] for batch, (clock, n) in enumerate(arrivals)]
+    first = [(0, "early", 1), (1, "early", 3), (2, "on_time", 3), (3, "late", 11)]
+    second = [(2, "early", 4), (3, "on_time", 4)]
+    expected = [(at(start), *pane) for start, panes in (("12:00", first), ("12:02", second)) for pane in panes]
+    assert_rows(in_steps(operator, f"event_ms bigint, n int, {BATCH_MS} bigint", batches), expected)
 
-    listing = Aggregator(list, lambda held, row: [*held, row.n], add, lambda held: [held], "ns array<int>")
-    clocks = iter([1_000, 1_005, 1_010, 1_020, 1_030])
 
+def test_a_window_is_revised_until_its_grace_is_over(in_steps):
     def operator(state, rows):
-        watermark, windows = state.watermark(rows, "0 ms"), Windows("100 ms")
-        trigger = Purging(Patient())
-        return triggered_panes(state, rows, [], "n", windows, trigger, listing, watermark, next(clocks))
-
-    batches = [[(1, 5)], [(2, 6)], [], [(3, 7), (4, 100)], [(5, 8)]]
-    expected = [
-        (0, 1, "clock 1010 since 1", [1, 2]),
-        (0, 2, "event 50", [3]),
-        (100, 1, "clock 1030 since 4", [4]),
-    ]
-    assert_rows(in_steps(operator, "n int, event_ms bigint", batches), expected)
+        windows, timeline = Windows("5 minutes"), Timeline.of(state, rows, "0 ms")
+        stamped, measures = windows.assign(timeline.stamp(rows)), Measures(total=total("n"))
+        return revised_windows(state, stamped, [], windows, measures, timeline.progress, grace="2 minutes")
+
+    arrivals = [("12:01", 1), ("12:06:59", 2), ("12:02", 4), ("12:07", 8), ("12:03", 16)]
+    batches = [[(ms(clock), n, batch)] for batch, (clock, n) in enumerate(arrivals)]
+    expected = [(ms("12:00"), 1), (ms("12:05"), 2), (ms("12:00"), 5), (ms("12:05"), 10)]
+    assert_rows(in_steps(operator, f"event_ms bigint, n int, {BATCH_MS} bigint", batches), expected)
+
+
+def test_a_spike_starts_above_its_baseline_and_stops_in_silence(spark, in_steps):
+    windows, rule = Windows("10 ms"), SpikeRule(n_baseline=2, min_count=3, deviations=1)
+    per_window = {0: 1, 10: 2, 20: 4, 30: 4, 40: 5, 50: 9, 90: 2}
+    rows = frame(spark, "event_ms bigint", [(start + n,) for start, size in per_window.items() for n in range(size)])
+    counts = sorted(rows_of(counts_and_silences(rows, [], windows)))
+    assert counts == sorted({**per_window, 60: 0, 100: 0}.items())
+    operator = partial(spike_signals, keys=[], windows=windows, rule=rule)
+    expected = [(20, "start", 4), (30, "stop", 4), (40, "start", 5), (60, "stop", 0)]
+    assert_rows(in_steps(operator, "window_ms bigint, n_rows bigint", cut(counts, 3, 4, 6)), expected)
+
+
+def test_a_small_batch_scans_little_of_a_large_state(spark, tmp_path):
+    folder, history = StateFolder(spark, str(tmp_path)), History("totals", ["id"])
+    first = StoredState(folder, 0, input_ended=False)
+    first.remember(history, spark.range(2_000_000, numPartitions=2))
+    first.commit()
+
+    second = StoredState(folder, 1, input_ended=False)
+    second.cache = lambda rows: rows
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        recalled = second.recall(history, frame(spark, "id bigint", [(7,), (1_500_000,)]))
+        assert_rows(recalled.collect(), [(7,), (1_500_000,)])
+    scan = recalled._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.longMetric("numOutputRows").value() <= 50_000

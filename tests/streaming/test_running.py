@@ -20,6 +20,7 @@ from tidetable.options import RunOptions, Until
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.signals import InputEndedError
 from tidetable.streaming.state import StoredState
+from tidetable.tables.table import Table
 
 JOBS = all_jobs()
 
@@ -31,7 +32,7 @@ def finishing(tmp_path):
 
 @pytest.fixture
 def pausing(finishing):
-    return replace(finishing, until=Until.CAUGHT_UP)
+    return replace(finishing, until=Until.CAUGHT_UP, live=True)
 
 
 def events(*counts):
@@ -136,8 +137,59 @@ def test_copies_of_one_row_are_joined_by_several_tasks(spark, tmp_path, finishin
     assert pairs.select(F.input_file_name()).distinct().count() > 1
 
 
+@pytest.mark.parametrize("name", ["order_window_full_join", "order_interval_left_join"])
+def test_an_order_whose_items_turn_hot_after_the_first_start_is_split(
+    spark, tmp_path, pausing, finishing, hot_groups, name
+):
+    def deliver(clock, n_items, options):
+        write_rows(tmp_path, ORDER_AMOUNTS, [(1, 1.5, ms(clock) + late, at(clock)) for late in (0, 600_000)])
+        write_rows(tmp_path, ORDER_ITEMS, [(1, n_items, ms(clock), at(clock))] * n_items)
+        return JOBS[name](spark, str(tmp_path), options)
+
+    deliver("13:00", 1, replace(pausing, live=False))
+    write_rows(tmp_path, ORDER_ITEMS, [(1, 2, ms("13:00"), at("14:00"))] * 5)
+    pairs = deliver("14:00", 300, finishing)
+    assert_matches_sql(pairs, tmp_path, result_sql(JOBS[name]))
+    assert pairs.where("item_id = 300").select(F.input_file_name()).distinct().count() > 1
+
+
+def test_a_row_inside_an_open_session_counts_and_one_for_a_closed_session_is_kept(
+    spark, tmp_path, pausing, finishing
+):
+    job = JOBS["user_sessions"]
+    job(spark, write_rows(tmp_path, USER_EVENTS, events(("11:00", 1), ("12:00", 2), ("12:10", 4))), pausing)
+    result = job(spark, write_rows(tmp_path, USER_EVENTS, events(("12:05", 8), ("11:01", 16))), finishing)
+    assert_rows(result, [(1, at("11:00"), at("11:30"), 1, 1), (1, at("12:00"), at("12:40"), 3, 14)])
+    assert_rows(Table(spark, f"{finishing.output}/late").read().select("seq"), [(16,)])
+
+
+def test_a_live_job_first_works_off_its_backlog_without_dropping_rows(spark, tmp_path, pausing):
+    for row in events(("12:30", 1), ("12:31", 2), ("12:32", 4), ("12:01", 8)):
+        write_rows(tmp_path, USER_EVENTS, [row])
+    closed = JOBS["user_count_window_job"](spark, str(tmp_path), replace(pausing, max_files_per_batch=1))
+    assert_rows(closed, [("2020-12-15 12:00", 1, 8)])
+
+
+def test_the_session_join_keeps_the_rows_whose_session_had_closed(spark, tmp_path, pausing, finishing):
+    def deliver(clocks, options):
+        write_rows(tmp_path, ORDER_AMOUNTS, [(1, 1.5, ms(clock), at(clock)) for clock in clocks])
+        write_rows(tmp_path, ORDER_ITEMS, [(2, 7, ms(clocks[-1]), at(clocks[-1]))])
+        return JOBS["order_session_join"](spark, str(tmp_path), options)
+
+    deliver(["13:00:00", "13:00:05", "13:00:10", "13:00:15", "13:00:20"], pausing)
+    deliver(["13:00:21"], pausing)
+    pairs = deliver(["12:00", "13:00:01", "13:00:22"], finishing).where("order_id = 1")
+    assert_rows(pairs.select("session_start", "session_end"), [(at("13:00"), at("13:00:27"))] * 8)
+    assert_rows(Table(spark, f"{finishing.output}/late").read(), [(1, 1.5, None, ms("12:00"), True)])
+
+
 @pytest.mark.parametrize(
-    ("name", "error"), [("user_sessions", StreamingQueryException), ("unkeyed_time_windows", InputEndedError)]
+    ("name", "error"),
+    [
+        ("user_periodic_panes", StreamingQueryException),
+        ("user_sessions", InputEndedError),
+        ("unkeyed_time_windows", InputEndedError),
+    ],
 )
 def test_rows_after_the_end_of_the_input_are_an_error(spark, tmp_path, finishing, name, error):
     JOBS[name](spark, write_rows(tmp_path, USER_EVENTS, events(("12:00", 1))), finishing)
