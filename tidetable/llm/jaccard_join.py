@@ -3,7 +3,7 @@
 Documents are candidates if their adaptive prefixes share the required number of shingles, and each
 candidate is verified on the two whole texts. A pair that is already known to be connected cannot
 change a group, and is never formed: equal sets are merged at the start, and each document is first
-tried against the leader of its posting lists, which joins a large family with one link per member.
+tried against the leaders of its longest posting lists, which joins a large family in linear time.
 All candidate pairs between what are then still different groups are verified, so no link is lost.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidetable.llm.arrays import map_chunks
@@ -25,9 +25,11 @@ from tidetable.plans.materialize import materialize
 CELL_POSTINGS = 500
 
 # Leaders are tried again while pairing the rest would take more comparisons than this per posting.
-COMPARISONS_PER_POSTING = 16
+COMPARISONS_PER_POSTING = 1
+LEADERS_PER_TRY = 2
 
-DOCUMENT = ["doc_id", "component", "size", "position", "matches"]
+DOCUMENT = ["doc_id", "component", "size", "unshared", "position", "matches"]
+PAIR = ["a_id", "b_id", "a", "b"]
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -98,14 +100,15 @@ class _Linker:
         cells = lists.where("is_mixed").withColumn("cell", F.explode(F.sequence(F.lit(0), n_cells - 1)))
         placed = postings.withColumn("cell", F.pmod(F.xxhash64("doc_id"), n_cells))
         joined = placed.join(cells.drop("frequency", "is_mixed"), ["token", "cell"])
-        spare = F.col("size") - self._overlap(F.col("size"), F.col("smallest"))
-        return joined.where(F.col("position") < spare + F.col("matches")).drop("smallest")
+        overlap = self._overlap(F.col("size"), F.col("smallest"))
+        return joined.where(_can_reach(F.struct(*DOCUMENT), overlap, F.col("matches"))).drop("smallest")
 
     def _leader_pairs(self, contested: DataFrame) -> DataFrame:
-        """Each document, and the leader from another group with which it has the most matches."""
-        met = contested.select(F.struct(*DOCUMENT).alias("a"), F.col("leader").alias("b"))
-        best = self._candidates(met).groupBy("a_id", "a").agg(F.max(F.struct("n_matches", "b_id", "b")).alias("best"))
-        return best.select("a_id", "a", "best.b_id", "best.b")
+        """Each document, and the leaders from other groups whose lists it would take longest to search."""
+        met = contested.select(F.struct(*DOCUMENT).alias("a"), F.col("leader").alias("b"), "n_postings")
+        rank = F.row_number().over(Window.partitionBy("a_id").orderBy(F.desc("n_postings"), "b_id"))
+        ranked = self._candidates(met, F.sum("n_postings").alias("n_postings")).withColumn("rank", rank)
+        return ranked.where(F.col("rank") <= LEADERS_PER_TRY).select(*PAIR)
 
     def _remaining_pairs(self, contested: DataFrame) -> DataFrame:
         """All candidates. Only documents outside the group of a list's leader have to search the list."""
@@ -116,18 +119,18 @@ class _Linker:
         )
         listed = contested.select("token", "cell", F.struct(*DOCUMENT).alias("b"), is_outsider.alias("searches"))
         met = searching.join(listed, ["token", "cell"]).where("NOT searches OR a.doc_id < b.doc_id")
-        return self._candidates(met).drop("n_matches")
+        return self._candidates(met).select(*PAIR)
 
-    def _candidates(self, met: DataFrame) -> DataFrame:
+    def _candidates(self, met: DataFrame, *totals: Column) -> DataFrame:
         """The pairs from different groups whose postings ``a`` and ``b`` met often and early enough."""
         a, b = F.col("a"), F.col("b")
         overlap, matches = self._overlap(a["size"], b["size"]), F.least(a["matches"], b["matches"])
-        in_time = [(side["size"] >= overlap) & (side["position"] < side["size"] - overlap + matches) for side in (a, b)]
         ends = [F.col(f"{side}.doc_id").alias(f"{side}_id") for side in "ab"]
         groups = [F.col(f"{side}.component").alias(side) for side in "ab"]
-        pairs = met.where((a["component"] != b["component"]) & in_time[0] & in_time[1])
-        counted = pairs.groupBy(*ends, *groups, matches.alias("required")).agg(F.count("*").alias("n_matches"))
-        return counted.where("n_matches >= required").drop("required")
+        is_promising = _can_reach(a, overlap, matches) & _can_reach(b, overlap, matches)
+        pairs = met.where((a["component"] != b["component"]) & is_promising)
+        grouped = pairs.groupBy(*ends, *groups, matches.alias("required"))
+        return grouped.agg(F.count("*").alias("n_matches"), *totals).where("n_matches >= required")
 
     def _overlap(self, size: Column, other_size: Column) -> Column:
         """How many shingles two similar sets of these sizes share at least."""
@@ -150,3 +153,9 @@ class _Linker:
         fetched = salted_lookup(wanted, texts, ["doc_id"], F.struct("a_id", "b_id"))
         both = fetched.groupBy(*pairs.columns).agg(F.max("text").alias("text"), F.min("text").alias("other_text"))
         return self._scratch.store(map_chunks(both, verified, "a long, b long"))
+
+
+def _can_reach(posting: Column, overlap: Column, matches: Column) -> Column:
+    """Whether a posting can be among the first ``matches`` of ``overlap`` shingles that its set shares."""
+    spare = posting["size"] - overlap
+    return (posting["unshared"] <= spare) & (posting["position"] < spare + matches)

@@ -23,11 +23,11 @@ from tidetable.llm.arrays import bounds_of, distinct_per_run, map_chunks, ranges
 from tidetable.llm.words import LOWER_CASE, Words, mix
 from tidetable.session import shuffle_partitions
 
-POSTINGS = "token long, frequency long, doc_id long, size long, position long, matches long"
+POSTINGS = "token long, frequency long, doc_id long, size long, unshared long, position long, matches long"
 PACKED = "bucket long, records binary"
 
 SHINGLES_PER_BUCKET = 1_000_000
-SHINGLING_CHUNK_BYTES = 8 << 20
+SHINGLING_CHUNK_BYTES = 4 << 20
 
 # Shingles that many of a sample of documents have are not counted, so that no bucket gets crowded.
 SAMPLE_ONE_IN = 256
@@ -84,8 +84,9 @@ def prefix_postings(texts: DataFrame, sizes: DataFrame, similarity: Similarity)
     """A row for each shingle of a document's prefix that another document has too.
 
     ``token`` is the shingle's shortened hash, ``frequency`` its number of documents, and ``position``
-    its place in the document's order. Shortening can only make more shingles look equal, so it may
-    add candidates but loses none. ``sizes`` holds the ``size`` of the set of each text's ``doc_id``.
+    its place in the document's order, which begins with ``unshared`` shingles. Shortening can only
+    make more shingles look equal, so it may add candidates but loses none. ``sizes`` holds the
+    ``size`` of the set of each text's ``doc_id``.
     """
     n_shingles = sizes.agg(F.sum("size")).first()[0] or 0
     n_buckets = max(2 * shuffle_partitions(texts.sparkSession), -(-n_shingles // SHINGLES_PER_BUCKET))
@@ -200,6 +201,7 @@ def _prefixes(shared: np.ndarray, documents: pa.Table, similarity: Similarity) -
         {name: np.ascontiguousarray(chosen[name]) for name in SHARED.names}
         | {
             "size": np.repeat(sizes, lengths),
+            "unshared": np.repeat(sizes - n_shared, lengths),
             "position": ranges(sizes - n_shared, lengths),
             "matches": np.repeat(matches, lengths),
         }
