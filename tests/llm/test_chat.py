@@ -5,10 +5,12 @@ All turns here are made up for the tests.
 
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS
 from tests.support.compare import assert_rows
@@ -16,7 +18,7 @@ from tests.support.rows import frame
 from tidetable.llm.chat import ChatTemplate, format_conversations
 from tidetable.llm.chat_audit import conversation_digests
 from tidetable.llm.jobs import TOKENIZER_FILE
-from tidetable.llm.vocabulary import tokenizer_file
+from tidetable.llm.vocabulary import ID_TYPE, tokenizer_file
 
 TURNS = "conv_id long, turn long, role string, text string"
 FRAGMENTS = ["<turn>", "</turn>", "<text>", "<|endoftext|>", "<", "/turn>", "\\", " ", "\n", "é", "🙂", "ok"]
@@ -43,6 +45,13 @@ def test_no_content_can_pose_as_a_marker(template, turns):
     assert template.text_under_loss(ids, mask) == "".join(text for role, text in turns if role == "assistant")
 
 
+def test_ids_are_those_of_the_tokenizer_with_the_markers_added(template):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(TOKENIZER_FILE)))
+    tokenizer.add_special_tokens(["<turn>", "<text>", "</turn>"])
+    formatted, ids, _ = template.encode([("assistant", text or "") for text in ODD_TEXTS])
+    assert np.frombuffer(ids, ID_TYPE).tolist() == tokenizer.encode(formatted, add_special_tokens=False).ids
+
+
 def test_the_end_of_a_turn_can_be_learned_too(template):
     formatted, ids, mask = template.encode([("user", "a"), ("assistant", "b")], learn_turn_end=True)
     assert formatted == "<turn>user<text>a</turn><turn>assistant<text>b</turn>"

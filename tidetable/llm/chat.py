@@ -1,6 +1,6 @@
-"""Chat formatting with loss masks that are aligned by character offsets.
+"""Chat formatting with loss masks that are aligned by offsets.
 
-A conversation is rendered as one text and encoded once. The character spans of the turns to learn
+A conversation is rendered as one text and encoded once. The byte spans of the turns to learn
 from are then located among the tokens' spans by binary search. The template's markers are special
 tokens, so no token reaches across the edge of a turn's text and the mask covers exactly that text.
 """
@@ -15,17 +15,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer, processors
 
-from tidetable.llm.arrays import CHUNK_BYTES, chunks, ranges
+from tidetable.llm.arrays import CHUNK_BYTES, bounds_of, chunks, ranges
 from tidetable.llm.corpus import text_or_empty
 from tidetable.llm.plans import fits_broadcast
-from tidetable.llm.vocabulary import ID_TYPE
+from tidetable.llm.vocabulary import ID_TYPE, SPLIT_PATTERN, read_tokenizer_json
 from tidetable.plans.materialize import materialize
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>"
@@ -39,14 +39,20 @@ class ChatTemplate:
 
     Inside roles and texts a backslash is doubled, and one is put after the first character of each
     marker and of each of the tokenizer's own special tokens. Content can thus never pose as either.
+    The markers get the three ids after those of the byte-level BPE at ``tokenizer_path``.
     """
 
     def __init__(self, tokenizer_path: Path | str, loss_roles: Collection[str] = ("assistant",)) -> None:
-        self._tokenizer = Tokenizer.from_file(str(tokenizer_path))
-        self._tokenizer.add_special_tokens([TURN_START, TEXT_START, TURN_END])
-        self._tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
+        ranks, controls = read_tokenizer_json(tokenizer_path)
+        first_free = max([*ranks.values(), *controls.values()]) + 1
+        controls |= {marker: first_free + n for n, marker in enumerate([TURN_START, TEXT_START, TURN_END])}
+        self._encoding = tiktoken.Encoding(
+            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=controls
+        )
+        self._token_bytes = np.zeros(self._encoding.n_vocab, np.int64)
+        for token, rank in [*ranks.items(), *[(name.encode(), rank) for name, rank in controls.items()]]:
+            self._token_bytes[rank] = len(token)
         self._loss_roles = frozenset(loss_roles)
-        controls = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         openings = [f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in controls]
         self._needs_escape = re.compile("|".join([r"\\", *openings]))
 
@@ -60,15 +66,15 @@ class ChatTemplate:
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
     def render(self, turns: Iterable[Turn]) -> tuple[str, list[tuple[int, int]]]:
-        """The formatted conversation, and the ascending character spans of the texts to learn from."""
-        parts, spans, length = [], [], 0
+        """The formatted conversation, and the ascending UTF-8 byte spans of the texts to learn from."""
+        formatted, spans = bytearray(), []
         for role, text in turns:
-            head, body = f"{TURN_START}{self.escape(role)}{TEXT_START}", self.escape(text)
+            formatted += f"{TURN_START}{self.escape(role)}{TEXT_START}".encode()
+            body = self.escape(text).encode()
             if role in self._loss_roles:
-                spans.append((length + len(head), length + len(head) + len(body)))
-            parts.append(f"{head}{body}{TURN_END}")
-            length += len(parts[-1])
-        return "".join(parts), spans
+                spans.append((len(formatted), len(formatted) + len(body)))
+            formatted += body + TURN_END.encode()
+        return formatted.decode(), spans
 
     def parse(self, formatted: str) -> list[Turn]:
         """The role and text of each turn of a formatted conversation."""
@@ -78,19 +84,20 @@ class ChatTemplate:
     def encode(self, turns: Iterable[Turn], learn_turn_end: bool = False) -> tuple[str, bytes, bytes]:
         """The formatted conversation, its packed ids, and a byte per id that is 1 under the loss."""
         formatted, spans = self.render(turns)
-        encoding = self._tokenizer.encode(formatted, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets, np.int64).reshape(-1, 2).T
+        ids = self._encoding.encode_to_numpy(formatted, allowed_special="all")
+        offsets = bounds_of(self._token_bytes[ids])
+        token_starts, token_ends = offsets[:-1], offsets[1:]
         span_starts, span_ends = np.array(spans, np.int64).reshape(-1, 2).T
         first = np.searchsorted(token_ends, span_starts, side="right")
         beyond = np.searchsorted(token_starts, span_ends + learn_turn_end * len(TURN_END))
         mask = np.zeros(len(token_starts), bool)
         mask[ranges(first, beyond - first)] = True
-        return formatted, np.array(encoding.ids, ID_TYPE).tobytes(), mask.tobytes()
+        return formatted, ids.astype(ID_TYPE).tobytes(), mask.tobytes()
 
     def text_under_loss(self, ids: bytes, loss_mask: bytes) -> str:
         """What a model would learn to write: the masked ids, decoded and unescaped."""
         learned = np.frombuffer(ids, ID_TYPE)[np.frombuffer(loss_mask, bool)]
-        return self.unescape(self._tokenizer.decode(learned.tolist(), skip_special_tokens=False))
+        return self.unescape(self._encoding.decode(learned.tolist()))
 
 
 def format_conversations(
