@@ -71,7 +71,7 @@ def test_the_profile_describes_the_stored_files(spark, odd_dir, tmp_path):
     """
     profile = emp_partition_profile(spark, odd_dir, RunOptions(str(tmp_path)))
     assert_matches_sql(profile.drop("n_files"), odd_dir, sql)
-    on_disk = Counter(int(path.parent.name.partition("=")[2]) for path in tmp_path.rglob("*.parquet"))
+    on_disk = Counter(int(path.parent.name.partition("=")[2]) for path in tmp_path.rglob("data/**/*.parquet"))
     assert_rows(profile.select("insert_month", "n_files"), on_disk.items())
 
 

@@ -132,7 +132,7 @@ def test_the_command_line_passes_locations_and_parameters(spark, odd_dir, tmp_pa
     assert [(spark.read.parquet(sample).count(),)] == exact("SELECT count(user_id) FROM user_events")
 
     locations = ["--input", odd_dir, "--output", windows, "--checkpoint", checkpoint]
-    main(["user_count_window_job", *locations, "--until", "caught-up", "--delay", "1 minute"], spark)
+    main(["user_count_window_job", *locations, "--until", "caught-up", "--live", "--delay", "1 minute"], spark)
     n_closed = spark.read.parquet(f"{windows}/totals").count()
     main(["user_count_window_job", *locations, "--delay", "1 minute"], spark)
     assert 0 < n_closed < spark.read.parquet(f"{windows}/totals").count()
