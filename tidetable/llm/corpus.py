@@ -12,7 +12,7 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Leave out rows without a ``doc_id``, and keep the greatest of the rows that share one.
+    """Leave out rows without a ``doc_id``, and of the rows that share one keep that with the greatest ``text``.
 
     The ids alone are checked first, so that a corpus with unique ids is not shuffled.
     """
@@ -20,7 +20,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     sizes = docs.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
     if (sizes.agg(F.max("n_rows")).first()[0] or 0) <= 1:
         return docs
-    return docs.groupBy("doc_id").agg(F.max(F.struct(*docs.columns)).alias("row")).select("row.*")
+    ranked = docs.select("doc_id", F.struct("*").alias("row"), text_or_empty())
+    greatest = F.max_by("row", F.struct("text", F.col("row").cast("string")))
+    return ranked.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
 def unique_texts(docs: DataFrame, *others: Column) -> DataFrame:
