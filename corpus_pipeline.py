@@ -76,4 +76,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     ids = materialize(dropped.select("doc_id"))
-    return join_by_id(one_row_per_id(docs), ids, "left_anti").select(docs.columns)
+    return join_by_id(one_row_per_id(docs), ids, "left_anti").to(docs.schema.toNullable())
