@@ -11,7 +11,7 @@ from tests.support.compare import assert_rows
 from tests.support.rows import frame
 from tidetable.llm import jaccard_join, prefixes
 from tidetable.llm.components import smallest_connected
-from tidetable.llm.jaccard_join import similar_groups
+from tidetable.llm.jaccard_join import similar_groups, similar_pairs
 from tidetable.llm.plans import BROADCAST_ROWS_SETTING, Scratch
 from tidetable.llm.prefixes import Similarity, cheapest_matches
 from tidetable.session import overridden
@@ -26,18 +26,21 @@ def smallest_reachable(n_nodes, links):
     return groups
 
 
-def all_pairs(texts, similarity=Similarity()):
-    width = similarity.shingle_words
-    sets = [
+def shingle_sets(texts, width=5):
+    return [
         {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
         for words in map(words_of, texts)
     ]
-    links = [
-        (a, b)
-        for a, b in combinations(range(len(sets)), 2)
-        if (common := len(sets[a] & sets[b]))
-        and 100 * common >= similarity.percent * (len(sets[a]) + len(sets[b]) - common)
-    ]
+
+
+def all_links(sets, percent=75):
+    sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2))
+    return [(a, b, common / union) for a, b, common, union in sizes if 100 * common >= percent * union > 0]
+
+
+def all_pairs(texts, similarity=Similarity()):
+    sets = shingle_sets(texts, similarity.shingle_words)
+    links = [link[:2] for link in all_links(sets, similarity.percent)]
     return list(zip(range(len(sets)), map(len, sets), smallest_reachable(len(sets), links)))
 
 
@@ -66,6 +69,14 @@ def test_families_near_the_threshold(spark):
     assert_rows(similar_groups(documents(spark, enumerate(texts))), all_pairs(texts))
 
 
+def test_every_link_between_different_sets_is_listed(spark):
+    texts = drifting_copies(random.Random(8), 400, 70)
+    sets, (members, links) = shingle_sets(texts), similar_pairs(documents(spark, enumerate(texts)))
+    assert_rows(members, [(doc_id, len(own), sets.index(own)) for doc_id, own in enumerate(sets)])
+    firsts = [own if sets.index(own) == doc_id else set() for doc_id, own in enumerate(sets)]
+    assert_rows(links, all_links(firsts))
+
+
 def test_hot_shingles_long_lists_and_no_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(prefixes, "SAMPLE_ONE_IN", 4)
     monkeypatch.setattr(jaccard_join, "CELL_POSTINGS", 5)
@@ -79,10 +90,10 @@ def test_no_rows(spark):
     assert_rows(similar_groups(documents(spark, [])), [])
 
 
-def test_a_prefix_grows_until_the_next_list_costs_more_than_it_saves():
-    frequencies = np.array([9, 9, 9, 9, 9, 9, 9, 5000, 5000, 5000])
-    ends, sizes, most = np.array([0, 0, 5, 6, 0]), np.array([900, 10, 900, 900, 900]), np.array([4, 4, 4, 4, 3])
-    assert cheapest_matches(frequencies, ends, sizes, most).tolist() == [4, 1, 2, 1, 3]
+def test_a_prefix_grows_until_a_token_costs_more_than_it_saves():
+    frequencies, starts = np.array([9, 9, 9, 9, 9, 9, 9, 5000, 5000, 5000]), np.array([0, 0, 5, 6, 0])
+    sizes, most = np.array([900, 8, 900, 900, 900]), np.array([4, 4, 4, 4, 3])
+    assert cheapest_matches(frequencies, starts, starts + 1, sizes, most).tolist() == [4, 1, 2, 1, 3]
 
 
 @pytest.mark.parametrize("shuffled", [False, True])

@@ -1,10 +1,12 @@
-"""Grouping near duplicates by an exact Jaccard self-join on word shingles.
+"""An exact Jaccard self-join on word shingles, and the groups of near duplicates that it connects.
 
-Documents are candidates if their adaptive prefixes share the required number of shingles, and each
-candidate is verified on the two whole texts. A pair that is already known to be connected cannot
-change a group, and is never formed: equal sets are merged at the start, and each document is first
-tried against the leaders of its longest posting lists, which joins a large family in linear time.
-All candidate pairs between what are then still different groups are verified, so no link is lost.
+Two documents are candidates if they meet in the posting list of a shingle that can be the first they
+share. Their adaptive prefixes must then have the required number of matches, and only after that
+are the two whole texts compared. Equal sets are merged at the start.
+
+For groups, a pair that is known to be connected changes nothing and is never formed. Each document
+is first tried against the leaders of its longest lists, which joins a large family in linear time.
+All candidates between what are then still different groups are verified, so no link is lost.
 """
 
 from __future__ import annotations
@@ -18,18 +20,19 @@ from tidetable.llm.arrays import map_chunks
 from tidetable.llm.components import merged, renamed, smallest_connected
 from tidetable.llm.corpus import unique_texts
 from tidetable.llm.plans import Scratch, join_by_id, salted_lookup, with_group_totals
-from tidetable.llm.prefixes import Similarity, prefix_postings, set_profiles
+from tidetable.llm.prefixes import Similarity, adaptive_prefixes, set_profiles
 from tidetable.plans.materialize import materialize
 
 # A long posting list is split into cells of about this many documents.
 CELL_POSTINGS = 500
 
 # Leaders are tried again while pairing the rest would take more comparisons than this per posting.
-COMPARISONS_PER_POSTING = 1
+COMPARISONS_PER_POSTING = 2
 LEADERS_PER_TRY = 2
 
-DOCUMENT = ["doc_id", "component", "size", "unshared", "position", "matches"]
+POSTING = ["doc_id", "component", "size", "position"]
 PAIR = ["a_id", "b_id", "a", "b"]
+"""Two documents, and the groups that they are known to be in."""
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -40,122 +43,153 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     the threshold links. Rows that share an id are one document with their greatest text, and rows
     without an id are left out. No rows give no rows. Shingles are compared by 64-bit hashes.
     """
-    texts = unique_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
-        profiles = scratch.store(set_profiles(texts, similarity))
-        equals = with_group_totals(profiles, ["fingerprint"], "doc_id", first=F.min("doc_id"))
-        members = scratch.store(equals.selectExpr("doc_id", "size", "if(size > 0, first, doc_id) AS component"))
+        join = _SelfJoin(unique_texts(docs), similarity, scratch)
+        grouped = renamed(join.members, "component", join.roots(), spread_by="doc_id")
+        return materialize(grouped.toDF("doc_id", "n_shingles", "component_id"))
 
-        copies = members.where("doc_id != component").select("doc_id")
-        originals = join_by_id(texts, copies, "left_anti")
-        postings = scratch.store(prefix_postings(originals, members.where("doc_id = component"), similarity))
-        roots = _Linker(texts, postings, similarity, scratch).roots()
 
-        grouped = renamed(members, "component", roots, spread_by="doc_id")
-        return materialize(grouped.toDF("doc_id", "n_shingles", "component_id"))
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """The members of the classes of equal sets, and all links between classes.
+
+    Members have ``doc_id``, ``n_shingles`` and the ``class_id``, which is the smallest id of their class.
+    Links have the class ids ``a`` and ``b``, the smaller first, and their ``jaccard`` similarity. Their
+    number grows with the square of a family of near copies, so deduplicate by :func:`similar_groups`,
+    which also says how odd rows are read.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        join = _SelfJoin(unique_texts(docs), similarity, scratch)
+        links = join.all_links().selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "jaccard")
+        return materialize(join.members.toDF("doc_id", "n_shingles", "class_id")), materialize(links)
+
 
+class _SelfJoin:
+    """The stored prefixes of distinct sets, and the texts of the documents that have one."""
 
-class _Linker:
-    """Finds and verifies the candidates among stored postings."""
+    def __init__(self, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> None:
+        self._similarity, self._scratch = similarity, scratch
+        profiles = scratch.store(set_profiles(texts, similarity))
+        equals = with_group_totals(profiles, ["fingerprint"], "doc_id", first=F.min("doc_id"))
+        self.members = scratch.store(equals.selectExpr("doc_id", "size", "if(size > 0, first, doc_id) AS component"))
+
+        originals = join_by_id(texts, self.members.where("doc_id != component").select("doc_id"), "left_anti")
+        sizes = self.members.where("doc_id = component")
+        self._prefixes = scratch.store(adaptive_prefixes(originals, sizes, similarity))
+        self._texts = scratch.store(join_by_id(texts, self._prefixes.select("doc_id"), "left_semi"))
+
+        # The tokens by which a prefix was lengthened can be further matches, but never the first.
+        leading = "posexplode(slice(arrays_zip(tokens, frequencies), 1, size(tokens) - int(matches) + 1))"
+        self._postings = self._prefixes.selectExpr("doc_id", "size", "unshared", leading).selectExpr(
+            "col.tokens AS token",
+            f"ceil(col.frequencies / {CELL_POSTINGS}) AS n_cells",
+            "doc_id",
+            "doc_id AS component",
+            "size",
+            "unshared + pos AS position",
+        )
 
-    def __init__(self, texts: DataFrame, postings: DataFrame, similarity: Similarity, scratch: Scratch) -> None:
-        self._postings, self._similarity, self._scratch = postings, similarity, scratch
-        least_overlap = F.expr(f"(size * {similarity.percent} + 99) DIV 100")
-        is_last = F.col("position") == F.col("size") - least_overlap + F.col("matches") - 1
-        self._texts = scratch.store(join_by_id(texts, postings.where(is_last).select("doc_id"), "left_semi"))
+    def all_links(self) -> DataFrame:
+        """Every similar pair of distinct sets."""
+        return self._links(self._remaining_pairs(self._scratch.store(self._contested(self._postings))))
 
     def roots(self) -> DataFrame:
-        """The smallest id connected to each document that is not that one itself."""
-        store, roots = self._scratch.store, None
-        budget = COMPARISONS_PER_POSTING * self._postings.count()
-        postings = self._postings.withColumn("component", F.col("doc_id"))
-        contested = self._contested(postings)
+        """The smallest id connected to each set that is not that one's itself."""
+        store, roots, postings = self._scratch.store, None, self._postings
+        budget, contested = COMPARISONS_PER_POSTING * postings.count(), self._contested(postings)
         while True:
-            joined = smallest_connected(self._links(self._leader_pairs(contested)), self._scratch)
+            joined = self._connected(self._leader_pairs(contested))
             roots = joined if roots is None else store(merged(roots, joined))
-            regrouped = renamed(postings, "component", joined, spread_by="doc_id")
-            postings = contested = store(self._contested(regrouped))
-            outsiders = contested.where("component != leader.component")
-            comparisons = outsiders.agg(F.sum("n_postings")).first()[0]
+            postings = contested = store(self._contested(renamed(postings, "component", joined, spread_by="doc_id")))
+            comparisons = contested.where("component != leader.component").agg(F.sum("n_postings")).first()[0]
             if not comparisons:
                 return roots
             if comparisons <= budget or not joined.count():
-                joined = smallest_connected(self._links(self._remaining_pairs(contested)), self._scratch)
-                return store(merged(roots, joined))
+                return store(merged(roots, self._connected(self._remaining_pairs(contested))))
+
+    def _connected(self, pairs: DataFrame) -> DataFrame:
+        return smallest_connected(self._links(pairs).select("a", "b"), self._scratch)
 
     def _contested(self, postings: DataFrame) -> DataFrame:
         """The postings that could still link two groups, each with its ``cell`` and its list's ``leader``.
 
         The leader has the fewest rarer shingles for its size, so it is the most typical of the list.
         """
-        n_cells = F.ceil(F.col("frequency") / CELL_POSTINGS)
-        postings = postings.select("token", "frequency", *DOCUMENT)
-        ranked = F.struct((F.col("position") / F.col("size")).alias("rarity"), *DOCUMENT)
-        lists = postings.groupBy("token", "frequency").agg(
-            F.min(ranked).alias("leader"),
+        postings = postings.select("token", "n_cells", *POSTING)
+        lists = postings.groupBy("token", "n_cells").agg(
+            F.min(F.struct(F.expr("position / size AS rarity"), *POSTING)).alias("leader"),
             F.count("*").alias("n_postings"),
             F.min("size").alias("smallest"),
             (F.min("component") != F.max("component")).alias("is_mixed"),
         )
-        cells = lists.where("is_mixed").withColumn("cell", F.explode(F.sequence(F.lit(0), n_cells - 1)))
-        placed = postings.withColumn("cell", F.pmod(F.xxhash64("doc_id"), n_cells))
-        joined = placed.join(cells.drop("frequency", "is_mixed"), ["token", "cell"])
-        overlap = self._overlap(F.col("size"), F.col("smallest"))
-        return joined.where(_can_reach(F.struct(*DOCUMENT), overlap, F.col("matches"))).drop("smallest")
+        cells = lists.where("is_mixed").withColumn("cell", _every_cell()).drop("n_cells", "is_mixed")
+        placed = postings.withColumn("cell", F.pmod(F.xxhash64("doc_id"), "n_cells")).join(cells, ["token", "cell"])
+        spare = F.col("size") - self._overlap(F.col("size"), F.col("smallest"))
+        return placed.where(F.col("position") <= spare).drop("smallest")
 
     def _leader_pairs(self, contested: DataFrame) -> DataFrame:
         """Each document, and the leaders from other groups whose lists it would take longest to search."""
-        met = contested.select(F.struct(*DOCUMENT).alias("a"), F.col("leader").alias("b"), "n_postings")
+        met = contested.select(F.struct(*POSTING).alias("one"), F.col("leader").alias("other"), "n_postings")
+        pairs = self._first_meetings(met).groupBy(*PAIR).agg(F.sum("n_postings").alias("n_postings"))
         rank = F.row_number().over(Window.partitionBy("a_id").orderBy(F.desc("n_postings"), "b_id"))
-        ranked = self._candidates(met, F.sum("n_postings").alias("n_postings")).withColumn("rank", rank)
-        return ranked.where(F.col("rank") <= LEADERS_PER_TRY).select(*PAIR)
+        return pairs.withColumn("rank", rank).where(F.col("rank") <= LEADERS_PER_TRY).select(*PAIR)
 
     def _remaining_pairs(self, contested: DataFrame) -> DataFrame:
         """All candidates. Only documents outside the group of a list's leader have to search the list."""
-        all_cells = F.sequence(F.lit(0), F.ceil(F.col("frequency") / CELL_POSTINGS) - 1)
-        is_outsider = F.col("component") != F.col("leader.component")
-        searching = contested.where(is_outsider).select(
-            "token", F.explode(all_cells).alias("cell"), F.struct(*DOCUMENT).alias("a")
+        posting, is_outsider = F.struct(*POSTING), F.col("component") != F.col("leader.component")
+        searching = contested.where(is_outsider).select("token", _every_cell().alias("cell"), posting.alias("one"))
+        listed = contested.select("token", "cell", posting.alias("other"), is_outsider.alias("searches"))
+        met = searching.join(listed, ["token", "cell"]).where("NOT searches OR one.doc_id < other.doc_id")
+        ends = [F.expr(f"struct({side}_id AS id, {side} AS group)") for side in "ab"]
+        ordered = self._first_meetings(met).select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        return ordered.select("low.id", "high.id", "low.group", "high.group").toDF(*PAIR).distinct()
+
+    def _first_meetings(self, met: DataFrame) -> DataFrame:
+        """Where postings from different groups are both early enough to be the first that they share."""
+        one, other = F.col("one"), F.col("other")
+        to_come = F.least(one["size"] - one["position"], other["size"] - other["position"])
+        is_possible = (one["component"] != other["component"]) & (to_come >= self._overlap(one["size"], other["size"]))
+        pair = one["doc_id"], other["doc_id"], one["component"], other["component"]
+        return met.where(is_possible).withColumns(dict(zip(PAIR, pair)))
+
+    def _with_enough_matches(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose prefixes share as many tokens as the shorter lengthening of the two requires."""
+        prefixes = self._prefixes.select("doc_id", F.struct("size", "unshared", "matches", "tokens").alias("value"))
+        sides = F.col("one"), F.col("other")
+        overlap, required = self._overlap(*[side["size"] for side in sides]), F.least("one.matches", "other.matches")
+        one, other = (
+            F.slice(side["tokens"], 1, (side["size"] - overlap + required - side["unshared"]).cast("int"))
+            for side in sides
         )
-        listed = contested.select("token", "cell", F.struct(*DOCUMENT).alias("b"), is_outsider.alias("searches"))
-        met = searching.join(listed, ["token", "cell"]).where("NOT searches OR a.doc_id < b.doc_id")
-        return self._candidates(met).select(*PAIR)
-
-    def _candidates(self, met: DataFrame, *totals: Column) -> DataFrame:
-        """The pairs from different groups whose postings ``a`` and ``b`` met often and early enough."""
-        a, b = F.col("a"), F.col("b")
-        overlap, matches = self._overlap(a["size"], b["size"]), F.least(a["matches"], b["matches"])
-        ends = [F.col(f"{side}.doc_id").alias(f"{side}_id") for side in "ab"]
-        groups = [F.col(f"{side}.component").alias(side) for side in "ab"]
-        is_promising = _can_reach(a, overlap, matches) & _can_reach(b, overlap, matches)
-        pairs = met.where((a["component"] != b["component"]) & is_promising)
-        grouped = pairs.groupBy(*ends, *groups, matches.alias("required"))
-        return grouped.agg(F.count("*").alias("n_matches"), *totals).where("n_matches >= required")
-
-    def _overlap(self, size: Column, other_size: Column) -> Column:
-        """How many shingles two similar sets of these sizes share at least."""
-        percent = self._similarity.percent
-        return F.ceil((size + other_size) * percent / (100 + percent))
+        n_matches = F.size(one) - F.size(F.array_except(one, other))
+        return self._with_both(pairs, prefixes).where(n_matches >= required).select(*PAIR)
 
     def _links(self, pairs: DataFrame) -> DataFrame:
-        """The groups ``a`` and ``b`` of those pairs whose texts are similar."""
+        """The groups ``a`` and ``b``, and the ``jaccard`` similarity, of the candidates that are similar."""
         similarity = self._similarity
 
         def verified(chunk: pa.RecordBatch) -> list:
-            sides = [similarity.sets(chunk[name]) for name in ("text", "other_text")]
+            sides = [similarity.sets(chunk[name]) for name in ("one", "other")]
             sets = zip(*[np.split(hashes, bounds[1:-1]) for hashes, bounds in sides])
             common = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in sets])
             union = sum(np.diff(bounds) for _, bounds in sides) - common
-            return chunk.select(["a", "b"]).filter(100 * common >= similarity.percent * union).columns
+            measured = chunk.select(["a", "b"]).append_column("jaccard", pa.array(common / union))
+            return measured.filter(100 * common >= similarity.percent * union).columns
 
+        texts = self._with_both(self._with_enough_matches(pairs), self._texts.toDF("doc_id", "value"))
+        return self._scratch.store(map_chunks(texts, verified, "a long, b long, jaccard double", column="one"))
+
+    def _with_both(self, pairs: DataFrame, table: DataFrame) -> DataFrame:
+        """Add the ``value`` of a pair's two documents, as ``one`` and ``other`` in either order."""
         wanted = self._scratch.store(pairs).withColumn("doc_id", F.explode(F.array("a_id", "b_id")))
-        texts = join_by_id(self._texts, wanted.select("doc_id"), "left_semi")
-        fetched = salted_lookup(wanted, texts, ["doc_id"], F.struct("a_id", "b_id"))
-        both = fetched.groupBy(*pairs.columns).agg(F.max("text").alias("text"), F.min("text").alias("other_text"))
-        return self._scratch.store(map_chunks(both, verified, "a long, b long"))
+        needed = join_by_id(table, wanted.select("doc_id"), "left_semi")
+        fetched = salted_lookup(wanted, needed, ["doc_id"], F.struct("a_id", "b_id"))
+        return fetched.groupBy(*PAIR).agg(F.max("value").alias("one"), F.min("value").alias("other"))
+
+    def _overlap(self, size: Column, other_size: Column) -> Column:
+        """How many shingles two similar sets of these sizes share at least."""
+        percent = self._similarity.percent
+        return F.ceil((size + other_size) * percent / (100 + percent))
 
 
-def _can_reach(posting: Column, overlap: Column, matches: Column) -> Column:
-    """Whether a posting can be among the first ``matches`` of ``overlap`` shingles that its set shares."""
-    spare = posting["size"] - overlap
-    return (posting["unshared"] <= spare) & (posting["position"] < spare + matches)
+def _every_cell() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("n_cells") - 1))

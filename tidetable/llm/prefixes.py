@@ -2,7 +2,7 @@
 
 Order all shingles by how few documents have them. If two sets must share ``overlap`` shingles, then
 the first ``size - overlap + matches`` of each share at least ``matches``. A longer prefix costs more
-postings and lets fewer false candidates through, and each document picks its own best length.
+to compare and lets fewer false candidates through, and each document picks its own best length.
 
 Counting every shingle of a corpus takes a shuffle of them all. They travel packed, about five bytes
 each, and only those that occur in several documents come back.
@@ -23,7 +23,7 @@ from tidetable.llm.arrays import bounds_of, distinct_per_run, map_chunks, ranges
 from tidetable.llm.words import LOWER_CASE, Words, mix
 from tidetable.session import shuffle_partitions
 
-POSTINGS = "token long, frequency long, doc_id long, size long, unshared long, position long, matches long"
+PREFIXES = "doc_id long, size long, unshared long, matches long, tokens array<long>, frequencies array<long>"
 PACKED = "bucket long, records binary"
 
 SHINGLES_PER_BUCKET = 1_000_000
@@ -34,10 +34,8 @@ SAMPLE_ONE_IN = 256
 HOT_IN_SAMPLE = 4
 MAX_HOT_TOKENS = 1_000_000
 
-# Following one posting costs about as much as verifying this many shingles, and each further match
-# that is required lets about this share of the false candidates through.
-POSTING_COST = 8
-SURVIVAL = 0.5
+# Fetching and comparing one prefix token costs about as much as verifying this many shingles.
+TOKEN_COST = 4
 
 SIGHTING = np.dtype([("rest", "<u4"), ("doc_id", "<i8")])
 SHARED = np.dtype([("token", "<i8"), ("frequency", "<i8"), ("doc_id", "<i8")])
@@ -80,11 +78,11 @@ def set_profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_chunks(texts, profiled, "doc_id long, size long, fingerprint binary")
 
 
-def prefix_postings(texts: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each shingle of a document's prefix that another document has too.
+def adaptive_prefixes(texts: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The prefix of each document that shares enough shingles to be similar to any other.
 
-    ``token`` is the shingle's shortened hash, ``frequency`` its number of documents, and ``position``
-    its place in the document's order, which begins with ``unshared`` shingles. Shortening can only
+    A prefix begins with a number of ``unshared`` shingles, which are left out. The rest are given as
+    ``tokens``, their shortened hashes, with their ``frequencies`` among documents. Shortening can only
     make more shingles look equal, so it may add candidates but loses none. ``sizes`` holds the
     ``size`` of the set of each text's ``doc_id``.
     """
@@ -102,7 +100,7 @@ def prefix_postings(texts: DataFrame, sizes: DataFrame, similarity: Similarity)
     sightings = map_chunks(texts, counter.sightings, PACKED, max_bytes=SHINGLING_CHUNK_BYTES)
     shared = sightings.groupBy("bucket").applyInArrow(lambda bucket: counter.shared(bucket), PACKED)
     documents = sizes.select("doc_id", "size").mapInArrow(bucketed, "doc_id long, size long, bucket long")
-    return shared.groupBy("bucket").cogroup(documents.groupBy("bucket")).applyInArrow(prefixes, POSTINGS)
+    return shared.groupBy("bucket").cogroup(documents.groupBy("bucket")).applyInArrow(prefixes, PREFIXES)
 
 
 class _Counter:
@@ -183,7 +181,7 @@ def _unpacked(table: pa.Table, layout: np.dtype) -> np.ndarray:
 
 
 def _prefixes(shared: np.ndarray, documents: pa.Table, similarity: Similarity) -> pa.Table:
-    """The postings of some documents, given all their shared shingles. Unshared ones come first."""
+    """The prefixes of some documents, given all their shared shingles."""
     doc_ids, n_shared = np.unique(shared["doc_id"], return_counts=True)
     sizes = documents["size"].to_numpy()[np.searchsorted(documents["doc_id"].to_numpy(), doc_ids)]
     least_overlap = -(-similarity.percent * sizes // 100)
@@ -194,29 +192,34 @@ def _prefixes(shared: np.ndarray, documents: pa.Table, similarity: Similarity) -
 
     starts, shortest = bounds_of(n_shared)[:-1], n_shared - least_overlap + 1
     most_matches = np.minimum(least_overlap, similarity.max_matches)
-    matches = cheapest_matches(shared["frequency"], starts + shortest - 1, sizes, most_matches)
+    matches = cheapest_matches(shared["frequency"], starts, starts + shortest, sizes, most_matches)
     lengths = shortest + matches - 1
-    chosen = shared[ranges(starts, lengths)]
+    chosen = ranges(starts, lengths)
     return pa.table(
-        {name: np.ascontiguousarray(chosen[name]) for name in SHARED.names}
-        | {
-            "size": np.repeat(sizes, lengths),
-            "unshared": np.repeat(sizes - n_shared, lengths),
-            "position": ranges(sizes - n_shared, lengths),
-            "matches": np.repeat(matches, lengths),
+        {
+            "doc_id": doc_ids[can_link],
+            "size": sizes,
+            "unshared": sizes - n_shared,
+            "matches": matches,
+            "tokens": pa.ListArray.from_arrays(bounds_of(lengths), shared["token"][chosen]),
+            "frequencies": pa.ListArray.from_arrays(bounds_of(lengths), shared["frequency"][chosen]),
         }
     )
 
 
 def cheapest_matches(
-    frequencies: np.ndarray, ends: np.ndarray, sizes: np.ndarray, most_matches: np.ndarray
+    frequencies: np.ndarray, starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray, most_matches: np.ndarray
 ) -> np.ndarray:
-    """How many matches each document should require, given where its shortest prefix ends.
+    """How many matches each document should require, given where its shortest prefix lies.
 
-    Candidates are estimated by the longest posting list in that prefix, which is its last. One more
-    match adds the next shingle's list to follow, and thins out the candidates to verify.
+    Its candidates are estimated by the other documents that have a token of that prefix. One more
+    token has to be compared for each of them, and spares the verification of those that lack it. They
+    are the fewer, the more frequent that token is.
     """
-    extra = np.minimum(np.arange(most_matches.max(initial=1)), most_matches[:, None] - 1)
-    partners = frequencies[ends[:, None] + extra] - 1.0
-    verifying = partners[:, :1] * SURVIVAL**extra * sizes[:, None]
-    return np.argmin(POSTING_COST * np.cumsum(partners, axis=1) + verifying, axis=1) + 1
+    partners = bounds_of(frequencies - 1)
+    candidates = (partners[ends] - partners[starts])[:, None]
+    extra = np.arange(most_matches.max(initial=1))
+    added = frequencies[np.minimum(ends[:, None] + extra - 1, len(frequencies) - 1)]
+    surviving = np.cumprod(np.where(extra > 0, added / (added + candidates), 1), axis=1)
+    costs = candidates * (TOKEN_COST * extra + surviving * sizes[:, None])
+    return np.argmin(np.where(extra < most_matches[:, None], costs, np.inf), axis=1) + 1
