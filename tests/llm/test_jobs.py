@@ -1,7 +1,9 @@
 """The ready-made reports and the pipeline, on the sample corpus."""
 
+import re
 import zlib
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +68,12 @@ def test_line_rules_keep_good_documents(spark, data_dir):
     assert share > 0.98
 
 
+def test_the_example_in_the_guide_runs(spark, tmp_path):
+    [example] = re.findall(r"```python\n(.*?)```", Path(jobs.__file__).with_name("README.md").read_text(), re.DOTALL)
+    exec(example, {"spark": spark, "data": sample_dir(), "results": str(tmp_path)})
+    assert len(list(tmp_path.glob("shards/shard=*"))) == 4
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir):
     docs, kept = jobs.read_table(spark, data_dir, "documents"), []
     for name in list(STAGES)[:-1]:
