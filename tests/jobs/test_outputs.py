@@ -1,16 +1,19 @@
 """What jobs store beside the result that they return, and how they read."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.support.odd_data import write_rows
-from tests.support.rows import at
+from tests.support.rows import at, ms
 from tidetable.cli import main
 from tidetable.jobs.catalog import all_jobs, result_sql
-from tidetable.jobs.datasets import USER_EVENTS, VIDEO_PLAYS
+from tidetable.jobs.datasets import ORDER_AMOUNTS, ORDER_ITEMS, SENSOR_READINGS, USER_EVENTS, VIDEO_PLAYS
+from tidetable.operators.evictors import keep_trailing
+from tidetable.operators.windows import Windows
 from tidetable.options import RunOptions
 from tidetable.tables.table import Table
 
@@ -60,6 +63,29 @@ def test_a_late_upload_touches_only_its_own_day_of_the_view(spark, tmp_path):
     assert files_of(15) == untouched and not set(files_of(14)) & set(untouched)
 
 
+def test_a_window_is_settled_without_the_amount_that_came_after_it_closed(spark, tmp_path):
+    def logged(*rows):
+        return [(order_id, value, ms(clock), at(arrival)) for order_id, value, clock, arrival in rows]
+
+    amounts = logged((1, 9.0, "12:01", "12:01"), (2, 1.0, "12:06", "12:06"), (1, 5.0, "12:02", "12:07"))
+    items = logged(*[(1, item_id, "12:01", "12:01") for item_id in (7, 7, 8)], (3, 7, "12:06", "12:06"))
+    write_rows(tmp_path, ORDER_AMOUNTS, amounts)
+    settled = JOBS["order_settlement_job"](spark, write_rows(tmp_path, ORDER_ITEMS, items))
+    shares = [(1, at("12:00"), 7, 6.0), (1, at("12:00"), 8, 3.0), (2, at("12:05"), 0, 1.0), (3, at("12:05"), 7, 0.0)]
+    late = "late_amount", 1, at("12:00"), None, 5.0, ms("12:02")
+    assert_rows(settled, [late, *[("main", *share, None) for share in shares]])
+
+
+def test_a_streamed_window_is_trimmed_by_time_before_its_function_runs(spark, tmp_path):
+    measured = [("12:00:05", 9.0, "12:01"), ("12:00:50", 1.0, "12:01"), ("12:00:45", 4.0, "12:01")]
+    measured += [("12:03", 2.0, "12:03"), ("12:00:55", 7.0, "12:04")]
+    rows = [(seq, "kiln", ms(clock), value, at(arrival)) for seq, (clock, value, arrival) in enumerate(measured)]
+    data_dir, evict = write_rows(tmp_path, SENSOR_READINGS, rows), partial(keep_trailing, order="seq", span="10 s")
+    result = JOBS["sensor_full_window_job"](spark, data_dir, windows=Windows("1 minute"), evict=evict)
+    windows = [(at("12:00"), 2, 3, 1.0, 4.0, 3.0), (at("12:03"), 3, 1, 2.0, 2.0, None)]
+    assert_rows(result, [("late", "kiln", None, 4, *[None] * 4), *[("main", "kiln", *each) for each in windows]])
+
+
 def test_a_second_reconciliation_finds_nothing(run):
     first = rows_of(run("stream_batch_reconcile"))
     assert any(n_missing for _, _, n_missing, *_ in first)
