@@ -8,6 +8,8 @@ whatever further ones it has.
 Null texts count as empty throughout, and long ones are read whole. The filters judge each row by
 itself. From the copy stages on, rows that share an id are one document, and rows without an id are
 left out. No rows give no rows.
+
+Unless the session sets ``BATCH_SETTING`` itself, the stages lower it, so that small executors suffice.
 """
 
 from __future__ import annotations
@@ -25,16 +27,22 @@ from tidetable.llm.quality_classifier import QualityClassifier
 from tidetable.llm.toxicity import ToxicityModel
 from tidetable.llm.vocabulary import tokenizer_file
 from tidetable.plans.materialize import materialize
+from tidetable.session import overridden
+
+# By default a batch for Python holds 10,000 texts, of which the JVM and the worker both keep copies.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the co-trained quality classifier rejects."""
+    _use_small_batches(spark)
     corpus, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return docs.where(QualityClassifier.fit(corpus, labels).scores()["score"] >= QUALITY_THRESHOLD)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose passages make them likely to be toxic."""
+    _use_small_batches(spark)
     corpus, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return docs.where(ToxicityModel.fit(corpus, labels).assess(text_or_empty())["score"] < TOXICITY_THRESHOLD)
 
@@ -46,11 +54,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar texts."""
+    _use_small_batches(spark)
     return _without(docs, similar_groups(docs).where("doc_id != component_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into the pieces of 1,024-token sequences, each with its ids and their checksum."""
+    _use_small_batches(spark)
     pieces = pack_documents(docs, tokenizer_file(TOKENIZER_FILE))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -68,12 +78,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the stored documents. Each result is written to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    with Scratch(spark) as scratch:
+    batches = {BATCH_SETTING: spark.conf.get(BATCH_SETTING, BATCH_BYTES)}
+    with overridden(spark, batches), Scratch(spark) as scratch:
         for _, stage in filters:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_BYTES))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     ids = materialize(dropped.select("doc_id"))
     return join_by_id(one_row_per_id(docs), ids, "left_anti").to(docs.schema.toNullable())
