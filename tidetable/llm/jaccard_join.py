@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from tidetable.llm.arrays import map_chunks
 from tidetable.llm.components import merged, renamed, smallest_connected
 from tidetable.llm.corpus import unique_texts
-from tidetable.llm.plans import Scratch, join_by_id, salted_lookup, with_group_totals
+from tidetable.llm.plans import Scratch, join_by_id, salted_lookup, small_batches, with_group_totals
 from tidetable.llm.prefixes import Similarity, adaptive_prefixes, set_profiles
 from tidetable.plans.materialize import materialize
+from tidetable.session import overridden
 
 # A long posting list is split into cells of about this many documents.
 CELL_POSTINGS = 500
@@ -43,7 +44,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     the threshold links. Rows that share an id are one document with their greatest text, and rows
     without an id are left out. No rows give no rows. Shingles are compared by 64-bit hashes.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    spark = docs.sparkSession
+    with overridden(spark, small_batches(spark)), Scratch(spark) as scratch:
         join = _SelfJoin(unique_texts(docs), similarity, scratch)
         grouped = renamed(join.members, "component", join.roots(), spread_by="doc_id")
         return materialize(grouped.toDF("doc_id", "n_shingles", "component_id"))
@@ -57,7 +59,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     number grows with the square of a family of near copies, so deduplicate by :func:`similar_groups`,
     which also says how odd rows are read.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    spark = docs.sparkSession
+    with overridden(spark, small_batches(spark)), Scratch(spark) as scratch:
         join = _SelfJoin(unique_texts(docs), similarity, scratch)
         links = join.all_links().selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "jaccard")
         return materialize(join.members.toDF("doc_id", "n_shingles", "class_id")), materialize(links)

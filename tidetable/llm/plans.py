@@ -16,6 +16,8 @@ from tidetable.tables.folders import CommitFolder
 BROADCAST_ROWS_SETTING = "spark.tidetable.llm.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SALT = "_salt"
 
 
@@ -40,6 +42,14 @@ class Scratch:
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> dict[str, str]:
+    """The setting that hands texts to Python two megabytes at a time, unless the session has its own.
+
+    By default a batch holds 10,000 texts, of which the JVM and the worker both keep copies.
+    """
+    return {BATCH_SETTING: spark.conf.get(BATCH_SETTING, "2m")}
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table of a few numbers per row has few enough rows to be broadcast."""
     limit = stored.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
