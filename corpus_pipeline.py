@@ -9,7 +9,7 @@ Null texts count as empty throughout, and long ones are read whole. The filters
 itself. From the copy stages on, rows that share an id are one document, and rows without an id are
 left out. No rows give no rows.
 
-Unless the session sets ``BATCH_SETTING`` itself, the stages lower it, so that small executors suffice.
+Unless the session sets the size of Arrow batches itself, the stages lower it, so that small executors suffice.
 """
 
 from __future__ import annotations
@@ -22,16 +22,13 @@ from tidetable.llm.exact_dedup import exact_duplicates
 from tidetable.llm.jaccard_join import similar_groups
 from tidetable.llm.jobs import QUALITY_THRESHOLD, TOKENIZER_FILE, TOXICITY_THRESHOLD, read_table
 from tidetable.llm.packing import pack_documents
-from tidetable.llm.plans import Scratch, join_by_id
+from tidetable.llm.plans import Scratch, join_by_id, small_batches
 from tidetable.llm.quality_classifier import QualityClassifier
 from tidetable.llm.toxicity import ToxicityModel
 from tidetable.llm.vocabulary import tokenizer_file
 from tidetable.plans.materialize import materialize
 from tidetable.session import overridden
 
-# By default a batch for Python holds 10,000 texts, of which the JVM and the worker both keep copies.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the co-trained quality classifier rejects."""
@@ -78,15 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the stored documents. Each result is written to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    batches = {BATCH_SETTING: spark.conf.get(BATCH_SETTING, BATCH_BYTES)}
-    with overridden(spark, batches), Scratch(spark) as scratch:
+    with overridden(spark, small_batches(spark)), Scratch(spark) as scratch:
         for _, stage in filters:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
 
 
 def _use_small_batches(spark: SparkSession) -> None:
-    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_BYTES))
+    for name, value in small_batches(spark).items():
+        spark.conf.set(name, value)
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
