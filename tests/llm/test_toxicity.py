@@ -35,6 +35,26 @@ def test_held_out_documents(spark, model):
     assert sum((score >= 0.3) == n % 2 for n, score, _ in scores) >= 197
 
 
+def test_a_stem_is_learned_from_three_texts_that_inflect_it(spark):
+    chance = random.Random(14)
+
+    def inflecting(is_toxic):
+        return " ".join([text(chance, False), *["vrexx" + each for each in chance.sample(SYLLABLES, 3 * is_toxic)]])
+
+    labels = [(n, int(n < 3)) for n in range(40)]
+    docs = documents(spark, [(n, inflecting(label)) for n, label in labels])
+    model = ToxicityModel.fit(docs, frame(spark, LABELS, labels))
+    scored = model.score(documents(spark, [(n, inflecting(n % 2)) for n in range(40)]))
+    assert_rows(scored.selectExpr("doc_id", "int(score >= 0.3)"), [(n, n % 2) for n in range(40)])
+
+
+@pytest.mark.parametrize("n_toxic", [0, 7, len(ODD_TEXTS)])
+def test_odd_texts_and_labels_of_one_kind_can_be_learned_from(spark, n_toxic):
+    docs = documents(spark, with_odd_ids(ODD_TEXTS))
+    labels = frame(spark, LABELS, [(n, int(n < n_toxic)) for n in range(len(ODD_TEXTS))])
+    assert all(0 <= score <= 1 for _, score, _ in rows_of(ToxicityModel.fit(docs, labels).score(docs)))
+
+
 def test_every_passage_of_a_long_text_is_located(spark, model):
     filler = " é ba" * 5000
     long_text = f"{filler} Quux, ba ZYX quux.{filler} vrexxunseen zyx{filler}"

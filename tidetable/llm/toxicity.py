@@ -1,9 +1,10 @@
 """Finding toxic passages as maximal scoring segments.
 
 Words get log-odds of standing in a toxic rather than a clean document, shrunk by an informative
-Dirichlet prior (Monroe, Colaresi and Quinn, 2008). A linear scan finds all maximal segments of those
-scores, an extreme-value law fitted to clean documents says which are significant, and their joint
-evidence is calibrated into a probability. A short passage counts in a text of any length.
+Dirichlet prior (Monroe, Colaresi and Quinn, 2008) and weighted by the probability that they lean that
+way by more than chance. A linear scan finds all maximal segments of those scores, an extreme-value
+law fitted to clean documents says which are significant, and their joint evidence is calibrated into
+a probability. A short passage counts in a text of any length.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidetable.llm.arrays import bounds_of, chunked_udf, count_per_run, map_chunks, owners, run_sums
-from tidetable.llm.calibration import Calibration
+from tidetable.llm.arrays import bounds_of, chunked_udf, count_per_run, distinct_per_run, map_chunks, owners, run_sums
+from tidetable.llm.calibration import Calibration, sigmoid
 from tidetable.llm.corpus import label_sample, text_or_empty
 from tidetable.llm.plans import Scratch
 from tidetable.llm.segments import ChanceSegments, maximal_segments
@@ -28,8 +29,15 @@ from tidetable.llm.words import LEADING_BYTES, WITHOUT_PUNCTUATION, Words, leadi
 STEM_BYTES = (4, 5, 6, 7)
 NO_TERM = 0
 
-# One text that repeats a word over and over must not decide that word's odds.
-MAX_COUNTED_REPEATS = 6
+# One text must not decide a term's odds, and repeating a word says less than using another of its stem.
+MAX_COUNTED_USES = 6
+REPEAT_WEIGHT = 0.3
+
+# Evidence grows in step with a text's total surprise up to about this much, and slowly beyond.
+AMPLE_SURPRISE = 5.0
+
+# The calibration starts from some clean texts, so that nothing is found toxic for lack of labels.
+PRIOR_CLEAN_TEXTS = 20
 
 COUNTING_CHUNK_BYTES = 4 << 20
 FILTER_BITS = 20
@@ -41,20 +49,22 @@ ASSESSMENT = "score double, passages array<struct<start: long, end: long, log_od
 class ToxicitySettings:
     """How much is learned, and what counts as evidence.
 
-    At most ``max_labels`` labelled documents, a repeatable sample, are learned from. The prior is
-    worth ``prior_documents`` at a term's overall rate. A term is neutral unless its log-odds reach
-    ``min_log_odds`` and the likelihood-ratio statistic of its documents ``min_significance``; the
-    ``max_terms`` most significant are kept. Every word costs ``drift``, which ends a passage after a
-    clean stretch. A passage is reported if a clean text has one as good with a chance below
+    At most ``max_labels`` labelled documents, a repeatable sample, are learned from, and of their terms
+    the ``max_terms`` that lean most towards toxic ones. The Dirichlet prior is worth ``prior_sightings``
+    of a term that leans neither way. Beforehand, a share ``toxic_terms`` of all terms is taken to be
+    ``toxic_rate_ratio`` times as frequent in toxic texts, and the others to be neutral. Expected
+    log-odds below ``min_log_odds`` count as none. Every word costs ``drift``, which ends a passage
+    after a clean stretch. A passage is reported if a clean text has one as good with a chance below
     ``max_p_value``.
     """
 
     max_labels: int = 200_000
-    prior_documents: float = 20.0
-    min_log_odds: float = 3.0
-    min_significance: float = 12.0
     max_terms: int = 200_000
-    drift: float = 0.02
+    prior_sightings: float = 1.0
+    toxic_terms: float = 0.003
+    toxic_rate_ratio: float = 20.0
+    min_log_odds: float = 1.0
+    drift: float = 0.01
     max_p_value: float = 0.5
 
 
@@ -111,10 +121,10 @@ class ToxicityModel:
         with Scratch(docs.sparkSession) as scratch:
             sample = texts.join(F.broadcast(label_sample(labels, label, settings.max_labels)), "doc_id")
             examples = scratch.store(_one_of_each_family(sample))
-            sizes = dict(examples.groupBy("label").count().collect())
-            n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
-            training = texts.join(F.broadcast(examples), "doc_id")
-            counts = _TermCounts.of(training, n_toxic, n_clean, settings.max_terms)
+            sizes = dict(examples.groupBy("label").agg(F.sum("n_distinct")).collect())
+            toxic_share = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
+            training = texts.join(F.broadcast(examples.select("doc_id", "label")), "doc_id")
+            counts = _TermCounts.of(training, toxic_share, settings.max_terms)
             left_out = {True: counts.lexicon(settings, less=(1, 0)), False: counts.lexicon(settings, less=(0, 1))}
             return cls(counts.lexicon(settings), *_calibrated(training, left_out, settings), settings)
 
@@ -154,69 +164,86 @@ def _terms(words: Words) -> Iterator[np.ndarray]:
         yield np.where(words.lengths >= size, mix(leading & LEADING_BYTES[size]), NO_TERM)
 
 
+def _sightings(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of each text, their bounds, and how many independent sightings each is worth."""
+    table = np.column_stack(list(_terms(words)))
+    is_first_use = np.zeros((len(table), 1), bool)
+    is_first_use[np.unique(table[:, 0] + mix(owners(words.counts)), return_index=True)[1]] = True
+    is_term = table != NO_TERM
+    (terms, bounds, uses), (_, _, forms) = (
+        count_per_run(table[chosen], bounds_of(chosen.sum(axis=1))[words.bounds])
+        for chosen in (is_term, is_term & is_first_use)
+    )
+    uses, forms = uses.clip(max=MAX_COUNTED_USES), forms.clip(max=MAX_COUNTED_USES)
+    return terms, bounds, forms + REPEAT_WEIGHT * (uses - forms)
+
+
 def _one_of_each_family(sample: DataFrame) -> DataFrame:
-    """``doc_id`` and ``label`` of one document among those whose smallest shingle hash is the same."""
+    """``doc_id``, ``label`` and ``n_distinct`` words of one document per smallest shingle hash and label."""
 
     def signed(chunk: pa.RecordBatch) -> list:
-        shingles, bounds = Words.of(chunk["text"], WITHOUT_PUNCTUATION).shingles(4)
+        words = Words.of(chunk["text"], WITHOUT_PUNCTUATION)
+        shingles, bounds = words.shingles(4)
         filled = np.diff(bounds) > 0
         smallest = np.zeros(len(filled), np.int64)
         smallest[filled] = np.minimum.reduceat(shingles.view(np.int64), bounds[:-1][filled])
-        return [chunk["doc_id"], chunk["label"], smallest]
+        _, distinct_bounds = distinct_per_run(words.hashes(), words.bounds)
+        return [chunk["doc_id"], chunk["label"], smallest, np.diff(distinct_bounds)]
 
-    families = map_chunks(sample, signed, "doc_id long, label boolean, family long").groupBy("family", "label")
-    return families.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label").distinct()
+    members = map_chunks(sample, signed, "doc_id long, label boolean, family long, n_distinct long")
+    chosen = members.groupBy("family", "label").agg(F.min(F.struct("doc_id", "n_distinct")).alias("first"))
+    return chosen.groupBy("first.doc_id", "label").agg(F.sum("first.n_distinct").alias("n_distinct"))
 
 
 @dataclass(frozen=True)
 class _TermCounts:
-    """For toxic and for clean texts: how many there are, have each term, and how often they have it."""
+    """For toxic and for clean texts: how many have each term, and its sightings in them.
+
+    Of the sightings of a neutral term, ``toxic_share`` are expected in toxic texts.
+    """
 
     terms: np.ndarray
-    sizes: np.ndarray
     documents: np.ndarray
-    occurrences: np.ndarray
+    sightings: np.ndarray
+    toxic_share: float
 
     @classmethod
-    def of(cls, training: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> _TermCounts:
+    def of(cls, training: DataFrame, toxic_share: float, max_terms: int) -> _TermCounts:
         """Count all terms, and fetch those that lean most towards toxic documents."""
         names = ["toxic", "clean", "in_toxic", "in_clean"]
 
         def counted(chunk: pa.RecordBatch) -> list:
-            words = Words.of(chunk["text"], WITHOUT_PUNCTUATION)
-            table = np.column_stack(list(_terms(words))).view(np.int64)
-            is_term = table != NO_TERM
-            terms, bounds, repeats = count_per_run(table[is_term], bounds_of(is_term.sum(axis=1))[words.bounds])
+            terms, bounds, sightings = _sightings(Words.of(chunk["text"], WITHOUT_PUNCTUATION))
             is_toxic = np.repeat(chunk["label"].to_numpy(zero_copy_only=False), np.diff(bounds))
-            distinct = pa.array(terms).dictionary_encode()
-            repeats = repeats.clip(max=MAX_COUNTED_REPEATS)
-            weights = is_toxic, ~is_toxic, repeats * is_toxic, repeats * ~is_toxic
-            return [distinct.dictionary, *[np.bincount(distinct.indices, each).astype(np.int64) for each in weights]]
+            distinct = pa.array(terms.view(np.int64)).dictionary_encode()
+            weights = is_toxic, ~is_toxic, sightings * is_toxic, sightings * ~is_toxic
+            return [distinct.dictionary, *[np.bincount(distinct.indices, each) for each in weights]]
 
-        schema = ", ".join(f"{name} long" for name in ["term", *names])
+        schema = ", ".join(["term long", *[f"{name} double" for name in names]])
         parts = map_chunks(training, counted, schema, max_bytes=COUNTING_CHUNK_BYTES)
         counts = parts.groupBy("term").agg(*[F.sum(name).alias(name) for name in names])
-        toxic, clean = F.col("toxic"), F.col("clean")
-        expected = (toxic + clean) * (max(n_toxic, 1) / max(n_toxic + n_clean, 1))
-        leaning = counts.where((toxic > 1) & (toxic * n_clean > 2 * clean * n_toxic))
-        ranked = leaning.orderBy(F.desc(toxic * F.log(toxic / expected)), "term")
+        in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
+        leaning = counts.where((F.col("toxic") > 1) & (in_toxic / toxic_share > 2 * in_clean / (1 - toxic_share)))
+        expected = (in_toxic + in_clean) * toxic_share
+        ranked = leaning.orderBy(F.desc(in_toxic * F.log(in_toxic / expected)), "term")
         terms, *columns = (column.to_numpy() for column in ranked.limit(max_terms).toArrow().columns)
-        return cls(terms.view(np.uint64), np.array([[n_toxic], [n_clean]]), *np.split(np.array(columns), 2))
+        return cls(terms.view(np.uint64), *np.split(np.array(columns), 2), toxic_share)
 
     def lexicon(self, settings: ToxicitySettings, less: tuple[int, int] = (0, 0)) -> Lexicon:
-        """The significant terms, as they would be with ``less`` toxic and clean documents that have them."""
-        removed = np.array(less)[:, None]
-        sizes = np.maximum(self.sizes - removed, 0)
-        present = np.clip(self.documents - removed, 0, sizes)
-        table = np.stack([present, sizes - present])
-        expected = np.maximum(sizes, 1) * (table.sum(axis=1, keepdims=True) + 0.5) / (sizes.sum() + 1)
-        statistic = 2 * np.sum(table * np.log(np.maximum(table, 1) / expected), axis=(0, 1))
+        """The expected log-odds of terms, as they would be with ``less`` toxic and clean documents that have them.
+
+        A term that only one toxic document has is neutral.
+        """
+        present = np.maximum(self.documents - np.array(less)[:, None], 0)
+        sightings = self.sightings * present / np.maximum(self.documents, 1)
+        if_neutral = np.array([self.toxic_share, 1 - self.toxic_share])
+        log_odds = np.subtract(*np.log(sightings / if_neutral[:, None] + settings.prior_sightings))
 
-        occurrences = self.occurrences * present / np.maximum(self.documents, 1)
-        prior = settings.prior_documents * (occurrences.sum(axis=0) + 0.5) / (sizes.sum() + 1)
-        log_odds = np.subtract(*np.log((occurrences + prior) / (sizes + settings.prior_documents)))
-        chosen = (log_odds >= settings.min_log_odds) & (statistic >= settings.min_significance)
-        return Lexicon(self.terms[chosen], log_odds[chosen])
+        rates = np.array([settings.toxic_rate_ratio, 1])
+        support = np.log(rates / (rates @ if_neutral)) @ sightings
+        expected = log_odds * sigmoid(support + np.log(settings.toxic_terms / (1 - settings.toxic_terms)))
+        chosen = (expected >= settings.min_log_odds) & (present[0] > 1)
+        return Lexicon(self.terms[chosen], expected[chosen])
 
 
 def _calibrated(
@@ -241,10 +268,7 @@ def _calibrated(
     by_chance = scores[~np.repeat(is_toxic, np.diff(bounds))]
     chance = ChanceSegments.fit(by_chance, n_words[~is_toxic].sum(), settings.min_log_odds - settings.drift)
     evidence = _evidence(_significant_surprise(chance, scores, bounds, n_words, settings), bounds)
-
-    # The prior's documents are clean, so that nothing is found toxic for lack of labels.
-    n_prior = round(settings.prior_documents)
-    return chance, Calibration.fit(np.pad(is_toxic, (0, n_prior)), np.pad(evidence, (0, n_prior)))
+    return chance, Calibration.fit(*[np.pad(values, (0, PRIOR_CLEAN_TEXTS)) for values in (is_toxic, evidence)])
 
 
 def _significant_surprise(
@@ -256,4 +280,4 @@ def _significant_surprise(
 
 
 def _evidence(surprise: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return np.log1p(run_sums(surprise, bounds))
+    return np.log1p(run_sums(surprise, bounds) / AMPLE_SURPRISE)
