@@ -42,6 +42,19 @@ def test_only_the_seed_changes_the_order(spark):
     assert sorted(placed(docs, 4, seed=1)) != sorted(first)
 
 
+def test_rows_that_share_an_id_or_have_none_are_placed_alike_in_any_input_order(spark):
+    rows = [(None if n % 2 else 7, f"text {n}") for n in range(200)]
+    one, other = (assign_shards(documents(spark, each), 4) for each in (rows, rows[::-1]))
+    assert_rows(one, other)
+
+
+def test_texts_are_read_once(spark, tmp_path, capsys):
+    documents(spark, ROWS).select("doc_id", "text", "source").write.parquet(str(tmp_path / "docs"))
+    assign_shards(spark.read.parquet(str(tmp_path / "docs")), 4).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert sum("text:" in scan for scan in scans) == 1
+
+
 def test_odd_rows_keep_their_columns(spark):
     rows = with_odd_ids(ODD_TEXTS)
     docs = documents(spark, rows).withColumnRenamed("lang", "slot")

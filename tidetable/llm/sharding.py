@@ -20,25 +20,28 @@ BANDS_PER_PARTITION = 8
 def assign_shards(docs: DataFrame, n_shards: int, *, stratum: str = "source", seed: int = 0) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, both gapless from 0.
 
-    Shard sizes are at most one row apart, and the result depends only on ids, strata and the seed.
-    Every row is placed: a null stratum is one of its own, and rows with the same id, or with none,
-    take consecutive ranks in their stratum. Columns named ``shard`` or ``slot`` are replaced, and
-    all others are carried along unread. No rows give no rows.
+    Shard sizes are at most one row apart. Where ids are unique, the result depends only on them, the
+    strata and the seed. Every row is placed: a null stratum is one of its own, and rows with the same
+    id, or with none, take consecutive ranks in their stratum by a hash of their contents, so that a
+    repeated task places them as before. Columns named ``shard`` or ``slot`` are replaced, and all
+    others are carried along. No rows give no rows.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
     shuffled = docs.drop("shard", "slot").select(
         F.struct("*").alias("row"),
         F.struct(F.col(stratum).alias("name")).alias("stratum"),
-        F.col("doc_id"),
         _uniform(seed, F.col("doc_id")).alias("fraction"),
+        F.xxhash64(F.struct("*").cast("string")).alias("contents"),
     )
-    within = _ranked(shuffled, ["stratum"], ties=["doc_id"])
 
-    # A phase per stratum keeps many small strata from meeting at the same fractions.
-    fraction = (F.col("rank") + _uniform(seed, F.col("stratum"))) / F.col("total")
-    spaced = within.select("row", "stratum", fraction.alias("fraction"))
-    overall = _ranked(spaced, [], ties=["stratum"])
+    def spaced(ties: Sequence[str]) -> DataFrame:
+        # A phase per stratum keeps many small strata from meeting at the same fractions.
+        fraction = (F.col("rank") + _uniform(seed, F.col("stratum"))) / F.col("total")
+        return _ranked(shuffled, shuffled, ["stratum"], ties).select("row", "stratum", fraction.alias("fraction"))
+
+    # Which fractions there are does not depend on ties, so they are counted without reading contents.
+    overall = _ranked(spaced(["contents"]), spaced([]), [], ties=["stratum"])
 
     cut = overall.withColumn("shard", F.expr(f"rank * {n_shards} DIV total"))
     slot = F.expr(f"rank - (shard * total + {n_shards - 1}) DIV {n_shards}")
@@ -56,16 +59,16 @@ def _uniform(seed: int, value: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), value), 11) / float(1 << 53)
 
 
-def _ranked(rows: DataFrame, keys: Sequence[str], ties: Sequence[str]) -> DataFrame:
+def _ranked(rows: DataFrame, counted: DataFrame, keys: Sequence[str], ties: Sequence[str]) -> DataFrame:
     """Add each row's ``rank`` by ``fraction`` within its group, from 0, and the group's ``total``.
 
     Rows are numbered within narrow bands of the fraction. Only the sizes of a group's bands, a
-    few per shuffle partition, ever meet in one task.
+    few per shuffle partition, ever meet in one task. They are taken from ``counted``, which has the
+    same keys and fractions as the rows.
     """
-    n_bands = BANDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    banded = rows.withColumn("band", F.floor(F.col("fraction") * n_bands))
+    band = F.floor(F.col("fraction") * (BANDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
     group = Window.partitionBy(*keys)
-    sizes = banded.groupBy(*keys, "band").count()
+    sizes = counted.groupBy(*keys, band.alias("band")).count()
     offsets = sizes.select(
         *keys,
         "band",
@@ -73,5 +76,5 @@ def _ranked(rows: DataFrame, keys: Sequence[str], ties: Sequence[str]) -> DataFr
         F.sum("count").over(group).alias("total"),
     )
     in_band = F.row_number().over(Window.partitionBy(*keys, "band").orderBy("fraction", *ties))
-    numbered = banded.withColumn("in_band", in_band).join(offsets, [*keys, "band"])
+    numbered = rows.withColumn("band", band).withColumn("in_band", in_band).join(offsets, [*keys, "band"])
     return numbered.withColumn("rank", F.col("before") + F.col("in_band") - 1)
