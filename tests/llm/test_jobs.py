@@ -55,11 +55,12 @@ def test_the_model_beats_word_counts_on_held_out_documents(spark, data_dir):
     assert gain / n_tokens > 0.2
 
 
-def test_toxicity_on_held_out_labels(spark):
-    data_dir = sample_dir("sf0.1")
+@pytest.mark.parametrize(("size", "max_false_alarms"), [("sf0.01", 0.03), ("sf0.1", 0.005)])
+def test_toxicity_on_held_out_labels(spark, size, max_false_alarms):
+    data_dir = sample_dir(size)
     scored = jobs.toxic_passages(spark, data_dir).join(jobs.read_table(spark, data_dir, "labels"), "doc_id")
     rates = dict(rows_of(scored.where("held_out").groupBy("toxic").agg(F.avg("predicted"))))
-    assert rates[1] > 0.9 and rates[0] < 0.01
+    assert rates[1] > 0.9 and rates[0] < max_false_alarms
 
 
 def test_line_rules_keep_good_documents(spark, data_dir):
