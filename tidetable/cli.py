@@ -65,6 +65,7 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     group.add_argument("--stop-after", help="how long a live job runs")
     group.add_argument("--max-files-per-batch", type=int, help="work off a backlog in steps")
     group.add_argument("--live", action=argparse.BooleanOptionalAction, help="close windows by watermark")
+    group.add_argument("--keep-late", action="store_true", help="keep the rows that come too late")
 
 
 def _stores_results(job: Job) -> bool:

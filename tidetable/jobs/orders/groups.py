@@ -18,6 +18,7 @@ from tidetable.jobs.orders.logs import (
     ORDER,
     UNMATCHED,
     is_usable,
+    late_in_logs,
     stored_logs,
     streamed_logs,
     usable,
@@ -47,7 +48,7 @@ def order_window_cogroup(
         F.sort_array(F.array_compact("left_rows.amount")).alias("amounts"),
         F.sort_array(F.array_compact("right_rows.item_id")).alias("item_ids"),
     )
-    return job.result("groups", groups)
+    return job.result("groups", groups, late=late_in_logs(amounts, items, FIVE_MINUTES))
 
 
 def pair_in_turn(

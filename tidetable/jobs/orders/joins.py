@@ -19,6 +19,7 @@ from tidetable.jobs.orders.logs import (
     PAIR,
     UNMATCHED,
     hot_orders,
+    late_in_logs,
     numbered_logs,
     stored_logs,
     usable,
@@ -38,7 +39,7 @@ from tidetable.operators.sessions import timestamp_bounds
 from tidetable.operators.windows import EVENT_TIME, WINDOW_MS, Windows, window_start
 from tidetable.options import RunOptions
 from tidetable.plans.splits import Splits
-from tidetable.streaming.job import STEPS, MicroBatch, StreamJob
+from tidetable.streaming.job import LATE, STEPS, MicroBatch, StreamJob
 from tidetable.streaming.sessions import closed_session_join
 from tidetable.tables.table import Layout
 
@@ -77,7 +78,7 @@ def order_window_full_join(
 def _join_in_windows(job: StreamJob, data_dir: str, how: str, delay: str) -> DataFrame:
     amounts, items = watermarked_logs(job, data_dir, delay)
     pairs = window_join(amounts, items, ORDER, FIVE_MINUTES, how, UNMATCHED, hot_orders(job, data_dir))
-    return job.result("pairs", pairs.select(*PAIR))
+    return job.result("pairs", pairs.select(*PAIR), late=late_in_logs(amounts, items, FIVE_MINUTES))
 
 
 def order_sliding_join(
@@ -88,7 +89,7 @@ def order_sliding_join(
     amounts, items = watermarked_logs(job, data_dir, delay)
     overlapping = Windows("2 minutes", slide="1 minute")
     pairs = window_join(amounts, items, ORDER, overlapping, splits=hot_orders(job, data_dir))
-    return job.result("pairs", pairs.select(window_start(), *PAIR))
+    return job.result("pairs", pairs.select(window_start(), *PAIR), late=late_in_logs(amounts, items, overlapping))
 
 
 def order_interval_join_job(
@@ -108,7 +109,7 @@ def order_interval_left_join(
 def _join_in_interval(job: StreamJob, data_dir: str, how: str, delay: str) -> DataFrame:
     amounts, items = watermarked_logs(job, data_dir, delay)
     pairs = interval_join(amounts, items, ORDER, *ITEM_INTERVAL, how, UNMATCHED, hot_orders(job, data_dir))
-    return job.result("pairs", pairs.select(*PAIR))
+    return job.result("pairs", pairs.select(*PAIR), late=late_in_logs(amounts, items))
 
 
 ITEM_DELAY = (
@@ -136,7 +137,8 @@ def order_pair_function(
     job = StreamJob(spark, options)
     amounts, items = watermarked_logs(job, data_dir, delay)
     pairs = interval_join(amounts, items, ORDER, *ITEM_INTERVAL, splits=hot_orders(job, data_dir))
-    return job.result("pairs", apply_to_pairs(pairs, [*ORDER, "amount"], [*ORDER, "item_id"], function, schema))
+    results = apply_to_pairs(pairs, [*ORDER, "amount"], [*ORDER, "item_id"], function, schema)
+    return job.result("pairs", results, late=late_in_logs(amounts, items))
 
 
 def joined_item_hourly_totals(
@@ -151,7 +153,8 @@ def joined_item_hourly_totals(
     paid = F.when(is_finite("amount") & (F.col("amount") > 0), F.col("amount"))
     measures = Measures(n_pairs=count(), paid_total=total(paid))
     hours = Windows("1 hour").aggregate(pairs, ["item_id"], measures)
-    return job.result("hours", hours.select("item_id", window_start("hour_start"), *measures.names))
+    totals = hours.select("item_id", window_start("hour_start"), *measures.names)
+    return job.result("hours", totals, late=late_in_logs(amounts, known_items))
 
 
 def order_session_join(
@@ -177,7 +180,7 @@ def order_session_join(
         )
 
     job = StreamJob(spark, options)
-    late_rows = job.table("late")
+    late_rows = job.table(LATE)
     logs = [job.on_event_time(usable(log), delay).drop(EVENT_TIME) for log in numbered_logs(job, data_dir)]
     return job.stepwise_result("pairs", tag_sides(*logs), step)
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.time import START_OF_TIME_MS, TIME_LIMIT_MS, is_event_time
 from tidetable.jobs.datasets import ORDER_AMOUNTS, ORDER_ITEMS
-from tidetable.operators.joins import tag_sides
-from tidetable.operators.windows import WINDOW_MS, Windows
+from tidetable.operators.joins import IS_LEFT, tag_sides
+from tidetable.operators.windows import EVENT_TIME, WINDOW_MS, Windows
 from tidetable.plans.splits import Split, Splits
-from tidetable.streaming.job import StreamJob
+from tidetable.streaming.job import Late, StreamJob
 
 ORDER = ("order_id",)
 PAIR = ("order_id", "amount", "item_id")
@@ -46,6 +46,12 @@ def watermarked_logs(job: StreamJob, data_dir: str, delay: str) -> list[DataFram
     return [job.on_event_time(log.drop("arrival_ts"), delay) for log in numbered_logs(job, data_dir)]
 
 
+def late_in_logs(amounts: DataFrame, items: DataFrame, windows: Windows | None = None) -> Late:
+    """When a join drops a row of either log: once its ``windows`` have closed, or else its own time has passed."""
+    rows = tag_sides(amounts, items).select(*PAIR, "event_ms", F.col(IS_LEFT).alias("is_amount"), EVENT_TIME)
+    return Late(rows, windows.closes_ms() if windows else F.unix_millis(EVENT_TIME))
+
+
 def hot_orders(
     job: StreamJob, data_dir: str, sink: str = "pairs", windows: Windows | None = FIVE_MINUTES
 ) -> Splits:

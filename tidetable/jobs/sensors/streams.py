@@ -25,16 +25,15 @@ def sensor_min_job(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(), *, delay: str = DELAY
 ) -> DataFrame:
     """Stream the lowest temperature of each sensor per 15 seconds."""
-    job, measures = StreamJob(spark, options), Measures(min_temperature=lowest("temperature"))
-    return job.result("windows", _per_window(_readings(job, data_dir, delay), FIFTEEN_SECONDS, measures))
+    measures = Measures(min_temperature=lowest("temperature"))
+    return _per_fifteen_seconds(StreamJob(spark, options), data_dir, measures, delay)
 
 
 def sensor_average_job(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(), *, delay: str = DELAY
 ) -> DataFrame:
     """Stream the average temperature of each sensor per 15 seconds."""
-    job = StreamJob(spark, options)
-    return job.result("windows", _per_window(_readings(job, data_dir, delay), FIFTEEN_SECONDS, average()))
+    return _per_fifteen_seconds(StreamJob(spark, options), data_dir, average(), delay)
 
 
 def sensor_sliding_average(
@@ -55,8 +54,9 @@ def sensor_high_low_job(
 ) -> DataFrame:
     """Stream each sensor's lowest and highest temperature per 5 seconds, with the window's end."""
     job, windows, measures = StreamJob(spark, options), Windows("5 seconds"), extremes()
-    ranges = windows.aggregate(_readings(job, data_dir, delay), SENSOR, measures)
-    return job.result("windows", ranges.select(*SENSOR, *measures.names, windows.end_ms().alias("end_ms")))
+    readings, end_ms = _readings(job, data_dir, delay), windows.end_ms().alias("end_ms")
+    ranges = windows.aggregate(readings, SENSOR, measures).select(*SENSOR, *measures.names, end_ms)
+    return job.result("windows", ranges, late=Late(readings, windows.closes_ms()))
 
 
 def sensor_source_job(
@@ -144,6 +144,12 @@ def _readings(job: StreamJob, data_dir: str, delay: str) -> DataFrame:
     return job.on_event_time(usable(job.stream(SENSOR_READINGS, data_dir)), delay)
 
 
+def _per_fifteen_seconds(job: StreamJob, data_dir: str, measures: Measures, delay: str) -> DataFrame:
+    readings = _readings(job, data_dir, delay)
+    results = _per_window(readings, FIFTEEN_SECONDS, measures)
+    return job.result("windows", results, late=Late(readings, FIFTEEN_SECONDS.closes_ms()))
+
+
 def _per_window(readings: DataFrame, windows: Windows, measures: Measures) -> DataFrame:
     results = windows.aggregate(readings, SENSOR, measures)
     return results.select(*SENSOR, window_start(), *measures.names)

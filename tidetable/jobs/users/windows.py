@@ -37,9 +37,10 @@ def user_count_window_job(
     """
     job = StreamJob(spark, options)
     events = job.stream(USER_EVENTS, data_dir)
-    totals = FIVE_MINUTES.aggregate(job.on_event_time(usable(events), delay), USER, event_total())
+    timed = job.on_event_time(usable(events), delay)
+    totals = FIVE_MINUTES.aggregate(timed, USER, event_total())
     label = format_minute(F.col(WINDOW_MS)).alias("window_label")
-    job.write("totals", totals.select(label, "user_id", "total"))
+    job.write("totals", totals.select(label, "user_id", "total"), late=Late(timed, FIVE_MINUTES.closes_ms()))
     job.write("rejected", events.where(~is_usable()))
     return job.run().read("totals")
 
@@ -48,10 +49,10 @@ def unkeyed_time_windows(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(), *, delay: str = DELAY
 ) -> DataFrame:
     """Measure the traffic of the whole stream per 10 seconds."""
-    job = StreamJob(spark, options)
+    job, windows = StreamJob(spark, options), Windows("10 seconds")
     events = job.on_event_time(job.stream(USER_EVENTS, data_dir).select("event_ms", "event_count"), delay)
-    traffic = Windows("10 seconds").aggregate(events, [], rows_and_total())
-    return job.result("traffic", traffic.select(window_start(), "n_rows", "total"))
+    traffic = windows.aggregate(events, [], rows_and_total()).select(window_start(), "n_rows", "total")
+    return job.result("traffic", traffic, late=Late(events, windows.closes_ms()))
 
 
 def chained_hourly_peaks(
@@ -63,7 +64,8 @@ def chained_hourly_peaks(
     totals = FIVE_MINUTES.as_events(FIVE_MINUTES.aggregate(events, USER, event_total()))
     measures = Measures(n_user_windows=count(), peak_total=highest("total"), total=total("total"))
     hours = Windows("1 hour").aggregate(totals, [], measures)
-    return job.result("hours", hours.select(window_start("hour_start"), *measures.names))
+    peaks = hours.select(window_start("hour_start"), *measures.names)
+    return job.result("hours", peaks, late=Late(events, FIVE_MINUTES.closes_ms()))
 
 
 def user_staggered_windows(spark: SparkSession, data_dir: str) -> DataFrame:

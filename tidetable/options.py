@@ -37,6 +37,8 @@ class RunOptions:
         live: whether the watermark moves once the backlog is read, so that windows close and later
             rows for them are late. Otherwise no row is late, and only the end of the input closes
             anything. By default, only a job that runs until it is stopped is live.
+        keep_late: keep the rows that a join or window drops from live input, in the table ``late``.
+            The result is then a table too. It must be the same in all runs on one checkpoint.
     """
 
     output: str | None = None
@@ -46,6 +48,7 @@ class RunOptions:
     stop_after: str | None = None
     max_files_per_batch: int | None = None
     live: bool | None = None
+    keep_late: bool = False
 
     @property
     def is_live(self) -> bool:

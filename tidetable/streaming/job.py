@@ -28,6 +28,7 @@ from tidetable.tables.folders import CommitFolder, Folder
 from tidetable.tables.table import Layout, Load, Table
 
 STEPS = "steps"
+LATE = "late"
 
 
 class Late(NamedTuple):
@@ -144,14 +145,26 @@ class StreamJob:
 
     def was_read(self, sink: str) -> Column | None:
         """Whether a stored row's file is in the log of what a sink's stream has read; None before it ran."""
-        logs = f"sinks/{sink}/sources"
+        logs = f"sinks/{STEPS if self.options.keep_late else sink}/sources"
         if not self._checkpoint.exists(logs):
             return None
         entries = self.spark.read.json(self._checkpoint.child(logs), "path string", recursiveFileLookup=True)
         return is_among(path_id(), entries.dropna().selectExpr(path_id("path")).distinct().toArrow()[0].to_pylist())
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamJob:
-        """Write each row of a stream once, to the Parquet folder ``name`` in the output."""
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), *, late: Late | None = None
+    ) -> StreamJob:
+        """Write each row of a stream once, to the Parquet folder ``name`` in the output.
+
+        Args:
+            late: the input from which ``rows`` are computed. If the options say ``keep_late``, what
+                Spark drops from it goes to the table ``late``, and ``name`` is an unpartitioned table.
+        """
+        if late and self._checkpoint.exists(f"sinks/{name if self.options.keep_late else STEPS}"):
+            raise ValueError("keep_late must be the same in all runs on one checkpoint")
+        if late and self.options.keep_late:
+            table = self.table(name)
+            return self.for_each_batch(rows, lambda batch: batch.emit(table, batch.rows), ends=False, late=late)
         path = f"{self.output}/{name}"
         writer = rows.writeStream.format("parquet").option("path", path)
         self._readers[name] = lambda: self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -198,6 +211,8 @@ class StreamJob:
     def run(self) -> StreamJob:
         """Run the declared sinks for as long as the options say."""
         options, signals = self.options, self._signals
+        if options.keep_late and LATE not in self._readers:
+            raise ValueError("This job has no table for late rows, so keep_late does not apply")
         goes_live = options.is_live and self._holds_watermark
         signal = signals.end if options.until is Until.END_OF_INPUT else signals.go_live if goes_live else None
         if options.until is Until.STOPPED:
@@ -217,9 +232,11 @@ class StreamJob:
         """What the job has written to an output so far."""
         return self._readers[name]()
 
-    def result(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def result(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), *, late: Late | None = None
+    ) -> DataFrame:
         """For a job with one output: :meth:`write` the stream, run, and read the output back."""
-        return self.write(name, rows, partition_by).run().read(name)
+        return self.write(name, rows, partition_by, late=late).run().read(name)
 
     def stepwise_result(
         self,
@@ -245,7 +262,7 @@ class StreamJob:
         The two branches list new files one after the other. This one goes first, so it never sees a
         file sooner than the operator, and misses no dropped row.
         """
-        table, is_live = self.table("late"), self.options.is_live or self._signals.has_been_live()
+        table, is_live = self.table(LATE), self.options.is_live or self._signals.has_been_live()
         unchanged = F.struct(*[name for name in late.rows.columns if name != EVENT_TIME]).alias("_input")
         watched = late.rows.select(unchanged, F.greatest(late.closes_ms, F.lit(1)).alias("_closes_ms"))
 
