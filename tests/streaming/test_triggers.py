@@ -1,16 +1,24 @@
 """A caller's firing rules on real streams."""
 
+import math
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, rows_of
 from tests.support.odd_data import write_rows
+from tests.support.row_by_row import assert_exact
 from tests.support.rows import at, ms
 from tidetable.jobs.datasets import USER_EVENTS
 from tidetable.jobs.users.triggers import PurchaseTrigger, user_custom_trigger, user_merging_custom_trigger
+from tidetable.operators.callbacks import Aggregator
+from tidetable.operators.windows import Windows
 from tidetable.options import RunOptions, Until
-from tidetable.streaming.triggers import Action, Purging, Trigger
+from tidetable.session import overridden
+from tidetable.streaming.job import StreamJob
+from tidetable.streaming.settings import STATE_SETTINGS
+from tidetable.streaming.triggers import Action, Purging, Trigger, triggered_panes
 from tidetable.tables.table import Table
 
 
@@ -66,3 +74,53 @@ def test_counters_add_up_when_a_row_joins_two_sessions(spark, tmp_path):
 def test_a_rule_that_cannot_merge_is_refused_for_sessions(spark, odd_dir):
     with pytest.raises(ValueError, match="on_merge"):
         user_merging_custom_trigger(spark, odd_dir, trigger=Purging(PurchaseTrigger()))
+
+
+def test_many_open_windows_share_few_stored_values_and_resume_from_them(spark, tmp_path):
+    kinds = ["view", "buy", "tap", "error", None, "logout", "view"]
+    rows = [(n, n % 6000, ms("12:00") + n % 2 * 300_000, n, kinds[n % 7], None, at("13:00")) for n in range(15_000)]
+    options = RunOptions(str(tmp_path / "output"))
+    data_dir = write_rows(tmp_path, USER_EVENTS, rows[:12_000])
+    user_custom_trigger(spark, data_dir, replace(options, until=Until.CAUGHT_UP))
+    stored = spark.read.format("statestore").option("stateVarName", "open_windows")
+    with overridden(spark, STATE_SETTINGS):
+        assert 0 < stored.load(f"{options.output}/checkpoint/sinks/steps").count() < 3000
+
+    write_rows(tmp_path, USER_EVENTS, rows[12_000:])
+    assert_exact("user_custom_trigger", user_custom_trigger(spark, data_dir, options), data_dir)
+    with overridden(spark, STATE_SETTINGS):
+        assert stored.load(f"{options.output}/checkpoint/sinks/steps").count() == 0
+
+
+@pytest.mark.parametrize(
+    ("job", "too_late", "in_time"),
+    [(user_custom_trigger, "13:14:59.999", "13:15"), (user_merging_custom_trigger, "13:18", "13:18:00.001")],
+)
+def test_a_row_of_live_input_either_counts_or_is_kept_as_late(spark, tmp_path, job, too_late, in_time):
+    options = RunOptions(str(tmp_path / "output"))
+    data_dir = write_rows(tmp_path, USER_EVENTS, events(("13:00", 1), ("13:20", 2)))
+    panes = job(spark, data_dir, replace(options, until=Until.CAUGHT_UP, live=True), delay="1 minute")
+    assert_rows(panes.select("total"), [(1,)])
+    write_rows(tmp_path, USER_EVENTS, events((too_late, 4), (in_time, 8)))
+    assert_rows(job(spark, data_dir, options, delay="1 minute").select("total"), [(1,), (2,), (8,)])
+    assert_rows(Table(spark, f"{options.output}/late").read().select("seq"), [(4,)])
+
+
+def test_values_reach_a_rule_and_leave_in_its_panes_as_they_were(spark, tmp_path):
+    class Always(Trigger):
+        def on_row(self, row, context):
+            return Action.FIRE
+
+    def add(kept, row):
+        kept[0].append(row["large"])
+        return kept[0], row.asDict()["ratio"]
+
+    gathered = Aggregator(lambda: ([], None), add, max, tuple, "seen array<bigint>, ratio double")
+    job = StreamJob(spark)
+    data_dir = write_rows(tmp_path, USER_EVENTS, events(("12:00", 1), ("12:01", 2)))
+    odd = {name: F.when(F.col("seq") == 1, value) for name, value in {"large": 2**62 + 1, "ratio": math.nan}.items()}
+    rows = job.on_event_time(job.stream(USER_EVENTS, data_dir).withColumns(odd | {"key": F.array("user_id")}))
+    panes = job.result("panes", triggered_panes(rows, ["key"], "seq", Windows("5 minutes"), Always(), gathered))
+    first, second = panes.orderBy("pane_no").collect()
+    assert (first.key, first.seen, math.isnan(first.ratio)) == ([1], [2**62 + 1], True)
+    assert (second.key, second.seen, second.ratio) == ([1], [2**62 + 1, None], None)

@@ -104,6 +104,13 @@ def python_values(array: pa.Array) -> list:
     return array.to_numpy(zero_copy_only=False).tolist()
 
 
+def chunks(items: Iterable, size: int) -> Iterator[list]:
+    """The items in lists of ``size``; the last may be shorter."""
+    remaining = iter(items)
+    while chunk := list(islice(remaining, size)):
+        yield chunk
+
+
 def _tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterable[tuple]:
     if not names:
         return repeat((), batch.num_rows)

@@ -1,19 +1,28 @@
 """Letting a caller's Python rule decide when a window of a stream fires and when it is emptied.
 
-The rule runs in ``transformWithState``. Spark moves the watermark, drops late rows, stores the open
-windows, and wakes a key only when it has rows or a timer is due. A window keeps one accumulator
-however many rows it gets, but a key's rows of one micro-batch are sorted in memory.
+The rule runs in ``transformWithStateInPandas``. Spark moves the watermark, drops late rows and stores
+the open windows. A call to its state store costs far more than handling a row, so keys share a stored
+value and a timer by hash bucket, and a bucket is woken only when it has rows or a timer is due. A
+window keeps one accumulator however many rows it gets, but a bucket's rows of one micro-batch are
+sorted in memory.
 """
 
 from __future__ import annotations
 
+import pickle
 from bisect import bisect_left, bisect_right
+from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from copy import deepcopy
+from dataclasses import dataclass, field, fields, replace
 from enum import Flag
-from operator import attrgetter
+from functools import partial
+from itertools import groupby
+from operator import attrgetter, itemgetter
 from typing import Any, ClassVar
 
+import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -25,15 +34,20 @@ from pyspark.sql.streaming.stateful_processor import (
 )
 from pyspark.sql.types import StructType
 
-from tidetable.functions.time import START_OF_TIME_MS, duration_ms
-from tidetable.operators.callbacks import Aggregator, accumulate
-from tidetable.operators.python_rows import as_struct
+from tidetable.functions.time import END_OF_TIME_MS, START_OF_TIME_MS, duration_ms
+from tidetable.operators.callbacks import Aggregator, accumulate, flat_map
+from tidetable.operators.python_rows import as_struct, chunks, python_values
 from tidetable.operators.windows import EVENT_MS, EVENT_TIME, WINDOW_MS, Windows
 
 END_MS = "end_ms"
 
-# The start of the year 9999. Python cannot represent much later timestamps.
-LATEST_DATETIME_MS = 253_370_764_800_000
+# Checkpoints are keyed by bucket, so none can be resumed with another number.
+N_BUCKETS = 2048
+
+PANES_PER_VALUE = 64
+VALUES_PER_FRAME = 256
+
+_UNCHANGEABLE = frozenset([type(None), bool, int, float, str, bytes])
 
 
 class Action(Flag):
@@ -69,6 +83,10 @@ class TriggerContext:
     n_panes: int = 0
 
 
+_stored_values = attrgetter(*[each.name for each in fields(TriggerContext)])
+_start_ms, _end_ms = attrgetter("start_ms"), attrgetter("end_ms")
+
+
 class Trigger:
     """A firing rule. Override the methods for the occasions that matter.
 
@@ -163,7 +181,7 @@ def triggered_panes(
     """One row per firing of a watermarked stream's windows, with its ``pane_no``, ``cause`` and result."""
     assigned = windows.assign(rows.drop(EVENT_TIME))
     processor = _FixedWindows(trigger, aggregator, order, windows.size_ms)
-    return processor.panes(assigned, keys, [WINDOW_MS], _closing(rows, _end_after_epoch(windows)))
+    return processor.panes(assigned, keys, [WINDOW_MS], _end_after_epoch(windows), rows)
 
 
 def triggered_sessions(
@@ -173,7 +191,7 @@ def triggered_sessions(
     if not trigger.can_merge:
         raise ValueError("A rule for sessions must say in on_merge how its states merge")
     processor = _Sessions(trigger, aggregator, order, duration_ms(gap))
-    return processor.panes(rows, keys, [], _closing(rows, F.col(EVENT_MS) + duration_ms(gap)))
+    return processor.panes(rows, keys, [], F.col(EVENT_MS) + duration_ms(gap), rows)
 
 
 def aggregate_windows_with(
@@ -183,7 +201,7 @@ def aggregate_windows_with(
     partials = accumulate(windows.assign(rows.drop(EVENT_TIME)), [*keys, WINDOW_MS], aggregator)
     merging = replace(aggregator, add=lambda kept, row: aggregator.merge(kept, cloudpickle.loads(row.accumulator)))
     processor = _FixedWindows(AtEnd(), merging, WINDOW_MS, windows.size_ms)
-    panes = processor.panes(partials, keys, [WINDOW_MS], _closing(rows, _end_after_epoch(windows)))
+    panes = processor.panes(partials, keys, [WINDOW_MS], _end_after_epoch(windows), rows)
     return panes.drop("pane_no", "cause")
 
 
@@ -191,39 +209,54 @@ def _end_after_epoch(windows: Windows) -> Column:
     return F.greatest(windows.end_ms(), F.lit(windows.slide_ms))
 
 
-def _closing(watermarked: DataFrame, end_ms: Column) -> Column:
-    """The end of a row's window as the watermarked column, by which Spark decides if it is late."""
-    time = F.timestamp_millis(F.greatest(F.least(end_ms, F.lit(LATEST_DATETIME_MS)), F.lit(1)))
-    return time.alias(EVENT_TIME, metadata=watermarked.schema[EVENT_TIME].metadata)
-
-
 class _RuleProcessor(StatefulProcessor):
-    """Shows a key's rows and due timers to a rule. Spark's timer is set to the key's earliest."""
+    """Shows each key's rows and due timers to a rule. Spark's timer is set to the bucket's earliest.
+
+    A bucket stores, for each key with open windows, the key, its earliest timer and the windows.
+    Keys are told apart by their ``repr``, which also works for arrays, structs and NaN.
+    """
 
     def __init__(self, trigger: Trigger, aggregator: Aggregator, order: str, length_ms: int) -> None:
         self._trigger, self._aggregator, self._order, self._length_ms = trigger, aggregator, order, length_ms
         self._reported = as_struct(trigger.reports or StructType())
 
-    def panes(self, rows: DataFrame, keys: Sequence[str], within: Sequence[str], closing: Column) -> DataFrame:
-        """Run on a stream that is grouped by ``keys`` and ``within``."""
+    def panes(
+        self, rows: DataFrame, keys: Sequence[str], within: Sequence[str], end_ms: Column, watermarked: DataFrame
+    ) -> DataFrame:
+        """Run for each group of ``keys`` and ``within``. A row is late once ``watermarked`` is at its ``end_ms``.
+
+        Rows and panes pass through pandas pickled, as it would mix up nulls with NaN and round integers.
+        """
         pane = as_struct(f"{WINDOW_MS} bigint, {END_MS} bigint, pane_no bigint, cause string")
-        fields = [*[rows.schema[key] for key in keys], *pane, *self._reported, *as_struct(self._aggregator.schema)]
-        self._n_keys, self._names = len(keys), [each.name for each in fields]
-        grouped = rows.drop(EVENT_TIME).select("*", closing).groupBy(*keys, *within)
+        columns = [*[rows.schema[key] for key in keys], *pane, *self._reported, *as_struct(self._aggregator.schema)]
+        rows = rows.drop(EVENT_TIME)
+        self._n_keys, self._group, self._columns = len(keys), [*keys, *within], rows.columns
+        bucket = F.pmod(F.xxhash64(F.lit(0), *self._group), F.lit(N_BUCKETS)).cast("int")
+        closes_us = F.greatest(F.least(end_ms, F.lit(END_OF_TIME_MS)), F.lit(1)) * 1000
+        placed = rows.select("*", bucket.alias("_bucket"), closes_us.alias("_closes_us"))
+        pickled = placed.mapInArrow(_pickled_rows, "row binary, bucket int, closes_us bigint")
+        grouped = pickled.withMetadata("closes_us", watermarked.schema[EVENT_TIME].metadata).groupBy("bucket")
         time_mode = "ProcessingTime" if self._trigger.uses_clock else "EventTime"
-        return grouped.transformWithState(self, StructType(fields).toNullable(), "Append", time_mode)
+        fired = grouped.transformWithStateInPandas(self, "panes binary", "Append", time_mode)
+        return flat_map(fired, lambda value: pickle.loads(value.panes), StructType(columns))
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
         self._saved = handle.getValueState("open_windows", "wake_ms bigint, windows binary")
+        self._as_row = _row_maker(self._columns)
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        return self._visit(key, sorted(rows, key=attrgetter(self._order)), timerValues)
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        self._set_times(timerValues)
+        in_order = sorted(self._sortable(rows), key=itemgetter(0, 1))
+        return _pickled_panes(self._visit_bucket(in_order, is_woken=False))
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
-    ) -> Iterator[Row]:
-        return self._visit(key, [], timerValues)
+    ) -> Iterator[pd.DataFrame]:
+        self._set_times(timerValues)
+        return _pickled_panes(self._visit_bucket([], is_woken=True))
 
     def _window_for(self, key: tuple, row: Row, windows: list[TriggerContext]) -> TriggerContext:
         """The row's window among the key's open ones, which are changed to hold it."""
@@ -232,53 +265,90 @@ class _RuleProcessor(StatefulProcessor):
     def _purge(self, window: TriggerContext, windows: list[TriggerContext]) -> None:
         window.accumulator, window.is_empty = self._aggregator.create(), True
 
-    def _visit(self, key: tuple, rows: Iterable[Row], times: TimerValues) -> Iterator[Row]:
+    def _set_times(self, times: TimerValues) -> None:
         # Spark's watermark is 0 until it first moves.
-        watermark_ms = max(times.getCurrentWatermarkInMs(), 0) or START_OF_TIME_MS
-        clock_ms, trigger = times.getCurrentProcessingTimeInMs(), self._trigger
-        wake_ms, saved = self._saved.get() or (None, None)
-        windows = [TriggerContext(**values) for values in cloudpickle.loads(saved)] if saved else []
-
-        def ask(method: Callable[[Any, TriggerContext], Action], about: Any, window: TriggerContext) -> list[Row]:
-            window.watermark_ms, window.clock_ms, window.cause = watermark_ms, clock_ms, None
-            action = method(about, window)
-            panes = [self._pane(key, window)] if Action.FIRE in action and not window.is_empty else []
-            if Action.PURGE in action:
-                self._purge(window, windows)
-            return panes
-
-        for row in rows:
+        self._watermark_ms = max(times.getCurrentWatermarkInMs(), 0) or START_OF_TIME_MS
+        self._clock_ms = times.getCurrentProcessingTimeInMs()
+
+    def _sortable(self, frames: Iterable[pd.DataFrame]) -> Iterator[tuple]:
+        """For each row that is on time: its key's name, its place in the order, its key and its values."""
+        key_values = [itemgetter(self._columns.index(name)) for name in self._group]
+        order = itemgetter(self._columns.index(self._order))
+        for frame in frames:
             # Spark drops late rows only while its timers follow event time.
-            if trigger.uses_clock and round(row[EVENT_TIME].timestamp() * 1000) <= watermark_ms:
-                continue
-            window = self._window_for(key, row, windows)
-            window.accumulator, window.is_empty = self._aggregator.add(window.accumulator, row), False
-            yield from ask(trigger.on_row, row, window)
+            on_time = frame[frame["closes_us"] > self._watermark_ms * 1000] if self._trigger.uses_clock else frame
+            rows = list(map(pickle.loads, on_time["row"].tolist()))
+            keys = list(zip(*[map(value, rows) for value in key_values])) or [()] * len(rows)
+            yield from zip(map(repr, keys), map(order, rows), keys, rows)
+
+    def _visit_bucket(self, in_order: Iterable[tuple], *, is_woken: bool) -> Iterator[tuple]:
+        pending_ms, saved = self._saved.get() or (None, None)
+        waiting, visited = pickle.loads(saved) if saved else {}, {}
+        for name, group in groupby(in_order, itemgetter(0)):
+            windows = [TriggerContext(*values) for values in waiting.pop(name)[2]] if name in waiting else []
+            for _, _, key, values in group:
+                row = self._as_row(values)
+                window = self._window_for(key, row, windows)
+                window.accumulator, window.is_empty = self._aggregator.add(window.accumulator, row), False
+                if pane := self._ask(self._trigger.on_row, row, key, window, windows):
+                    yield pane
+            yield from self._finish_key(name, key, windows, visited)
+        now_ms = self._clock_ms if self._trigger.uses_clock else self._watermark_ms
+        for name in [name for name, (_, wake_ms, _) in waiting.items() if wake_ms <= now_ms]:
+            key, _, stored = waiting.pop(name)
+            yield from self._finish_key(name, key, [TriggerContext(*values) for values in stored], visited)
+        self._save(waiting | visited, None if is_woken else pending_ms)
+
+    def _finish_key(self, name: str, key: tuple, windows: list[TriggerContext], kept: dict) -> Iterator[tuple]:
+        """Call the rule for a key's due timers, and put the windows that stay open into ``kept``."""
+        trigger, watermark_ms = self._trigger, self._watermark_ms
         for window in list(windows):
             for method, timers, now_ms in (
-                (trigger.on_processing_time, window.processing_timers, clock_ms),
+                (trigger.on_processing_time, window.processing_timers, self._clock_ms),
                 (trigger.on_event_time, window.event_timers, min(watermark_ms, window.end_ms)),
             ):
                 while timers and (time_ms := min(timers)) <= now_ms:
                     timers.remove(time_ms)
-                    yield from ask(method, time_ms, window)
-        still_open = [window for window in windows if window.end_ms > watermark_ms]
-        self._save(still_open, wake_ms if rows else None, clock_ms)
-
-    def _pane(self, key: tuple, window: TriggerContext) -> Row:
+                    if pane := self._ask(method, time_ms, key, window, windows):
+                        yield pane
+        if still_open := [window for window in windows if window.end_ms > watermark_ms]:
+            earliest = min([min([window.end_ms, *window.event_timers]) for window in still_open])
+            wake_ms = self._clock_ms + 1 if trigger.uses_clock else max(earliest, 1)
+            kept[name] = key, wake_ms, list(map(_stored_values, still_open))
+
+    def _ask(
+        self,
+        method: Callable[[Any, TriggerContext], Action],
+        about: Any,
+        key: tuple,
+        window: TriggerContext,
+        windows: list[TriggerContext],
+    ) -> tuple | None:
+        """Do what the rule says, and return the pane if the window fired."""
+        window.watermark_ms, window.clock_ms, window.cause = self._watermark_ms, self._clock_ms, None
+        action = method(about, window)
+        if action is Action.CONTINUE:
+            return None
+        pane = self._pane(key, window) if Action.FIRE in action and not window.is_empty else None
+        if Action.PURGE in action:
+            self._purge(window, windows)
+        return pane
+
+    def _pane(self, key: tuple, window: TriggerContext) -> tuple:
         window.n_panes += 1
         pane = window.start_ms, window.end_ms, window.n_panes, window.cause
         results = *map(window.state.get, self._reported.names), *self._aggregator.result(window.accumulator)
-        return Row(*self._names)(*key[: self._n_keys], *pane, *results)
-
-    def _save(self, windows: list[TriggerContext], pending_ms: int | None, clock_ms: int) -> None:
-        wake_ms = None
-        if not windows:
-            self._saved.clear()
+        if not _UNCHANGEABLE.issuperset(map(type, results)):
+            # Later rows may change an accumulator in place while its pane waits to be sent.
+            results = deepcopy(results)
+        return *key[: self._n_keys], *pane, *results
+
+    def _save(self, open_keys: dict, pending_ms: int | None) -> None:
+        wake_ms = min(map(itemgetter(1), open_keys.values()), default=None)
+        if open_keys:
+            self._saved.update((wake_ms, cloudpickle.dumps(open_keys)))
         else:
-            earliest = min(min([window.end_ms, *window.event_timers]) for window in windows)
-            wake_ms = clock_ms + 1 if self._trigger.uses_clock else max(earliest, 1)
-            self._saved.update((wake_ms, cloudpickle.dumps(list(map(vars, windows)))))
+            self._saved.clear()
         if pending_ms not in (None, wake_ms):
             self._handle.deleteTimer(pending_ms)
         if wake_ms not in (None, pending_ms):
@@ -298,9 +368,10 @@ class _Sessions(_RuleProcessor):
     """A key's sessions are kept in the order of time."""
 
     def _window_for(self, key: tuple, row: Row, windows: list[TriggerContext]) -> TriggerContext:
-        start_ms, end_ms = row[EVENT_MS], row[EVENT_MS] + self._length_ms
-        first = bisect_left(windows, start_ms, key=attrgetter("end_ms"))
-        last = bisect_right(windows, end_ms, key=attrgetter("start_ms"))
+        start_ms = getattr(row, EVENT_MS)
+        end_ms = start_ms + self._length_ms
+        first = bisect_left(windows, start_ms, key=_end_ms)
+        last = bisect_right(windows, end_ms, first, key=_start_ms)
         touched = windows[first:last]
         if touched and touched[0].start_ms <= start_ms and end_ms <= touched[0].end_ms:
             return touched[0]
@@ -315,10 +386,30 @@ class _Sessions(_RuleProcessor):
         return session
 
     def _purge(self, window: TriggerContext, windows: list[TriggerContext]) -> None:
-        del windows[bisect_left(windows, window.start_ms, key=attrgetter("start_ms"))]
+        del windows[bisect_left(windows, window.start_ms, key=_start_ms)]
         window.event_timers.clear()
         window.processing_timers.clear()
 
 
 def _purged(action: Action) -> Action:
     return Action.FIRE_AND_PURGE if Action.FIRE in action else action
+
+
+def _pickled_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row as one value, beside its last two columns. Structs become dictionaries."""
+    for batch in batches:
+        *columns, bucket, closes_us = batch.columns
+        values = [each.to_pylist() if pa.types.is_struct(each.type) else python_values(each) for each in columns]
+        rows = pa.array(list(map(pickle.dumps, zip(*values))), pa.binary())
+        yield pa.record_batch([rows, bucket, closes_us], ["row", "bucket", "closes_us"])
+
+
+def _pickled_panes(panes: Iterable[tuple]) -> Iterator[pd.DataFrame]:
+    for values in chunks(map(cloudpickle.dumps, chunks(panes, PANES_PER_VALUE)), VALUES_PER_FRAME):
+        yield pd.DataFrame({"panes": values})
+
+
+def _row_maker(columns: Sequence[str]) -> Callable[[tuple], Row]:
+    """Makes rows whose attributes are read as fast as those of a named tuple."""
+    bases = namedtuple("Row", columns, rename=True), Row
+    return partial(tuple.__new__, type("Row", bases, {"__fields__": list(columns)}))
