@@ -1,6 +1,7 @@
 """A caller's firing rules on real streams."""
 
 import math
+import sys
 from dataclasses import replace
 
 import pytest
@@ -11,7 +12,12 @@ from tests.support.odd_data import write_rows
 from tests.support.row_by_row import assert_exact
 from tests.support.rows import at, ms
 from tidetable.jobs.datasets import USER_EVENTS
-from tidetable.jobs.users.triggers import PurchaseTrigger, user_custom_trigger, user_merging_custom_trigger
+from tidetable.jobs.users.triggers import (
+    PurchaseTrigger,
+    VisitTrigger,
+    user_custom_trigger,
+    user_merging_custom_trigger,
+)
 from tidetable.operators.callbacks import Aggregator
 from tidetable.operators.windows import Windows
 from tidetable.options import RunOptions, Until
@@ -124,3 +130,30 @@ def test_values_reach_a_rule_and_leave_in_its_panes_as_they_were(spark, tmp_path
     first, second = panes.orderBy("pane_no").collect()
     assert (first.key, first.seen, math.isnan(first.ratio)) == ([1], [2**62 + 1], True)
     assert (second.key, second.seen, second.ratio) == ([1], [2**62 + 1, None], None)
+
+
+def test_a_busy_key_is_taken_in_order_without_holding_its_rows_or_panes(spark, tmp_path):
+    class Weighing(VisitTrigger):
+        """Also reports the most objects that its task has held beyond those it began with."""
+
+        reports = "n_new bigint, n_objects bigint"
+
+        def __init__(self):
+            self.at_first, self.most = sys.getallocatedblocks(), 0
+
+        def __reduce__(self):
+            return type(self), ()
+
+        def on_row(self, row, context):
+            if row.seq % 10_000 == 0:
+                self.most = max(self.most, sys.getallocatedblocks() - self.at_first)
+            context.state["n_objects"] = self.most
+            return super().on_row(row, context)
+
+    n_rows, noon, arrival = 350_000, ms("12:00"), at("13:00")
+    scattered = (n * 7919 % n_rows for n in range(n_rows))
+    rows = [(n, 1, noon + n % 7 * 50_000, n, "view" if n % 97 else "logout", None, arrival) for n in scattered]
+    data_dir = write_rows(tmp_path, USER_EVENTS, rows)
+    panes = user_merging_custom_trigger(spark, data_dir, trigger=Weighing())
+    assert 0 < panes.agg(F.max("n_objects")).first()[0] < n_rows
+    assert_exact("user_merging_custom_trigger", panes.drop("n_objects"), data_dir)

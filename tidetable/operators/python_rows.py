@@ -7,10 +7,14 @@ not cost a DataFrame each.
 
 from __future__ import annotations
 
+import heapq
+import pickle
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice, repeat
+from itertools import groupby, islice, pairwise, repeat, starmap
 from operator import itemgetter
+from tempfile import TemporaryFile
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 ROWS_PER_BATCH = 10_000
+ROWS_PER_RUN = 100_000
+ROWS_PER_READ = 256
 
 KeyedRows = Iterator[tuple[tuple, tuple]]
 GroupFunction = Callable[[tuple, Iterator[tuple]], Iterable[tuple]]
@@ -111,6 +117,31 @@ def chunks(items: Iterable, size: int) -> Iterator[list]:
         yield chunk
 
 
+def sorted_in_runs(rows: Iterable[tuple], key: Callable[[tuple], Any]) -> Iterator[tuple]:
+    """Sort within a task of a stream, which Spark refuses to sort. Full runs wait in a temporary file."""
+    runs = chunks(rows, ROWS_PER_RUN)
+    run = next(runs, [])
+    if len(run) < ROWS_PER_RUN:
+        yield from sorted(run, key=key)
+        return
+
+    def read(start: int, end: int) -> Iterator[tuple]:
+        while start < end:
+            file.seek(start)
+            some, start = pickle.load(file), file.tell()
+            yield from some
+
+    with TemporaryFile() as file:
+        bounds = [0]
+        while run:
+            for some in chunks(sorted(run, key=key), ROWS_PER_READ):
+                pickle.dump(some, file)
+            bounds.append(file.tell())
+            run.clear()
+            run = next(runs, [])
+        yield from heapq.merge(*starmap(read, pairwise(bounds)), key=key)
+
+
 def _tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterable[tuple]:
     if not names:
         return repeat((), batch.num_rows)

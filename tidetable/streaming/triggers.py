@@ -3,8 +3,8 @@
 The rule runs in ``transformWithStateInPandas``. Spark moves the watermark, drops late rows and stores
 the open windows. A call to its state store costs far more than handling a row, so keys share a stored
 value and a timer by hash bucket, and a bucket is woken only when it has rows or a timer is due. A
-window keeps one accumulator however many rows it gets, but a bucket's rows of one micro-batch are
-sorted in memory.
+window keeps one accumulator however many rows it gets. A busy key's rows are sorted on disk and its panes
+are sent as they fire, so a task's memory grows only with the open windows of one bucket.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from pyspark.sql.types import StructType
 
 from tidetable.functions.time import END_OF_TIME_MS, START_OF_TIME_MS, duration_ms
 from tidetable.operators.callbacks import Aggregator, accumulate, flat_map
-from tidetable.operators.python_rows import as_struct, chunks, python_values
+from tidetable.operators.python_rows import as_struct, chunks, python_values, sorted_in_runs
 from tidetable.operators.windows import EVENT_MS, EVENT_TIME, WINDOW_MS, Windows
 
 END_MS = "end_ms"
@@ -249,7 +249,7 @@ class _RuleProcessor(StatefulProcessor):
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
         self._set_times(timerValues)
-        in_order = sorted(self._sortable(rows), key=itemgetter(0, 1))
+        in_order = sorted_in_runs(self._sortable(rows), key=itemgetter(0, 1))
         return _pickled_panes(self._visit_bucket(in_order, is_woken=False))
 
     def handleExpiredTimer(
