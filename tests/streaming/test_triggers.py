@@ -13,6 +13,7 @@ from tests.support.row_by_row import assert_exact
 from tests.support.rows import at, ms
 from tidetable.jobs.datasets import USER_EVENTS
 from tidetable.jobs.users.triggers import (
+    EVENT_TOTALS,
     PurchaseTrigger,
     VisitTrigger,
     user_custom_trigger,
@@ -112,6 +113,16 @@ def test_a_row_of_live_input_either_counts_or_is_kept_as_late(spark, tmp_path, j
     assert_rows(Table(spark, f"{options.output}/late").read().select("seq"), [(4,)])
 
 
+def test_a_window_keyed_by_an_instant_is_resumed_in_another_time_zone(spark, tmp_path):
+    for n, zone, until in [(1, "UTC", Until.CAUGHT_UP), (2, "Asia/Tokyo", Until.END_OF_INPUT)]:
+        with overridden(spark, {"spark.sql.session.timeZone": zone}):
+            job = StreamJob(spark, RunOptions(str(tmp_path / "output"), until=until))
+            rows = job.on_event_time(job.stream(USER_EVENTS, write_rows(tmp_path, USER_EVENTS, events(("12:00", n)))))
+            panes = triggered_panes(rows, ["arrival_ts"], "seq", Windows("5 minutes"), PurchaseTrigger(), EVENT_TOTALS)
+            result = job.result("panes", panes)
+    assert_rows(result.select("arrival_ts", "n_rows", "total"), [(at("13:00"), 2, 3)])
+
+
 def test_values_reach_a_rule_and_leave_in_its_panes_as_they_were(spark, tmp_path):
     class Always(Trigger):
         def on_row(self, row, context):

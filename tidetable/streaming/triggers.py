@@ -15,6 +15,7 @@ from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from copy import deepcopy
 from dataclasses import dataclass, field, fields, replace
+from datetime import UTC
 from enum import Flag
 from functools import partial
 from itertools import groupby
@@ -32,7 +33,7 @@ from pyspark.sql.streaming.stateful_processor import (
     StatefulProcessorHandle,
     TimerValues,
 )
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from tidetable.functions.time import END_OF_TIME_MS, START_OF_TIME_MS, duration_ms
 from tidetable.operators.callbacks import Aggregator, accumulate, flat_map
@@ -229,9 +230,10 @@ class _RuleProcessor(StatefulProcessor):
         """
         pane = as_struct(f"{WINDOW_MS} bigint, {END_MS} bigint, pane_no bigint, cause string")
         columns = [*[rows.schema[key] for key in keys], *pane, *self._reported, *as_struct(self._aggregator.schema)]
-        rows = rows.drop(EVENT_TIME)
-        self._n_keys, self._group, self._columns = len(keys), [*keys, *within], rows.columns
-        bucket = F.pmod(F.xxhash64(F.lit(0), *self._group), F.lit(N_BUCKETS)).cast("int")
+        rows, group = rows.drop(EVENT_TIME), [*keys, *within]
+        self._n_keys, self._columns = len(keys), rows.columns
+        self._key_values = [_key_reader(rows.schema, name) for name in group]
+        bucket = F.pmod(F.xxhash64(F.lit(0), *group), F.lit(N_BUCKETS)).cast("int")
         closes_us = F.greatest(F.least(end_ms, F.lit(END_OF_TIME_MS)), F.lit(1)) * 1000
         placed = rows.select("*", bucket.alias("_bucket"), closes_us.alias("_closes_us"))
         pickled = placed.mapInArrow(_pickled_rows, "row binary, bucket int, closes_us bigint")
@@ -272,13 +274,12 @@ class _RuleProcessor(StatefulProcessor):
 
     def _sortable(self, frames: Iterable[pd.DataFrame]) -> Iterator[tuple]:
         """For each row that is on time: its key's name, its place in the order, its key and its values."""
-        key_values = [itemgetter(self._columns.index(name)) for name in self._group]
         order = itemgetter(self._columns.index(self._order))
         for frame in frames:
             # Spark drops late rows only while its timers follow event time.
             on_time = frame[frame["closes_us"] > self._watermark_ms * 1000] if self._trigger.uses_clock else frame
             rows = list(map(pickle.loads, on_time["row"].tolist()))
-            keys = list(zip(*[map(value, rows) for value in key_values])) or [()] * len(rows)
+            keys = list(zip(*[map(value, rows) for value in self._key_values])) or [()] * len(rows)
             yield from zip(map(repr, keys), map(order, rows), keys, rows)
 
     def _visit_bucket(self, in_order: Iterable[tuple], *, is_woken: bool) -> Iterator[tuple]:
@@ -409,6 +410,14 @@ def _pickled_panes(panes: Iterable[tuple]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"panes": values})
 
 
+def _key_reader(schema: StructType, name: str) -> Callable[[tuple], Any]:
+    """Reads a key column. Instants are in UTC, so that a run in another time zone finds the same keys."""
+    index = schema.names.index(name)
+    if isinstance(schema[name].dataType, TimestampType):
+        return lambda values: values[index] and values[index].astimezone(UTC)
+    return itemgetter(index)
+
+
 def _row_maker(columns: Sequence[str]) -> Callable[[tuple], Row]:
     """Makes rows whose attributes are read as fast as those of a named tuple."""
     bases = namedtuple("Row", columns, rename=True), Row
